@@ -32,7 +32,7 @@ def construction_year_stats(listings: DataFrame) -> DataFrame:
 def top_regions(listings: DataFrame, limit: int = TOP_REGIONS) -> DataFrame:
     """The regions with the most listings. Null is a region too, and ties go by name."""
     counts = listings.groupBy("run_date", "region").agg(F.count("*").alias("objects_count"))
-    return _leading_regions(counts, limit)
+    return in_reading_order("top_regions", _leading_regions(counts, limit))
 
 
 def region_square_extremes(listings: DataFrame) -> DataFrame:
@@ -41,12 +41,13 @@ def region_square_extremes(listings: DataFrame) -> DataFrame:
     NaN counts as the largest area. At both ends a tie goes to the smallest address, null first.
     """
     sized = listings.where(F.isnotnull("region") & F.isnotnull("square"))
-    return _extremes(sized.select("run_date", "region", smallest_first(), largest_first()))
+    extremes = _extremes(sized.select("run_date", "region", smallest_first(), largest_first()))
+    return in_reading_order("region_square_extremes", extremes)
 
 
 def buildings_per_decade(listings: DataFrame) -> DataFrame:
     """The number of listings per construction decade; those without a year are left out."""
-    return _decades(listings.withColumn("rows", F.lit(1)))
+    return in_reading_order("buildings_per_decade", _decades(listings.withColumn("rows", F.lit(1))))
 
 
 def digest(listings: DataFrame) -> DataFrame:
@@ -72,6 +73,16 @@ def daily_reports(summary: DataFrame, regions: int = TOP_REGIONS) -> dict[str, D
     }
 
 
+def in_reading_order(name: str, report: DataFrame) -> DataFrame:
+    """One of the five reports in the order of its rows, which a table does not keep."""
+    within_day = {
+        "top_regions": [F.desc("objects_count"), "region"],
+        "region_square_extremes": ["region"],
+        "buildings_per_decade": ["decade"],
+    }
+    return report.orderBy("run_date", *within_day.get(name, []))
+
+
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The five reports as one long table of ``report``, ``item`` and ``number``."""
     layouts = {
@@ -116,20 +127,15 @@ def _year_stats(histogram: DataFrame) -> DataFrame:
 
 
 def _leading_regions(counts: DataFrame, limit: int) -> DataFrame:
-    order = [F.desc("objects_count"), F.asc_nulls_first("region")]
-    place = F.row_number().over(Window.partitionBy("run_date").orderBy(*order))
-    leaders = counts.withColumn("place", place).where(F.col("place") <= limit)
-    return leaders.drop("place").orderBy("run_date", *order)
+    by_count = Window.partitionBy("run_date").orderBy(F.desc("objects_count"), "region")
+    placed = counts.withColumn("place", F.row_number().over(by_count))
+    return placed.where(F.col("place") <= limit).drop("place")
 
 
 def _extremes(candidates: DataFrame) -> DataFrame:
-    return (
-        candidates.groupBy("run_date", "region")
-        .agg(
-            F.min("smallest")["address"].alias("house_with_min_square"),
-            F.min("largest")["address"].alias("house_with_max_square"),
-        )
-        .orderBy("run_date", "region")
+    return candidates.groupBy("run_date", "region").agg(
+        F.min("smallest")["address"].alias("house_with_min_square"),
+        F.min("largest")["address"].alias("house_with_max_square"),
     )
 
 
@@ -141,5 +147,4 @@ def _decades(histogram: DataFrame) -> DataFrame:
         histogram.groupBy("run_date", decade())
         .agg(dated.alias("count_per_decade"))
         .where(F.isnotnull("count_per_decade"))
-        .orderBy("run_date", "decade")
     )

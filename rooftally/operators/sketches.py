@@ -98,7 +98,9 @@ def approx_frequent_values(
         )
     )
     return (
-        sketches.agg(F.sum("rows").alias("rows"), *(F.expr(merged(c)).alias(c) for c in columns))
+        # With a constant key an empty table gives no group; zero sketches cannot be combined.
+        sketches.groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("rows"), *(F.expr(merged(c)).alias(c) for c in columns))
         .unpivot("rows", list(columns), "column_name", "leaders")
         .select("rows", "column_name", F.inline("leaders"))
         .where(F.isnotnull("item") & (F.col("count") >= F.col("rows") * threshold))

@@ -25,7 +25,8 @@ def run_transform(
 
     Running a day again replaces its staged rows and its reports, and touches no other day.
     """
-    return transform_days(Lake(spark, root), [run_date], encoding)
+    published = transform_days(Lake(spark, root), [run_date], encoding)
+    return {name: reports.in_reading_order(name, report) for name, report in published.items()}
 
 
 def transform_days(

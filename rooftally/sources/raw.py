@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rooftally.operators.skew import BROADCAST_ROWS
 from rooftally.schema import LISTING_COLUMNS, RAW_SCHEMA, extended
 from rooftally.sources.lake import RAW_ZONE, Lake, file_location, run_date_of
 from rooftally.sources.landing import delivered_path
@@ -24,6 +23,9 @@ RAW_ENCODING = "UTF-16"
 HEADER = ",".join(LISTING_COLUMNS)
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# The most file names that are collected to be written into a filter.
+FILTERED_FILES = 10_000
+
 
 def byte_orders(encoding: str) -> list[tuple[bytes, str]]:
     """The byte order marks that a file may start with, each with the codec of what follows it."""
@@ -126,8 +128,8 @@ def without_files(records: DataFrame, rejected: DataFrame) -> DataFrame:
     A long one is joined.
     """
     locations = rejected.where("rejection != 'empty'").select("location")
-    listed = [row.location for row in locations.take(BROADCAST_ROWS + 1)]
-    if len(listed) > BROADCAST_ROWS:
+    listed = [row.location for row in locations.take(FILTERED_FILES + 1)]
+    if len(listed) > FILTERED_FILES:
         return records.join(locations, "location", "left_anti")
     return records.where(~F.col("location").isin(listed))
 
