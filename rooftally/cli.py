@@ -20,9 +20,9 @@ from rooftally.plans.transform import run_transform
 from rooftally.sources.database import DatabaseMart
 from rooftally.sources.filesystem import Folder
 from rooftally.sources.lake import Lake
+from rooftally.sources.landing import land_archives
 from rooftally.sources.mart import CatalogMart, Mart
 from rooftally.sources.raw import RAW_ENCODING
-from rooftally.sources.splitting import land_delivery
 from rooftally.streaming.deliveries import FilesToMart
 
 OPTIONS = {
@@ -32,7 +32,7 @@ OPTIONS = {
     "--first": dict(type=date.fromisoformat, default=date.min, help="the first run date"),
     "--last": dict(type=date.fromisoformat, default=date.max, help="the last run date"),
     "--encoding": dict(default=RAW_ENCODING, help="of delivered files (default: %(default)s)"),
-    "--source": dict(required=True, help="a CSV file, or a zip archive that holds one"),
+    "--inbox": dict(required=True, help="a folder of zip archives that hold one CSV file each"),
     "--mart": dict(
         required=True,
         help="the mart's table: in the database at spark.rooftally.jdbc.url, else in the catalog",
@@ -49,9 +49,9 @@ OPTIONS = {
 
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Put a delivery into the raw zone, in parts that can be read in parallel."""
-    parts = land_delivery(Lake(spark, args.root), args.source, args.date, args.encoding)
-    print(f"Landed {parts} file(s) for {args.date}")
+    """Unpack a day's zip archives into the raw zone."""
+    files = land_archives(Lake(spark, args.root), args.inbox, args.date)
+    print(f"Landed {files} file(s) for {args.date}")
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,7 +117,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 COMMANDS = {
-    land: ["--root", "--date", "--source", "--encoding"],
+    land: ["--root", "--date", "--inbox"],
     validate: ["--root", "--dates", "--encoding", "--show"],
     ingest: ["--root", "--dates", "--encoding"],
     transform: ["--root", "--date", "--encoding", "--show"],

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.operators.skew import lookup
-from rooftally.runtime import materialize
+from rooftally.runtime import concurrently, materialize
 from rooftally.sources import raw
 from rooftally.sources.lake import RAW_ZONE, Lake
 from rooftally.sources.raw import RAW_ENCODING, RawFiles
@@ -20,10 +21,8 @@ FILE_QUARANTINE = "quarantine/files"
 def read_accepted(lake: Lake, days: Sequence[date], encoding: str = RAW_ENCODING) -> DataFrame:
     """The raw listings of ``days``. Rejected files are copied to the quarantine and not read."""
     landed = RawFiles.of_days(lake, days, encoding)
-    # Records are listed before files are screened, so none can slip in unscreened.
-    records = landed.records()
-    rejected = _quarantine(lake, landed.files(), days)
-    return raw.listings(raw.without_files(records, rejected))
+    quarantined = _quarantine(lake, rejected_blocks(landed, landed.screened()), days)
+    return raw.listings(landed.records(quarantined.where("start = 0")))
 
 
 def ingest_days(
@@ -48,27 +47,21 @@ def validate_days(
     """
     days = lake.days(RAW_ZONE) if days is None else days
     landed = RawFiles.of_days(lake, days, encoding)
-    records = landed.records()
-    files = materialize(
-        landed.files().withColumns(
-            {
-                "size_bytes": F.length("content").cast("long"),
-                "checksum": F.sha2("content", 256),
-                "content": F.when(F.isnotnull("rejection"), F.col("content")),
-            }
-        )
+    files = materialize(landed.screened())
+    copies, records, _ = concurrently(
+        lake.spark,
+        [
+            partial(_copies, landed, files),
+            partial(landed.records, files.where(F.isnotnull("rejection"))),
+            partial(_quarantine, lake, rejected_blocks(landed, files), days),
+        ],
     )
-    rejected = _quarantine(lake, files, days)
-    counts = (
-        raw.without_files(records, rejected)
-        .groupBy("location")
-        .agg(F.count("*").alias("records"), F.count_if("ragged").alias("ragged_records"))
+    counts = records.groupBy("location").agg(
+        F.count("*").alias("records"), F.count_if("ragged").alias("ragged_records")
     )
-    same_bytes = ["run_date", "checksum"]
-    originals = files.groupBy(*same_bytes).agg(F.min("file_path").alias("original"))
     manifest = (
-        lookup(files, originals, same_bytes)
-        .join(counts, "location", "left")
+        files.join(counts, "location", "left")
+        .join(copies, "location", "left")
         .selectExpr(
             "file_path",
             "run_date",
@@ -76,14 +69,38 @@ def validate_days(
             "coalesce(rejection, if(records IS NULL, 'no_records', 'ok')) AS status",
             "if(rejection IS NULL, coalesce(records, 0), NULL) AS records",
             "if(rejection IS NULL, coalesce(ragged_records, 0), NULL) AS ragged_records",
-            "nullif(original, file_path) AS copy_of",
+            "copy_of",
         )
     )
     return lake.dated_table(MANIFEST_TABLE).replace_days(manifest, days)
 
 
-def _quarantine(lake: Lake, files: DataFrame, days: Sequence[date]) -> DataFrame:
-    rejected = files.where(F.isnotnull("rejection")).select(
-        "run_date", "file_path", "location", "rejection", "content"
+def rejected_blocks(landed: RawFiles, screened: DataFrame) -> DataFrame:
+    """The rows of a quarantine: the bytes of each rejected file in blocks, with the reason."""
+    return landed.blocks(screened.where(F.isnotnull("rejection")).drop("codec"))
+
+
+def _quarantine(lake: Lake, blocks: DataFrame, days: Sequence[date]) -> DataFrame:
+    return lake.dated_table(FILE_QUARANTINE).replace_days(blocks, days)
+
+
+def _copies(landed: RawFiles, files: DataFrame) -> DataFrame:
+    """``location`` and ``copy_of`` of the files that repeat another file of their day.
+
+    Only files that share their size are read. Their blocks are hashed one by one, each with its
+    offset, and the digests are combined word by word, so a large file is hashed by many tasks.
+    """
+    same_size = ["run_date", "size_bytes"]
+    shared_sizes = files.groupBy(*same_size).count().where("count > 1")
+    blocks = landed.blocks(files.join(shared_sizes, same_size, "left_semi"))
+    digest = F.sha2(F.concat_ws(":", "start", F.sha2("content", 256)), 256)
+    words = (F.conv(F.substring("digest", at, 15), 16, 10).cast("long") for at in (1, 16, 31, 46))
+    hashed = materialize(
+        blocks.withColumn("digest", digest)
+        .groupBy("location", "file_path", *same_size)
+        .agg(F.array(*map(F.bit_xor, words)).alias("checksum"))
     )
-    return lake.dated_table(FILE_QUARANTINE).replace_days(rejected, days)
+    same_bytes = [*same_size, "checksum"]
+    originals = hashed.groupBy(*same_bytes).agg(F.min("file_path").alias("copy_of"))
+    copies = lookup(hashed, originals, same_bytes).where("copy_of != file_path")
+    return copies.select("location", "copy_of")

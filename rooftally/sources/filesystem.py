@@ -35,6 +35,10 @@ class Folder:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._system.makeQualified(self._location).toString()
 
+    def setting(self, key: str) -> str | None:
+        """One of the Hadoop settings under which the folder is reached."""
+        return self._system.getConf().get(key) or None
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 

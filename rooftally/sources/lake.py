@@ -58,11 +58,14 @@ def day_name(run_date: date) -> str:
     return run_date.isoformat().replace("-", "")
 
 
-def file_location(uri: str = "_metadata.file_path") -> Column:
-    """Where a file, by default the one being read, lies in its zone: ``yyyymmdd/NAME`` as a URI."""
-    return F.substring_index(uri, "/", -2).alias("location")
+def file_location() -> Column:
+    """Where the file that is being read lies in its zone: ``yyyymmdd/NAME``."""
+    escaped = F.substring_index("_metadata.file_path", "/", -2)
+    plain = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.when(escaped.contains("%"), plain).otherwise(escaped).alias("location")
 
 
 def run_date_of(location: Column | str) -> Column:
     """The run date of the file at a ``file_location``."""
-    return F.to_date(F.substring_index(location, "/", 1), "yyyyMMdd").alias("run_date")
+    year, month, day = (F.substring(location, *at).cast("int") for at in ((1, 4), (5, 2), (7, 2)))
+    return F.make_date(year, month, day).alias("run_date")

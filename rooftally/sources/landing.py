@@ -1,77 +1,92 @@
-"""Putting delivered files into the raw zone. The bytes are handled by the executors alone."""
+"""Putting delivered files into the raw zone. The bytes are handled by the executors alone.
+
+A file appears under its name only when it is whole, and landing it again replaces it, so tasks can
+be retried and a stream may watch the zone meanwhile.
+"""
 
 import posixpath
-import uuid
+import shutil
+import zipfile
 from collections.abc import Iterator
 from datetime import date
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.operators.days import run_dates
-from rooftally.sources.lake import RAW_ZONE, Lake
+from rooftally.sources.blobs import open_folder, visible_files, whole_file
+from rooftally.sources.filesystem import Folder
+from rooftally.sources.lake import RAW_ZONE, Lake, day_name
 
 # A path that is not simply raw/yyyymmdd/NAME.csv could leave its day's folder, or be taken by Spark
 # for a hidden or compressed file. Such a file is stored as this prefix, its URL-encoded path, .csv.
 ESCAPED = "escaped~"
 _PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9_.-]*\.csv\z"
 
+# The size of a zip archive without members.
+EMPTY_ZIP_BYTES = 22
 
-def land_files(lake: Lake, files: DataFrame) -> list[date]:
-    """Store each row's ``content`` in the raw folder of its ``run_date``; return those days.
 
-    A file appears under its name only when it is whole, and landing it again replaces it, so
-    tasks can be retried and a stream may watch the folder meanwhile.
-    """
-    zone = lake.folder(RAW_ZONE).qualified_path
+def land_files(lake: Lake, files: DataFrame) -> list[date]:
+    """Store each row's ``content`` in the raw folder of its ``run_date``; return those days."""
+    zone = open_folder(lake.folder(RAW_ZONE))
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = open_file_system(zone)
         for batch in batches:
-            for name, content in zip(batch["name"], batch["content"]):
-                write_whole(system, f"{folder}/{name.as_py()}", content.as_buffer())
+            for location, content in zip(batch["location"], batch["content"]):
+                with whole_file(zone, location.as_py()) as file:
+                    file.write(content.as_buffer())
             yield batch.select(["run_date"])
 
-    named = files.select("run_date", _stored_name().alias("name"), "content")
-    return run_dates(named.mapInArrow(store, "run_date date"))
+    placed = files.select("run_date", _landing_location(), "content")
+    return run_dates(placed.mapInArrow(store, "run_date date"))
 
 
-def delivered_path(location: str) -> Column:
-    """The ``file_path`` under which the file at a ``file_location`` was delivered."""
-    tail = F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
-    escaped = F.try_url_decode(F.regexp_extract(tail, rf"/{ESCAPED}(.*)\.csv\z", 1))
-    return F.coalesce(
-        F.when(F.col(location).contains(f"/{ESCAPED}"), escaped),
-        F.concat(F.lit(f"{RAW_ZONE}/"), tail),
-    ).alias("file_path")
+def land_archives(lake: Lake, inbox: str, run_date: date) -> int:
+    """Unpack the first file of every zip archive in the folder ``inbox`` as a delivery of one day.
 
+    ``NAME.zip`` lands as ``NAME.csv`` and itself stays where it is. A deflated file can only be
+    read from its start, so each archive streams through one task. Returns their number.
+    """
+    source, zone = open_folder(Folder(lake.spark, inbox)), open_folder(lake.folder(RAW_ZONE))
+    archives = [name for name in visible_files(source, "") if name.lower().endswith(".zip")]
+    if not archives:
+        raise FileNotFoundError(f"there is no zip archive in {inbox}")
+
+    def unpack(row) -> None:
+        location = f"{day_name(run_date)}/{posixpath.splitext(row.archive)[0]}.csv"
+        with source.open_input_file(row.archive) as packed:
+            with _first_member(packed, row.archive) as member, whole_file(zone, location) as file:
+                shutil.copyfileobj(member, file)
 
-def open_file_system(qualified_path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop path, and the path within it, for use inside a task."""
-    scheme, _, rest = qualified_path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
-    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+    listed = lake.spark.createDataFrame(pa.table({"archive": archives}))
+    listed.foreach(unpack)
+    return len(archives)
 
 
-def write_whole(system: fs.FileSystem, path: str, *pieces: bytes) -> None:
-    """Write a file under a hidden name, then give it its own."""
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.landing-{uuid.uuid4().hex}"
-    system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None) as stream:
-        for piece in pieces:
-            stream.write(piece)
-    system.move(draft, path)
+def delivered_path(location: str = "location") -> Column:
+    """The ``file_path`` under which the file at a ``file_location`` was delivered."""
+    escaped = F.try_url_decode(F.regexp_extract(location, rf"/{ESCAPED}(.*)\.csv\z", 1))
+    return F.coalesce(
+        F.when(F.col(location).contains(f"/{ESCAPED}"), escaped),
+        F.concat(F.lit(f"{RAW_ZONE}/"), location),
+    ).alias("file_path")
 
 
-def _stored_name() -> Column:
+def _landing_location() -> Column:
     day = F.concat(F.replace(F.col("run_date").cast("string"), F.lit("-")), F.lit("/"))
     name = F.substring_index("file_path", "/", -1)
     in_place = F.col("file_path") == F.concat(F.lit(f"{RAW_ZONE}/"), day, name)
     escaped = F.concat(F.lit(ESCAPED), F.url_encode("file_path"), F.lit(".csv"))
-    return F.concat(day, F.when(in_place & name.rlike(_PLAIN_NAME), name).otherwise(escaped))
+    stored = F.when(in_place & name.rlike(_PLAIN_NAME), name).otherwise(escaped)
+    return F.concat(day, stored).alias("location")
+
+
+def _first_member(packed: pa.NativeFile, name: str):
+    if packed.size() > EMPTY_ZIP_BYTES:
+        archive = zipfile.ZipFile(packed)
+        for member in archive.infolist():
+            if not member.is_dir():
+                return archive.open(member)
+    raise ValueError(f"{name} holds no file")

@@ -1,137 +1,162 @@
 """Reading the raw zone: CSV files with a header, whose quoted cells may span lines.
 
-Such a file cannot be split, so each is read by one task and a day is as parallel as it has files.
-``rooftally.sources.splitting`` lands a large delivery as many files.
+A file is judged by its first bytes alone. Spark's CSV reader then gives each accepted file to one
+task, except for files so large that they would hold up the job: those are cut between records (see
+``rooftally.sources.splitting``) and parsed by many.
 """
 
+from __future__ import annotations
+
 import codecs
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rooftally.schema import LISTING_COLUMNS, RAW_SCHEMA, extended
-from rooftally.sources.lake import RAW_ZONE, Lake, file_location, run_date_of
+from rooftally.schema import LISTING_COLUMNS, RAW_SCHEMA
+from rooftally.sources.blobs import in_blocks, open_folder, visible_files, with_content
+from rooftally.sources.lake import RAW_ZONE, Lake, day_name, file_location, run_date_of
 from rooftally.sources.landing import delivered_path
+from rooftally.sources.splitting import record_texts
 
 RAW_ENCODING = "UTF-16"
 HEADER = ",".join(LISTING_COLUMNS)
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# The most file names that are collected to be written into a filter.
-FILTERED_FILES = 10_000
-
-
-def byte_orders(encoding: str) -> list[tuple[bytes, str]]:
-    """The byte order marks that a file may start with, each with the codec of what follows it."""
-    codec = codecs.lookup(encoding).name
-    if codec in ("utf-16", "utf-32"):
-        return [(BYTE_ORDER_MARK.encode(order), order) for order in (f"{codec}-le", f"{codec}-be")]
-    unmarked = [(b"", codec)]
-    return [(BYTE_ORDER_MARK.encode(codec), codec), *unmarked] if codec.startswith("utf") else unmarked
-
+# Enough for a byte order mark, the header and a line end in any encoding.
+HEAD_BYTES = 1024
+HEADS_PER_TASK = 500
 
-def rejection(encoding: str = RAW_ENCODING) -> Column:
-    """Why a file's ``content`` must not be read; null if it may be.
+# No row holds more of a file than a block, and a task works through about TASK_BYTES of blocks.
+BLOCK_BYTES = 4 * 2**20
+TASK_BYTES = 128 * 2**20
 
-    The reason is ``empty``, ``bad_encoding`` (no byte order mark where the encoding needs one) or
-    ``bad_header`` (the first line is not exactly the twelve column names).
-    """
-    content = F.col("content")
-    marked, headed = F.lit(False), F.lit(False)
-    for mark, codec in byte_orders(encoding):
-        header = mark + HEADER.encode(codec)
-        marked |= F.startswith(content, F.lit(mark))
-        headed |= content == F.lit(header)
-        for line_end in ("\n", "\r\n"):
-            headed |= F.startswith(content, F.lit(header + line_end.encode(codec)))
-    return (
-        F.when(F.length(content) == 0, "empty")
-        .when(~marked, "bad_encoding")
-        .when(~headed, "bad_header")
-        .alias("rejection")
-    )
+# A file is cut if it exceeds this size, or one core's share of all the files.
+MAX_UNCUT_BYTES = 2**30
 
+# The most file names that are written into a filter.
+FILTERED_FILES = 10_000
 
-def describe_files(files: DataFrame, encoding: str = RAW_ENCODING) -> DataFrame:
-    """Add ``file_path``, ``run_date`` and ``rejection`` to ``location`` and ``content``."""
-    return files.select(
-        "location", delivered_path("location"), run_date_of("location"), rejection(encoding), "content"
-    )
+_CELLS = StructType([StructField(name, StringType()) for name in (*LISTING_COLUMNS, "malformed")])
+_KEEP_MALFORMED = {"columnNameOfCorruptRecord": "malformed"}
 
 
 @dataclass(frozen=True)
 class RawFiles:
-    """The landed files of some day folders."""
+    """Some landed files, by ``location``. Only their names and ``sizes`` are held here.
 
-    spark: SparkSession
-    folders: Sequence[str]
-    encoding: str = RAW_ENCODING
-
-    @classmethod
-    def of_days(cls, lake: Lake, days: Sequence[date], encoding: str = RAW_ENCODING) -> "RawFiles":
-        return cls(lake.spark, [lake.day_folder(RAW_ZONE, day).path for day in days], encoding)
-
-    @cached_property
-    def _bytes(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(list(self.folders))
-
-    def files(self) -> DataFrame:
-        """One row per file, as in ``describe_files``. Spark limits such a row to 2 GB."""
-        filled = describe_files(self._bytes.select(file_location(), "content"), self.encoding)
-        return filled.unionByName(self.empty_files())
-
-    def empty_files(self) -> DataFrame:
-        """The ``files`` without bytes, which Spark lists but passes over when it scans."""
-        listing = pa.table({"uri": pa.array(self._bytes.inputFiles(), pa.string())})
-        empty = (
-            self.spark.createDataFrame(listing)
-            .select(file_location("uri"))
-            .join(self._bytes.select(file_location()), "location", "left_anti")
-        )
-        return describe_files(empty.withColumn("content", F.lit(b"")), self.encoding)
+    ``scan`` is Spark's reading of their folders, which may also hold files that are ``left_out``.
+    """
 
-    def records(self) -> DataFrame:
-        """The records of all files as text cells, each with its ``location`` and if it is ``ragged``.
+    zone: fs.FileSystem
+    scan: DataFrame
+    sizes: Mapping[str, int]
+    encoding: str
+    left_out: Collection[str] = ()
 
-        The files are listed now; one that lands later is not part of the result.
-        """
-        cells = StructType([StructField(name, StringType()) for name in LISTING_COLUMNS])
+    @classmethod
+    def of_days(cls, lake: Lake, days: Sequence[date], encoding: str = RAW_ENCODING) -> RawFiles:
+        """The files that the folders of ``days`` hold now. A missing folder is an error."""
         # Left to itself the parser settles on the first line end it meets and misreads a file that
-        # has both kinds. So lines end at LF, and ``listings`` removes the CR that this leaves.
-        records = self.spark.read.csv(
-            list(self.folders),
-            schema=extended(cells, malformed=StringType()),
-            columnNameOfCorruptRecord="malformed",
-            encoding=self.encoding,
+        # has both kinds. So lines end at LF, and the CR that this leaves is removed afterwards.
+        scan = lake.spark.read.csv(
+            [lake.day_folder(RAW_ZONE, day).path for day in days],
+            schema=_CELLS,
+            encoding=encoding,
             header=True,
             multiLine=True,
             lineSep="\n",
+            **_KEEP_MALFORMED,
         )
-        is_empty_line = F.col("house_id").eqNullSafe("\r") & F.coalesce(*LISTING_COLUMNS[1:]).isNull()
-        return records.where(~is_empty_line).select(
-            file_location(),
-            F.isnotnull("malformed").alias("ragged"),
-            *LISTING_COLUMNS,
+        # Spark has listed its files by now, so none that lands meanwhile can be read unscreened.
+        zone = open_folder(lake.folder(RAW_ZONE))
+        return cls(zone, scan.select(file_location(), "*"), list_days(zone, days), encoding)
+
+    def only(self, locations: Collection[str]) -> RawFiles:
+        """The files at ``locations``."""
+        sizes = {location: self.sizes[location] for location in locations}
+        return replace(self, sizes=sizes, left_out={*self.left_out, *self.sizes} - sizes.keys())
+
+    def screened(self) -> DataFrame:
+        """One row per file, as in ``describe_files``, with its ``codec`` and ``rejection``.
+
+        The latter is ``empty``, ``bad_encoding`` (no byte order mark where the encoding needs one),
+        ``bad_header`` (the first line is not exactly the twelve column names) or null.
+        """
+        heads = (
+            describe_files(self.scan.sparkSession, self.sizes)
+            .coalesce(len(self.sizes) // HEADS_PER_TASK + 1)
+            .selectExpr("*", "0 AS start", f"least(size_bytes, {HEAD_BYTES}) AS end")
         )
+        judged = with_content(heads, self.zone).withColumns(_verdict(self.encoding))
+        return judged.drop("start", "end", "content")
 
+    def blocks(self, files: DataFrame) -> DataFrame:
+        """The bytes of some ``screened`` files, as blocks of ``content`` with their ``start``."""
+        tasks = self._tasks_for(sum(self.sizes.values()))
+        return with_content(in_blocks(files, BLOCK_BYTES, tasks), self.zone).drop("end")
 
-def without_files(records: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ``records`` that do not come from the ``location`` of a rejected file.
+    def records(self, rejected: DataFrame) -> DataFrame:
+        """The records of all files but the ``rejected``, as text cells.
 
-    A short list of locations becomes a filter, with which Spark does not even open those files.
-    A long one is joined.
-    """
-    locations = rejected.where("rejection != 'empty'").select("location")
-    listed = [row.location for row in locations.take(FILTERED_FILES + 1)]
-    if len(listed) > FILTERED_FILES:
-        return records.join(locations, "location", "left_anti")
-    return records.where(~F.col("location").isin(listed))
+        Each comes with its file's ``location``, and is ``ragged`` with other than twelve cells.
+        """
+        # At most one name per listed file.
+        refused = {row.location for row in rejected.select("location").collect()}
+        accepted = {name: size for name, size in self.sizes.items() if name not in refused}
+        share = sum(accepted.values()) / self._cores
+        limit = min(max(share, BLOCK_BYTES), MAX_UNCUT_BYTES)
+        large = {name for name, size in accepted.items() if size > limit}
+        cells = self.only(accepted.keys() - large)._cells_file_by_file()
+        if large:
+            cells = cells.unionByName(self.only(large)._cells_block_by_block())
+        return cells.select("location", F.isnotnull("malformed").alias("ragged"), *LISTING_COLUMNS)
+
+    def _cells_file_by_file(self) -> DataFrame:
+        # With a filter on the location Spark does not even open the other files.
+        if min(len(self.sizes), len(self.left_out)) > FILTERED_FILES:
+            listed = describe_files(self.scan.sparkSession, self.sizes)
+            cells = self.scan.join(listed, "location", "left_semi")
+        elif len(self.left_out) <= len(self.sizes):
+            cells = self.scan.where(~F.col("location").isin(list(self.left_out)))
+        else:
+            cells = self.scan.where(F.col("location").isin(list(self.sizes)))
+        return _without_carriage_returns(cells)
+
+    def _cells_block_by_block(self) -> DataFrame:
+        tasks = self._tasks_for(sum(self.sizes.values()))
+        texts = record_texts(in_blocks(self.screened(), BLOCK_BYTES, tasks), self.zone, tasks)
+        cells = F.from_csv("text", _CELLS.toDDL(), _KEEP_MALFORMED)
+        return texts.select("location", cells.alias("cells")).select("location", "cells.*")
+
+    @property
+    def _cores(self) -> int:
+        return self.scan.sparkSession.sparkContext.defaultParallelism
+
+    def _tasks_for(self, size: int) -> int:
+        return max(min(math.ceil(size / BLOCK_BYTES), self._cores), size // TASK_BYTES + 1)
+
+
+def list_days(zone: fs.FileSystem, days: Sequence[date]) -> dict[str, int]:
+    """The size by location of every file in the folders of ``days``."""
+    folders = (visible_files(zone, day_name(day)) for day in days)
+    return {location: size for files in folders for location, size in files.items()}
+
+
+def describe_files(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """``location``, ``size_bytes``, ``file_path`` and ``run_date`` of listed files."""
+    listing = {
+        "location": pa.array(sizes.keys(), pa.string()),
+        "size_bytes": pa.array(sizes.values(), pa.int64()),
+    }
+    files = spark.createDataFrame(pa.table(listing))
+    return files.select("*", delivered_path(), run_date_of("location"))
 
 
 def listings(records: DataFrame) -> DataFrame:
@@ -139,12 +164,55 @@ def listings(records: DataFrame) -> DataFrame:
 
     An id or a coordinate that is no number becomes null, and the rest of its row stays.
     """
-    cells = []
-    for position, field in enumerate(RAW_SCHEMA):
-        name, later = field.name, LISTING_COLUMNS[position + 1 :]
-        ends_line = " AND ".join([f"endswith({name}, chr(13))", *(f"{n} IS NULL" for n in later)])
-        text = F.expr(f"if({ends_line}, nullif(left({name}, length({name}) - 1), ''), {name})")
-        if name == "house_id":
-            text = F.when(text.rlike(r"^[+-]?[0-9]++\z"), text)
-        cells.append(text.try_cast(field.dataType).alias(name))
-    return records.select(delivered_path("location"), run_date_of("location"), *cells)
+    whole_number = F.when(F.col("house_id").rlike(r"^[+-]?[0-9]++\z"), F.col("house_id"))
+    typed = (F.col(field.name).try_cast(field.dataType) for field in RAW_SCHEMA)
+    return records.withColumn("house_id", whole_number).select(
+        delivered_path(), run_date_of("location"), *typed
+    )
+
+
+def _byte_orders(encoding: str) -> list[tuple[bytes, str]]:
+    """The byte order marks that a file may start with, each with the codec of what follows it."""
+    codec = codecs.lookup(encoding).name
+    if codec in ("utf-16", "utf-32"):
+        return [(BYTE_ORDER_MARK.encode(order), order) for order in (f"{codec}-le", f"{codec}-be")]
+    marked = [(BYTE_ORDER_MARK.encode(codec), codec)] if codec.startswith("utf") else []
+    return [*marked, (b"", codec)]
+
+
+def _verdict(encoding: str) -> dict[str, Column]:
+    """``codec`` and ``rejection`` of a file, from the ``content`` at its start."""
+    content = F.col("content")
+    codecs_by_mark, headed = [], F.lit(False)
+    for mark, codec in _byte_orders(encoding):
+        codecs_by_mark.append(F.when(F.startswith(content, F.lit(mark)), codec))
+        header = mark + HEADER.encode(codec)
+        headed |= content == F.lit(header)
+        for line_end in ("\n", "\r\n"):
+            headed |= F.startswith(content, F.lit(header + line_end.encode(codec)))
+    found = F.coalesce(*codecs_by_mark)
+    rejection = (
+        F.when(F.length(content) == 0, "empty")
+        .when(found.isNull(), "bad_encoding")
+        .when(~headed, "bad_header")
+    )
+    return {"codec": found, "rejection": rejection}
+
+
+def _without_carriage_returns(cells: DataFrame) -> DataFrame:
+    """Take the CR of a CRLF off each record's last cell, and drop lines that were nothing else."""
+    first, *others = LISTING_COLUMNS
+    is_empty_line = f"{first} <=> chr(13) AND coalesce({', '.join(others)}) IS NULL"
+    cases = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in reversed(LISTING_COLUMNS))
+    last = f"coalesce({', '.join(reversed(LISTING_COLUMNS))})"
+    return (
+        cells.where(f"NOT ({is_empty_line})")
+        .selectExpr("*", f"CASE {cases} END AS last_name", f"{last} AS last")
+        .withColumn("last", F.expr("if(endswith(last, chr(13)), left(last, length(last) - 1), last)"))
+        .withColumn("last", F.expr("nullif(last, '')"))
+        .selectExpr(
+            "location",
+            *(f"if(last_name = '{name}', last, {name}) AS {name}" for name in LISTING_COLUMNS),
+            "malformed",
+        )
+    )

@@ -1,165 +1,114 @@
-"""Landing one large delivery as many files, so that a whole cluster can read it.
+"""Reading one large CSV file with many tasks, although its quoted cells may span lines.
 
-A line feed inside a quoted cell ends no record, so a file cannot be cut at any line. Every block of
-the file is therefore scanned in parallel under both assumptions, that its first line starts inside
-or outside a quoted cell. Chaining those outcomes from the start tells where records begin, and the
-parts are then copied in parallel, each behind its own header.
+A line feed inside a quoted cell ends no record, so Spark will not cut such a file anywhere. Here
+every block is first scanned under both assumptions, that its first line starts outside or inside a
+quoted cell. Chaining those outcomes from the start of the file tells where records begin: the
+two-pass method of Ge et al., "Speculative distributed CSV data parsing for big data analytics"
+(2019). Only offsets are shuffled; each task reads its own records straight from the file.
 """
 
-import posixpath
 import re
-import shutil
-import zipfile
-from collections.abc import Iterator
-from dataclasses import dataclass
-from datetime import date
-from itertools import pairwise
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rooftally.runtime import workspace
-from rooftally.sources.filesystem import Folder
-from rooftally.sources.lake import RAW_ZONE, Lake
-from rooftally.sources.landing import open_file_system, write_whole
-from rooftally.sources.raw import HEADER, RAW_ENCODING, byte_orders
+# A quote opens a cell only at the cell's start; within the cell, a backslash escapes what follows.
+_QUOTING = r'(?<![^,\n])(?:"(?:[^"\\]++|\\.)*+")++(?!")|(?<=[^,\n])"'
+_ALL_CLOSED = re.compile(rf'(?:[^"]++|{_QUOTING})*+\Z', re.DOTALL)
+# The last alternative takes a final record without a line end, or with a quote left open.
+_RECORD = re.compile(rf'(?:[^"\n]++|{_QUOTING})*+\n|.+', re.DOTALL)
 
-PART_BYTES = 64 * 2**20
+_SEARCH_BYTES = 2**14
 
-# The size of a zip archive without members.
-EMPTY_ZIP_BYTES = 22
 
-# A quote opens a cell only at the cell's start; within the cell, a backslash escapes what follows.
-_QUOTING = rb'(?<![^,\n])(?:"(?:[^"\\]++|\\.)*+")++(?!")|(?<=[^,\n])"'
-_ALL_CLOSED = re.compile(rb'(?:[^"]++|' + _QUOTING + rb")*+\Z", re.DOTALL)
-_RECORD = re.compile(rb'(?:[^"\n]++|' + _QUOTING + rb")*+\n", re.DOTALL)
-
-
-@dataclass(frozen=True)
-class _Delivery:
-    """A CSV file with a good header. ``unit`` is the numpy type of its encoding's code units."""
-
-    path: str
-    size: int
-    header: bytes
-    unit: np.dtype
-
-    @classmethod
-    def open(cls, path: str, encoding: str) -> "_Delivery":
-        system, inner = open_file_system(path)
-        with system.open_input_file(inner) as file:
-            size, start = file.size(), file.read(8 * len(HEADER))
-        for mark, codec in byte_orders(encoding):
-            line_feed = "\n".encode(codec)
-            unit = np.dtype(f"{'<' if line_feed[0] else '>'}u{len(line_feed)}")
-            for line_end in ("\n", "\r\n", ""):
-                header = mark + (HEADER + line_end).encode(codec)
-                if start == header or (line_end and start.startswith(header)):
-                    return cls(path, size, header, unit)
-        raise ValueError(f"{path} does not start with the listing header in {encoding}")
-
-    def read(self, start: int, end: int) -> bytes:
-        system, inner = open_file_system(self.path)
-        with system.open_input_file(inner) as file:
-            return file.read_at(end - start, start)
-
-    def outline(self, start: int, end: int) -> bytes:
-        """A range with one byte per code unit, in which ASCII characters are themselves."""
-        content = self.read(start, end)
-        units = np.frombuffer(content, self.unit, len(content) // self.unit.itemsize)
-        return np.minimum(units, 255).astype(np.uint8).tobytes()
-
-    def line_start(self, position: int) -> int:
-        """The first start of a line at or after a position past the header; else the file's end."""
-        for start in range(position - self.unit.itemsize, self.size, 2**16):
-            found = self.outline(start, start + 2**16).find(b"\n")
-            if found >= 0:
-                return start + (found + 1) * self.unit.itemsize
-        return self.size
-
-    def scan(self, start: int, end: int) -> dict:
-        """How the lines that start in a range behave, if entered outside or inside a quoted cell."""
-        start, end = self.line_start(start), self.line_start(end)
-        lines = self.outline(start, end)
-        rest = _RECORD.match(b'"' + lines)
-        return {
-            "start": start,
-            "resume": start + (rest.end() - 1) * self.unit.itemsize if rest else self.size,
-            "opens_cell": not _ALL_CLOSED.match(lines),
-            "stays_in_cell": not _ALL_CLOSED.match(b'"' + lines),
-        }
-
-
-def land_delivery(
-    lake: Lake,
-    source: str,
-    run_date: date,
-    encoding: str = RAW_ENCODING,
-    part_bytes: int = PART_BYTES,
-) -> int:
-    """Land a CSV file, or the first file of a zip archive, in parts of about ``part_bytes``.
-
-    The parts hold the source's records byte for byte. Landing the same source again writes the
-    same parts. The source stays where it is. Returns the number of parts.
+def record_texts(blocks: DataFrame, system: fs.FileSystem, tasks: int) -> DataFrame:
+    """``location`` and ``text`` of every record behind the header; empty lines give none.
+
+    ``blocks`` holds all blocks of some files, as ``location``, ``codec``, ``start`` and ``end``.
+    """
+    outcome = "codec string, start long, resume long, end long, opens boolean, stays_open boolean"
+    ranges = _between_records(_visit(blocks, system, _scan_lines, outcome))
+    spread = ranges.repartition(tasks, "location", "start")
+    return _visit(spread, system, _split_records, "text string")
+
+
+def _between_records(scans: DataFrame) -> DataFrame:
+    """Move each block's ``start`` to its first record, and its ``end`` to the next such start.
+
+    A block leaves the quoting as it found it, flips it, or settles it whatever it was. So the state
+    before a block is that after the last settling block, flipped once per flipping block since.
     """
-    spark = lake.spark
-    source = Folder(spark, source).qualified_path
-    if source.lower().endswith(".zip"):
-        source = _unpack(spark, source)
-    delivery = _Delivery.open(source, encoding)
-    parts = list(pairwise([*_record_starts(spark, delivery, part_bytes), delivery.size]))
-    stem = re.sub(r"\W+", "_", posixpath.splitext(posixpath.basename(source))[0]).strip("_")
-    folder = lake.day_folder(RAW_ZONE, run_date).qualified_path
-
-    def copy(row) -> None:
-        system, inner = open_file_system(folder)
-        records = delivery.read(*parts[row.id])
-        write_whole(system, f"{inner}/{stem}-{row.id:06d}.csv", delivery.header, records)
-
-    spark.range(0, len(parts), numPartitions=len(parts)).foreach(copy)
-    return len(parts)
-
-
-def _record_starts(spark: SparkSession, delivery: _Delivery, part_bytes: int) -> list[int]:
-    """The byte offset of the first record, and of the first one in every later block."""
-    first = len(delivery.header)
-    step = max(part_bytes // delivery.unit.itemsize, 1) * delivery.unit.itemsize
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file = Window.partitionBy("location")
+    earlier = file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    flipped = F.count_if(F.expr("opens AND NOT stays_open")).over(earlier) % 2 == 1
+    settled = F.expr("if(opens = stays_open, opens != flipped, NULL)")
+    last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(earlier), F.lit(False))
+    in_cell = last_settled != F.col("flipped")
+    next_start = F.lead("start").over(file.orderBy("start"))
+    return (
+        scans.withColumns({"flipped": flipped, "file_end": F.max("end").over(file)})
+        .withColumn("start", F.when(in_cell, F.col("resume")).otherwise(F.col("start")))
+        .where("start < end")
+        .select("location", "codec", "start", F.coalesce(next_start, "file_end").alias("end"))
+    )
+
+
+def _visit(
+    ranges: DataFrame, system: fs.FileSystem, action: Callable[..., dict[str, list]], columns: str
+) -> DataFrame:
+    """The ``columns`` that ``action`` makes of each range of a file, with the file's location."""
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in batch["id"].to_pylist():
-                yield pa.RecordBatch.from_pylist([delivery.scan(start, start + step)])
-
-    blocks = spark.range(first, delivery.size, step, len(range(first, delivery.size, step)) or 1)
-    schema = "start long, resume long, opens_cell boolean, stays_in_cell boolean"
-    starts, in_cell = set(), False
-    # One small row per block, in the order of the file.
-    for block in blocks.mapInArrow(scan, schema).collect():
-        starts.add(block.resume if in_cell else block.start)
-        in_cell = block.stays_in_cell if in_cell else block.opens_cell
-    return sorted(starts - {delivery.size} | {first})
-
-
-def _unpack(spark: SparkSession, archive: str) -> str:
-    """Inflate an archive's first file into scratch space. That cannot be split, but it streams."""
-    scratch = Folder(spark, workspace(spark, "unpacked"))
-    target = scratch.qualified_path
-
-    def inflate(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (origin, path), (system, folder) = open_file_system(archive), open_file_system(target)
-        if origin.get_file_info(path).size == EMPTY_ZIP_BYTES:
-            return
-        with origin.open_input_file(path) as file, zipfile.ZipFile(file) as members:
-            for member in [entry for entry in members.infolist() if not entry.is_dir()][:1]:
-                name = posixpath.basename(member.filename)
-                system.create_dir(folder)
-                with system.open_output_stream(f"{folder}/{name}", compression=None) as copy:
-                    shutil.copyfileobj(members.open(member), copy)
-                yield pa.record_batch({"name": [name]})
-
-    unpacked = spark.range(0, 1, numPartitions=1).mapInArrow(inflate, "name string").collect()
-    if not unpacked:
-        raise ValueError(f"{archive} holds no file")
-    scratch.remove_on_exit()
-    return f"{target}/{unpacked[0].name}"
+            for row in batch.to_pylist():
+                with system.open_input_file(row["location"]) as file:
+                    found = pa.record_batch(action(file, row["codec"], row["start"], row["end"]))
+                if found.num_rows:
+                    yield found.append_column("location", pa.repeat(row["location"], len(found)))
+
+    return ranges.mapInArrow(visit, f"{columns}, location string")
+
+
+def _scan_lines(file: pa.NativeFile, codec: str, start: int, end: int) -> dict[str, list]:
+    """What the lines behind a block's line feeds do to the quoting.
+
+    They ``open`` a cell if entered outside one and left inside; it ``stays_open`` if they are
+    entered and left inside. Entered inside, their first record would start at ``resume``.
+    """
+    line_feed = "\n".encode(codec)
+    unit = np.dtype(f"{'<' if line_feed[0] else '>'}u{len(line_feed)}")
+
+    def outline(offset: int, size: int) -> str:
+        """One character per code unit, so that positions in the text give offsets in the file."""
+        content = file.read_at(min(size, file.size() - offset), offset)
+        units = np.frombuffer(content, unit, len(content) // unit.itemsize)
+        return np.minimum(units, 255).astype(np.uint8).tobytes().decode("latin-1")
+
+    skipped, found, lines = outline(start, end - start).partition("\n")
+    if not found:
+        return {}
+    for offset in range(end, file.size(), _SEARCH_BYTES):
+        rest, found, _ = outline(offset, _SEARCH_BYTES).partition("\n")
+        lines += rest + found
+        if found:
+            break
+    start += (len(skipped) + 1) * unit.itemsize
+    from_inside = '"' + lines
+    return {
+        "codec": [codec],
+        "start": [start],
+        "resume": [start + (_RECORD.match(from_inside).end() - 1) * unit.itemsize],
+        "end": [start + len(lines) * unit.itemsize],
+        "opens": [not _ALL_CLOSED.match(lines)],
+        "stays_open": [not _ALL_CLOSED.match(from_inside)],
+    }
+
+
+def _split_records(file: pa.NativeFile, codec: str, start: int, end: int) -> dict[str, list]:
+    records = _RECORD.findall(file.read_at(end - start, start).decode(codec, "replace"))
+    texts = (record.removesuffix("\n").removesuffix("\r") for record in records)
+    return {"text": [text for text in texts if text]}

@@ -1,7 +1,5 @@
 """Streams that pass delivered rows on exactly once."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,11 +9,13 @@ from rooftally.functions.rows import fingerprint
 from rooftally.operators.cleaning import clean_listings
 from rooftally.operators.days import run_dates
 from rooftally.operators.dedup import first_unseen
+from rooftally.plans.ingest import rejected_blocks
 from rooftally.plans.load import unfit_rows
-from rooftally.runtime import concurrently, persisted
+from rooftally.runtime import persisted
 from rooftally.schema import CLEAN_SCHEMA, RAW_SCHEMA
 from rooftally.sources import raw
-from rooftally.sources.lake import RAW_ZONE, Lake, file_location
+from rooftally.sources.blobs import open_folder
+from rooftally.sources.lake import RAW_ZONE, Lake, file_location, run_date_of
 from rooftally.sources.raw import RAW_ENCODING, RawFiles
 from rooftally.streaming.job import StreamJob
 from rooftally.streaming.sinks import AppendedTable
@@ -40,47 +40,45 @@ class FilesToMart(StreamJob):
         self.rejected_rows = AppendedTable(self.folder / "quarantine/rows")
 
     def landed_files(self) -> DataFrame:
-        """The stream that this job takes: every file under ``raw/yyyymmdd``, once."""
+        """The stream that this job takes: the name of every file under ``raw/yyyymmdd``, once."""
         return (
             self.lake.spark.readStream.format("binaryFile")
             .schema(_BINARY_FILES)
             # By default Spark passes over files whose timestamp is a week behind the newest.
             .options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
             .load((self.lake.folder(RAW_ZONE) / ("[0-9]" * 8)).path)
-            .select(file_location(), "content")
+            .select(file_location())
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        files = raw.describe_files(arrivals, self.encoding)
-        return files.withColumn("content", F.when(F.isnotnull("rejection"), F.col("content")))
+        return arrivals.select("location", run_date_of("location"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch) as files:
-            # Names only, and at most files_per_batch of them.
-            accepted = files.where(F.isnull("rejection")).select("run_date", "location").collect()
-            days = sorted({file.run_date for file in accepted})
-            records = RawFiles.of_days(self.lake, days, self.encoding).records()
-            new = records.where(F.col("location").isin([file.location for file in accepted]))
-            with persisted(clean_listings(raw.listings(new))) as rows:
-                concurrently(
-                    self.lake.spark,
-                    [
-                        partial(self.mart.add, rows.where(fits_mart()), batch_id),
-                        partial(self.rejected_rows.add, unfit_rows(rows), batch_id),
-                        partial(self._set_aside, files, batch_id),
-                    ],
-                )
+        # Names only: at most files_per_batch, and those of empty files from the zone's listing.
+        arrived = batch.unionByName(self._new_empty_files(batch_id)).collect()
+        days = sorted({file.run_date for file in arrived})
+        landed = RawFiles.of_days(self.lake, days, self.encoding)
+        landed = landed.only([file.location for file in arrived])
+        quarantined = self.rejected_files.add(rejected_blocks(landed, landed.screened()), batch_id)
+        records = landed.records(quarantined.where("start = 0"))
+        with persisted(clean_listings(raw.listings(records))) as rows:
+            self.rejected_rows.add(unfit_rows(rows), batch_id)
+            self.mart.add(rows.where(fits_mart()), batch_id)
 
     def read(self) -> DataFrame:
         origin = StructType.fromDDL("file_path string, run_date date")
         return self.mart.read(StructType([*origin, *CLEAN_SCHEMA]))
 
-    def _set_aside(self, files: DataFrame, batch_id: int) -> None:
-        # A file without bytes makes no row in the batch, so the listing is searched for new ones.
-        zone = RawFiles.of_days(self.lake, self.lake.days(RAW_ZONE), self.encoding)
+    def _new_empty_files(self, batch_id: int) -> DataFrame:
+        """A file without bytes starts a batch but makes no row in it, so it is searched for."""
+        listing = raw.list_days(open_folder(self.lake.folder(RAW_ZONE)), self.lake.days(RAW_ZONE))
+        empty = {location: size for location, size in listing.items() if size == 0}
         known = self.rejected_files.read(StructType.fromDDL("location string"), batch_id)
-        empty = zone.empty_files().join(known, "location", "left_anti")
-        self.rejected_files.add(files.where(F.isnotnull("rejection")).unionByName(empty), batch_id)
+        return (
+            raw.describe_files(self.lake.spark, empty)
+            .join(known, "location", "left_anti")
+            .select("location", "run_date")
+        )
 
 
 class FirstDeliveries(StreamJob):

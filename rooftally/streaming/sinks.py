@@ -20,9 +20,11 @@ class AppendedTable:
     folder: Folder
     partition_by: Sequence[str] = ()
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Make ``rows`` the whole of one batch, and return them as read from the table."""
         path = (self.folder / f"batch_id={batch_id}").path
         rows.write.parquet(path, mode="overwrite", partitionBy=list(self.partition_by))
+        return self.folder.spark.read.schema(rows.schema).parquet(path)
 
     def read(self, schema: StructType, before_batch: int | None = None) -> DataFrame:
         """The columns of ``schema`` from all batches, or from those before a given one."""

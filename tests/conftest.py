@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rooftally.operators.skew import MAX_GROUP_ROWS_SETTING
+from rooftally.sources import raw
 from rooftally.sources.lake import Lake
 from tests.awkward import awkward_tables
 from tests.helpers import setting, write_tables
@@ -57,3 +58,10 @@ def tiny_groups(spark):
     """Makes a handful of rows count as a heavy group, so small tables take the large-scale paths."""
     with setting(spark, MAX_GROUP_ROWS_SETTING, "6"):
         yield
+
+
+@pytest.fixture
+def tiny_blocks(monkeypatch):
+    """Makes every landed file count as large, and cuts it every few records."""
+    monkeypatch.setattr(raw, "MAX_UNCUT_BYTES", 0)
+    monkeypatch.setattr(raw, "BLOCK_BYTES", 500)

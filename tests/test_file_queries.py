@@ -30,12 +30,19 @@ def parsed_dir(tables_dir, tmp_path_factory):
     )
 
 
-def test_scan_gives_every_accepted_record(spark, tables_dir):
+@pytest.fixture(params=["whole", "cut"])
+def either_way(request):
+    """Files are read whole, or cut into blocks as large ones are."""
+    if request.param == "cut":
+        request.getfixturevalue("tiny_blocks")
+
+
+def test_scan_gives_every_accepted_record(spark, tables_dir, either_way):
     expected = [row.values() for row in delivered_rows(delivered_files(tables_dir))]
     assert_same_rows(files.raw_csv_scan(spark, tables_dir), expected)
 
 
-def test_validation_describes_every_file(spark, tables_dir):
+def test_validation_describes_every_file(spark, tables_dir, either_way):
     expected, originals = [], {}
     for file in sorted(delivered_files(tables_dir), key=lambda file: file["file_path"]):
         path, day, content = file["file_path"], file["run_date"], file["content"]

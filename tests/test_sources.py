@@ -7,13 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rooftally.plans.ingest import FILE_QUARANTINE, RAW_TABLE, ingest_days, validate_days
+from rooftally.plans.ingest import (
+    FILE_QUARANTINE,
+    RAW_TABLE,
+    ingest_days,
+    read_accepted,
+    validate_days,
+)
 from rooftally.sources import raw
-from rooftally.sources.landing import land_files
-from rooftally.sources.splitting import land_delivery
+from rooftally.sources.landing import land_archives, land_files
 from rooftally.sources.staged import read_staged, write_staged_day
 from tests.helpers import DAY_1, DAY_2, DAY_3, assert_same_rows, csv_bytes, delivery, frame
-from tests.plain_csv import inspect
+from tests.plain_csv import delivered_rows
 
 
 def land(lake, *files):
@@ -50,7 +55,10 @@ def test_ingest_takes_one_day_several_or_all(lake):
         ("UTF-32", "utf-32"),
     ],
 )
-def test_other_encodings(lake, encoding, codec):
+@pytest.mark.parametrize("cut", [False, True])
+def test_other_encodings(lake, request, encoding, codec, cut):
+    if cut:
+        request.getfixturevalue("tiny_blocks")
     land(lake, delivery("a.csv", f'{raw.HEADER}\r\n7,,,,,,Север,,"а,\nб"\r\n'.encode(codec)))
     rows = ingest_days(lake, encoding=encoding).select("house_id", "region", "address")
     assert_same_rows(rows, [(7, "Север", "а,\nб")])
@@ -94,41 +102,59 @@ def test_rejected_files_are_copied_to_the_quarantine(lake, monkeypatch, short_li
     assert quarantine.read().isEmpty()
 
 
+def test_a_large_rejected_file_is_quarantined_whole(lake, tiny_blocks):
+    wrong = csv_bytes(*map(str, range(2000)), header="id")
+    land(lake, delivery("a.csv", wrong))
+    assert ingest_days(lake).isEmpty()
+    blocks = lake.dated_table(FILE_QUARANTINE).read().orderBy("start").collect()
+    assert len(blocks) > 25
+    assert b"".join(block.content for block in blocks) == wrong
+
+
+def test_large_files_with_the_same_blocks_in_another_order_are_no_copies(lake, tiny_blocks):
+    one, two = b"1" * raw.BLOCK_BYTES, b"2" * raw.BLOCK_BYTES
+    contents = {"a.csv": one + two, "b.csv": two + one, "c.csv": one + two}
+    land(lake, *(delivery(name, content) for name, content in contents.items()))
+    copies = validate_days(lake).where("copy_of IS NOT NULL").select("file_path", "copy_of")
+    assert_same_rows(copies, [("raw/20240228/c.csv", "raw/20240228/a.csv")])
+
+
 @pytest.mark.parametrize(("codec", "end"), [("utf-16-le", "\r\n"), ("utf-16-be", "\n")])
-def test_a_large_delivery_is_cut_between_records(lake, tmp_path, codec, end):
+def test_a_large_delivery_is_cut_between_records(lake, tiny_blocks, codec, end):
     pick = random.Random(5)
     # U+0A0A and U+2222 consist of the bytes of a line feed and of a quote.
     cells = ["дом", "", '5" труба', '"а\n1,2\n"', '"\\"\n\\\\"', '"\n,"', "ਊ∢🏠", "c:\\"]
     lines = [",".join([str(n), *pick.choices(cells, k=4)]) for n in range(300)]
-    lines[100] = '100,"' + "строка\n" * 200 + "я" * 700 + '"'
-    content = csv_bytes(*lines, end=end, codec=codec)
-    (tmp_path / "houses.csv").write_bytes(content)
+    lines[100] = '100,,,"' + "строка\n" * 200 + "я" * 700 + '"'
+    file = delivery("houses.csv", csv_bytes(*lines, end=end, codec=codec))
+    land(lake, file)
 
-    count = land_delivery(lake, str(tmp_path / "houses.csv"), DAY_1, part_bytes=501)
+    rows = read_accepted(lake, [DAY_1])
 
-    parts = sorted(Path(lake.root, "raw/20240228").iterdir())
-    assert len(parts) == count > 25
-    assert [r for part in parts for r in inspect(part.read_bytes())[1]] == inspect(content)[1]
-    assert ids(ingest_days(lake)) == list(range(300))
+    assert_same_rows(rows, [row.values() for row in delivered_rows([file])])
+    assert ids(rows) == list(range(300))
+    per_task = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) >= min(4, lake.spark.sparkContext.defaultParallelism)
 
 
-def test_an_archive_gives_its_first_file(lake, tmp_path):
-    with zipfile.ZipFile(tmp_path / "day.zip", "w", zipfile.ZIP_DEFLATED) as archive:
-        archive.mkdir("export")
-        archive.writestr("export/houses.csv", csv_bytes("1", "2"))
-        archive.writestr("export/notes.txt", "ignored")
+def test_each_archive_gives_its_first_file(lake, tmp_path):
+    for name, house_id in (("north", "1"), ("south", "2")):
+        with zipfile.ZipFile(tmp_path / f"{name}.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+            archive.mkdir("export")
+            archive.writestr("export/houses.csv", csv_bytes(house_id))
+            archive.writestr("export/notes.txt", "ignored")
     for _ in range(2):
-        assert land_delivery(lake, str(tmp_path / "day.zip"), DAY_1) == 1
+        assert land_archives(lake, str(tmp_path), DAY_1) == 2
     assert ids(ingest_days(lake)) == [1, 2]
 
 
-def test_a_delivery_without_listings_is_refused(lake, tmp_path):
+def test_a_delivery_without_files_is_refused(lake, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no zip archive"):
+        land_archives(lake, str(tmp_path), DAY_1)
     zipfile.ZipFile(tmp_path / "empty.zip", "w").close()
-    with pytest.raises(ValueError, match="holds no file"):
-        land_delivery(lake, str(tmp_path / "empty.zip"), DAY_1)
-    (tmp_path / "other.csv").write_bytes(csv_bytes("1", header="id"))
-    with pytest.raises(ValueError, match="listing header"):
-        land_delivery(lake, str(tmp_path / "other.csv"), DAY_1)
+    with pytest.raises(Exception, match="empty.zip holds no file"):
+        land_archives(lake, str(tmp_path), DAY_1)
+    assert lake.days("raw") == []
 
 
 def test_staging_changes_nothing_but_the_ends_of_texts(lake):
