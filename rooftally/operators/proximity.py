@@ -1,19 +1,21 @@
 """A spatial self-join that stays balanced however densely the points crowd.
 
 Points lie on a three-dimensional integer lattice scaled to the search radius, so the poles and the
-180th meridian need no special care. The lattice is cut into cubic cells, and cells are joined to
-the cells near them. A cell's row carries at most ``CELL_SITES`` of its sites. Where a cell is more
-crowded, the caller settles what it can from the cells' summaries and has the remaining pairs cut
-into smaller cells. No row, join key or group ever grows with the density of the points.
+180th meridian need no special care. The lattice is cut into cubic cells, and the summary of each
+cell is joined to those of the cells near it. The caller settles what it can from the summaries.
+Pairs of small cells are then compared site by site, and the others are cut into smaller cells. No
+row, join key or group ever grows with the density of the points.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.geo import EARTH_RADIUS_M, unit_vector
@@ -27,10 +29,20 @@ AXES = ("x", "y", "z")
 CLIQUE_BITS = 34
 RADIUS_SQUARED = 3.0 * 4.0**CLIQUE_BITS
 
-# The first cells are a little over two radii wide.
-TOP_BITS = CLIQUE_BITS + 2
+# The first cells are about nine radii wide.
+TOP_BITS = CLIQUE_BITS + 4
 
-CELL_SITES = 256
+# A cell with at most this many sites is small.
+CELL_SITES = 2048
+
+# One refinement halves the cells at most this often, which bounds the pairs that a pair turns into.
+MAX_HALVINGS = 3
+
+# Distances are computed in blocks of this many, which fit in a processor's cache.
+BLOCK_DISTANCES = 2**14
+
+# Takes some sites of one cell, those of another and their squared distances; gives output columns.
+Comparison = Callable[[np.ndarray, np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
 
 def on_lattice(points: DataFrame, radius_m: float) -> DataFrame:
@@ -48,66 +60,47 @@ def cell_of(bits: int, point: str = "") -> Column:
     return F.expr(f"struct({', '.join(f'shiftright({prefix}{a}, {bits}) AS {a}' for a in AXES)})")
 
 
-def _squared(span: str) -> Column:
-    """The squared length of a vector, given as one SQL expression with ``{a}`` for the axis."""
-    return F.expr(" + ".join(f"double({span}) * double({span})".format(a=a) for a in AXES))
-
-
 def least_gap() -> Column:
     """For a pair of cells, a lower bound on the squared distance between their sites."""
     return _squared("greatest(here.low.{a} - there.high.{a}, there.low.{a} - here.high.{a}, 0)")
 
 
-def greatest_gap() -> Column:
-    """For a pair of cells, an upper bound on the squared distance between their sites."""
-    return _squared("greatest(here.high.{a} - there.low.{a}, there.high.{a} - here.low.{a})")
-
-
 def own_width() -> Column:
     """For a pair of cells, an upper bound on the squared distance within the first."""
     return _squared("here.high.{a} - here.low.{a}")
 
 
-def both_complete() -> Column:
-    """For a pair of cells, whether both rows carry all their sites."""
-    return F.col("here.complete") & F.col("there.complete")
-
+def wholly_near() -> Column:
+    """For a pair of cells, whether every site of one is within the radius of all of the other."""
+    farthest = "greatest(here.high.{a} - there.low.{a}, there.high.{a} - here.low.{a})"
+    return _squared(farthest) <= RADIUS_SQUARED
 
-def near_sites(pairs: DataFrame, *carried: str) -> DataFrame:
-    """Every ``site`` and ``other`` carried by a pair of cells that lie within the radius.
 
-    ``gap`` is their squared distance in lattice steps. A site is near itself. The rows exist only
-    inside a task, so aggregate them right away.
-    """
-    to_other_cell = _squared("greatest(there.low.{a} - site.{a}, site.{a} - there.high.{a}, 0)")
-    return (
-        pairs.select(*carried, "there", F.explode("here.sites").alias("site"))
-        .where(to_other_cell <= RADIUS_SQUARED)
-        .select(*carried, "site", F.explode("there.sites").alias("other"))
-        .withColumn("gap", _squared("site.{a} - other.{a}"))
-        .where(F.col("gap") <= RADIUS_SQUARED)
-    )
+def both_small() -> Column:
+    """For a pair of cells, whether it can be compared site by site."""
+    return F.col("here.small") & F.col("there.small")
 
 
 @dataclass(frozen=True)
 class Grid:
-    """One level of cells, with the ordered ``pairs`` of them that may hold near sites.
+    """One level of ``cells``, with the ordered ``pairs`` of them that may hold near sites.
 
-    A pair has the structs ``here`` and ``there``. Each holds its ``cell``, its ``site_count``, its
-    bounding box ``low`` and ``high``, the caller's summaries, some ``sites``, and whether these are
-    ``complete``. A cell is paired with itself too.
+    A pair has the structs ``here`` and ``there``. Each holds its ``cell``, its ``site_count``,
+    whether that is ``small``, its bounding box ``low`` and ``high``, and the caller's summaries.
+    A cell is paired with itself too. ``fullest`` is the greatest ``site_count``.
     """
 
     sites: DataFrame
     summaries: Sequence[Column]
     bits: int
+    cells: DataFrame
+    fullest: int
     pairs: DataFrame
-    crowded: bool
 
     @classmethod
     def over(cls, sites: DataFrame, summaries: Sequence[Column]) -> Grid:
         """The top level for a stored table of ``sites``, few of which share a lattice point."""
-        cells, crowded = _cells(sites, summaries, TOP_BITS)
+        cells, fullest = _cells(sites, summaries, TOP_BITS)
         reach = math.ceil(math.sqrt(RADIUS_SQUARED))
         probes = cells.select(F.struct("*").alias("here"))
         for axis in AXES:
@@ -115,68 +108,130 @@ class Grid:
             last = F.shiftright(F.col(f"here.high.{axis}") + reach, TOP_BITS)
             probes = probes.withColumn(axis, F.explode(F.sequence(first, last)))
         pairs = probes.join(cells.select("cell.*", F.struct("*").alias("there")), list(AXES))
-        return cls(sites, summaries, TOP_BITS, _within_reach(pairs), crowded)
+        return cls(sites, summaries, TOP_BITS, cells, fullest, _within_reach(pairs))
+
+    @property
+    def crowded(self) -> bool:
+        """Whether some cell may not be small."""
+        return self.fullest > _capacity(self.sites)
+
+    def compare(self, small_pairs: DataFrame, comparison: Comparison, schema: str) -> DataFrame:
+        """The rows that ``comparison`` makes of some pairs of small cells.
+
+        It gets a cell's sites in the order of their columns, perhaps in several portions and without
+        those that are out of reach. No row is ever made for a pair of sites.
+        """
+        placed = self.sites.select(cell_of(self.bits).alias("cell"), F.struct("*").alias("site"))
+        if self.crowded:
+            placed = lookup(placed, self.cells.where("small").select("cell"), ["cell"])
+        # These rows are few in bytes but much in work, which a broadcast would leave to few tasks.
+        packs = placed.groupBy("cell").agg(F.sort_array(F.collect_list("site"))).hint("merge")
+        packed = (
+            small_pairs.selectExpr("here.cell AS here_cell", "there.cell AS there_cell")
+            .join(packs.toDF("there_cell", "there"), "there_cell")
+            .join(packs.toDF("here_cell", "here"), "here_cell")
+        )
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [
+                    comparison(*block)
+                    for here, there in zip(_unpack(batch["here"]), _unpack(batch["there"]))
+                    for block in _distance_blocks(here, there)
+                ]
+                if found:
+                    yield pa.record_batch(
+                        {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+                    )
+
+        return packed.select("here", "there").mapInArrow(run, schema)
 
     def refine(self, open_pairs: DataFrame) -> Grid | None:
         """The next finer level for ``open_pairs`` only; None if there are none."""
         if not self.crowded:
             return None
-        width = F.greatest(
-            *(F.expr(f"{c}.high.{a} - {c}.low.{a}") for c in ("here", "there") for a in AXES)
+        widths = (
+            F.expr(f"if({side}.small, 0, {side}.high.{axis} - {side}.low.{axis})")
+            for side in ("here", "there")
+            for axis in AXES
         )
         parents, widest = materialize_measured(
             open_pairs.select(
                 F.col("here.cell").alias("here_parent"),
                 F.col("there.cell").alias("there_parent"),
-                width.alias("width"),
+                F.greatest(*widths).alias("width"),
             ),
             F.max("width"),
         )
         if widest is None:
             return None
-        # Halve the cells, or jump further if all their sites huddle in a corner of them.
-        bits = max(min(self.bits, widest.bit_length()) - 1, 0)
+        # A halving quarters a patch of ground. Sites that huddle in a corner need more of them.
+        halvings = min(math.ceil(math.log(self.fullest / _capacity(self.sites), 4)), MAX_HALVINGS)
+        bits = max(min(self.bits, widest.bit_length()) - halvings, 0)
         wanted = parents.select(F.explode(F.array("here_parent", "there_parent")).alias("parent"))
         placed = self.sites.withColumn("parent", cell_of(self.bits))
         sites = materialize(lookup(placed, wanted.distinct(), ["parent"]).drop("parent"))
-        cells, crowded = _cells(sites, self.summaries, bits)
+        cells, fullest = _cells(sites, self.summaries, bits)
 
         def children(side: str) -> DataFrame:
             parent = cell_of(self.bits - bits, "cell")
             return cells.select(parent.alias(f"{side}_parent"), F.struct("*").alias(side))
 
-        pairs = (
-            _spread(parents, "here_parent", "there_parent")
-            .join(children("there"), "there_parent")
-            .join(children("here"), "here_parent")
-        )
-        return Grid(sites, self.summaries, bits, _within_reach(pairs), crowded)
+        pairs = parents.join(children("there"), "there_parent")
+        pairs = pairs.join(children("here"), "here_parent")
+        return Grid(sites, self.summaries, bits, cells, fullest, _within_reach(pairs))
+
+
+def _squared(span: str) -> Column:
+    """The squared length of a vector, given as one SQL expression with ``{a}`` for the axis."""
+    return F.expr(" + ".join(f"double({span}) * double({span})".format(a=a) for a in AXES))
 
 
 def _within_reach(pairs: DataFrame) -> DataFrame:
     return pairs.select("here", "there").where(least_gap() <= RADIUS_SQUARED)
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every core for rows that are few in bytes but much in work."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+def _capacity(sites: DataFrame) -> int:
+    return min(CELL_SITES, max_group_rows(sites.sparkSession))
 
 
-def _cells(sites: DataFrame, summaries: Sequence[Column], bits: int) -> tuple[DataFrame, bool]:
-    """The occupied cells of one size, and whether any is too crowded to carry all its sites."""
-    capacity = min(CELL_SITES, max_group_rows(sites.sparkSession))
-    placed = sites.withColumn("cell", cell_of(bits))
-    totals = placed.groupBy("cell").agg(
+def _cells(sites: DataFrame, summaries: Sequence[Column], bits: int) -> tuple[DataFrame, int]:
+    """The occupied cells of one size, and the number of sites in the fullest."""
+    cells = sites.groupBy(cell_of(bits).alias("cell")).agg(
         F.count("*").alias("site_count"),
+        ((F.count("*") <= _capacity(sites)) | F.lit(bits == 0)).alias("small"),
         F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
         F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
         *summaries,
     )
-    if bits > 0:
-        scattered = Window.partitionBy("cell").orderBy(F.xxhash64(*AXES))
-        placed = placed.withColumn("place", F.row_number().over(scattered))
-        placed = placed.where(F.col("place") <= capacity)
-    carried = placed.groupBy("cell").agg(F.collect_list(F.struct(*sites.columns)).alias("sites"))
-    cells = totals.join(carried, "cell").withColumn("complete", F.expr("size(sites) = site_count"))
-    cells, incomplete = materialize_measured(cells, F.count_if(~F.col("complete")))
-    return cells, incomplete > 0
+    return materialize_measured(cells, F.coalesce(F.max("site_count"), F.lit(0)))
+
+
+def _unpack(packs: pa.ListArray) -> list[np.ndarray]:
+    """Each list of sites as a numpy array with named fields."""
+    sites = packs.flatten()
+    fields = [field.to_numpy(zero_copy_only=False) for field in sites.flatten()]
+    records = np.empty(len(sites), [(n, f.dtype) for n, f in zip(sites.type.names, fields)])
+    for name, field in zip(sites.type.names, fields):
+        records[name] = field
+    return np.split(records, np.cumsum(packs.value_lengths())[:-1])
+
+
+def _distance_blocks(here: np.ndarray, there: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The arguments of a ``Comparison``, for all sites of two cells that can reach each other."""
+    ours, theirs = (np.array([sites[axis] for axis in AXES], float) for sites in (here, there))
+    if len(here) * len(there) > BLOCK_DISTANCES:
+        we_reach, they_reach = _reach_box_of(ours, theirs), _reach_box_of(theirs, ours)
+        if not they_reach.any():
+            return
+        here, ours = here[we_reach], ours.compress(we_reach, axis=1)
+        there, theirs = there[they_reach], theirs.compress(they_reach, axis=1)
+    step = BLOCK_DISTANCES // len(there) + 1
+    for start in range(0, len(here), step):
+        spans = ours[:, start : start + step, None] - theirs[:, None, :]
+        yield here[start : start + step], there, np.square(spans, out=spans).sum(axis=0)
+
+
+def _reach_box_of(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    closest = points.clip(others.min(axis=1, keepdims=True), others.max(axis=1, keepdims=True))
+    return ((points - closest) ** 2).sum(axis=0) <= RADIUS_SQUARED

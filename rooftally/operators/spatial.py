@@ -1,5 +1,6 @@
 """Where houses stand. A point is valid if it is on the globe and is not (0, 0)."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from rooftally.functions.measures import total, usable_population
 from rooftally.operators import proximity
 from rooftally.operators.components import connected_components
 from rooftally.operators.dedup import one_row_per_house
-from rooftally.operators.proximity import AXES, Grid, both_complete, cell_of, near_sites
+from rooftally.operators.proximity import AXES, RADIUS_SQUARED, Grid, both_small, cell_of
 from rooftally.operators.quantiles import with_quantiles
 from rooftally.operators.skew import lookup
 from rooftally.runtime import materialize, union_all
@@ -16,6 +17,12 @@ from rooftally.runtime import materialize, union_all
 # What adds up over the houses of a site, a cell or a neighbourhood.
 TALLIES = ("houses", "dated", "years")
 
+_SURROUNDINGS = (
+    "x long, y long, z long, houses long, dated long, years long, shared boolean,"
+    " gap double, near_latitude double, near_longitude double"
+)
+_CONTACTS = "node long, solid boolean, other long, houses long"
+
 
 def map_grid_density(listings: DataFrame, cells_per_degree: int = 10) -> DataFrame:
     """Buildings, residents and the mean construction year per day and occupied map cell."""
@@ -75,11 +82,12 @@ def neighbourhood_profile(mart: DataFrame, radius_m: float = 200.0) -> DataFrame
         )
     )
     own_year = F.col("maintenance_year")
+    to_nearest = distance_m("latitude", "longitude", "near_latitude", "near_longitude")
     return lookup(houses, _surroundings(sites), AXES).select(
         "house_id",
         (F.col("houses") - 1).alias("neighbours"),
         F.when(F.col("shared"), 0.0)
-        .otherwise(distance_m("latitude", "longitude", "near_latitude", "near_longitude"))
+        .when(F.col("gap") <= RADIUS_SQUARED, to_nearest)
         .alias("nearest_m"),
         F.try_divide(
             F.col("years") - F.coalesce(own_year, F.lit(0)),
@@ -89,12 +97,12 @@ def neighbourhood_profile(mart: DataFrame, radius_m: float = 200.0) -> DataFrame
 
 
 def _surroundings(sites: DataFrame) -> DataFrame:
-    """Per site, the tallies within the radius (its own included) and the nearest other site."""
+    """Per site, the tallies within the radius (its own included) and the nearest site seen."""
     sums = [F.sum(name).alias(name) for name in TALLIES]
     # Taking a cell whole skips its sites in the search for the nearest one. That is safe when
     # every site of this cell has a closer neighbour within the cell.
     takes_whole = (
-        (proximity.greatest_gap() <= proximity.RADIUS_SQUARED)
+        proximity.wholly_near()
         & (F.col("here.site_count") > 1)
         & (proximity.least_gap() >= proximity.own_width())
     )
@@ -108,29 +116,37 @@ def _surroundings(sites: DataFrame) -> DataFrame:
             members = grid.sites.select(*AXES, cell_of(grid.bits).alias("cell"))
             findings.append(lookup(members, whole.groupBy("cell").agg(*sums), ["cell"]))
             pairs = pairs.where(~takes_whole)
-        findings.append(
-            near_sites(pairs.where(both_complete())).selectExpr(
-                *(f"site.{axis}" for axis in AXES),
-                *(f"other.{tally}" for tally in TALLIES),
-                "site.houses > 1 AS shared",
-                "if(gap > 0, gap, NULL) AS gap",
-                "other.latitude",
-                "other.longitude",
-            )
-        )
-        grid = grid.refine(pairs.where(~both_complete()))
+        findings.append(grid.compare(pairs.where(both_small()), _tally_near, _SURROUNDINGS))
+        grid = grid.refine(pairs.where(~both_small()))
     return (
         union_all(findings)
         .groupBy(*AXES)
         .agg(
             *sums,
             F.bool_or("shared").alias("shared"),
-            F.min_by("latitude", "gap").alias("near_latitude"),
-            F.min_by("longitude", "gap").alias("near_longitude"),
+            F.min("gap").alias("gap"),
+            F.min_by("near_latitude", "gap").alias("near_latitude"),
+            F.min_by("near_longitude", "gap").alias("near_longitude"),
         )
     )
 
 
+def _tally_near(here: np.ndarray, there: np.ndarray, gaps: np.ndarray) -> dict[str, np.ndarray]:
+    """One row per site ``here``: the tallies of its near sites ``there``, and the closest one."""
+    near = (gaps <= RADIUS_SQUARED).astype(float)
+    sums = np.array([there[name] for name in TALLIES], float) @ near.T
+    gaps[gaps == 0] = np.inf
+    closest = gaps.argmin(axis=1)
+    return {
+        **{axis: here[axis] for axis in AXES},
+        **dict(zip(TALLIES, sums.astype(np.int64))),
+        "shared": here["houses"] > 1,
+        "gap": gaps[np.arange(len(here)), closest],
+        "near_latitude": there["latitude"][closest],
+        "near_longitude": there["longitude"][closest],
+    }
+
+
 def built_up_areas(mart: DataFrame, radius_m: float = 100.0, min_neighbours: int = 3) -> DataFrame:
     """Contiguous built-up areas, by exact density-based clustering (DBSCAN).
 
@@ -157,7 +173,7 @@ def built_up_areas(mart: DataFrame, radius_m: float = 100.0, min_neighbours: int
             F.isnotnull("solid_id").alias("solid"),
         )
     )
-    sites = materialize(houses.groupBy(*AXES, "node", "solid").agg(F.count("*").alias("houses")))
+    sites = materialize(houses.groupBy("node", "solid", *AXES).agg(F.count("*").alias("houses")))
 
     # Geometry bounds the contacts of a node, so the joins below have no heavy keys.
     contacts = _contacts(sites)
@@ -186,21 +202,43 @@ def _contacts(sites: DataFrame) -> DataFrame:
     """Which ``node`` is near which ``other``, itself included.
 
     For a node that is not ``solid``, ``houses`` adds up to the houses near it. Between two solid
-    nodes a single near pair of sites settles the matter, so their cells are not refined further.
+    nodes a single contact settles the matter, so their other cells are not looked at any more.
     """
     is_one_solid = F.bool_and("solid") & (F.min("node") == F.max("node"))
     grid = Grid.over(sites, [F.when(is_one_solid, F.min("node")).alias("solid_node")])
+    between_solids = F.isnotnull("here.solid_node") & F.isnotnull("there.solid_node")
+    linked = F.expr("here.solid_node = node AND there.solid_node = other")
     found = []
+    anywhere_crowded = grid.crowded
     while grid is not None:
-        between_solids = F.isnotnull("here.solid_node") & F.isnotnull("there.solid_node")
-        contacts = materialize(
-            near_sites(grid.pairs.where(both_complete() | between_solids))
-            .groupBy("site.node", "site.solid", F.col("other.node").alias("other"))
-            .agg(F.sum("other.houses").alias("houses"))
-        )
-        found.append(contacts)
-        linked = F.expr("here.solid_node = node AND there.solid_node = other")
-        incomplete = grid.pairs.where(~both_complete())
-        unlinked = incomplete.where(between_solids).join(contacts, linked, "left_anti")
-        grid = grid.refine(incomplete.where(~between_solids).unionByName(unlinked))
-    return union_all(found)
+        pairs = grid.pairs
+        if anywhere_crowded:
+            touching = materialize(
+                pairs.where(between_solids & proximity.wholly_near())
+                .selectExpr("here.solid_node AS node", "true AS solid", "there.solid_node AS other")
+                .distinct()
+            )
+            found.append(touching)
+            unlinked = pairs.where(between_solids).join(touching, linked, "left_anti")
+            pairs = pairs.where(~between_solids).unionByName(unlinked)
+        found.append(grid.compare(pairs.where(both_small()), _near_nodes, _CONTACTS))
+        grid = grid.refine(pairs.where(~both_small()))
+    return materialize(union_all(found))
+
+
+def _near_nodes(here: np.ndarray, there: np.ndarray, gaps: np.ndarray) -> dict[str, np.ndarray]:
+    """One row per node ``here`` and near node ``there``, however many of their sites are near."""
+    ours, theirs = _run_starts(here["node"]), _run_starts(there["node"])
+    per_site = np.add.reduceat((gaps <= RADIUS_SQUARED) * there["houses"], theirs, axis=1)
+    houses = np.maximum.reduceat(per_site, ours, axis=0)
+    node, other = houses.nonzero()
+    return {
+        "node": here["node"][ours[node]],
+        "solid": here["solid"][ours[node]],
+        "other": there["node"][theirs[other]],
+        "houses": houses[node, other],
+    }
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], values[1:] != values[:-1]]).nonzero()[0]
