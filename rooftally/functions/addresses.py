@@ -55,30 +55,36 @@ _ADDRESS = (
 )
 
 
-def address_parts(text: Column) -> Column:
-    """The parts of an address that is already in ``normal_form``, as a struct.
+def in_cyrillic(text: Column) -> Column:
+    """Lower-case ``text`` with stray Latin look-alikes made Cyrillic. Latin words stay."""
+    mended = F.translate(text, LATIN_LOOKALIKES, CYRILLIC_ORIGINALS)
+    return F.when(text.rlike("[a-z]{2}"), text).otherwise(mended)
+
+
+def address_pieces(text: Column) -> dict[str, Column]:
+    """The ``street``, ``house`` and ``suffixes`` of an address in ``normal_form``, as written."""
+    names = ("street", "house", "suffixes")
+    return {name: F.regexp_extract(text, _ADDRESS, group) for group, name in enumerate(names, 1)}
+
+
+def address_parts(street: Column, house: Column, suffixes: Column) -> Column:
+    """The parts of an address as a struct, from its ``address_pieces``.
 
     Its fields are ``street_type``, ``street_name``, ``house_number``, ``block``, ``structure`` and
     ``letter``, each null if absent. The struct is null if any of the text is not understood.
     """
-    has_latin_word = text.rlike("[a-z]{2}")
-    text = F.when(has_latin_word, text).otherwise(
-        F.translate(text, LATIN_LOOKALIKES, CYRILLIC_ORIGINALS)
-    )
-    street, house, suffixes = (F.regexp_extract(text, _ADDRESS, group) for group in (1, 2, 3))
+
+    def suffix(spellings: Iterable[str]) -> Column:
+        pattern = rf"(?<!\p{{L}})(?:{_one_of([spellings])})\.? ?({_SUFFIX_VALUE})"
+        return _compact(F.regexp_extract(suffixes, pattern, 1))
+
     understood = (street != "") & ~street.rlike(rf"(?:^| ){_HOUSE_WORD}[0-9]")
     street_type, street_name = _split_street(street)
-    suffix_parts = (
-        _compact(
-            F.regexp_extract(suffixes, rf"(?<!\p{{L}})(?:{_one_of([words])})\.? ?({_SUFFIX_VALUE})", 1)
-        ).alias(part)
-        for part, (_, words) in HOUSE_SUFFIXES.items()
-    )
     parts = F.struct(
         street_type.alias("street_type"),
         street_name.alias("street_name"),
         _compact(house).alias("house_number"),
-        *suffix_parts,
+        *(suffix(spellings).alias(part) for part, (_, spellings) in HOUSE_SUFFIXES.items()),
     )
     return F.when(understood, parts)
 

@@ -4,17 +4,21 @@ Unreadable text becomes null and never fails a job, whether or not ANSI mode is
 against a pattern before it is cast, because every failed cast costs the JVM an exception.
 """
 
+from collections.abc import Iterable
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What the register writes for "unknown": an em dash.
 PLACEHOLDER = "—"
 
-# The ways a construction year is written, by precedence: in full (1800 to 2025), as the two-digit
-# year of a date, and without its first digit (950 to 999).
-FULL_YEAR = r"1[89][0-9]{2}|20[01][0-9]|202[0-5]"
+# The years that are recognised when written in full, and when they have lost their first digit.
+FULL_YEARS = range(1800, 2026)
+CLIPPED_YEARS = range(1950, 2000)
+
+# The two-digit year of a date such as 01.06.98.
 YEAR_OF_DATE = r"(?<=[0-9]{2}\.[0-9]{2}\.)[0-9]{2}"
-CLIPPED_YEAR = r"9[5-9][0-9]"
 
 # Two-digit years below this belong to the 2000s, the others to the 1900s.
 CENTURY_PIVOT = 25
@@ -35,21 +39,35 @@ def _without_spaces(text: Column) -> Column:
     return F.replace(text, F.lit(" "))
 
 
+def _any_of(numbers: Iterable[int]) -> str:
+    """A pattern for ascending numbers of equal length, such as ``199[89]|200[012]``."""
+    decades = groupby(map(str, numbers), key=lambda digits: digits[:-1])
+    return "|".join(f"{start}[{''.join(digits[-1] for digits in run)}]" for start, run in decades)
+
+
 def clean_year(
-    text: Column, full_year: str = FULL_YEAR, century_pivot: int = CENTURY_PIVOT
+    text: Column,
+    full_years: range = FULL_YEARS,
+    century_pivot: int = CENTURY_PIVOT,
+    clipped_years: range = CLIPPED_YEARS,
 ) -> Column:
-    """The construction year named in ``text``, as an int.
+    """The construction year named in ``text``, as an int: in full, else in a date, else clipped.
 
     Each form is searched anywhere in the text, even inside a longer number, and its leftmost match
     wins. So ``1950-1960`` is 1950, ``01.06.98`` is 1998 and ``967`` is 1967. A date whose full
     year is out of range is read by its first two digits: ``01.01.2030`` is 2020.
     """
-    in_full, of_date, clipped = (
-        _first_match(text, pattern).cast("int")
-        for pattern in (full_year, YEAR_OF_DATE, CLIPPED_YEAR)
-    )
+
+    def number(pattern: str) -> Column:
+        return F.regexp_extract(text, pattern, 0).cast("int")
+
+    clipped = _any_of(year - 1000 for year in clipped_years)
     earliest = 1900 + century_pivot
-    return F.coalesce(in_full, F.pmod(of_date - earliest, 100) + earliest, clipped + 1000)
+    return F.coalesce(
+        _first_match(text, _any_of(full_years)).cast("int"),
+        F.when(text.rlike(YEAR_OF_DATE), F.pmod(number(YEAR_OF_DATE) - earliest, 100) + earliest),
+        F.when(text.rlike(clipped), number(clipped) + 1000),
+    )
 
 
 def clean_decimal(text: Column) -> Column:

@@ -8,9 +8,10 @@ EARTH_RADIUS_M = 6_371_000.0
 
 def is_valid_point() -> Column:
     """Whether a row's coordinates are on the globe and are not the (0, 0) of a missing value."""
+    # A plain test for zero would be pushed down to Parquet, which tells -0.0 from 0.0.
     return F.expr(
         "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
-        " AND NOT (latitude = 0 AND longitude = 0)"
+        " AND abs(latitude) + abs(longitude) > 0"
     )
 
 

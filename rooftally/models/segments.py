@@ -2,7 +2,8 @@
 
 This is k-means, started from the obvious division into equal bands of floor area. No step of
 Lloyd's algorithm adds to the squared error, so the result is never worse than those bands, and it
-needs no random seed. Each step is one aggregation, and only the centres are collected.
+needs no random seed. The many early steps are taken on a coarse histogram of the houses; the last
+few, on the houses themselves, are one aggregation each.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rooftally.functions.measures import is_finite_positive
 from rooftally.operators.dedup import one_row_per_house
-from rooftally.runtime import materialize_measured, persisted
+from rooftally.runtime import materialize_measured
 from rooftally.sources.filesystem import Folder
 
 VALUES = ("maintenance_year", "square", "population")
@@ -25,6 +27,11 @@ FEATURES = {"age": "double(maintenance_year)", "size": "ln(square)", "people": "
 # A division is final once at most this share of the houses is closer to another segment's mean.
 TOLERANCE = 0.02
 
+# The histogram has bins of a quarter standard deviation, 16 on each side of a feature's mean.
+BINS_PER_DEVIATION = 4
+OUTERMOST_BIN = 16
+COARSE_STEPS = 100
+
 SEGMENTS_TABLE = "segments"
 
 Centre = tuple[float, ...]
@@ -40,8 +47,7 @@ def building_segments(mart: DataFrame, folder: Folder, segments: int = 6) -> Dat
         F.isnotnull("maintenance_year") & is_finite_positive("square") & (F.col("population") > 0)
     )
     houses = _standardized_in_bands(one_row_per_house(usable, VALUES), segments)
-    with persisted(houses.select("band", *FEATURES)) as points:
-        centres, groups = _settle(points, segments)
+    centres, groups = _settle(houses, _coarse_centres(houses), segments)
 
     by_size = [group.centre for group in sorted(groups, key=lambda group: group.mean.size)]
     segment = F.array_position(F.lit(by_size).cast("array<int>"), _closest(centres)).cast("int")
@@ -87,9 +93,38 @@ def _standardized_in_bands(houses: DataFrame, bands: int) -> DataFrame:
     return ordered.withColumns({"band": F.floor(rank * bands / max(everyone, 1)), **standardized})
 
 
-def _settle(points: DataFrame, segments: int) -> tuple[list[Centre], list[Row]]:
-    """Centres whose division of the points is final, and a summary of each group of it."""
-    centres = [tuple(group.mean) for group in _summarize(points, F.col("band"), F.col("band"))]
+def _coarse_centres(points: DataFrame) -> list[Centre]:
+    """Where the means of the bands end up if whole bins change segment instead of single houses.
+
+    A bin never spans two bands, so the bands are one of the divisions that this improves on.
+    """
+    bins = (
+        F.greatest(F.lit(-OUTERMOST_BIN), F.least(F.lit(OUTERMOST_BIN), position))
+        for position in (F.floor(F.col(name) * BINS_PER_DEVIATION) for name in FEATURES)
+    )
+    # About 40,000 rows at most, however many houses there are.
+    histogram = (
+        points.groupBy("band", *bins)
+        .agg(F.count("*").alias("houses"), *(F.avg(name).alias(name) for name in FEATURES))
+        .toArrow()
+    )
+    if not histogram.num_rows:
+        return []
+    means = np.column_stack([histogram[name] for name in FEATURES])
+    houses, labels = histogram["houses"].to_numpy(), histogram["band"].to_numpy()
+    for _ in range(COARSE_STEPS):
+        members = (labels == label for label in np.unique(labels))
+        centres = np.array([np.average(means[own], 0, houses[own]) for own in members])
+        earlier, labels = labels, ((means[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        if (labels == earlier).all():
+            break
+    return list(map(tuple, centres.tolist()))
+
+
+def _settle(
+    points: DataFrame, centres: list[Centre], segments: int
+) -> tuple[list[Centre], list[Row]]:
+    """Move ``centres`` until their division of the points is final; give them and their groups."""
     earlier_centres, earlier_groups = None, None
     while centres:
         groups = _summarize(points, _closest(centres), _closest(earlier_centres or centres))
@@ -98,17 +133,13 @@ def _settle(points: DataFrame, segments: int) -> tuple[list[Centre], list[Row]]:
             return earlier_centres, earlier_groups
         earlier_centres, earlier_groups = centres, groups
         centres = [tuple(group.mean) for group in groups]
-        widest = max(groups, key=lambda group: math.dist(group.first, group.last))
-        if len(groups) < segments and widest.first != widest.last:
-            # A segment ran empty. It starts again at a point that another one serves badly.
-            ends = (tuple(widest.first), tuple(widest.last))
-            centres.append(max(ends, key=lambda end: math.dist(end, widest.mean)))
+        if len(groups) < segments and (spare := _spare_centre(points, earlier_centres, groups)):
+            centres.append(spare)
             earlier_centres = None
     return [], []
 
 
 def _summarize(points: DataFrame, centre: Column, earlier: Column) -> list[Row]:
-    point = F.struct(*FEATURES)
     groups = (
         points.select(*FEATURES, centre.alias("centre"), earlier.alias("earlier"))
         .groupBy("centre")
@@ -116,13 +147,22 @@ def _summarize(points: DataFrame, centre: Column, earlier: Column) -> list[Row]:
             F.count("*").alias("houses"),
             F.count_if(F.col("centre") != F.col("earlier")).alias("moved"),
             F.struct(*(F.avg(name).alias(name) for name in FEATURES)).alias("mean"),
-            F.min(point).alias("first"),
-            F.max(point).alias("last"),
         )
     )
     return sorted(groups.collect())
 
 
+def _spare_centre(points: DataFrame, centres: Sequence[Centre], groups: list[Row]) -> Centre | None:
+    """A new start for a segment that ran empty: a point that the widest group serves badly."""
+    point = F.struct(*FEATURES)
+    spans = points.groupBy(_closest(centres)).agg(F.min(point), F.max(point)).collect()
+    widest, *ends = max(sorted(spans), key=lambda span: math.dist(*span[1:]))
+    if ends[0] == ends[1]:
+        return None
+    mean = next(group.mean for group in groups if group.centre == widest)
+    return tuple(max(ends, key=lambda end: math.dist(end, mean)))
+
+
 def _closest(centres: Sequence[Centre]) -> Column:
     """The index of the centre closest to a row's features; the first of equally close ones."""
 

@@ -1,6 +1,6 @@
 """From raw listing rows to typed ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.cleaning import CLEANING_RULES
@@ -21,6 +21,15 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     return require_schema(cleaned, CLEAN_SCHEMA)
 
 
+def where_cleaned(cleaned: DataFrame, condition: Column) -> DataFrame:
+    """Filter on freshly cleaned columns without cleaning them again.
+
+    Spark moves a plain filter below the cleaning, and then parses a text once for each mention of
+    its column. It cannot move a filter below the generator that makes its input.
+    """
+    return cleaned.withColumn("kept", F.explode(F.array(condition))).where("kept").drop("kept")
+
+
 def before_and_after(raw: DataFrame, name: str) -> DataFrame:
     """One column's raw text beside its cleaned value, row by row, for auditing its rule."""
     text = F.col(name)

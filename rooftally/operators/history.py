@@ -15,13 +15,20 @@ from rooftally.operators.days import calendar
 from rooftally.operators.dedup import one_row_per_house
 from rooftally.schema import ATTRIBUTE_COLUMNS, DIRTY_COLUMNS, LISTING_COLUMNS
 
+# Up to this many days are reduced side by side in one row per house, which saves a shuffle.
+DAYS_PER_ROW = 8
+
 
 def _house_days(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
     """One row per house and day of ``days``, with the days before and after."""
-    chosen = snapshots.where(F.col("run_date").isin(list(days)))
-    return one_row_per_house(chosen, per=["run_date"]).join(
-        calendar(snapshots.sparkSession, days), "run_date"
-    )
+    chosen = snapshots.where(F.col("run_date").isin(list(days)) & F.isnotnull("house_id"))
+    if 0 < len(days) <= DAYS_PER_ROW:
+        row = F.struct("run_date", *ATTRIBUTE_COLUMNS)
+        by_day = F.array(*(F.max(F.when(F.col("run_date") == day, row)) for day in days))
+        rows = chosen.groupBy("house_id").agg(F.inline(by_day))
+    else:
+        rows = one_row_per_house(chosen, per=["run_date"])
+    return rows.join(calendar(snapshots.sparkSession, days), "run_date")
 
 
 def snapshot_changes(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -56,19 +63,22 @@ def snapshot_changes(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
 
 
 def extend_versions(
-    versions: DataFrame | None, snapshots: DataFrame, days: Sequence[date]
+    newest: DataFrame | None, snapshots: DataFrame, days: Sequence[date]
 ) -> DataFrame:
-    """Continue a version history, or start one, with ``days`` that are later than all it covers.
+    """Continue each house's ``newest`` version, if any, with ``days`` that are later than all.
 
     A version lasts from ``valid_from`` up to but not including ``valid_to``, which is null while
-    it is current. It ends when the house changes or is missing from a snapshot.
+    it is current. It ends when the house changes or is missing from a snapshot. The result has the
+    given versions and the new ones. Those that are not ``is_newest`` will never change again.
     """
     spans = _house_days(snapshots, days).selectExpr(
-        *LISTING_COLUMNS, "run_date AS valid_from", "next_run_date AS valid_to"
+        *LISTING_COLUMNS, "1 AS version", "run_date AS valid_from", "next_run_date AS valid_to"
     )
-    if versions is not None:
+    if newest is not None:
         confirmed_until = F.coalesce("valid_to", F.lit(min(days, default=None)))
-        spans = spans.unionByName(versions.drop("version").withColumn("valid_to", confirmed_until))
+        known = newest.withColumn("valid_to", confirmed_until).select(*spans.columns)
+        # Both sides are then partitioned by house, and the union keeps them so.
+        spans = spans.unionByName(known.repartition("house_id"))
 
     house = Window.partitionBy("house_id").orderBy("valid_from")
     whole_house = house.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -87,9 +97,10 @@ def extend_versions(
         .where("NOT continues")
         .select(
             *LISTING_COLUMNS,
-            F.row_number().over(house).alias("version"),
+            (F.first("version").over(house) + F.row_number().over(house) - 1).alias("version"),
             "valid_from",
             F.coalesce(F.lead("end_before").over(house), "last_end").alias("valid_to"),
+            F.lead("valid_from").over(house).isNull().alias("is_newest"),
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from rooftally.functions.cleaning import CLEANING_RULES, PLACEHOLDER
 from rooftally.functions.measures import total
-from rooftally.functions.rows import fingerprint, names_where
+from rooftally.functions.rows import names_where
 from rooftally.functions.text import digit_shape
 from rooftally.operators.days import against_previous_day, run_dates
 from rooftally.operators.regional import region_decade_counts
@@ -136,21 +136,19 @@ def repeated_house_ids(raw: DataFrame) -> DataFrame:
     """Ids that come more than once in a snapshot, and the columns on which their rows disagree."""
     keys = ["run_date", "house_id"]
     identified = raw.where(F.isnotnull("house_id"))
-    # Most ids come once. Finding the others from the keys alone keeps the costly comparison small.
-    repeated = identified.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    versions = (
-        lookup(identified, materialize(repeated), keys)
-        .groupBy("run_date", "source_file", *LISTING_COLUMNS)
-        .agg(F.count("*").alias("rows"))
+    # Most ids come once. Finding the others from narrow columns keeps the costly comparison small.
+    repeated = materialize(
+        identified.groupBy(*keys)
+        .agg(F.count("*").alias("row_count"), F.count_distinct("source_file").alias("files"))
+        .where(F.col("row_count") > 1)
     )
+    versions = lookup(identified.select("run_date", *LISTING_COLUMNS), repeated, keys).distinct()
 
     def differs(name: str) -> Column:
         return F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
 
-    return versions.groupBy(*keys).agg(
-        F.sum("rows").alias("row_count"),
-        F.count_distinct("source_file").alias("files"),
-        F.count_distinct(fingerprint(RAW_SCHEMA)).alias("versions"),
+    return versions.groupBy(*repeated.columns).agg(
+        F.count("*").alias("versions"),
         names_where({name: differs(name) for name in ATTRIBUTE_COLUMNS}).alias("differing_columns"),
     )
 

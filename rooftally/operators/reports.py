@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.measures import decade
+from rooftally.operators.cleaning import where_cleaned
 from rooftally.operators.years import mean_year, median_year, year_histogram
 from rooftally.runtime import union_all
 from rooftally.schema import LISTING_COLUMNS
@@ -40,7 +41,7 @@ def region_square_extremes(listings: DataFrame) -> DataFrame:
 
     NaN counts as the largest area. At both ends a tie goes to the smallest address, null first.
     """
-    sized = listings.where(F.isnotnull("region") & F.isnotnull("square"))
+    sized = where_cleaned(listings.where(F.isnotnull("region")), F.isnotnull("square"))
     extremes = _extremes(sized.select("run_date", "region", smallest_first(), largest_first()))
     return in_reading_order("region_square_extremes", extremes)
 

@@ -7,17 +7,19 @@ divided, never a result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.runtime import shared_folder
-
 MAX_GROUP_ROWS_SETTING = "spark.rooftally.maxGroupRows"
 MAX_GROUP_ROWS = 200_000
 
 # The most keys that this library ever asks Spark to broadcast.
 BROADCAST_ROWS = 100_000
 
+# Groups are weighed by a probe that meets about this many rows of a just barely heavy one. The
+# chance that it takes a group of twice that size for a light one is below 1e-50.
+PROBED_ROWS = 400
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows that one task is given in one piece."""
@@ -25,24 +27,26 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of the heavy groups with their ``group_rows``, to broadcast; None without any.
+    """The keys of the heavy groups and their estimated ``group_rows``; None without any.
 
-    Should there be more than ``BROADCAST_ROWS`` of them, the smaller ones count as light: each
-    of those holds less than a hundred-thousandth of the rows. Keys must not be null.
+    The keys are not shuffled to be counted; a small random probe of them is. Should there be more
+    than ``BROADCAST_ROWS`` heavy groups, the smaller ones count as light: each of those holds less
+    than a hundred-thousandth of the rows. Keys must not be null.
     """
     spark = rows.sparkSession
-    shared_folder(spark)
-    found = Observation()
+    share = min(PROBED_ROWS / max_group_rows(spark), 1.0)
     heavy = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("group_rows"))
+        rows.select(*keys)
+        .sample(share, seed=0)
+        .groupBy(*keys)
+        .agg((F.count("*") / share).alias("group_rows"))
         .where(F.col("group_rows") > max_group_rows(spark))
         .orderBy(F.desc("group_rows"))
         .limit(BROADCAST_ROWS)
-        .observe(found, F.count("*").alias("groups"))
-        .checkpoint()
     )
-    return F.broadcast(heavy) if found.get["groups"] else None
+    # The list is fixed here, so that every use of it sees the same groups.
+    found = heavy.toArrow()
+    return F.broadcast(spark.createDataFrame(found, heavy.schema)) if found.num_rows else None
 
 
 def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

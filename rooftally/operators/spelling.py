@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftally.functions.addresses import address_parts, standard_address
+from rooftally.functions.addresses import (
+    address_parts,
+    address_pieces,
+    in_cyrillic,
+    standard_address,
+)
 from rooftally.functions.text import normal_form
 from rooftally.runtime import materialize
 
@@ -83,8 +88,12 @@ def standardize_addresses(listings: DataFrame) -> DataFrame:
         .groupBy("address")
         .agg(F.count("*").alias("row_count"))
     )
+    # Each step is a column of its own, so that it is computed once however often the next uses it.
+    pieces = address_pieces(F.col("text"))
     return (
         addresses.withColumn("text", normal_form("address"))
-        .withColumn("parts", address_parts(F.col("text")))
+        .withColumn("text", in_cyrillic(F.col("text")))
+        .withColumns(pieces)
+        .withColumn("parts", address_parts(*map(F.col, pieces)))
         .select("address", "parts.*", standard_address(F.col("parts")), "row_count")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from rooftally.functions.mart_rules import fits_mart
-from rooftally.operators.cleaning import clean_listings
+from rooftally.operators.cleaning import clean_listings, where_cleaned
 from rooftally.operators.days import run_dates
 from rooftally.plans.load import ROW_QUARANTINE, unfit_rows
 from rooftally.runtime import concurrently
@@ -96,8 +96,9 @@ def is_late() -> Column:
 
 def replace_mart_days(lake: Lake, raw: DataFrame, days: Sequence[date]) -> None:
     """Make the fitting cleaned rows of ``raw`` the whole of ``days``; leave other days alone."""
-    fitting = clean_listings(raw.where(F.col("run_date").isin(list(days)))).where(fits_mart())
-    lake.dated_table(DATED_MART).replace_days(fitting.select(*LISTING_COLUMNS, "run_date"), days)
+    chosen = raw.where(F.col("run_date").isin(list(days))).select(*LISTING_COLUMNS, "run_date")
+    fitting = where_cleaned(clean_listings(chosen), fits_mart())
+    lake.dated_table(DATED_MART).replace_days(fitting, days)
 
 
 def reload_late_days(lake: Lake, raw: DataFrame, since: date = date.min) -> list[date]:

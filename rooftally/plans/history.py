@@ -29,16 +29,26 @@ def merge_into_history(
 ) -> DataFrame:
     """Close and open versions for ``days``, by default all of ``snapshots``; return the history.
 
-    Days that were merged before are skipped. A day that is older than the latest merged one is
-    refused, since the versions around it would have to be rebuilt from their snapshots.
+    A merge reads and rewrites only each house's newest version, so its cost does not grow with the
+    history. Days that were merged before are skipped. A day that is older than the latest merged
+    one is refused, since the versions around it would have to be rebuilt from their snapshots.
     """
     table = lake.versioned_table(VERSION_HISTORY)
     current = table.latest()
     merged = [date.fromisoformat(day) for day in current.facts["days"]] if current else []
     new = sorted(set(run_dates(snapshots) if days is None else days) - set(merged))
-    if current and not new:
-        return current.read()
-    if merged and new[0] < merged[-1]:
+    if merged and new and new[0] < merged[-1]:
         raise ValueError(f"{new[0]} is older than {merged[-1]}, which the history already covers")
-    versions = extend_versions(current.read() if current else None, snapshots, new)
-    return table.publish(versions, days=[day.isoformat() for day in merged + new]).read()
+    if new or not current:
+        newest = current.read().where("is_newest") if current else None
+        covered = [day.isoformat() for day in merged + new]
+        table.publish(extend_versions(newest, snapshots, new), days=covered)
+    return read_history(lake)
+
+
+def read_history(lake: Lake) -> DataFrame:
+    """Every version of every house: what the last merge wrote, and what earlier ones settled."""
+    table = lake.versioned_table(VERSION_HISTORY)
+    last, *earlier = table.require_versions()
+    settled = lake.spark.read.schema(last.schema).parquet(*(merge.folder.path for merge in earlier))
+    return last.read().unionByName(settled.where("NOT is_newest")).drop("is_newest")

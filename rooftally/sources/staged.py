@@ -17,6 +17,9 @@ from rooftally.sources.lake import STAGED_ZONE, Lake, file_location, run_date_of
 
 CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "lineSep": "\n"}
 
+# A staged file is read by one task, since its cells may span lines. This keeps it near 100 MB.
+ROWS_PER_FILE = 250_000
+
 
 def write_staged_day(
     lake: Lake, listings: DataFrame, run_date: date, single_file: bool = False
@@ -28,8 +31,10 @@ def write_staged_day(
     """
     rows = require_schema(listings, CLEAN_SCHEMA).select(*LISTING_COLUMNS)
     if single_file:
-        rows = rows.repartition(1)
-    rows.write.csv(lake.day_folder(STAGED_ZONE, run_date).path, mode="overwrite", **CSV_OPTIONS)
+        writer = rows.repartition(1).write.option("maxRecordsPerFile", 0)
+    else:
+        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.csv(lake.day_folder(STAGED_ZONE, run_date).path, mode="overwrite", **CSV_OPTIONS)
 
 
 def write_staged_days(lake: Lake, listings: DataFrame, days: Sequence[date]) -> None:

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -49,12 +50,16 @@ class VersionedTable:
     def latest(self) -> Version | None:
         return next(self.versions(), None)
 
+    def require_versions(self) -> Iterator[Version]:
+        """Like ``versions``, for a table that must have at least one."""
+        versions = self.versions()
+        if latest := next(versions, None):
+            return chain([latest], versions)
+        raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
+
     def read(self) -> DataFrame:
         """The rows of the latest version."""
-        latest = self.latest()
-        if latest is None:
-            raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
-        return latest.read()
+        return next(self.require_versions()).read()
 
     def publish(
         self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None, **facts: Any

@@ -113,7 +113,7 @@ def test_numbers_read_like_a_lenient_cast(spark, rule, kind):
 
 def test_year_limits_can_be_moved(spark):
     texts = spark.createDataFrame([("2029",), ("01.06.29",), ("01.06.30",)], "text string")
-    years = texts.select(clean_year(F.col("text"), full_year="20[0-2][0-9]", century_pivot=30))
+    years = texts.select(clean_year(F.col("text"), full_years=range(2000, 2030), century_pivot=30))
     assert [year for (year,) in years.collect()] == [2029, 2029, 1930]
 
 
