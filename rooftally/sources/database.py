@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from urllib.parse import urlparse
@@ -24,13 +24,27 @@ ID_RUN = 1024
 
 UPLOAD_ATTEMPTS = 3
 
+# Options that are meant for Spark. Some databases refuse a connection that passes them on.
+SPARK_OPTIONS = {
+    "batchsize",
+    "createtablecolumntypes",
+    "createtableoptions",
+    "driver",
+    "fetchsize",
+    "isolationlevel",
+    "querytimeout",
+    "sessioninitstatement",
+}
+
 
 @dataclass(frozen=True)
 class DatabaseMart:
     """``table`` in the database at ``url``, over at most ``connections`` connections.
 
     ``options`` go to Spark's JDBC source as they are: credentials, ``batchsize``, or the
-    ``createTableOptions`` that give a new table its engine and sort key.
+    ``createTableOptions`` that give a new table its engine and sort key. For a database whose
+    column types Spark does not know, create the mart yourself and give the ``clone_statement`` that
+    makes an empty copy of it, such as ``CREATE TABLE {copy} AS {table}``.
     """
 
     spark: SparkSession
@@ -38,6 +52,7 @@ class DatabaseMart:
     table: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    clone_statement: str | None = None
 
     @classmethod
     def from_settings(cls, spark: SparkSession, table: str) -> DatabaseMart | None:
@@ -49,7 +64,8 @@ class DatabaseMart:
         }
         url = options.pop("url", None)
         connections = int(options.pop("numPartitions", cls.connections))
-        return cls(spark, url, table, options, connections) if url else None
+        clone_statement = options.pop("cloneStatement", None)
+        return cls(spark, url, table, options, connections, clone_statement) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession, table: str) -> DatabaseMart:
@@ -84,35 +100,55 @@ class DatabaseMart:
             .withColumns({name: F.when(is_finite(name), F.col(name)) for name in doubles})
             .select(*self._scan(self.table).columns)
         )
-        upload = unique_name(f"{self.table}_load")
-        self._write(rows.limit(0), upload, "errorifexists")
-        try:
-            self._upload(rows, upload)
-            self._execute(f"INSERT INTO {self.table} SELECT * FROM {upload}")
-        finally:
-            self._execute(f"DROP TABLE {upload}")
+        for _ in range(UPLOAD_ATTEMPTS):
+            with self._upload_table(rows) as upload:
+                sent, stored = self._upload(rows, upload)
+                if sent == stored:
+                    self._execute(f"INSERT INTO {self.table} SELECT * FROM {upload}")
+                    return
+        raise RuntimeError(f"sent {sent} rows and values for {self.table}, but found {stored}")
 
     def read(self) -> DataFrame:
         """Read id ranges of about equal size in parallel. Filters are pushed to the database."""
         rows = self._scan(self.table, self._id_ranges())
         return rows.select(*(F.col(c.name).cast(c.dataType).alias(c.name) for c in MART_SCHEMA))
 
-    def _upload(self, rows: DataFrame, table: str) -> None:
-        for attempt in range(UPLOAD_ATTEMPTS):
-            sent = Observation()
-            counted = rows.repartition(self.connections).observe(sent, F.count("*").alias("rows"))
-            self._write(counted, table, "overwrite" if attempt else "append")
-            stored = self._scan(f"(SELECT COUNT(*) AS n FROM {table}) stored").first()[0]
-            if stored == sent.get["rows"]:
-                return
-        raise RuntimeError(f"{table} got {stored} rows instead of {sent.get['rows']}")
+    @contextmanager
+    def _upload_table(self, rows: DataFrame) -> Iterator[str]:
+        name = unique_name(f"{self.table}_load")
+        if self.clone_statement:
+            self._execute(self.clone_statement.format(copy=name, table=self.table))
+        else:
+            self._write(rows.limit(0), name, "errorifexists")
+        try:
+            yield name
+        finally:
+            self._execute(f"DROP TABLE {name}")
 
-    def _id_ranges(self) -> list[str] | None:
-        """Predicates that split the table evenly, although ids are far from evenly spread."""
+    def _upload(self, rows: DataFrame, table: str) -> tuple[list[int], list[int]]:
+        """Write ``rows``; count them and each column's values, as sent and as stored.
+
+        The counts per column expose a database that stores defaults in place of nulls.
+        """
+        sent = Observation()
+        counts = F.array(F.count("*"), *map(F.count, rows.columns)).alias("counts")
+        self._write(rows.repartition(self.connections).observe(sent, counts), table, "append")
+        counted = ["*", *self._quoted_columns(table).values()]
+        totals = ", ".join(f"COUNT({column}) AS n{at}" for at, column in enumerate(counted))
+        stored = self._scan(f"(SELECT {totals} FROM {table}) counted").first()
+        return list(sent.get["counts"]), list(stored)
+
+    def _quoted_columns(self, table: str) -> dict[str, str]:
+        """Each column as SQL must name it, whichever letter case the database keeps it in."""
+        # This scan comes first because it also registers a JDBC class that came with the job.
+        names = self._scan(table).columns
         with closing(self._connect()) as connection:
             quote = connection.getMetaData().getIdentifierQuoteString().strip()
-        stored_name = next(c for c in self._scan(self.table).columns if c.lower() == "house_id")
-        key = f"{quote}{stored_name}{quote}"
+        return {name.lower(): f"{quote}{name}{quote}" for name in names}
+
+    def _id_ranges(self) -> list[str] | None:
+        """Predicates that split the table evenly, although ids are far from evenly spread."""
+        key = self._quoted_columns(self.table)["house_id"]
         runs = self._scan(
             f"(SELECT id_run, COUNT(*) AS n FROM"
             f" (SELECT {key} - MOD({key}, {ID_RUN}) AS id_run FROM {self.table}) ids"
@@ -141,5 +177,6 @@ class DatabaseMart:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self.options.items():
-            properties.setProperty(key, value)
+            if key.lower() not in SPARK_OPTIONS:
+                properties.setProperty(key, value)
         return java.sql.DriverManager.getConnection(self.url, properties)

@@ -1,5 +1,6 @@
 """The mart as a catalog table and as a database table."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -71,6 +72,25 @@ def test_rows_that_a_retried_task_committed_twice_arrive_once(spark, database, m
     assert database.read().count() == len(ROWS)
 
 
+def test_a_database_that_stores_defaults_for_nulls_is_noticed(spark, database, monkeypatch):
+    write = DatabaseMart._write
+
+    def write_defaults(self, rows, table, mode):
+        write(self, rows.fillna(0, ["population"]) if mode == "append" else rows, table, mode)
+
+    monkeypatch.setattr(DatabaseMart, "_write", write_defaults)
+    with pytest.raises(RuntimeError, match="but found"):
+        database.append(frame(spark, "mart_listings", ROWS))
+    assert database.read().isEmpty()
+
+
+def test_the_database_may_make_the_upload_table_itself(spark, database):
+    clone = "CREATE TABLE {copy} AS SELECT * FROM {table} WITH NO DATA"
+    rows = frame(spark, "mart_listings", ROWS)
+    replace(database, clone_statement=clone).append(rows)
+    assert_same_rows(database.read(), rows)
+
+
 def test_a_database_is_read_in_even_parts_despite_uneven_ids(spark, database):
     database.append(frame(spark, "mart_listings", ROWS))
     parts = database.read().groupBy(F.spark_partition_id()).count().collect()
