@@ -5,26 +5,34 @@ import importlib
 import inspect
 import logging
 import pkgutil
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally import queries
+import rooftally.queries
+from rooftally.operators.history import snapshots_as_of
 from rooftally.operators.ranking import MIN_SQUARE, RANKING_SIZE
-from rooftally.plans.backfill import run_backfill
+from rooftally.plans.backfill import replace_mart_days, run_backfill
 from rooftally.plans.daily import rank_mart, run_daily
+from rooftally.plans.history import merge_into_history, publish_changes, read_history
 from rooftally.plans.ingest import RAW_TABLE, ingest_days, validate_days
-from rooftally.plans.load import run_load
+from rooftally.plans.load import append_unseen_rows, run_load
+from rooftally.plans.maintenance import CurrentHouses, compact_mart
+from rooftally.plans.summaries import MartSummary
 from rooftally.plans.transform import run_transform
 from rooftally.sources.database import DatabaseMart
 from rooftally.sources.filesystem import Folder
-from rooftally.sources.lake import Lake
+from rooftally.sources.lake import STAGED_ZONE, Lake
 from rooftally.sources.landing import land_archives
 from rooftally.sources.mart import CatalogMart, Mart
 from rooftally.sources.raw import RAW_ENCODING
+from rooftally.sources.staged import read_staged
 from rooftally.streaming.deliveries import FilesToMart
 
+Action = Callable[[SparkSession, Namespace], None]
+
 OPTIONS = {
     "--root": dict(required=True, help="the storage root"),
     "--date": dict(required=True, type=date.fromisoformat, help="the run date, as YYYY-MM-DD"),
@@ -38,130 +46,198 @@ OPTIONS = {
         help="the mart's table: in the database at spark.rooftally.jdbc.url, else in the catalog",
     ),
     "--mart-location": dict(help="the folder of a catalog table that is not registered yet"),
+    "--unseen": dict(action="store_true", help="append only rows that the mart does not hold yet"),
     "--limit": dict(type=int, default=RANKING_SIZE, help="places (default: %(default)s)"),
     "--min-square": dict(type=float, default=MIN_SQUARE, help="in m² (default: %(default)s)"),
     "--every": dict(help='keep running at an interval such as "5 minutes"'),
     "--tables": dict(required=True, help="the folder of the listing tables"),
     "--output": dict(help="a new folder to write the whole result to, as Parquet"),
     "--show": dict(type=int, default=200, help="rows to print per table (default: %(default)s)"),
-    "name": dict(help="the query's name"),
+    "name": dict(help="one of the queries listed below"),
 }
 
+COMMANDS: dict[Action, Sequence[str]] = {}
+
+
+def command(*options: str) -> Callable[[Action], Action]:
+    """Offer a function as the command of its name, with some of the ``OPTIONS``."""
+
+    def register(action: Action) -> Action:
+        COMMANDS[action] = options
+        return action
 
-def land(spark: SparkSession, args: argparse.Namespace) -> None:
+    return register
+
+
+@command("--root", "--date", "--inbox")
+def land(spark: SparkSession, args: Namespace) -> None:
     """Unpack a day's zip archives into the raw zone."""
     files = land_archives(Lake(spark, args.root), args.inbox, args.date)
     print(f"Landed {files} file(s) for {args.date}")
 
 
-def validate(spark: SparkSession, args: argparse.Namespace) -> None:
+@command("--root", "--dates", "--encoding", "--show")
+def validate(spark: SparkSession, args: Namespace) -> None:
     """Write the manifest of landed files and print those that need attention."""
     manifest = validate_days(Lake(spark, args.root), args.dates, args.encoding)
     doubtful = manifest.where("status != 'ok' OR ragged_records > 0 OR copy_of IS NOT NULL")
     doubtful.orderBy("file_path").show(args.show, truncate=False)
 
 
-def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep the records of landed files as a dated Parquet table."""
-    rows = ingest_days(Lake(spark, args.root), args.dates, args.encoding)
-    print(f"Ingested {rows.count()} row(s)")
+@command("--root", "--date", "--mart", "--mart-location", "--encoding")
+def daily(spark: SparkSession, args: Namespace) -> None:
+    """Transform and load one day, then print the mart's ranking."""
+    ranking = run_daily(spark, args.root, args.date, _mart(spark, args), args.encoding)
+    ranking.show(RANKING_SIZE, truncate=False)
 
 
-def transform(spark: SparkSession, args: argparse.Namespace) -> None:
+@command("--root", "--date", "--encoding", "--show")
+def transform(spark: SparkSession, args: Namespace) -> None:
     """Clean and stage one day, and write and print its five reports."""
     for name, report in run_transform(spark, args.root, args.date, args.encoding).items():
         print(name)
         report.show(args.show, truncate=False)
 
 
-def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append one staged day to the mart."""
-    run_load(spark, args.root, args.date, _mart(spark, args))
+@command("--root", "--date", "--mart", "--mart-location", "--unseen")
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Append one staged day to the mart. Only with --unseen is that safe to repeat."""
+    if args.unseen:
+        lake = Lake(spark, args.root)
+        append_unseen_rows(lake, read_staged(lake, [args.date]), _mart(spark, args), [args.date])
+    else:
+        run_load(spark, args.root, args.date, _mart(spark, args))
 
 
-def rank(spark: SparkSession, args: argparse.Namespace) -> None:
+@command("--mart", "--mart-location", "--limit", "--min-square")
+def rank(spark: SparkSession, args: Namespace) -> None:
     """Print the largest listings of the mart."""
     ranking = rank_mart(spark, _mart(spark, args), args.limit, args.min_square)
     ranking.show(args.limit, truncate=False)
 
 
-def daily(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Transform and load one day, then print the mart's ranking."""
-    ranking = run_daily(spark, args.root, args.date, _mart(spark, args), args.encoding)
-    ranking.show(RANKING_SIZE, truncate=False)
+@command("--root", "--dates", "--encoding")
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Keep the records of landed files as a dated Parquet table, which backfills start from."""
+    rows = ingest_days(Lake(spark, args.root), args.dates, args.encoding)
+    print(f"Ingested {rows.count()} row(s)")
 
 
-def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+@command("--root", "--first", "--last")
+def backfill(spark: SparkSession, args: Namespace) -> None:
     """Stage ingested days and load them into the dated mart, resuming where a run stopped."""
     lake = Lake(spark, args.root)
     days = run_backfill(lake, lake.dated_table(RAW_TABLE).read(), args.first, args.last)
     print(f"Finished {len(days)} day(s)")
 
 
-def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+@command("--root", "--date", "--encoding")
+def reload(spark: SparkSession, args: Namespace) -> None:
+    """Read a day again after late files, and replace it in the dated mart."""
+    lake = Lake(spark, args.root)
+    replace_mart_days(lake, ingest_days(lake, [args.date], args.encoding), [args.date])
+
+
+@command("--root", "--date")
+def upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge one staged day into the table that has one current row per house."""
+    lake = Lake(spark, args.root)
+    CurrentHouses(lake).merge_day(read_staged(lake, [args.date]), args.date)
+
+
+@command("--root", "--mart", "--mart-location")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Publish a copy of the mart without its repeated rows, ordered by id."""
+    rows = compact_mart(Lake(spark, args.root), _mart(spark, args).read())
+    print(f"Kept {rows.count()} distinct row(s)")
+
+
+@command("--root", "--date")
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Record what one staged day changed, in the change feed and in the version history."""
+    lake = Lake(spark, args.root)
+    days = [day for day in lake.days(STAGED_ZONE) if day < args.date][-1:] + [args.date]
+    publish_changes(lake, read_staged(lake, days), days)
+    merge_into_history(lake, read_staged(lake, [args.date]), [args.date])
+
+
+@command("--root", "--date", "--output", "--show")
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Give the register as it stood on a day, from the version history."""
+    _deliver(snapshots_as_of(read_history(Lake(spark, args.root)), [args.date]), args)
+
+
+@command("--root", "--date", "--output", "--show")
+def summarize(spark: SparkSession, args: Namespace) -> None:
+    """Fold one staged day into the running regional statistics, and give them as of that day."""
+    lake = Lake(spark, args.root)
+    summary = MartSummary(lake)
+    summary.add_day(read_staged(lake, [args.date]), args.date)
+    report = summary.report()
+    _deliver(report.where(report.run_date == args.date).orderBy("region"), args)
+
+
+@command("--root", "--encoding", "--every")
+def watch(spark: SparkSession, args: Namespace) -> None:
     """Append each newly landed file to the streamed mart, exactly once."""
     job = FilesToMart(Lake(spark, args.root), args.encoding)
     job.start(job.landed_files(), args.every).awaitTermination()
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one of the ready-made queries."""
-    known = named_queries()
-    if args.name not in known:
-        raise SystemExit(f"Unknown query {args.name!r}. Choose from: {', '.join(sorted(known))}")
-    result = known[args.name](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output, mode="errorifexists")
-    else:
-        result.show(args.show, truncate=80)
-
-
-COMMANDS = {
-    land: ["--root", "--date", "--inbox"],
-    validate: ["--root", "--dates", "--encoding", "--show"],
-    ingest: ["--root", "--dates", "--encoding"],
-    transform: ["--root", "--date", "--encoding", "--show"],
-    load: ["--root", "--date", "--mart", "--mart-location"],
-    rank: ["--mart", "--mart-location", "--limit", "--min-square"],
-    daily: ["--root", "--date", "--mart", "--mart-location", "--encoding"],
-    backfill: ["--root", "--first", "--last"],
-    watch: ["--root", "--encoding", "--every"],
-    query: ["name", "--tables", "--output", "--show"],
-}
+@command("name", "--tables", "--output", "--show")
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the ready-made queries over a folder of listing tables."""
+    _deliver(named_queries()[args.name](spark, args.tables), args)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``rooftally.queries`` by name."""
-    topics = (info.name for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."))
+    modules = pkgutil.iter_modules(rooftally.queries.__path__, "rooftally.queries.")
+    topics = (importlib.import_module(module.name) for module in modules)
     return {
         name: function
         for topic in topics
-        if not topic.endswith("_sql")
-        for name, function in inspect.getmembers(importlib.import_module(topic), inspect.isfunction)
-        if function.__module__ == topic and not name.startswith("_")
+        if not topic.__name__.endswith("_sql")
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
     }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Master, storage credentials and database settings come from Spark's own configuration."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.action is query and args.name not in named_queries():
+        parser.error(f"there is no query {args.name!r}; see 'rooftally query --help'")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("rooftally").setLevel(logging.INFO)
+    builder = SparkSession.builder.appName(f"rooftally {args.action.__name__}")
+    args.action(builder.config("spark.ui.enabled", args.ui).getOrCreate(), args)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rooftally", description=__doc__)
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page during the run")
     commands = parser.add_subparsers(required=True, metavar="command")
+    catalogue = "queries:" + "".join(
+        f"\n  {name}\n      {inspect.getdoc(function).splitlines()[0]}"
+        for name, function in named_queries().items()
+    )
     for action, options in COMMANDS.items():
-        command = commands.add_parser(
-            action.__name__, help=action.__doc__, description=action.__doc__
+        subparser = commands.add_parser(
+            action.__name__,
+            help=action.__doc__,
+            description=action.__doc__,
+            epilog=catalogue if action is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.set_defaults(action=action)
+        subparser.set_defaults(action=action)
         for option in options:
-            command.add_argument(option, **OPTIONS[option])
-    args = parser.parse_args(argv)
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("rooftally").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"rooftally {args.action.__name__}").getOrCreate()
-    args.action(spark, args)
+            subparser.add_argument(option, **OPTIONS[option])
+    return parser
 
 
-def _mart(spark: SparkSession, args: argparse.Namespace) -> Mart:
+def _mart(spark: SparkSession, args: Namespace) -> Mart:
     if database := DatabaseMart.from_settings(spark, args.mart):
         return database
     if not args.mart_location:
@@ -169,3 +245,10 @@ def _mart(spark: SparkSession, args: argparse.Namespace) -> Mart:
     mart = CatalogMart(spark, args.mart, Folder(spark, args.mart_location).qualified_path)
     mart.create_if_absent()
     return mart
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output, mode="errorifexists")
+    else:
+        result.show(args.show, truncate=80)

@@ -9,6 +9,7 @@ Nothing but counts is learned, so the score needs no labels and explains itself.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftally.functions.descriptions import entrances, floors, walls
 from rooftally.functions.geo import is_valid_point
 from rooftally.functions.measures import decade, usable_population, usable_square
 from rooftally.functions.text import normal_form
@@ -16,11 +17,6 @@ from rooftally.operators.dedup import one_row_per_house
 from rooftally.operators.skew import lookup
 from rooftally.runtime import materialize
 
-# A description starts with the wall material and goes on to count floors and entrances.
-WALLS = r"\p{L}+"
-FLOORS = r"этажей: ?([0-9]{1,3})"
-ENTRANCES = r"подъездов: ?([0-9]{1,3})"
-
 # Each check, with the trait that is its context and the trait that it judges there.
 CHECKS = {
     "year_for_walls": ("walls", "decade"),
@@ -65,9 +61,6 @@ def suspicious_listing_scores(mart: DataFrame) -> DataFrame:
 def _traits() -> list[Column]:
     """A house's attributes as a few coarse classes, each null where its input is missing."""
 
-    def counted(pattern: str) -> Column:
-        return F.nullif(F.regexp_extract("description", pattern, 1), F.lit("")).cast("int")
-
     def size_class(amount: Column) -> Column:
         return F.floor(F.log2(amount)).cast("string")
 
@@ -78,9 +71,9 @@ def _traits() -> list[Column]:
     crowding = if_given("population", size_class(usable_square() / usable_population()))
     traits = {
         "anywhere": F.lit(""),
-        "walls": F.lower(F.regexp_substr("description", F.lit(WALLS))),
+        "walls": walls(),
         "decade": decade(),
-        "layout": F.coalesce(size_class(counted(FLOORS) * counted(ENTRANCES)), F.lit("unknown")),
+        "layout": F.coalesce(size_class(floors() * entrances()), F.lit("unknown")),
         "area": if_given("square", size_class(usable_square())),
         "crowding": F.when(usable_square().isNotNull(), crowding),
         "region": normal_form("region"),

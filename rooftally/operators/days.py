@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,12 +12,17 @@ def run_dates(snapshots: DataFrame) -> list[date]:
     return sorted(row.run_date for row in snapshots.select("run_date").distinct().collect())
 
 
+def date_array(days: Sequence[date]) -> Column:
+    """``days`` as a constant array."""
+    return F.lit([day.isoformat() for day in days]).cast("array<date>")
+
+
 def calendar(spark: SparkSession, days: Sequence[date]) -> DataFrame:
     """``run_date``, ``previous_run_date`` and ``next_run_date`` for each of the sorted ``days``.
 
     With one row per day it is always small enough to broadcast.
     """
-    dates = F.lit([day.isoformat() for day in days]).cast("array<date>")
+    dates = date_array(days)
     position = F.col("id").cast("int")
     return F.broadcast(
         spark.range(0, len(days), numPartitions=1).select(
@@ -37,7 +42,7 @@ def against_previous_day(counts: DataFrame, days: Sequence[date], *keys: str) ->
     neighbours = calendar(counts.sparkSession, days)
     nothing = F.lit(0).cast("long")
 
-    def entry(day: str, previous, current):
+    def entry(day: str, previous: Column, current: Column) -> Column:
         return F.struct(F.col(day).alias("day"), previous.alias("was"), current.alias("is"))
 
     entries = F.array(

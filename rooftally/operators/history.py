@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.rows import names_where
-from rooftally.operators.days import calendar
+from rooftally.operators.days import calendar, date_array
 from rooftally.operators.dedup import one_row_per_house
 from rooftally.schema import ATTRIBUTE_COLUMNS, DIRTY_COLUMNS, LISTING_COLUMNS
 
@@ -105,6 +105,20 @@ def extend_versions(
     )
 
 
+def snapshots_as_of(versions: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The register as it stood on each of ``days``, one row per house, from its version history.
+
+    A day without a snapshot of its own gets the last one before it. Nothing is shuffled.
+    """
+
+    def in_force(first: Column, last: Column) -> Column:
+        return (F.col("valid_from") <= last) & (F.isnull("valid_to") | (F.col("valid_to") > first))
+
+    covered = F.filter(date_array(days), lambda day: in_force(day, day))
+    overlaps = in_force(F.lit(min(days, default=None)), F.lit(max(days, default=None)))
+    return versions.where(overlaps).select(F.explode(covered).alias("run_date"), *LISTING_COLUMNS)
+
+
 def fill_from_earlier_snapshots(
     snapshots: DataFrame, columns: Sequence[str] = DIRTY_COLUMNS
 ) -> DataFrame:

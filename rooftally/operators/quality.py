@@ -10,6 +10,7 @@ from rooftally.functions.cleaning import CLEANING_RULES, PLACEHOLDER
 from rooftally.functions.measures import total
 from rooftally.functions.rows import names_where
 from rooftally.functions.text import digit_shape
+from rooftally.operators.cleaning import where_cleaned
 from rooftally.operators.days import against_previous_day, run_dates
 from rooftally.operators.regional import region_decade_counts
 from rooftally.operators.skew import lookup
@@ -20,6 +21,14 @@ from rooftally.schema import ATTRIBUTE_COLUMNS, DIRTY_COLUMNS, LISTING_COLUMNS,
 INTEGER_TEXT = r"^[+-]?[0-9]{1,18}\z"
 NUMBER_TEXT = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
+# Notations that the cleaning rules reject although their meaning is plain, each with a pattern and
+# its replacement. A comma before exactly three digits might separate thousands, so it stays.
+NOTATIONS = {
+    "no_break_space": (r"[\xa0\x{202f}]", " "),
+    "unit": (r"(?iu)(?:кв\.? ?м|м[²2]|чел(?:овек)?)\.? *\z", ""),
+    "decimal_comma": (r"(?<=[0-9]),(?=[0-9]{1,2} *\z)", "."),
+}
+
 TEXT_COLUMNS = tuple(field.name for field in RAW_SCHEMA if field.dataType == StringType())
 
 # Longer texts are told apart by their SHA-256 digest, whose hex form has this many bytes.
@@ -38,6 +47,20 @@ def _per_column(names: Sequence[str], fields: Callable[[str], dict[str, Column]]
     return F.inline(F.array(*entries))
 
 
+def _lost_texts(raw: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each distinct ``text`` that a column's rule turns into null, its ``rows`` and first day."""
+
+    def lost(name: str) -> dict[str, Column]:
+        return {"text": F.when(CLEANING_RULES[name](F.col(name)).isNull(), F.col(name))}
+
+    return (
+        raw.select("run_date", _per_column(names, lost))
+        .where(F.isnotnull("text"))
+        .groupBy("column_name", "text")
+        .agg(F.count("*").alias("rows"), F.min("run_date").alias("run_date"))
+    )
+
+
 def cleaning_loss_report(raw: DataFrame) -> DataFrame:
     """Per day and cleaned column: how many texts are missing, a dash, parsed or lost."""
 
@@ -63,16 +86,7 @@ def cleaning_loss_report(raw: DataFrame) -> DataFrame:
 
 def unparsed_value_shapes(raw: DataFrame) -> DataFrame:
     """The texts that cleaning turns into null, grouped by shape, to show which rule is missing."""
-
-    def lost(name: str) -> dict[str, Column]:
-        return {"text": F.when(CLEANING_RULES[name](F.col(name)).isNull(), F.col(name))}
-
-    texts = (
-        raw.select("run_date", _per_column(DIRTY_COLUMNS, lost))
-        .where(F.isnotnull("text"))
-        .groupBy("column_name", "text")
-        .agg(F.count("*").alias("rows"), F.min("run_date").alias("run_date"))
-    )
+    texts = _lost_texts(raw, DIRTY_COLUMNS)
     return texts.groupBy("column_name", digit_shape("text").alias("shape")).agg(
         F.sum("rows").alias("row_count"),
         F.count("*").alias("distinct_values"),
@@ -81,6 +95,30 @@ def unparsed_value_shapes(raw: DataFrame) -> DataFrame:
     )
 
 
+def recoverable_values(raw: DataFrame) -> DataFrame:
+    """The area and resident texts that cleaning loses only for their notation, with their numbers.
+
+    ``notations`` names those of ``NOTATIONS`` that were rewritten. Join the result on the raw text
+    to use it; the cleaning rules stay as they are, so that reports remain comparable over time.
+    """
+    columns = ("square", "population")
+    texts = _lost_texts(raw, columns).withColumnRenamed("text", "raw_value")
+    mended, rewritten = F.col("raw_value"), {}
+    for notation, (pattern, replacement) in NOTATIONS.items():
+        rewritten[notation] = mended.rlike(pattern)
+        texts = texts.withColumn(notation, F.regexp_replace(mended, pattern, replacement))
+        mended = F.col(notation)
+    numbers = (F.when(F.col("column_name") == c, CLEANING_RULES[c](mended)) for c in columns)
+    recovered = texts.select(
+        "column_name",
+        "raw_value",
+        F.coalesce(*numbers).alias("number"),
+        names_where(rewritten).alias("notations"),
+        F.col("rows").alias("row_count"),
+    )
+    return where_cleaned(recovered, F.isnotnull("number"))
+
+
 def inferred_column_types(raw: DataFrame) -> DataFrame:
     """The type that each file's values suggest for the free-text numbers, to reveal drift."""
 

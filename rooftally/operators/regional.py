@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftally.functions.descriptions import floors, walls
 from rooftally.functions.measures import decade, is_finite, total, usable_population, usable_square
 from rooftally.operators.dedup import one_row_per_house
 from rooftally.operators.years import dated_count, mean_year, median_year, year_histogram
@@ -90,6 +91,26 @@ def housing_stock_totals(listings: DataFrame) -> DataFrame:
     return totals.select("run_date", "level", *totals.drop("run_date", "level").columns)
 
 
+def wall_materials_by_decade(mart: DataFrame) -> DataFrame:
+    """What each decade built with: per wall material its houses, their share, height and area.
+
+    Every house counts once. Those without a year are left out, and those whose description names
+    no material form a group with null ``walls``.
+    """
+    houses = one_row_per_house(mart, ["maintenance_year", "square", "description"])
+    in_decade = F.sum("houses").over(Window.partitionBy("decade"))
+    return (
+        houses.where(F.isnotnull("maintenance_year"))
+        .groupBy(decade(), walls())
+        .agg(
+            F.count("*").alias("houses"),
+            F.avg(floors()).alias("mean_floors"),
+            total(usable_square()).alias("total_square"),
+        )
+        .withColumn("decade_share", F.col("houses") / in_decade)
+    )
+
+
 def service_portfolios(mart: DataFrame) -> DataFrame:
     """What each managing company looks after, with every house counted once."""
     company = "communal_service_id"

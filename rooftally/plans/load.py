@@ -71,11 +71,15 @@ def conform(lake: Lake, staged: DataFrame, mart: Mart) -> DataFrame:
     return staged.select("run_date", *LISTING_COLUMNS, violations())
 
 
-def append_unseen_rows(lake: Lake, staged: DataFrame, mart: Mart) -> DataFrame:
+def append_unseen_rows(
+    lake: Lake, staged: DataFrame, mart: Mart, days: Sequence[date] | None = None
+) -> DataFrame:
     """Append each fitting row that the mart does not hold yet, once. Safe to repeat.
 
-    Returns the appended rows with ``first_run_date``, the earliest day that has them.
+    Returns the appended rows with ``first_run_date``, the earliest day that has them. Naming the
+    ``days`` of ``staged`` saves a pass over it.
     """
+    days = run_dates(staged) if days is None else days
     mart.create_if_absent()
     fitting = staged.where(fits_mart()).select(
         *LISTING_COLUMNS, F.col("run_date").alias("first_run_date"), fingerprint()
@@ -83,8 +87,7 @@ def append_unseen_rows(lake: Lake, staged: DataFrame, mart: Mart) -> DataFrame:
     unseen = first_unseen(fitting, mart.read().select(fingerprint())).drop("fingerprint")
     # The rows are stored first: once they are appended, the same question has another answer.
     appended, _ = concurrently(
-        lake.spark,
-        [partial(materialize, unseen), lambda: quarantine_rows(lake, staged, run_dates(staged))],
+        lake.spark, [partial(materialize, unseen), partial(quarantine_rows, lake, staged, days)]
     )
     mart.append(appended)
     return appended

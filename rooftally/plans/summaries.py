@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from rooftally.functions.mart_rules import fits_mart
 from rooftally.functions.measures import is_finite
 from rooftally.operators import sketches
-from rooftally.operators.days import run_dates
+from rooftally.operators.days import date_array, run_dates
 from rooftally.operators.years import mean_year, median_year
 from rooftally.runtime import union_all
 from rooftally.sources.lake import Lake
@@ -58,9 +58,8 @@ class MartSummary:
             F.col("run_date").alias("since"),
             F.lead("run_date").over(so_far).alias("until"),
         )
-        days = F.lit([day.isoformat() for day in self._days.days()]).cast("array<date>")
         return (
-            totals.withColumn("run_date", F.explode(days))
+            totals.withColumn("run_date", F.explode(date_array(self._days.days())))
             .where("(since IS NULL OR since <= run_date) AND (until IS NULL OR run_date < until)")
             .groupBy("run_date", "region")
             .agg(

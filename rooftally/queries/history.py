@@ -28,6 +28,14 @@ def house_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_into_history(lake, staged, days[-1:])
 
 
+def snapshots_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day's houses, restored from the version history alone instead of from daily copies."""
+    staged = read_table(spark, tables_dir, "staged_listings")
+    days = run_dates(staged)
+    versions = merge_into_history(Lake.scratch(spark, "versions"), staged, days)
+    return history.snapshots_as_of(versions, days)
+
+
 def fill_from_earlier_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each house's missing year, area, residents or company, filled from earlier snapshots."""
     return history.fill_from_earlier_snapshots(read_table(spark, tables_dir, "staged_listings"))

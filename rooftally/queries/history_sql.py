@@ -37,6 +37,8 @@ SELECT {COLUMNS}, version, min(run_date) AS valid_from,
 FROM numbered GROUP BY ALL
 """
 
+SNAPSHOTS_FROM_HISTORY = f"WITH {_HOUSE_DAYS} SELECT run_date, {COLUMNS} FROM house_days"
+
 _FILLED = ", ".join(f"last_value(h.{c} IGNORE NULLS) OVER so_far AS {c}" for c in DIRTY_COLUMNS)
 _FILLS = " + ".join(f"(h.{c} IS NULL AND count(h.{c}) OVER so_far > 0)::INT" for c in DIRTY_COLUMNS)
 

@@ -17,6 +17,11 @@ def unparsed_value_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unparsed_value_shapes(read_table(spark, tables_dir, "raw_listings"))
 
 
+def recoverable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas and resident counts that are lost only to a decimal comma, a unit or an odd space."""
+    return quality.recoverable_values(read_table(spark, tables_dir, "raw_listings"))
+
+
 def inferred_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The type that each delivered file suggests for the free-text numbers."""
     return quality.inferred_column_types(read_table(spark, tables_dir, "raw_listings"))

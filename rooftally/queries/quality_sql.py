@@ -39,6 +39,22 @@ SELECT column_name, regexp_replace(text, '[0-9]+', '9', 'g') AS shape, count(*)
 FROM ({_CELLS}) WHERE text IS NOT NULL AND NOT readable GROUP BY ALL
 """
 
+RECOVERABLE_VALUES = rf"""
+WITH mended AS (
+    SELECT column_name, text, count(*) AS row_count,
+           regexp_replace(text, '[\x{{a0}}\x{{202f}}]', ' ', 'g') AS spaced,
+           regexp_replace(spaced, '(?i)(кв\.? ?м|м²|м2|человек|чел)\.? *$', '') AS bare,
+           regexp_replace(bare, '(\d),(\d\d? *)$', '\1.\2') AS square, square AS population
+    FROM ({_CELLS}) WHERE NOT readable GROUP BY column_name, text)
+SELECT column_name, text AS raw_value,
+       CASE column_name WHEN 'square' THEN {SQUARE} WHEN 'population' THEN {POPULATION}
+       END AS number,
+       concat_ws(',', if(spaced <> text, 'no_break_space', NULL), if(bare <> spaced, 'unit', NULL),
+                 if(square <> bare, 'decimal_comma', NULL)) AS notations,
+       row_count
+FROM mended WHERE number IS NOT NULL
+"""
+
 INFERRED_COLUMN_TYPES = rf"""
 WITH kinds AS (
     SELECT *, CASE WHEN text IS NULL OR text = '' THEN 1

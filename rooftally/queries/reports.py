@@ -89,3 +89,8 @@ def housing_stock_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def service_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each managing company looks after."""
     return regional.service_portfolios(read_table(spark, tables_dir, "mart_listings"))
+
+
+def wall_materials_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which wall materials each construction decade used, as read from the descriptions."""
+    return regional.wall_materials_by_decade(read_table(spark, tables_dir, "mart_listings"))

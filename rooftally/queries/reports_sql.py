@@ -121,3 +121,15 @@ SELECT communal_service_id, count(*) AS houses,
        first(region ORDER BY in_region DESC, region) FILTER (region IS NOT NULL) AS main_region
 FROM managed GROUP BY communal_service_id
 """
+
+WALL_MATERIALS_BY_DECADE = rf"""
+WITH described AS (
+    SELECT *, regexp_extract(lower(description), '(\pL*[ыио]й) дом(\PL|$)', 1) AS material,
+           regexp_extract(lower(description), 'этажей: ?(\d{{1,3}})(\D|$)', 1) AS floors
+    FROM {houses()} WHERE maintenance_year IS NOT NULL)
+SELECT {DECADE} AS decade, nullif(material, '') AS walls, count(*) AS houses,
+       avg(TRY_CAST(floors AS INTEGER)) AS mean_floors,
+       coalesce(sum(square) FILTER {USABLE_SQUARE}, 0) AS total_square,
+       count(*) / sum(count(*)) OVER (PARTITION BY decade) AS decade_share
+FROM described GROUP BY decade, walls
+"""

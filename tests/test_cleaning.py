@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.cleaning import clean_decimal, clean_integer, clean_numeric_id, clean_year
 from rooftally.operators.cleaning import clean_listings
+from rooftally.operators.quality import recoverable_values
 from rooftally.schema import CLEAN_SCHEMA, SchemaMismatch
 from tests.helpers import INF, NAN, assert_same_rows, frame, setting
 
@@ -127,3 +128,16 @@ def test_cleaning_refuses_columns_of_the_wrong_type(spark):
         clean_listings(frame(spark, "staged_listings", []))
     with pytest.raises(SchemaMismatch, match="region should be string but is missing"):
         clean_listings(frame(spark, "raw_listings", []).drop("region"))
+
+
+def test_values_are_recovered_only_where_their_meaning_is_plain(spark):
+    squares = ["1\xa0200,5 кв. м", "75 М²", "1,200", "1,2,3", "около 80", "м²", "—", "61.5"]
+    rows = [{"square": text} for text in squares] + [{"population": "12 чел."}] * 2
+    assert_same_rows(
+        recoverable_values(frame(spark, "raw_listings", rows)),
+        [
+            ("square", squares[0], 1200.5, "no_break_space,unit,decimal_comma", 1),
+            ("square", squares[1], 75.0, "unit", 1),
+            ("population", "12 чел.", 12.0, "unit", 2),
+        ],
+    )

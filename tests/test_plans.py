@@ -198,6 +198,13 @@ def test_the_version_history_grows_day_by_day(lake, staged, awkward_dir):
     assert_same_rows(history, run_sql(awkward_dir, history_sql.HOUSE_VERSION_HISTORY))
 
 
+def test_more_days_than_fit_in_one_row_give_the_same_history(lake, staged, awkward_dir, monkeypatch):
+    monkeypatch.setattr("rooftally.operators.history.DAYS_PER_ROW", 1)
+    merge_into_history(lake, staged, DAYS[:2])
+    history = merge_into_history(lake, staged)
+    assert_same_rows(history, run_sql(awkward_dir, history_sql.HOUSE_VERSION_HISTORY))
+
+
 def test_the_version_history_refuses_a_day_from_its_past(lake, staged):
     merge_into_history(lake, staged, [DAY_1, DAY_3])
     with pytest.raises(ValueError, match="older than"):
