@@ -86,7 +86,9 @@ class YearModel:
             return F.struct((state["passed"] + step["chance"]).alias("passed"), year.alias("year"))
 
         steps = F.zip_with(
-            F.lit(self.decades), chances, lambda d, c: F.struct(d.alias("decade"), c.alias("chance"))
+            F.lit(self.decades),
+            chances,
+            lambda start, chance: F.struct(start.alias("decade"), chance.alias("chance")),
         )
         start = F.expr("struct(0D AS passed, double(NULL) AS year)")
         year = F.aggregate(steps, start, advance)["year"]
@@ -113,5 +115,7 @@ def estimate_construction_year(mart: DataFrame, folder: Folder) -> DataFrame:
 def _with_features(houses: DataFrame) -> DataFrame:
     text = F.lower(F.coalesce("description", F.lit("")))
     terms = houses.withColumn("terms", F.regexp_extract_all(text, F.lit(TERM), 0))
-    hasher = HashingTF(numFeatures=TERM_BUCKETS, binary=True, inputCol="terms", outputCol="features")
+    hasher = HashingTF(
+        numFeatures=TERM_BUCKETS, binary=True, inputCol="terms", outputCol="features"
+    )
     return hasher.transform(terms)

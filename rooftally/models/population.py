@@ -82,8 +82,8 @@ class PopulationModel:
                 .drop("level", "correction")
             )
         # The exponential of a double is finite and positive up to about 700 either way.
-        estimate = F.expr("exp(if(abs(log_estimate) > 700, sign(log_estimate) * 700, log_estimate))")
-        return scored.select(*houses.columns, estimate.alias("estimated_population"))
+        bounded = F.expr("if(abs(log_estimate) > 700, sign(log_estimate) * 700, log_estimate)")
+        return scored.select(*houses.columns, F.exp(bounded).alias("estimated_population"))
 
     def log_baseline(self) -> Column:
         """The logarithm of the estimate from the overall density alone."""

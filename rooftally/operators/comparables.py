@@ -38,7 +38,9 @@ def comparable_houses(mart: DataFrame, count: int = 3) -> DataFrame:
     return (
         lookup(houses, shortlists, STEP)
         .select("house_id", F.posexplode(F.slice(others, 1, count)))
-        .selectExpr("house_id", "pos + 1 AS rank", "col.id AS comparable_id", "col.gap AS square_gap")
+        .selectExpr(
+            "house_id", "pos + 1 AS rank", "col.id AS comparable_id", "col.gap AS square_gap"
+        )
     )
 
 

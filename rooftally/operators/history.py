@@ -46,11 +46,11 @@ def snapshot_changes(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
         F.when(F.isnotnull("previous_run_date"), names_where(differences)).alias("differences"),
     )
 
-    def change(day: str, kind: str, columns: Column = F.lit(None).cast("string")) -> Column:
-        return F.struct(F.col(day).alias("day"), F.lit(kind).alias("kind"), columns.alias("columns"))
+    def change(day: str, kind: str, columns: str = "string(NULL)") -> Column:
+        return F.expr(f"struct({day} AS day, '{kind}' AS kind, {columns} AS columns)")
 
     on_the_day = F.when(F.col("appears"), change("run_date", "added")).when(
-        F.isnotnull("differences"), change("run_date", "changed", F.col("differences"))
+        F.isnotnull("differences"), change("run_date", "changed", "differences")
     )
     afterwards = F.when(F.col("vanishes"), change("next_run_date", "removed"))
     return (

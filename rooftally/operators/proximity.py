@@ -118,8 +118,8 @@ class Grid:
     def compare(self, small_pairs: DataFrame, comparison: Comparison, schema: str) -> DataFrame:
         """The rows that ``comparison`` makes of some pairs of small cells.
 
-        It gets a cell's sites in the order of their columns, perhaps in several portions and without
-        those that are out of reach. No row is ever made for a pair of sites.
+        It gets a cell's sites in the order of their columns, perhaps in several portions and
+        without those that are out of reach. No row is ever made for a pair of sites.
         """
         placed = self.sites.select(cell_of(self.bits).alias("cell"), F.struct("*").alias("site"))
         if self.crowded:

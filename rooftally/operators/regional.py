@@ -114,7 +114,9 @@ def wall_materials_by_decade(mart: DataFrame) -> DataFrame:
 def service_portfolios(mart: DataFrame) -> DataFrame:
     """What each managing company looks after, with every house counted once."""
     company = "communal_service_id"
-    houses = one_row_per_house(mart, ["maintenance_year", "square", "population", "region", company])
+    houses = one_row_per_house(
+        mart, ["maintenance_year", "square", "population", "region", company]
+    )
     # Two summaries of the same houses from one pass: by construction year and by region.
     summaries = (
         houses.where(is_finite(company))

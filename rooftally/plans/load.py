@@ -1,4 +1,4 @@
-"""Loading staged listings into the mart. Rows that it cannot hold are quarantined, never clipped."""
+"""Loading staged listings into the mart. What it cannot hold is quarantined, never clipped."""
 
 from collections.abc import Sequence
 from datetime import date

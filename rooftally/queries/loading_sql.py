@@ -24,7 +24,8 @@ SELECT run_date, {COLUMNS},
            CASE WHEN house_id IS NULL THEN 'house_id_null' END,
            CASE WHEN house_id NOT BETWEEN 0 AND 4294967295 THEN 'house_id_range' END,
            CASE WHEN maintenance_year NOT BETWEEN 0 AND 65535 THEN 'maintenance_year_range' END,
-           CASE WHEN population NOT BETWEEN 0 AND 65535 THEN 'population_range' END), '') AS violations
+           CASE WHEN population NOT BETWEEN 0 AND 65535 THEN 'population_range' END
+       ), '') AS violations
 FROM staged_listings
 """
 

@@ -87,7 +87,8 @@ sites AS (
 links AS MATERIALIZED (
     SELECT a.house_id, b.house_id AS other FROM addresses a JOIN addresses b USING (normal)
     WHERE normal <> ''
-    UNION SELECT a.house_id, b.house_id FROM sites a JOIN sites b USING (latitude, longitude, square)),
+    UNION SELECT a.house_id, b.house_id
+    FROM sites a JOIN sites b USING (latitude, longitude, square)),
 reached AS (
     SELECT house_id, house_id AS origin FROM mart_listings
     UNION SELECT other, origin FROM reached JOIN links USING (house_id) WHERE origin < other)

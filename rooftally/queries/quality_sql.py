@@ -29,13 +29,15 @@ FROM (
            count(*) FILTER (text IS NULL OR replace(text, ' ', '') = '') AS missing,
            count(*) FILTER (text = '—') AS placeholder,
            count(*) FILTER (readable) AS parsed,
-           count(*) FILTER (NOT readable AND text <> '—' AND replace(text, ' ', '') <> '') AS unparsed
+           count(*) FILTER (NOT readable AND text <> '—' AND replace(text, ' ', '') <> '')
+               AS unparsed
     FROM ({_CELLS}) GROUP BY run_date, column_name)
 """
 
 UNPARSED_VALUE_SHAPES = f"""
 SELECT column_name, regexp_replace(text, '[0-9]+', '9', 'g') AS shape, count(*) AS row_count,
-       count(DISTINCT text) AS distinct_values, min(text) AS example, min(run_date) AS first_run_date
+       count(DISTINCT text) AS distinct_values, min(text) AS example,
+       min(run_date) AS first_run_date
 FROM ({_CELLS}) WHERE text IS NOT NULL AND NOT readable GROUP BY ALL
 """
 
@@ -98,7 +100,8 @@ FROM raw_listings WHERE house_id IS NOT NULL GROUP BY run_date, house_id HAVING
 """
 
 REGION_VOLUME_GATE = f"""
-SELECT *, current_rows / nullif(previous_rows, 0) AS ratio, 2 * current_rows < previous_rows AS failed
+SELECT *, current_rows / nullif(previous_rows, 0) AS ratio,
+       2 * current_rows < previous_rows AS failed
 FROM (
     SELECT d.run_date, region, previous_run_date,
            count(*) FILTER (r.run_date = previous_run_date) AS previous_rows,

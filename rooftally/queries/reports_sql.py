@@ -64,7 +64,8 @@ WITH houses AS (
         PARTITION BY region, house_id ORDER BY square DESC, address NULLS FIRST) = 1)
 SELECT region,
        row_number() OVER (
-           PARTITION BY region ORDER BY square DESC, address NULLS FIRST, house_id)::INTEGER AS rank,
+           PARTITION BY region ORDER BY square DESC, address NULLS FIRST, house_id
+       )::INTEGER AS rank,
        house_id, address, square
 FROM houses QUALIFY rank <= 25
 """

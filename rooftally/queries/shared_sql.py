@@ -14,7 +14,8 @@ FITS = """coalesce(
     AND coalesce(maintenance_year, 0) BETWEEN 0 AND 65535
     AND coalesce(population, 0) BETWEEN 0 AND 65535, false)"""
 
-VALID_POINT = "(abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0))"
+VALID_POINT = """(
+    abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0))"""
 
 USABLE_SQUARE = "(isfinite(square) AND square > 0)"
 
@@ -30,7 +31,8 @@ YEAR = r"""CASE
     WHEN regexp_matches(maintenance_year, '1[89]\d\d|20[01]\d|202[0-5]')
         THEN regexp_extract(maintenance_year, '1[89]\d\d|20[01]\d|202[0-5]')::INTEGER
     WHEN regexp_matches(maintenance_year, '(\d\d\.){2}\d\d')
-        THEN 1925 + (right(regexp_extract(maintenance_year, '(\d\d\.){2}\d\d'), 2)::INTEGER + 75) % 100
+        THEN 1925
+             + (right(regexp_extract(maintenance_year, '(\d\d\.){2}\d\d'), 2)::INTEGER + 75) % 100
     ELSE TRY_CAST(regexp_extract(maintenance_year, '9[5-9]\d') AS INTEGER) + 1000
 END"""
 
@@ -45,7 +47,8 @@ SQUARE = rf"""CASE
     WHEN regexp_full_match({_SQUARE_TEXT}, '(?i)-inf(inity)?') THEN '-Infinity'::DOUBLE
 END"""
 
-_COUNT_TEXT = r"regexp_replace(replace(population, ' ', ''), '^[[:cntrl:]]+|[[:cntrl:]]+$', '', 'g')"
+_COUNT_TEXT = r"""regexp_replace(
+    replace(population, ' ', ''), '^[[:cntrl:]]+|[[:cntrl:]]+$', '', 'g')"""
 
 POPULATION = rf"""CASE
     WHEN regexp_full_match({_COUNT_TEXT}, '[+-]?\d+(\.\d*)?')

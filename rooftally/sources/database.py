@@ -82,7 +82,7 @@ class DatabaseMart:
     def create_if_absent(self) -> None:
         """Spark derives the column types for the database, and NOT NULL for the id."""
         columns = (
-            (F.lit(None) if column.nullable else F.col("id")).cast(column.dataType).alias(column.name)
+            F.expr("NULL" if column.nullable else "id").cast(column.dataType).alias(column.name)
             for column in MART_SCHEMA
         )
         self._write(self.spark.range(0).select(*columns), self.table, "ignore")
@@ -170,8 +170,9 @@ class DatabaseMart:
         rows.write.jdbc(self.url, table, mode, {"batchsize": "10000", **self.options})
 
     def _execute(self, statement: str) -> None:
-        with closing(self._connect()) as connection, closing(connection.createStatement()) as command:
-            command.executeUpdate(statement)
+        with closing(self._connect()) as connection:
+            with closing(connection.createStatement()) as command:
+                command.executeUpdate(statement)
 
     def _connect(self):
         java = self.spark._jvm.java

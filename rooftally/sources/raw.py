@@ -205,10 +205,11 @@ def _without_carriage_returns(cells: DataFrame) -> DataFrame:
     is_empty_line = f"{first} <=> chr(13) AND coalesce({', '.join(others)}) IS NULL"
     cases = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in reversed(LISTING_COLUMNS))
     last = f"coalesce({', '.join(reversed(LISTING_COLUMNS))})"
+    shortened = "if(endswith(last, chr(13)), left(last, length(last) - 1), last)"
     return (
         cells.where(f"NOT ({is_empty_line})")
         .selectExpr("*", f"CASE {cases} END AS last_name", f"{last} AS last")
-        .withColumn("last", F.expr("if(endswith(last, chr(13)), left(last, length(last) - 1), last)"))
+        .withColumn("last", F.expr(shortened))
         .withColumn("last", F.expr("nullif(last, '')"))
         .selectExpr(
             "location",

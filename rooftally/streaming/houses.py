@@ -19,7 +19,7 @@ from rooftally.streaming.sinks import MergedTable
 
 
 class LatestListings(StreamJob):
-    """One cleaned row per house: that of its latest snapshot, and of the last file to land in it."""
+    """One cleaned row per house: from its latest snapshot, and the last file to land in that."""
 
     name = "latest_listings"
     _PRECEDENCE = ("run_date", "landed_at", *ATTRIBUTE_COLUMNS)

@@ -29,7 +29,16 @@ ODD_POINTS = (
     *[CENTRES[0]] * 6,
 )
 
-STREETS = ("ул. Лесная", "ул. Лесня", "ул. Лесная ", "УЛ. ЛЕСНАЯ", "ул. Лесная🏠", "ул. Леснаа", "я", "")
+STREETS = (
+    "ул. Лесная",
+    "ул. Лесня",
+    "ул. Лесная ",
+    "УЛ. ЛЕСНАЯ",
+    "ул. Лесная🏠",
+    "ул. Леснаа",
+    "я",
+    "",
+)
 
 TYPED_VALUES = {
     "maintenance_year": [None, None, -5, 0, 1799, 65535, 65536, 2025, *range(1958, 1974)],
@@ -54,10 +63,12 @@ TYPED_VALUES = {
 RAW_VALUES = {
     "maintenance_year": [None, "", "  ", "—", "1965", "1965", "1971", "01.06.25", "05.05.05", "967"]
     + ["2026", "01.01.2030", "1950-1960", "нет", "１９７４", "до\n1890"],
-    "square": [None, "", "—", " — ", "1 200.5", "1200.50", "75.", ".5", "2e3", "412d", "12,5", "NaN"]
-    + ["-inf", "-0.0", "0", "\t88\n", "1\xa0200", "1_0", "100", "100", "61"],
-    "population": [None, "", "—", "12", "12.9", "-3", ".", "+", "1e3", "70 000", "3000000000", "007"],
-    "communal_service_id": [None, "", "—", "12", "12.0", "12\n", "12\n\n", " 12", "-1", "3.", "7.5"],
+    "square": [None, "", "—", " — ", "1 200.5", "1200.50", "75.", ".5", "2e3", "412d", "12,5"]
+    + ["NaN", "-inf", "-0.0", "0", "\t88\n", "1\xa0200", "1_0", "100", "100", "61"],
+    "population": [None, "", "—", "12", "12.9", "-3", ".", "+", "1e3"]
+    + ["70 000", "3000000000", "007"],
+    "communal_service_id": [None, "", "—", "12", "12.0", "12\n", "12\n\n"]
+    + [" 12", "-1", "3.", "7.5"],
 }
 
 
@@ -94,7 +105,9 @@ def _listing(pick: random.Random, house_id: int | None, values: dict) -> dict:
     street = pick.choice(STREETS)
     address = pick.choice([None, street, *[f"{street}, д. {pick.randint(1, 3)}"] * 5])
     number = pick.randint(1, 500)
-    full_address = pick.choice([None, "", "\xa0", f"Город, дом {number}", f" ГОРОД,\xa0 дом {number}"])
+    full_address = pick.choice(
+        [None, "", "\xa0", f"Город, дом {number}", f" ГОРОД,\xa0 дом {number}"]
+    )
     place = dict(latitude=latitude, longitude=longitude, address=address, full_address=full_address)
     return {"house_id": house_id, **row, **place}
 
@@ -102,7 +115,8 @@ def _listing(pick: random.Random, house_id: int | None, values: dict) -> dict:
 def _snapshots(pick: random.Random, houses: list[dict], values: dict, days=DAYS) -> list[dict]:
     rows = []
     for day in days:
-        snapshot = [{}, {}, *(_listing(pick, house_id, values) for house_id in [None] * 5 + [7] * 5)]
+        strays = (_listing(pick, house_id, values) for house_id in [None] * 5 + [7] * 5)
+        snapshot = [{}, {}, *strays]
         for house in [*houses, *[houses[10]] * 80]:
             for _ in range(pick.choice([0, 1, 1, 1, 1, 2])):
                 changed = pick.sample(LISTING_COLUMNS[1:], pick.choice([0, 0, 0, 0, 1, 2]))

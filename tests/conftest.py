@@ -55,7 +55,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def tiny_groups(spark):
-    """Makes a handful of rows count as a heavy group, so small tables take the large-scale paths."""
+    """Makes a few rows count as a heavy group, so small tables take the large-scale paths."""
     with setting(spark, MAX_GROUP_ROWS_SETTING, "6"):
         yield
 

@@ -15,7 +15,8 @@ from rooftally.sources.raw import HEADER
 from rooftally.sources.tables import TABLE_SCHEMAS
 
 NAN, INF = math.nan, math.inf
-DAY_1, DAY_2, DAY_3, DAY_4 = (date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 2), date(2024, 3, 3))
+DAY_1, DAY_2 = date(2024, 2, 28), date(2024, 2, 29)
+DAY_3, DAY_4 = date(2024, 3, 2), date(2024, 3, 3)
 
 _DEFAULTS = {"run_date": DAY_1, "source_file": "a.csv", "landed_at": datetime(2024, 2, 28, 5)}
 
@@ -38,7 +39,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def csv_bytes(*lines: str, end: str = "\n", codec: str = "utf-16-le", header: str = HEADER) -> bytes:
+def csv_bytes(
+    *lines: str, end: str = "\n", codec: str = "utf-16-le", header: str = HEADER
+) -> bytes:
     """A delivered file: a byte order mark, the header and ``lines``."""
     return ("\N{ZERO WIDTH NO-BREAK SPACE}" + end.join([header, *lines]) + end).encode(codec)
 

@@ -15,7 +15,10 @@ STANDARD_FORMS = {
         "ул. Леснaя, д. 5a",
     ],
     "пр-кт Мира, д. 1/2": ["проспект Мира, дом 1\\2", "Мира пр-т, 1/2"],
-    "пер. Тихий, д. 3, корп. 1, стр. 2": ["пер.тихий д.3 к1 с2", "Тихий переулок, 3, стр.2, корпус 1"],
+    "пер. Тихий, д. 3, корп. 1, стр. 2": [
+        "пер.тихий д.3 к1 с2",
+        "Тихий переулок, 3, стр.2, корпус 1",
+    ],
     "пер. Тихий, д. 3, корп. 1": ["пер. Тихий, 3к1", "пер. Тихий, д. 3 к. 1"],
     "ул. Лесная, д. 2А, лит. В": ["ул. Лесная, д. 2а, литера в"],
     "ул. 8 Марта, д. 12": ["улица 8 марта 12", "8 Марта ул., дом 12"],

@@ -52,7 +52,8 @@ def test_quantiles_of_groups_of_every_size_over_many_partitions(spark):
 def test_distinct_houses(spark, tables_dir):
     days = """SELECT run_date, region, list(house_id) FROM raw_listings
               WHERE house_id IS NOT NULL GROUP BY ALL ORDER BY run_date"""
-    found = {row[:2]: row[2:] for row in tuples(estimates.approx_distinct_houses(spark, tables_dir))}
+    estimated = estimates.approx_distinct_houses(spark, tables_dir)
+    found = {row[:2]: row[2:] for row in tuples(estimated)}
     seen = defaultdict(set)
     for day, region, ids in tuples(run_sql(tables_dir, days)):
         seen[region].update(ids)
@@ -113,7 +114,8 @@ def check_sample(sample, regions):
 
 
 def test_audit_sample(spark, tables_dir):
-    houses = "SELECT region, list(DISTINCT house_id ORDER BY house_id) FROM mart_listings GROUP BY 1"
+    houses = """
+        SELECT region, list(DISTINCT house_id ORDER BY house_id) FROM mart_listings GROUP BY 1"""
     regions = dict(tuples(run_sql(tables_dir, houses)))
     check_sample(estimates.region_audit_sample(spark, tables_dir), regions)
 

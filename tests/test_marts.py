@@ -1,7 +1,6 @@
 """The mart as a catalog table and as a database table."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -32,7 +31,9 @@ def database(spark, database_url):
 
 @pytest.fixture(params=["catalog", "database"])
 def mart(request, lake):
-    return CatalogMart.new_in(lake) if request.param == "catalog" else request.getfixturevalue("database")
+    if request.param == "catalog":
+        return CatalogMart.new_in(lake)
+    return request.getfixturevalue("database")
 
 
 def test_appends_match_columns_by_name_and_keep_earlier_rows(spark, mart):
@@ -112,7 +113,7 @@ def test_clustering_orders_ids_across_files_and_splits_a_frequent_one(spark, tmp
     rows = spark.range(0, 6000, numPartitions=12).selectExpr("if(id % 2 = 0, 77, -id) AS house_id")
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         clustered_by_house(rows).write.parquet(str(tmp_path / "mart"))
-    files = [pq.read_table(f)["house_id"].to_pylist() for f in sorted(Path(tmp_path).rglob("part-*"))]
+    files = [pq.read_table(f)["house_id"].to_pylist() for f in sorted(tmp_path.rglob("part-*"))]
     written = [house_id for file in files for house_id in file]
     assert written == sorted(written)
     assert max(map(len, files)) < 1500

@@ -100,7 +100,9 @@ def test_awkward_houses(spark, lake, folder, awkward_dir, estimator, model, labe
 @pytest.mark.parametrize("house_ids", [[], [5], [5, 6]])
 @pytest.mark.parametrize("estimator", [entry[0] for entry in ESTIMATORS])
 def test_estimates_are_null_only_without_training_houses(spark, folder, estimator, house_ids):
-    house = dict(latitude=1.0, longitude=2.0, maintenance_year=1950, square=9.0, population=3, region="")
+    house = dict(
+        latitude=1.0, longitude=2.0, maintenance_year=1950, square=9.0, population=3, region=""
+    )
     mart = frame(spark, "mart_listings", [{"house_id": n, **house} for n in house_ids])
     missing = [row[-1] is None for row in estimator(mart, folder).collect()]
     assert missing == [6 not in house_ids] * len(house_ids)
@@ -136,7 +138,12 @@ def test_segments_are_stable_and_beat_bands_of_area(spark, request, folder, tabl
 
 @pytest.mark.parametrize(
     "years",
-    [[1950], [1950] * 9, [1950, 1960, 1970] * 8, [1950] * 60 + [1900, 1901, 1990, 1991, 1992, 2000]],
+    [
+        [1950],
+        [1950] * 9,
+        [1950, 1960, 1970] * 8,
+        [1950] * 60 + [1900, 1901, 1990, 1991, 1992, 2000],
+    ],
     ids=["one house", "one point", "three points", "one point dominates"],
 )
 def test_segments_of_few_distinct_points(spark, folder, years):

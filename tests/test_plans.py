@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from rooftally.plans import backfill, maintenance
 from rooftally.plans.daily import rank_mart, run_daily
 from rooftally.plans.history import CHANGE_FEED, merge_into_history, publish_changes
-from rooftally.plans.load import ROW_QUARANTINE, VIOLATION_COUNTS, append_unseen_rows, conform, run_load
+from rooftally.plans.load import (
+    ROW_QUARANTINE,
+    VIOLATION_COUNTS,
+    append_unseen_rows,
+    conform,
+    run_load,
+)
 from rooftally.plans.summaries import MartSummary, distinct_houses, store_house_sketches
 from rooftally.plans.transform import run_transform
 from rooftally.queries import history_sql, loading_sql
@@ -198,7 +204,7 @@ def test_the_version_history_grows_day_by_day(lake, staged, awkward_dir):
     assert_same_rows(history, run_sql(awkward_dir, history_sql.HOUSE_VERSION_HISTORY))
 
 
-def test_more_days_than_fit_in_one_row_give_the_same_history(lake, staged, awkward_dir, monkeypatch):
+def test_many_days_at_once_give_the_same_history(lake, staged, awkward_dir, monkeypatch):
     monkeypatch.setattr("rooftally.operators.history.DAYS_PER_ROW", 1)
     merge_into_history(lake, staged, DAYS[:2])
     history = merge_into_history(lake, staged)

@@ -210,8 +210,9 @@ def test_a_failed_write_leaves_the_previous_version(lake):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.publish(lake.spark.range(3), note="first")
+    failing = lake.spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id")
     with pytest.raises(Exception, match="stopped"):
-        table.publish(lake.spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id"))
+        table.publish(failing)
     assert (table.read().count(), table.latest().facts) == (3, {"note": "first"})
     table.publish(lake.spark.range(5))
     assert table.read().count() == 5

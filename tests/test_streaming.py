@@ -96,7 +96,9 @@ def test_each_landed_file_reaches_the_mart_once(spark, lake):
     job = FilesToMart(lake, files_per_batch=1)
     mart = land_and_run(job, delivery("late.csv", csv_bytes("3")), delivery("utf8.csv", b"id\n4"))
 
-    assert_same_rows(mart.select("house_id", "run_date"), [(1, DAY_2), *[(2, DAY_2)] * 2, (3, DAY_1)])
+    assert_same_rows(
+        mart.select("house_id", "run_date"), [(1, DAY_2), (2, DAY_2), (2, DAY_2), (3, DAY_1)]
+    )
     rejected_rows = spark.read.parquet(job.rejected_rows.folder.path)
     assert_same_rows(rejected_rows.select("house_id"), [(-1,), (-2,)])
     assert_same_rows(
