@@ -12,23 +12,30 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.rows import names_where
 from rooftally.operators.days import calendar, date_array
-from rooftally.operators.dedup import one_row_per_house
+from rooftally.operators.dedup import greatest_row, one_row_per_house
+from rooftally.runtime import union_all
 from rooftally.schema import ATTRIBUTE_COLUMNS, DIRTY_COLUMNS, LISTING_COLUMNS
 
 # Up to this many days are reduced side by side in one row per house, which saves a shuffle.
 DAYS_PER_ROW = 8
 
 
-def _house_days(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
-    """One row per house and day of ``days``, with the days before and after."""
+def _of_days(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The identified rows of ``days``, with the days before and after."""
     chosen = snapshots.where(F.col("run_date").isin(list(days)) & F.isnotnull("house_id"))
-    if 0 < len(days) <= DAYS_PER_ROW:
-        row = F.struct("run_date", *ATTRIBUTE_COLUMNS)
-        by_day = F.array(*(F.max(F.when(F.col("run_date") == day, row)) for day in days))
-        rows = chosen.groupBy("house_id").agg(F.inline(by_day))
-    else:
-        rows = one_row_per_house(chosen, per=["run_date"])
-    return rows.join(calendar(snapshots.sparkSession, days), "run_date")
+    neighbours = calendar(snapshots.sparkSession, days)
+    return chosen.select("run_date", *LISTING_COLUMNS).join(neighbours, "run_date")
+
+
+def _house_days(rows: DataFrame, days: Sequence[date | None]) -> DataFrame:
+    """The greatest row per house and ``run_date``, which must be one of ``days``."""
+    keys = ["house_id", "run_date"]
+    values = rows.drop(*keys).columns
+    if not 0 < len(days) <= DAYS_PER_ROW:
+        return greatest_row(rows, keys, values)
+    row = F.struct("run_date", *values)
+    by_day = F.array(*(F.max(F.when(F.col("run_date").eqNullSafe(day), row)) for day in days))
+    return rows.groupBy("house_id").agg(F.inline(F.array_compact(by_day)))
 
 
 def snapshot_changes(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -37,7 +44,7 @@ def snapshot_changes(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
     differences = {
         name: ~F.equal_null(name, F.lag(name).over(house)) for name in ATTRIBUTE_COLUMNS
     }
-    compared = _house_days(snapshots, days).select(
+    compared = _house_days(_of_days(snapshots, days), days).select(
         "house_id",
         "run_date",
         "next_run_date",
@@ -71,14 +78,20 @@ def extend_versions(
     it is current. It ends when the house changes or is missing from a snapshot. The result has the
     given versions and the new ones. Those that are not ``is_newest`` will never change again.
     """
-    spans = _house_days(snapshots, days).selectExpr(
-        *LISTING_COLUMNS, "1 AS version", "run_date AS valid_from", "next_run_date AS valid_to"
+    spans = _of_days(snapshots, days).selectExpr(
+        "run_date",
+        *LISTING_COLUMNS,
+        "1 AS version",
+        "run_date AS valid_from",
+        "next_run_date AS valid_to",
     )
-    if newest is not None:
+    if newest is None:
+        spans = _house_days(spans, days)
+    else:
         confirmed_until = F.coalesce("valid_to", F.lit(min(days, default=None)))
-        known = newest.withColumn("valid_to", confirmed_until).select(*spans.columns)
-        # Both sides are then partitioned by house, and the union keeps them so.
-        spans = spans.unionByName(known.repartition("house_id"))
+        known = newest.drop("is_newest").withColumn("valid_to", confirmed_until)
+        # A stored version passes as one more day, without a date.
+        spans = _house_days(union_all([spans, known]), [None, *days])
 
     house = Window.partitionBy("house_id").orderBy("valid_from")
     whole_house = house.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooftally.sources.filesystem import Folder
@@ -32,6 +31,14 @@ class DatedTable:
         paths = [self.folder.path] if self.folder.exists() else []
         return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
+    def read_days(self, schema: StructType, days: Sequence[date]) -> DataFrame:
+        """Some days, without listing the files of all the others."""
+        folders = [self._day_folder(day).path for day in set(days) & set(self.days())]
+        reader = self.folder.spark.read.schema(schema)
+        if folders:
+            reader = reader.option("basePath", self.folder.path)
+        return reader.parquet(*folders).select(*schema.names)
+
     def replace_day(self, rows: DataFrame, run_date: date) -> None:
         """Make ``rows`` the whole of one day. Different days may be written at the same time."""
         rows.drop("run_date").write.parquet(self._day_folder(run_date).path, mode="overwrite")
@@ -49,7 +56,7 @@ class DatedTable:
         for day, files in before.items():
             if self._day_folder(day).names() == files:
                 self.replace_day(rows.limit(0), day)
-        return self.read(rows.schema).where(F.col("run_date").isin(list(days)))
+        return self.read_days(rows.schema, days)
 
     def _day_folder(self, run_date: date) -> Folder:
         return self.folder / f"{_PREFIX}{run_date.isoformat()}"

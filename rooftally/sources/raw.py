@@ -31,11 +31,13 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Enough for a byte order mark, the header and a line end in any encoding.
 HEAD_BYTES = 1024
-HEADS_PER_TASK = 500
 
-# No row holds more of a file than a block, and a task works through about TASK_BYTES of blocks.
+# No row holds more of a file than a block.
 BLOCK_BYTES = 4 * 2**20
+
+# What one task works through: about this many bytes, or this many small files.
 TASK_BYTES = 128 * 2**20
+TASK_FILES = 200
 
 # A file is cut if it exceeds this size, or one core's share of all the files.
 MAX_UNCUT_BYTES = 2**30
@@ -91,7 +93,7 @@ class RawFiles:
         """
         heads = (
             describe_files(self.scan.sparkSession, self.sizes)
-            .coalesce(len(self.sizes) // HEADS_PER_TASK + 1)
+            .coalesce(len(self.sizes) // TASK_FILES + 1)
             .selectExpr("*", "0 AS start", f"least(size_bytes, {HEAD_BYTES}) AS end")
         )
         judged = with_content(heads, self.zone).withColumns(_verdict(self.encoding))
@@ -99,8 +101,7 @@ class RawFiles:
 
     def blocks(self, files: DataFrame) -> DataFrame:
         """The bytes of some ``screened`` files, as blocks of ``content`` with their ``start``."""
-        tasks = self._tasks_for(sum(self.sizes.values()))
-        return with_content(in_blocks(files, BLOCK_BYTES, tasks), self.zone).drop("end")
+        return with_content(in_blocks(files, BLOCK_BYTES, self._tasks), self.zone).drop("end")
 
     def records(self, rejected: DataFrame) -> DataFrame:
         """The records of all files but the ``rejected``, as text cells.
@@ -127,11 +128,12 @@ class RawFiles:
             cells = self.scan.where(~F.col("location").isin(list(self.left_out)))
         else:
             cells = self.scan.where(F.col("location").isin(list(self.sizes)))
-        return _without_carriage_returns(cells)
+        # Spark packs only some 30 files into a task however tiny they are, and each task writes.
+        return _without_carriage_returns(cells).coalesce(self._tasks)
 
     def _cells_block_by_block(self) -> DataFrame:
-        tasks = self._tasks_for(sum(self.sizes.values()))
-        texts = record_texts(in_blocks(self.screened(), BLOCK_BYTES, tasks), self.zone, tasks)
+        blocks = in_blocks(self.screened(), BLOCK_BYTES, self._tasks)
+        texts = record_texts(blocks, self.zone, self._tasks)
         cells = F.from_csv("text", _CELLS.toDDL(), _KEEP_MALFORMED)
         return texts.select("location", cells.alias("cells")).select("location", "cells.*")
 
@@ -139,8 +141,11 @@ class RawFiles:
     def _cores(self) -> int:
         return self.scan.sparkSession.sparkContext.defaultParallelism
 
-    def _tasks_for(self, size: int) -> int:
-        return max(min(math.ceil(size / BLOCK_BYTES), self._cores), size // TASK_BYTES + 1)
+    @property
+    def _tasks(self) -> int:
+        size = sum(self.sizes.values())
+        busy_cores = min(math.ceil(size / BLOCK_BYTES), self._cores)
+        return max(busy_cores, size // TASK_BYTES + len(self.sizes) // TASK_FILES + 1)
 
 
 def list_days(zone: fs.FileSystem, days: Sequence[date]) -> dict[str, int]:

@@ -1,6 +1,8 @@
 """What all streaming jobs have in common."""
 
+import threading
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -8,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rooftally.sources.lake import Lake
 
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream that keeps tables under ``streams/NAME`` of a storage root current.
@@ -36,17 +40,27 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The current result, from the written tables."""
 
+    def settings(self) -> dict[str, int]:
+        """Session settings that this stream needs to be different."""
+        return {}
+
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at intervals such as ``"5 minutes"``, or else until all input is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(arrivals)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings as it starts, so they can be put back at once.
+        session = arrivals.sparkSession.conf
+        with _STARTING, ExitStack() as put_back:
+            for key, value in self.settings().items():
+                put_back.callback(session.set, key, session.get(key))
+                session.set(key, value)
+            return writer.start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run and return the result."""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rooftally.operators.cleaning import clean_columns
 from rooftally.operators.reports import largest_first, smallest_first
@@ -14,8 +13,6 @@ from rooftally.streaming.job import StreamJob
 # so it gets few, whatever number suits the session's large shuffles.
 STATE_PARTITIONS = 4
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 class Monitor(StreamJob):
     """A small aggregate. Input tasks aggregate their own rows, and only those sums are shuffled."""
@@ -26,15 +23,8 @@ class Monitor(StreamJob):
         super().__init__(lake)
         self._table = VersionedTable(self.folder / "report")
 
-    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        settings = arrivals.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        # A query copies the session's settings as it starts.
-        settings.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
-        try:
-            return super().start(arrivals, every)
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
+    def settings(self) -> dict[str, int]:
+        return {"spark.sql.shuffle.partitions": STATE_PARTITIONS}
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._table.publish(batch, batch_id=batch_id)
