@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.operators.skew import split_heavy
-from rooftally.runtime import materialize_measured
+from rooftally.runtime import materialize, materialize_measured
 
 HISTOGRAM_BINS = 8192
 
@@ -69,23 +69,22 @@ def _by_searching(
     A search is the range ``low`` to ``high`` that holds the value of a wanted ``place``, with the
     number of values ``below`` it. There are at most two per quantile and heavy group.
     """
-    entries = (
-        F.struct(
-            F.lit(name).alias("quantile"),
-            F.lit(fraction).alias("fraction"),
-            F.col(column).alias("value"),
-        )
+    columns = sorted({column for column, _ in quantiles.values()})
+    # The rows are read once. Every further pass is over their distinct values.
+    values = materialize(
+        rows.unpivot(keys, columns, "column", "value").groupBy(*keys, "column", "value").count()
+    )
+    wanted = (
+        F.expr(f"struct('{name}' AS quantile, '{column}' AS of_column, {fraction}D AS fraction)")
         for name, (column, fraction) in quantiles.items()
     )
-    values = rows.select(*keys, F.inline(F.array(*entries)))
     searches = (
-        values.groupBy(*keys, "quantile", "fraction")
-        .agg(
-            ((F.count("*") - 1) * F.col("fraction")).alias("position"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-        )
-        .drop("fraction")
+        values.groupBy(*keys, "column")
+        .agg(*_span())
+        .select("*", F.inline(F.array(*wanted)))
+        .where(F.col("column") == F.col("of_column"))
+        .withColumn("position", (F.col("rows") - 1) * F.col("fraction"))
+        .drop("rows", "of_column", "fraction")
         .withColumn("place", F.explode(F.sequence(F.floor("position"), F.ceil("position"))))
         .withColumn("below", F.lit(0).cast("long"))
     )
@@ -103,15 +102,19 @@ def _by_searching(
 
 def _narrow(values: DataFrame, searches: DataFrame, keys: list[str]) -> DataFrame:
     """Shrink each search to the one histogram bin that holds its place."""
-    search = [*keys, "quantile", "position", "place"]
+    search = [*keys, "column", "quantile", "position", "place"]
     share = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))
     through_bin = F.sum("rows").over(Window.partitionBy(*search).orderBy("bin"))
     return (
-        values.join(F.broadcast(searches), [*keys, "quantile"])
+        values.join(F.broadcast(searches), [*keys, "column"])
         .where("value BETWEEN low AND high")
         .groupBy(*search, "below", F.floor(share * HISTOGRAM_BINS).alias("bin"))
-        .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(*_span())
         .withColumn("below", F.col("below") + through_bin - F.col("rows"))
         .where("below <= place AND place < below + rows")
         .drop("bin", "rows")
     )
+
+
+def _span() -> list[Column]:
+    return [F.sum("count").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")]

@@ -22,7 +22,7 @@ from rooftally.sources.lake import RAW_ZONE, Lake, day_name
 # A path that is not simply raw/yyyymmdd/NAME.csv could leave its day's folder, or be taken by Spark
 # for a hidden or compressed file. Such a file is stored as this prefix, its URL-encoded path, .csv.
 ESCAPED = "escaped~"
-_PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9_.-]*\.csv\z"
+_PLAIN_NAME = r"^[\p{L}0-9][\p{L}0-9 _.()-]*\.csv\z"
 
 # The size of a zip archive without members.
 EMPTY_ZIP_BYTES = 22

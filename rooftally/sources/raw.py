@@ -42,11 +42,14 @@ TASK_FILES = 200
 # A file is cut if it exceeds this size, or one core's share of all the files.
 MAX_UNCUT_BYTES = 2**30
 
+# The parser fails on a record with more cells than this, instead of dropping the surplus.
+MAX_CELLS = 100_000
+
 # The most file names that are written into a filter.
 FILTERED_FILES = 10_000
 
 _CELLS = StructType([StructField(name, StringType()) for name in (*LISTING_COLUMNS, "malformed")])
-_KEEP_MALFORMED = {"columnNameOfCorruptRecord": "malformed"}
+_PARSER_OPTIONS = {"columnNameOfCorruptRecord": "malformed", "maxColumns": str(MAX_CELLS)}
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,7 @@ class RawFiles:
             header=True,
             multiLine=True,
             lineSep="\n",
-            **_KEEP_MALFORMED,
+            **_PARSER_OPTIONS,
         )
         # Spark has listed its files by now, so none that lands meanwhile can be read unscreened.
         zone = open_folder(lake.folder(RAW_ZONE))
@@ -134,7 +137,7 @@ class RawFiles:
     def _cells_block_by_block(self) -> DataFrame:
         blocks = in_blocks(self.screened(), BLOCK_BYTES, self._tasks)
         texts = record_texts(blocks, self.zone, self._tasks)
-        cells = F.from_csv("text", _CELLS.toDDL(), _KEEP_MALFORMED)
+        cells = F.from_csv("text", _CELLS.toDDL(), _PARSER_OPTIONS)
         return texts.select("location", cells.alias("cells")).select("location", "cells.*")
 
     @property
@@ -205,7 +208,10 @@ def _verdict(encoding: str) -> dict[str, Column]:
 
 
 def _without_carriage_returns(cells: DataFrame) -> DataFrame:
-    """Take the CR of a CRLF off each record's last cell, and drop lines that were nothing else."""
+    """Take the CR of a CRLF off each record's last cell, and drop lines that were nothing else.
+
+    The parser does not say if that cell was quoted, so a CR before its closing quote goes too.
+    """
     first, *others = LISTING_COLUMNS
     is_empty_line = f"{first} <=> chr(13) AND coalesce({', '.join(others)}) IS NULL"
     cases = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in reversed(LISTING_COLUMNS))

@@ -21,6 +21,7 @@ _QUOTING = r'(?<![^,\n])(?:"(?:[^"\\]++|\\.)*+")++(?!")|(?<=[^,\n])"'
 _ALL_CLOSED = re.compile(rf'(?:[^"]++|{_QUOTING})*+\Z', re.DOTALL)
 # The last alternative takes a final record without a line end, or with a quote left open.
 _RECORD = re.compile(rf'(?:[^"\n]++|{_QUOTING})*+\n|.+', re.DOTALL)
+_CELL = re.compile(rf"{_QUOTING}|([^,]+)", re.DOTALL)
 
 _SEARCH_BYTES = 2**14
 
@@ -111,4 +112,13 @@ def _scan_lines(file: pa.NativeFile, codec: str, start: int, end: int) -> dict[s
 def _split_records(file: pa.NativeFile, codec: str, start: int, end: int) -> dict[str, list]:
     records = _RECORD.findall(file.read_at(end - start, start).decode(codec, "replace"))
     texts = (record.removesuffix("\n").removesuffix("\r") for record in records)
-    return {"text": [text for text in texts if text]}
+    return {"text": [_quote_cells(text) if "￿" in text else text for text in texts if text]}
+
+
+def _quote_cells(record: str) -> str:
+    """Put all cells in quotes. Outside them, Spark's ``from_csv`` takes U+FFFF for a line end."""
+
+    def quote(cell: re.Match) -> str:
+        return '"' + re.sub(r'["\\]', r"\\\g<0>", cell[1]) + '"' if cell[1] else cell[0]
+
+    return _CELL.sub(quote, record)

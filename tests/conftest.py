@@ -10,6 +10,8 @@ from rooftally.sources.lake import Lake
 from tests.awkward import awkward_tables
 from tests.helpers import setting, write_tables
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +23,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        # Hundreds of tiny jobs spend their time compiling, so compile quickly and only once.
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that a result that depends on the time zone is noticed.
         .config("spark.sql.session.timeZone", "Asia/Kamchatka")
         .getOrCreate()
@@ -65,3 +71,10 @@ def tiny_blocks(monkeypatch):
     """Makes every landed file count as large, and cuts it every few records."""
     monkeypatch.setattr(raw, "MAX_UNCUT_BYTES", 0)
     monkeypatch.setattr(raw, "BLOCK_BYTES", 500)
+
+
+@pytest.fixture(params=["whole", "cut"])
+def either_way(request):
+    """Files are read whole, or cut into blocks as large ones are."""
+    if request.param == "cut":
+        request.getfixturevalue("tiny_blocks")

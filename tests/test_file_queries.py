@@ -30,13 +30,6 @@ def parsed_dir(tables_dir, tmp_path_factory):
     )
 
 
-@pytest.fixture(params=["whole", "cut"])
-def either_way(request):
-    """Files are read whole, or cut into blocks as large ones are."""
-    if request.param == "cut":
-        request.getfixturevalue("tiny_blocks")
-
-
 def test_scan_gives_every_accepted_record(spark, tables_dir, either_way):
     expected = [row.values() for row in delivered_rows(delivered_files(tables_dir))]
     assert_same_rows(files.raw_csv_scan(spark, tables_dir), expected)

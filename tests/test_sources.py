@@ -37,6 +37,13 @@ def test_files_land_byte_for_byte_and_inside_their_day(lake, tmp_path):
     assert Path(lake.root, "raw/20240228/a.csv").read_bytes() == content
 
 
+def test_a_long_cyrillic_name_is_kept(lake):
+    file = delivery("Реестр жилых домов " * 5 + "(1).csv", csv_bytes("1"))
+    land(lake, file)
+    assert Path(lake.root, file["file_path"]).exists()
+    assert ingest_days(lake).first().file_path == file["file_path"]
+
+
 def test_ingest_takes_one_day_several_or_all(lake):
     land(lake, *(delivery("a.csv", csv_bytes(str(d.day)), d) for d in (DAY_1, DAY_2, DAY_3)))
     assert ids(ingest_days(lake, [DAY_2])) == [29]
@@ -55,10 +62,7 @@ def test_ingest_takes_one_day_several_or_all(lake):
         ("UTF-32", "utf-32"),
     ],
 )
-@pytest.mark.parametrize("cut", [False, True])
-def test_other_encodings(lake, request, encoding, codec, cut):
-    if cut:
-        request.getfixturevalue("tiny_blocks")
+def test_other_encodings(lake, encoding, codec, either_way):
     land(lake, delivery("a.csv", f'{raw.HEADER}\r\n7,,,,,,Север,,"а,\nб"\r\n'.encode(codec)))
     rows = ingest_days(lake, encoding=encoding).select("house_id", "region", "address")
     assert_same_rows(rows, [(7, "Север", "а,\nб")])
@@ -73,14 +77,15 @@ def test_files_that_others_landed_keep_their_names(lake):
     assert_same_rows(rows, [("raw/20240228/дома a+b 5%.csv", 1)])
 
 
-def test_damaged_files_do_not_stop_the_others(lake):
+def test_damaged_files_do_not_stop_the_others(lake, either_way):
     land(
         lake,
         delivery("good.csv", csv_bytes("1")),
         delivery("open_quote.csv", csv_bytes('2,,,"never closed', "3")),
         delivery("bad_bytes.csv", csv_bytes("4") + b"\x00\xd8\x41"),
+        delivery("very_wide.csv", csv_bytes("5" + "," * 30_000)),
     )
-    assert validate_days(lake).where("status = 'ok'").count() == 3
+    assert validate_days(lake).where("status = 'ok'").count() == 4
     assert ids(ingest_days(lake).where(F.col("file_path").endswith("good.csv"))) == [1]
 
 
@@ -123,7 +128,7 @@ def test_large_files_with_the_same_blocks_in_another_order_are_no_copies(lake, t
 def test_a_large_delivery_is_cut_between_records(lake, tiny_blocks, codec, end):
     pick = random.Random(5)
     # U+0A0A and U+2222 consist of the bytes of a line feed and of a quote.
-    cells = ["дом", "", '5" труба', '"а\n1,2\n"', '"\\"\n\\\\"', '"\n,"', "ਊ∢🏠", "c:\\"]
+    cells = ["дом", "", '5" труба', '"а\n1,2\n"', '"\\"\n\\\\"', '"\n,"', "ਊ∢🏠", "c:\\", '\uffff"\\']
     lines = [",".join([str(n), *pick.choices(cells, k=4)]) for n in range(300)]
     lines[100] = '100,,,"' + "строка\n" * 200 + "я" * 700 + '"'
     file = delivery("houses.csv", csv_bytes(*lines, end=end, codec=codec))
