@@ -42,6 +42,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def create(self) -> None:
+        self._system.mkdirs(self._location)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's direct children; none if it does not exist."""
         if not self.exists():

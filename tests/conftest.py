@@ -10,8 +10,6 @@ from rooftally.sources.lake import Lake
 from tests.awkward import awkward_tables
 from tests.helpers import setting, write_tables
 
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,8 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        # Hundreds of tiny jobs spend their time compiling, so compile quickly and only once.
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        # The same plans run on several sets of tables, and need to be compiled only once.
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that a result that depends on the time zone is noticed.
