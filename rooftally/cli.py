@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 import rooftally.queries
 from rooftally.operators.history import snapshots_as_of
 from rooftally.operators.ranking import MIN_SQUARE, RANKING_SIZE
-from rooftally.plans.backfill import replace_mart_days, run_backfill
+from rooftally.plans.backfill import process_day, run_backfill
 from rooftally.plans.daily import rank_mart, run_daily
 from rooftally.plans.history import merge_into_history, publish_changes, read_history
 from rooftally.plans.ingest import RAW_TABLE, ingest_days, validate_days
@@ -133,9 +133,9 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 @command("--root", "--date", "--encoding")
 def reload(spark: SparkSession, args: Namespace) -> None:
-    """Read a day again after late files, and replace it in the dated mart."""
+    """Read and stage a day again after late files, and replace it in the dated mart."""
     lake = Lake(spark, args.root)
-    replace_mart_days(lake, ingest_days(lake, [args.date], args.encoding), [args.date])
+    process_day(lake, ingest_days(lake, [args.date], args.encoding), args.date)
 
 
 @command("--root", "--date")

@@ -12,6 +12,9 @@ from rooftally.functions.addresses import (
 from rooftally.functions.text import normal_form
 from rooftally.runtime import materialize
 
+# The patterns of a long street are made piece by piece, around one digest of all the rest.
+PIECE_LENGTH = 128
+
 
 def region_spelling_variants(listings: DataFrame) -> DataFrame:
     """Map each spelling of a region to the commonest one that differs only in case or spacing."""
@@ -65,14 +68,19 @@ def street_spelling_repairs(listings: DataFrame) -> DataFrame:
 
 def _typo_patterns(streets: DataFrame) -> DataFrame:
     """Digests of a street with each character left open, and with an opening in each gap."""
-    locality = F.sha2(F.to_json(F.array("region", "locality_name")), 256)
-    before = F.left("street", F.col("position"))
-    after = F.substr("street", F.col("position") + F.col("skipped") + 1)
-    pattern = F.unhex(F.sha2(F.concat_ws(":", "locality", "position", before, after), 256))
+    # An opening in a gap skips no character, so its piece is one character shorter.
+    width = F.col("skipped") + PIECE_LENGTH - 1
+    around = F.left("street", "start"), F.substr("street", F.col("start") + width + 1)
+    rest = F.sha2(F.to_json(F.array("region", "locality_name", *around)), 256)
+    before = F.left("piece", "position")
+    after = F.substr("piece", F.col("position") + F.col("skipped") + 1)
+    pattern = F.unhex(F.sha2(F.concat_ws(":", "rest", "position", before, after), 256))
+    starts = F.sequence(F.lit(0), F.length("street") - F.col("skipped"), F.lit(PIECE_LENGTH))
     return (
-        streets.withColumn("locality", locality)
-        .withColumn("skipped", F.explode(F.lit([0, 1])))
-        .withColumn("position", F.explode(F.expr("sequence(0, length(street) - skipped)")))
+        streets.withColumn("skipped", F.explode(F.lit([0, 1])))
+        .withColumn("start", F.explode(starts))
+        .withColumns({"rest": rest, "piece": F.substr("street", F.col("start") + 1, width)})
+        .withColumn("position", F.explode(F.expr("sequence(0, length(piece) - skipped)")))
         .select(pattern.alias("pattern"), "street_id", "houses")
     )
 

@@ -8,6 +8,7 @@ task, except for files so large that they would hold up the job: those are cut b
 from __future__ import annotations
 
 import codecs
+import logging
 import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -25,6 +26,8 @@ from rooftally.sources.lake import RAW_ZONE, Lake, day_name, file_location, run_
 from rooftally.sources.landing import delivered_path
 from rooftally.sources.splitting import record_texts
 
+log = logging.getLogger(__name__)
+
 RAW_ENCODING = "UTF-16"
 HEADER = ",".join(LISTING_COLUMNS)
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -113,6 +116,8 @@ class RawFiles:
         """
         # At most one name per listed file.
         refused = {row.location for row in rejected.select("location").collect()}
+        if refused:
+            log.warning("Rejected %d of %d landed file(s)", len(refused), len(self.sizes))
         accepted = {name: size for name, size in self.sizes.items() if name not in refused}
         share = sum(accepted.values()) / self._cores
         limit = min(max(share, BLOCK_BYTES), MAX_UNCUT_BYTES)

@@ -1,9 +1,16 @@
 """Splitting and standardising addresses, all of which are made up for the tests."""
 
+import random
+
 import pytest
 
-from rooftally.operators.spelling import standardize_addresses
+from rooftally.operators.spelling import (
+    PIECE_LENGTH,
+    standardize_addresses,
+    street_spelling_repairs,
+)
 from rooftally.queries.quality import address_standardization
+from tests.helpers import assert_same_rows, frame
 
 STANDARD_FORMS = {
     "ул. Лесная, д. 5А": [
@@ -53,3 +60,21 @@ def test_nearly_all_realistic_addresses_are_understood(spark, sample_dir):
     addresses = address_standardization(spark, sample_dir)
     complete = addresses.dropna(subset=["street_type", "street_name", "house_number"])
     assert complete.count() == pytest.approx(addresses.count(), rel=0.005)
+
+
+@pytest.mark.parametrize("length", [2 * PIECE_LENGTH - 1, 2 * PIECE_LENGTH, 5000])
+def test_a_typo_is_found_anywhere_in_a_long_street(spark, length):
+    street = "".join(random.Random(length).choices("абв🏠", k=length))
+    places = (0, PIECE_LENGTH - 1, PIECE_LENGTH, length - 1, length)
+    typos = {
+        street[:place] + typed + street[place + lost :]
+        for place in places
+        for typed, lost in (("я", 0), ("я", 1), ("", 1))
+    } - {street}
+    two_typos = f"я{street[1:-1]}я"
+    rows = [
+        {"house_id": n, "region": "Юг", "locality_name": "Тихий", "address": address}
+        for n, address in enumerate([street, street, two_typos, *typos])
+    ]
+    repairs = street_spelling_repairs(frame(spark, "raw_listings", rows))
+    assert_same_rows(repairs.select("street", "suggested_street"), [(t, street) for t in typos])

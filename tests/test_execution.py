@@ -11,11 +11,11 @@ from rooftally.functions.mart_rules import fits_mart
 from rooftally.operators import history, skew
 from rooftally.operators.cleaning import clean_listings, where_cleaned
 from rooftally.plans.ingest import read_accepted
-from rooftally.queries import cleaning, quality, reports
+from rooftally.queries import cleaning, places, quality, reports
 from rooftally.runtime import CHECKPOINT_SETTING, materialize
 from rooftally.sources.landing import land_files
 from rooftally.sources.tables import read_table
-from tests.helpers import DAY_1, DAY_2, csv_bytes, delivery, frame, setting
+from tests.helpers import DAY_1, DAY_2, assert_same_rows, csv_bytes, delivery, frame, setting
 
 # The JVM interprets a method of more bytes than this instead of compiling it.
 LARGEST_COMPILED_METHOD = 8000
@@ -111,3 +111,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     ):
         files = materialize(spark.range(3)).inputFiles()
     assert files and all(file.startswith(tmp_path.as_uri()) for file in files)
+
+
+@pytest.mark.parametrize("query", [places.same_building_groups, quality.street_spelling_repairs])
+def test_results_outlive_all_that_executors_hold(spark, sample_dir, query):
+    result = query(spark, sample_dir)
+    before = result.collect()
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result.collect(), before)
