@@ -13,12 +13,23 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from rooftally.schema import CLEAN_SCHEMA
 
 
+def exact_text(double: str) -> str:
+    """SQL for a text that two doubles share only if they are equal.
+
+    The JVM prints a double slowly, so one with few decimals is printed as a whole number of
+    ten-millionths. The text of any other has a point or a letter in it.
+    """
+    scaled = f"rint({double} * 1e7)"
+    is_short = f"abs({double}) < 1e11 AND {scaled} / 1e7 = {double}"
+    return f"if({is_short}, string(bigint({scaled})), string({double}))"
+
+
 def _encoded(field: StructField) -> str:
     name = f"`{field.name}`"
     if isinstance(field.dataType, StringType):
         value = f"concat(octet_length({name}), ':', {name})"
     elif isinstance(field.dataType, DoubleType):
-        value = f"string(if({name} = 0, 0D, {name}))"
+        value = exact_text(name)
     else:
         value = f"string({name})"
     return f"coalesce({value}, '')"

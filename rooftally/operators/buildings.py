@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.geo import is_valid_point
 from rooftally.functions.measures import is_finite_positive
+from rooftally.functions.rows import exact_text
 from rooftally.functions.text import normal_form
 from rooftally.operators.components import connected_components
 from rooftally.operators.skew import lookup
@@ -41,7 +42,8 @@ def same_building_groups(mart: DataFrame) -> DataFrame:
 
 def _marks(mart: DataFrame) -> DataFrame:
     """Each row's marks as SHA-256 digests, which are far shorter than the addresses."""
-    site = F.expr("concat_ws(' ', 'site', latitude + 0D, longitude + 0D, square)")
+    numbers = (F.expr(exact_text(name)) for name in ("latitude", "longitude", "square"))
+    site = F.concat_ws(" ", F.lit("site"), *numbers)
     address = F.concat(F.lit("address "), F.nullif(normal_form("full_address"), F.lit("")))
     marks = F.array(address, F.when(is_valid_point() & is_finite_positive("square"), site))
     return (

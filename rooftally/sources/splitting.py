@@ -112,7 +112,7 @@ def _scan_lines(file: pa.NativeFile, codec: str, start: int, end: int) -> dict[s
 def _split_records(file: pa.NativeFile, codec: str, start: int, end: int) -> dict[str, list]:
     records = _RECORD.findall(file.read_at(end - start, start).decode(codec, "replace"))
     texts = (record.removesuffix("\n").removesuffix("\r") for record in records)
-    return {"text": [_quote_cells(text) if "￿" in text else text for text in texts if text]}
+    return {"text": [_quote_cells(text) if "\uffff" in text else text for text in texts if text]}
 
 
 def _quote_cells(record: str) -> str:

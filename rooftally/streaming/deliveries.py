@@ -50,11 +50,6 @@ class FilesToMart(StreamJob):
             .select(file_location())
         )
 
-    def settings(self) -> dict[str, int]:
-        # Otherwise Spark starts one task per new file, only to look up its size.
-        cores = self.lake.spark.sparkContext.defaultParallelism
-        return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select("location", run_date_of("location"))
 

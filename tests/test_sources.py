@@ -128,7 +128,8 @@ def test_large_files_with_the_same_blocks_in_another_order_are_no_copies(lake, t
 def test_a_large_delivery_is_cut_between_records(lake, tiny_blocks, codec, end):
     pick = random.Random(5)
     # U+0A0A and U+2222 consist of the bytes of a line feed and of a quote.
-    cells = ["дом", "", '5" труба', '"а\n1,2\n"', '"\\"\n\\\\"', '"\n,"', "ਊ∢🏠", "c:\\", '\uffff"\\']
+    cells = ["дом", "", '5" труба', '"а\n1,2\n"', '"\\"\n\\\\"', '"\n,"']
+    cells += ["ਊ∢🏠", "c:\\", '\uffff"\\']
     lines = [",".join([str(n), *pick.choices(cells, k=4)]) for n in range(300)]
     lines[100] = '100,,,"' + "строка\n" * 200 + "я" * 700 + '"'
     file = delivery("houses.csv", csv_bytes(*lines, end=end, codec=codec))
