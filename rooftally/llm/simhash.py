@@ -112,7 +112,10 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, max_bucket: int = 64
     )
     entries = entries.join(crowds, "bucket", "left")
     crowded = F.col("count").isNotNull()
-    tables = entries.where(~crowded).groupBy("bucket").agg(F.collect_list(fingerprint).alias("all"))
+    # Stored, since Spark splits a skewed join only if neither side comes straight from a grouping.
+    tables = materialize(
+        entries.where(~crowded).groupBy("bucket").agg(F.collect_list(fingerprint).alias("all"))
+    )
 
     first_ball, second_ball = (_ball(SEGMENT_BITS, max(radius, 0)) for radius in radii)
     ball = F.when(F.col("bucket") < 2**SEGMENT_BITS, first_ball).otherwise(second_ball)
