@@ -13,6 +13,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -62,26 +63,22 @@ class LanguageModel:
         path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         vocabulary = read_vocabulary(path)
         labelled = docs.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
-        sample, totals = sample_per_class(
-            labelled.where(F.col("text").rlike(r"\p{L}")),
-            F.xxhash64("doc_id", "text"),
-            max_rows_per_language,
-        )
-        languages = tuple(totals)
-        counts = np.zeros((vocabulary.size, len(languages)))
-        if languages:
-            number = F.array_position(F.lit(list(languages)), F.col("label")) - 1
+        sample, totals = sample_per_class(labelled, F.xxhash64("doc_id", "text"), max_rows_per_language)
+        counts = np.zeros((vocabulary.size, len(totals)))
+        if totals:
+            number = F.array_position(F.lit(list(totals)), F.col("label")) - 1
             words = materialize(
                 sample.select(valid_text().alias("text"), number.alias("language"))
-                .repartition(F.xxhash64("text"))
                 .mapInArrow(_count_words, "language long, word binary, count long")
                 .groupBy("language", "word")
                 .agg(F.sum("count").alias("count"))
             )
             for _ in range(iterations):
                 counts = _expected_counts(words, vocabulary, _normalise(counts))
-        rows = np.array(list(totals.values()), float)
-        return cls(vocabulary, languages, np.log(rows / rows.sum()), _normalise(counts))
+        learned = counts.any(0)
+        rows = np.array(list(totals.values()), float)[learned]
+        languages = tuple(compress(totals, learned))
+        return cls(vocabulary, languages, np.log(rows / rows.sum()), _normalise(counts[:, learned]))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Every row with ``lang_pred``, the likeliest language, and its probability ``score``.

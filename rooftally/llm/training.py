@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 MAX_CLASSES = 500
 
+# A class is drawn in strata of about this many rows, so that no task holds all of it.
+STRATUM_ROWS = 50
+
 
 def sample_per_class(rows: DataFrame, lot: Column, limit: int) -> tuple[DataFrame, dict]:
-    """Of each non-null ``label``, up to ``limit`` rows with the smallest hashes in ``lot``.
+    """Of each non-null ``label``, all rows or up to ``limit`` with small hashes in ``lot``.
 
     Also returns how many rows each label has in all. Rows whose lot is far too large to be chosen
     are left at the scan, so little more than the sample is ever shuffled.
@@ -21,13 +24,14 @@ def sample_per_class(rows: DataFrame, lot: Column, limit: int) -> tuple[DataFram
     if not totals:
         return rows, totals
 
-    generous = limit + 6 * limit**0.5 + 20
-    shares = F.create_map(*(F.lit(x) for label, n in totals.items() for x in (label, generous / n)))
+    total = F.create_map(*(F.lit(item) for pair in totals.items() for item in pair))[F.col("label")]
+    strata = max(limit // STRATUM_ROWS, 1)
+    stratum = Window.partitionBy("label", F.pmod("lot", F.lit(strata))).orderBy("lot")
     sample = (
         rows.withColumn("lot", lot)
-        .where(F.col("lot") / 2.0**64 + 0.5 <= shares[F.col("label")])
-        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("lot")))
-        .where(F.col("place") <= limit)
+        .where(F.col("lot") / 2.0**64 + 0.5 <= (1.3 * limit + STRATUM_ROWS) / total)
+        .withColumn("place", F.row_number().over(stratum))
+        .where((total <= limit) | (F.col("place") <= limit // strata))
         .drop("lot", "place")
     )
     return sample, totals
