@@ -9,16 +9,16 @@ medians, which such errors do not move: an overall one, then a correction per le
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.measures import is_finite_positive
 from rooftally.models.evaluation import evaluate, held_out
 from rooftally.operators.dedup import one_row_per_house
-from rooftally.runtime import materialize
+from rooftally.runtime import concurrently, materialize
 from rooftally.sources.filesystem import Folder
 
 FACTORS = {
@@ -30,9 +30,6 @@ FACTORS = {
 # A correction counts half if it rests on this many houses, and fully only on many more.
 HALF_TRUST_HOUSES = 50
 
-# The size of the model: the commonest levels of a factor get a correction, any others none.
-MAX_LEVELS = 10_000
-
 MEDIAN_ACCURACY = 1000
 
 _NOTE = "population_model.json"
@@ -40,10 +37,13 @@ _NOTE = "population_model.json"
 
 @dataclass(frozen=True)
 class PopulationModel:
-    """``density`` is the median log of residents per square metre; None if nothing was learned."""
+    """``density`` is the median log of residents per square metre; None if nothing was learned.
+
+    ``corrections`` has, for each factor, a stored table of every ``level`` and its ``correction``.
+    """
 
     density: float | None
-    corrections: dict[str, dict[str, float]]
+    corrections: dict[str, DataFrame]
 
     @classmethod
     def fit(cls, houses: DataFrame) -> PopulationModel:
@@ -53,15 +53,12 @@ class PopulationModel:
         for factor, level in FACTORS.items():
             miss = F.log("population") - F.log("estimated_population")
             trust = F.count("*") / (F.count("*") + HALF_TRUST_HOUSES)
-            levels = (
+            learned = materialize(
                 model.predict(houses)
                 .groupBy(F.expr(level).alias("level"))
-                .agg((_median(miss) * trust).alias("correction"), F.count("*").alias("houses"))
+                .agg((_median(miss) * trust).alias("correction"))
                 .where(F.isnotnull("level"))
-                .orderBy(F.desc("houses"), "level")
-                .take(MAX_LEVELS)
             )
-            learned = {row.level: row.correction for row in levels}
             model = cls(model.density, {**model.corrections, factor: learned})
         return model
 
@@ -69,15 +66,9 @@ class PopulationModel:
         """Add ``estimated_population``, which is finite and positive."""
         scored = houses.withColumn("log_estimate", self.log_baseline())
         for factor, learned in self.corrections.items():
-            table = pa.table(
-                {
-                    "level": pa.array(learned.keys(), pa.string()),
-                    "correction": pa.array(learned.values(), pa.float64()),
-                }
-            )
             scored = (
                 scored.withColumn("level", F.expr(FACTORS[factor]))
-                .join(F.broadcast(houses.sparkSession.createDataFrame(table)), "level", "left")
+                .join(learned, "level", "left")
                 .withColumn("log_estimate", F.expr("log_estimate + coalesce(correction, 0)"))
                 .drop("level", "correction")
             )
@@ -90,11 +81,15 @@ class PopulationModel:
         return F.log("square") + F.lit(self.density).cast("double")
 
     def save(self, folder: Folder) -> None:
-        folder.write_note(_NOTE, json.dumps(asdict(self)))
+        tables = self.corrections.items()
+        concurrently(folder.spark, (partial(t.write.parquet, (folder / f).path) for f, t in tables))
+        folder.write_note(_NOTE, json.dumps({"density": self.density}))
 
     @classmethod
     def load(cls, folder: Folder) -> PopulationModel:
-        return cls(**json.loads(folder.read_note(_NOTE)))
+        reader = folder.spark.read.schema("level string, correction double")
+        corrections = {factor: reader.parquet((folder / factor).path) for factor in FACTORS}
+        return cls(json.loads(folder.read_note(_NOTE))["density"], corrections)
 
 
 def estimate_population(mart: DataFrame, folder: Folder) -> DataFrame:

@@ -36,6 +36,18 @@ def scored_houses(spark, estimator, tables_dir, folder, usable):
     return rows[rows.house_id % 5 != 0], rows[rows.house_id % 5 == 0]
 
 
+def test_every_level_of_the_population_model_survives_saving(spark, folder):
+    houses = spark.range(12_000).selectExpr(
+        "string(id) AS region",
+        "100.0D AS square",
+        "1990 AS maintenance_year",
+        "int(1 + id) AS population",
+    )
+    PopulationModel.fit(houses).save(folder)
+    estimates = PopulationModel.load(folder).predict(houses).select("estimated_population")
+    assert estimates.distinct().count() == 12_000
+
+
 def test_population_error(spark, sample_dir, folder):
     parts = scored_houses(spark, estimate_population, sample_dir, folder, USABLE_SQUARE)
     train, test = (part[part.population > 0] for part in parts)
