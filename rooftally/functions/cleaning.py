@@ -4,6 +4,7 @@ Unreadable text becomes null and never fails a job, whether or not ANSI mode is
 against a pattern before it is cast, because every failed cast costs the JVM an exception.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable
 from itertools import groupby
 
@@ -39,10 +40,16 @@ def _without_spaces(text: Column) -> Column:
     return F.replace(text, F.lit(" "))
 
 
-def _any_of(numbers: Iterable[int]) -> str:
-    """A pattern for ascending numbers of equal length, such as ``199[89]|200[012]``."""
-    decades = groupby(map(str, numbers), key=lambda digits: digits[:-1])
-    return "|".join(f"{start}[{''.join(digits[-1] for digits in run)}]" for start, run in decades)
+def _any_of(numbers: Iterable[int | str]) -> str:
+    """A short pattern for ascending numbers of equal length, such as ``1[89][0-9][0-9]``."""
+    digits_by_rest = defaultdict(str)
+    for first, run in groupby(filter(None, map(str, numbers)), key=lambda digits: digits[0]):
+        digits_by_rest[_any_of(digits[1:] for digits in run)] += first
+    branches = [
+        (digits if len(digits) == 1 else f"[{digits.replace('0123456789', '0-9')}]") + rest
+        for rest, digits in digits_by_rest.items()
+    ]
+    return f"(?:{'|'.join(branches)})" if len(branches) > 1 else "".join(branches)
 
 
 def clean_year(

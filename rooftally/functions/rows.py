@@ -41,7 +41,8 @@ def fingerprint(schema: StructType = CLEAN_SCHEMA) -> Column:
     Texts are hashed whole, behind their length, so different rows never share an encoding.
     """
     cells = ", ".join(_encoded(field) for field in schema)
-    return F.expr(f"unhex(sha2(concat_ws('|', {cells}), 256))").alias("fingerprint")
+    # Were the digest nullable, Spark would compute it once more to filter each side of a join.
+    return F.expr(f"coalesce(unhex(sha2(concat_ws('|', {cells}), 256)), X'')").alias("fingerprint")
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

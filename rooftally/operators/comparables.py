@@ -4,6 +4,8 @@ Houses are never paired with all their peers. Those of equal area form a *step*,
 lowest ids can ever be chosen, and a step need only look a few steps up and down.
 """
 
+from sys import float_info
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,13 +96,24 @@ def _shortlists(steps: DataFrame, count: int) -> DataFrame:
 
 
 def _settle_blurred(steps: DataFrame, length: int) -> DataFrame:
-    """Redo the shortlists of the rare blurred steps from every step within their widest gap."""
+    """Redo the shortlists of the rare blurred steps from every step within their widest gap.
+
+    Steps meet only in the octaves of area that this gap reaches, with room for rounding.
+    """
+
+    def octave(square: Column) -> Column:
+        usable = F.least(F.greatest(square, F.lit(float_info.min)), F.lit(float_info.max))
+        return F.floor(F.log2(usable))
+
+    square, widest = F.col("square"), F.element_at("shortlist", -1)["gap"]
+    reached = F.sequence(octave(square - 2 * widest), octave(square + 2 * widest))
     asking = steps.where("blurred").select(
-        *STEP, F.element_at("shortlist", -1)["gap"].alias("widest")
+        *STEP, widest.alias("widest"), F.explode(reached).alias("octave")
     )
+    offers = steps.select(*PEERS, square.alias("offered"), "ids", octave(square).alias("octave"))
     closest_first = Window.partitionBy(*STEP).orderBy("gap", "id")
     return (
-        asking.join(steps.select(*PEERS, F.col("square").alias("offered"), "ids"), PEERS)
+        asking.join(offers, [*PEERS, "octave"])
         .withColumn("gap", F.abs(F.col("offered") - F.col("square")))
         .where("gap <= widest")
         .withColumn("id", F.explode("ids"))

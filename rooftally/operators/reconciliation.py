@@ -1,48 +1,54 @@
 """Auditing staged snapshots against the mart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.mart_rules import fits_mart
 from rooftally.functions.measures import total
 from rooftally.functions.rows import fingerprint
+from rooftally.runtime import union_all
 
 
 def reconcile(staged: DataFrame, mart: DataFrame) -> DataFrame:
     """Per staged day: rows that cannot be loaded, are in the mart, differ from it or are absent.
 
-    ``mart_only_houses`` counts the mart's houses that the day does not mention. Both sides are
-    reduced to their distinct keys before they meet, so no copy multiplies a join, and whole rows
-    travel only as fingerprints.
+    ``mart_only_houses`` counts the mart's houses that the day does not mention. Each side is read
+    once, and whole rows travel only as fingerprints. The mart passes as one more day, without a
+    date, and copies collapse first, so that no window holds more than one row per day.
     """
-    mart_houses = mart.select("house_id").distinct()
+    is_mart = F.isnull("run_date")
+
+    def in_mart(*keys: str) -> Column:
+        return F.bool_or(is_mart).over(Window.partitionBy(*keys))
+
+    fitting_print = F.when(fits_mart(), fingerprint()).alias("fingerprint")
+    sides = [
+        staged.select("run_date", "house_id", fitting_print),
+        mart.select("house_id", fingerprint()),
+    ]
     by_house = (
-        staged.groupBy("run_date", "house_id")
-        .agg(F.count("*").alias("rows"), F.count_if(fits_mart()).alias("fitting"))
-        .join(mart_houses.withColumn("known", F.lit(True)), "house_id", "left")
-        .groupBy("run_date")
+        union_all(sides)
+        .groupBy("run_date", "house_id", "fingerprint")
+        .count()
+        .withColumn("matches", in_mart("house_id", "fingerprint"))
+        .groupBy("run_date", "house_id")
         .agg(
-            F.sum("rows").alias("rows"),
-            F.sum("fitting").alias("fitting"),
-            total(F.when(F.col("known"), F.col("fitting"))).alias("known_rows"),
-            F.count("known").alias("known_houses"),
+            total(F.expr("if(fingerprint IS NULL, count, 0)")).alias("unfit"),
+            total(F.expr("if(matches, count, 0)")).alias("matched"),
+            total(F.expr("if(fingerprint IS NULL OR matches, 0, count)")).alias("others"),
         )
+        .withColumn("known", in_mart("house_id"))
     )
-    by_row = (
-        staged.where(fits_mart())
-        .groupBy("run_date", fingerprint())
-        .count()
-        .join(mart.select(fingerprint()).distinct(), "fingerprint")
-        .groupBy("run_date")
-        .agg(F.sum("count").alias("matched"))
+    by_day = by_house.groupBy("run_date").agg(
+        F.sum("unfit").alias("unfit_rows"),
+        F.sum("matched").alias("matched_rows"),
+        F.sum(F.expr("if(known, others, 0)")).alias("differing_rows"),
+        F.sum(F.expr("if(known, 0, others)")).alias("absent_rows"),
+        F.count_if("known").alias("known_houses"),
     )
-    matched = F.coalesce("matched", F.lit(0))
-    all_houses = mart_houses.select(F.count("*")).scalar()
-    return by_house.join(by_row, "run_date", "left").select(
-        "run_date",
-        (F.col("rows") - F.col("fitting")).alias("unfit_rows"),
-        matched.alias("matched_rows"),
-        (F.col("known_rows") - matched).alias("differing_rows"),
-        (F.col("fitting") - F.col("known_rows")).alias("absent_rows"),
-        (all_houses - F.col("known_houses")).alias("mart_only_houses"),
+    mart_houses = F.max("known_houses").over(Window.partitionBy())
+    return (
+        by_day.withColumn("mart_only_houses", mart_houses - F.col("known_houses"))
+        .where(~is_mart)
+        .drop("known_houses")
     )

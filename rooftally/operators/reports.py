@@ -5,7 +5,7 @@ with a single pass over the listings, take a ``digest`` and hand it to ``daily_r
 """
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,14 +15,21 @@ from rooftally.functions.measures import decade
 from rooftally.operators.cleaning import where_cleaned
 from rooftally.operators.years import mean_year, median_year, year_histogram
 from rooftally.runtime import union_all
-from rooftally.schema import LISTING_COLUMNS
+from rooftally.schema import DIRTY_COLUMNS, LISTING_COLUMNS
 
 TOP_REGIONS = 10
 
 
 def blank_row_count(listings: DataFrame) -> DataFrame:
-    """The number ``n`` of rows that are null in all twelve listing columns."""
-    return listings.groupBy("run_date").agg(_blank_rows().alias("n"))
+    """The number ``n`` of rows that are null in all twelve listing columns; 0 for other days.
+
+    The columns that need no cleaning are tested first, in the scan, so hardly a row is cleaned.
+    """
+    uncleaned = (name for name in LISTING_COLUMNS if name not in DIRTY_COLUMNS)
+    suspects = listings.where(_all_null(uncleaned))
+    blank = suspects.select("run_date", _all_null(DIRTY_COLUMNS).alias("is_blank"))
+    days = union_all([blank, listings.select("run_date")])
+    return days.groupBy("run_date").agg(F.count_if("is_blank").alias("n"))
 
 
 def construction_year_stats(listings: DataFrame) -> DataFrame:
@@ -55,7 +62,7 @@ def digest(listings: DataFrame) -> DataFrame:
     """All that the five reports need, in one row per day, region and year."""
     return listings.groupBy("run_date", "region", "maintenance_year").agg(
         F.count("*").alias("rows"),
-        _blank_rows().alias("blank_rows"),
+        F.count_if(_all_null(LISTING_COLUMNS)).alias("blank_rows"),
         F.min(smallest_first()).alias("smallest"),
         F.min(largest_first()).alias("largest"),
     )
@@ -119,8 +126,8 @@ def largest_first() -> Column:
     return F.when(F.isnotnull("square"), key).alias("largest")
 
 
-def _blank_rows() -> Column:
-    return F.count_if(reduce(operator.and_, map(F.isnull, LISTING_COLUMNS)))
+def _all_null(names: Iterable[str]) -> Column:
+    return reduce(operator.and_, map(F.isnull, names))
 
 
 def _year_stats(histogram: DataFrame) -> DataFrame:
