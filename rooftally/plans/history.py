@@ -4,10 +4,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rooftally.operators.days import run_dates
-from rooftally.operators.history import extend_versions, snapshot_changes
+from rooftally.operators.history import extend_versions, snapshot_changes, snapshots_as_of
+from rooftally.schema import LISTING_COLUMNS
 from rooftally.sources.lake import Lake
+from rooftally.sources.versioned import Version
 
 CHANGE_FEED = "house_changes"
 VERSION_HISTORY = "house_versions"
@@ -30,25 +33,85 @@ def merge_into_history(
     """Close and open versions for ``days``, by default all of ``snapshots``; return the history.
 
     A merge reads and rewrites only each house's newest version, so its cost does not grow with the
-    history. Days that were merged before are skipped. A day that is older than the latest merged
-    one is refused, since the versions around it would have to be rebuilt from their snapshots.
+    history. A day that was merged with the same rows changes nothing. After a corrected or late
+    day, the merges from that day on are redone, with the other days restored from the history.
     """
-    table = lake.versioned_table(VERSION_HISTORY)
-    current = table.latest()
-    merged = [date.fromisoformat(day) for day in current.facts["days"]] if current else []
-    new = sorted(set(run_dates(snapshots) if days is None else days) - set(merged))
-    if merged and new and new[0] < merged[-1]:
-        raise ValueError(f"{new[0]} is older than {merged[-1]}, which the history already covers")
-    if new or not current:
-        newest = current.read().where("is_newest") if current else None
-        covered = [day.isoformat() for day in merged + new]
-        table.publish(extend_versions(newest, snapshots, new), days=covered)
+    _merge(lake, snapshots, _altered_days(lake, snapshots, days))
     return read_history(lake)
 
 
+def record_day(lake: Lake, snapshot: DataFrame, run_date: date) -> bool:
+    """Enter a new, late or corrected day in both the feed and the history; say if it was any.
+
+    The history comes last, so that a run that stops is made up for by the next one.
+    """
+    altered = _altered_days(lake, snapshot, [run_date])
+    if altered:
+        merged = sorted(_digests(_merges(lake)))
+        around = [day for day in merged if day < run_date][-1:]
+        around += [day for day in merged if day > run_date][:1]
+        rows = _with_restored(lake, snapshot, [run_date], around)
+        publish_changes(lake, rows, [run_date, *around])
+        _merge(lake, snapshot, altered)
+    return bool(altered)
+
+
 def read_history(lake: Lake) -> DataFrame:
     """Every version of every house: what the last merge wrote, and what earlier ones settled."""
-    table = lake.versioned_table(VERSION_HISTORY)
-    last, *earlier = table.require_versions()
-    settled = lake.spark.read.schema(last.schema).parquet(*(merge.folder.path for merge in earlier))
+    last = next(lake.versioned_table(VERSION_HISTORY).require_versions())
+    earlier = (merge.folder.path for merge in _merges(lake)[1:])
+    settled = lake.spark.read.schema(last.schema).parquet(*earlier)
     return last.read().unionByName(settled.where("NOT is_newest")).drop("is_newest")
+
+
+def _merges(lake: Lake) -> list[Version]:
+    """The merges that have not been redone, newest first."""
+    merges, horizon = [], date.max
+    for merge in lake.versioned_table(VERSION_HISTORY).versions():
+        if all(day < horizon for day in _digests([merge])):
+            merges.append(merge)
+            horizon = date.fromisoformat(merge.facts.get("first_day", horizon.isoformat()))
+    return merges
+
+
+def _digests(merges: Sequence[Version]) -> dict[date, str | None]:
+    """The days that the newest of ``merges`` covers, each with the digest of its rows."""
+    facts = merges[0].facts if merges else {}
+    digests = facts.get("digests", {})
+    return {date.fromisoformat(day): digests.get(day) for day in facts.get("days", [])}
+
+
+def _altered_days(lake: Lake, snapshots: DataFrame, days: Sequence[date] | None) -> dict[date, str]:
+    """The digests of those ``days`` that the history lacks, or holds with other rows."""
+    if days is not None:
+        snapshots = snapshots.where(F.col("run_date").isin(list(days)))
+    row_hash = F.xxhash64(*LISTING_COLUMNS, *map(F.isnull, LISTING_COLUMNS)).cast("decimal(28)")
+    found = snapshots.groupBy("run_date").agg(F.sum(row_hash).cast("string")).collect()
+    known = _digests(_merges(lake))
+    digests = dict.fromkeys(days or [], "") | dict(found)
+    return {day: digest for day, digest in digests.items() if known.get(day) != digest}
+
+
+def _merge(lake: Lake, snapshots: DataFrame, altered: dict[date, str]) -> None:
+    merges = _merges(lake)
+    if merges and not altered:
+        return
+    digests = _digests(merges) | altered
+    standing = [merge for merge in merges if all(day < min(altered) for day in _digests([merge]))]
+    days = sorted(digests.keys() - _digests(standing).keys())
+    newest = standing[0].read().where("is_newest") if standing else None
+    rows = _with_restored(lake, snapshots, list(altered), [d for d in days if d not in altered])
+    lake.versioned_table(VERSION_HISTORY).publish(
+        extend_versions(newest, rows, days),
+        days=[day.isoformat() for day in sorted(digests)],
+        digests={day.isoformat(): digest for day, digest in digests.items()},
+        first_day=min(days, default=date.min).isoformat(),
+    )
+
+
+def _with_restored(
+    lake: Lake, snapshots: DataFrame, given: Sequence[date], restored: Sequence[date]
+) -> DataFrame:
+    """The ``given`` days of ``snapshots``, and the ``restored`` ones from the history."""
+    rows = snapshots.where(F.col("run_date").isin(list(given))).select("run_date", *LISTING_COLUMNS)
+    return rows.unionByName(snapshots_as_of(read_history(lake), restored)) if restored else rows
