@@ -21,8 +21,8 @@ FILE_QUARANTINE = "quarantine/files"
 def read_accepted(lake: Lake, days: Sequence[date], encoding: str = RAW_ENCODING) -> DataFrame:
     """The raw listings of ``days``. Rejected files are copied to the quarantine and not read."""
     landed = RawFiles.of_days(lake, days, encoding)
-    quarantined = _quarantine(lake, rejected_blocks(landed, landed.screened()), days)
-    return raw.listings(landed.records(quarantined.where("start = 0")))
+    _quarantine(lake, landed, days)
+    return raw.listings(landed.records())
 
 
 def ingest_days(
@@ -47,20 +47,15 @@ def validate_days(
     """
     days = lake.days(RAW_ZONE) if days is None else days
     landed = RawFiles.of_days(lake, days, encoding)
-    files = materialize(landed.screened())
-    copies, records, _ = concurrently(
-        lake.spark,
-        [
-            partial(_copies, landed, files),
-            partial(landed.records, files.where(F.isnotnull("rejection"))),
-            partial(_quarantine, lake, rejected_blocks(landed, files), days),
-        ],
+    copies, _ = concurrently(
+        lake.spark, [partial(_copies, landed), partial(_quarantine, lake, landed, days)]
     )
+    records = landed.records()
     counts = records.groupBy("location").agg(
         F.count("*").alias("records"), F.count_if("ragged").alias("ragged_records")
     )
     manifest = (
-        files.join(counts, "location", "left")
+        landed.table.join(counts, "location", "left")
         .join(copies, "location", "left")
         .selectExpr(
             "file_path",
@@ -75,22 +70,17 @@ def validate_days(
     return lake.dated_table(MANIFEST_TABLE).replace_days(manifest, days)
 
 
-def rejected_blocks(landed: RawFiles, screened: DataFrame) -> DataFrame:
-    """The rows of a quarantine: the bytes of each rejected file in blocks, with the reason."""
-    return landed.blocks(screened.where(F.isnotnull("rejection")).drop("codec"))
+def _quarantine(lake: Lake, landed: RawFiles, days: Sequence[date]) -> None:
+    lake.dated_table(FILE_QUARANTINE).replace_days(landed.rejected_blocks(), days)
 
 
-def _quarantine(lake: Lake, blocks: DataFrame, days: Sequence[date]) -> DataFrame:
-    return lake.dated_table(FILE_QUARANTINE).replace_days(blocks, days)
-
-
-def _copies(landed: RawFiles, files: DataFrame) -> DataFrame:
+def _copies(landed: RawFiles) -> DataFrame:
     """``location`` and ``copy_of`` of the files that repeat another file of their day.
 
     Only files that share their size are read. Their blocks are hashed one by one, each with its
     offset, and the digests are combined word by word, so a large file is hashed by many tasks.
     """
-    same_size = ["run_date", "size_bytes"]
+    files, same_size = landed.table, ["run_date", "size_bytes"]
     shared_sizes = files.groupBy(*same_size).count().where("count > 1")
     blocks = landed.blocks(files.join(shared_sizes, same_size, "left_semi"))
     digest = F.sha2(F.concat_ws(":", "start", F.sha2("content", 256)), 256)

@@ -6,19 +6,26 @@ helpers go through Arrow's file systems instead, which can.
 
 import posixpath
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from rooftally.schema import extended
 from rooftally.sources.filesystem import Folder
 
+# Rows that tasks have read are handed back once they hold about this many bytes.
+BATCH_BYTES = 4 * 2**20
+
+# The end of a line is sought in steps of this many bytes.
+SEARCH_BYTES = 2**14
+
 # Hadoop's settings for an S3-compatible store, each with Arrow's name for it.
 S3_SETTINGS = {
     "fs.s3a.endpoint": "endpoint_override",
@@ -42,30 +49,74 @@ def open_folder(folder: Folder) -> fs.FileSystem:
     return fs.SubTreeFileSystem(root, system)
 
 
-def visible_files(system: fs.FileSystem, folder: str) -> dict[str, int]:
-    """The size by path of each file in a folder, leaving out those that Spark takes as hidden."""
-    return {
-        file.path: file.size
-        for file in system.get_file_info(fs.FileSelector(folder))
-        if file.is_file
-        and not file.base_name.startswith((".", "_"))
-        and not file.base_name.endswith("._COPYING_")
-    }
+def is_hidden(path: str) -> bool:
+    """Whether Spark passes over a file for its name or that of one of its folders."""
+    return path.endswith("._COPYING_") or any(part[:1] in (".", "_") for part in path.split("/"))
+
+
+def list_files(spark: SparkSession, system: fs.FileSystem, folders: Sequence[str]) -> DataFrame:
+    """``location``, ``size_bytes`` and ``modified`` (in microseconds) of all visible files.
+
+    Each of ``folders`` is listed by a task, with its subfolders.
+    """
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            files = [
+                {"location": file.path, "size_bytes": file.size, "modified": file.mtime_ns // 1000}
+                for file in system.get_file_info(fs.FileSelector(folders[number], recursive=True))
+                if file.is_file and not is_hidden(file.path)
+            ]
+            if files:
+                yield pa.RecordBatch.from_pylist(files)
+
+    numbers = spark.range(0, len(folders), numPartitions=max(len(folders), 1))
+    return numbers.mapInArrow(visit, "location string, size_bytes long, modified long")
 
 
 @contextmanager
 def whole_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """A stream to a hidden file, which replaces ``path`` once it is complete."""
+    """A stream to a hidden draft, which replaces ``path`` if it is completed and else vanishes."""
     folder = posixpath.dirname(path)
     draft = f"{folder}/.landing-{uuid.uuid4().hex}"
     system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None) as stream:
-        yield stream
-    system.move(draft, path)
+    try:
+        with system.open_output_stream(draft, compression=None) as stream:
+            yield stream
+        system.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise
+
+
+def with_values(
+    rows: DataFrame, action: Callable[[dict], dict], columns: str, consumed: Sequence[str] = ()
+) -> DataFrame:
+    """Add the ``columns`` that ``action`` gives for each row, which stands for a file or a block.
+
+    The ``consumed`` columns are not handed back.
+    """
+    kept, added = rows.drop(*consumed).schema, StructType.fromDDL(columns)
+    layout, names = to_arrow_schema(added), kept.names
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, size = [], 0
+            for end in range(1, len(batch) + 1):
+                found.append(action(batch[end - 1 : end].to_pylist()[0]))
+                size += sum(len(v) for v in found[-1].values() if isinstance(v, str | bytes))
+                if size >= BATCH_BYTES or end == len(batch):
+                    old = batch[end - len(found) : end].select(names)
+                    new = pa.RecordBatch.from_pylist(found, layout)
+                    yield pa.record_batch(old.columns + new.columns, names + layout.names)
+                    found, size = [], 0
+
+    return rows.mapInArrow(visit, StructType([*kept, *added]))
 
 
-def in_blocks(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
-    """One row per block of each file, from ``start`` to ``end``, dealt evenly to ``tasks``.
+def in_blocks(files: DataFrame, block_bytes: int, tasks: int | None = None) -> DataFrame:
+    """One row per block of each file, from ``start`` to ``end``, dealt evenly to any ``tasks``.
 
     ``files`` needs ``location`` and ``size_bytes``. An empty file has one empty block.
     """
@@ -73,17 +124,45 @@ def in_blocks(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
     blocks = files.withColumn(
         "start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(block_bytes)))
     ).withColumn("end", F.least(F.col("start") + block_bytes, "size_bytes"))
-    return blocks.repartition(tasks, "location", "start") if tasks > 1 else blocks
+    return blocks.repartition(tasks, "location", "start") if tasks else blocks
 
 
 def with_content(ranges: DataFrame, system: fs.FileSystem) -> DataFrame:
     """Add the ``content`` of the file at each row's ``location``, from ``start`` to ``end``."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, row in enumerate(batch.select(["location", "start", "end"]).to_pylist()):
-                with system.open_input_file(row["location"]) as file:
-                    content = file.read_at(row["end"] - row["start"], row["start"])
-                yield batch.slice(index, 1).append_column("content", pa.array([content]))
+    def read(row: dict) -> dict:
+        with system.open_input_file(row["location"]) as file:
+            return {"content": file.read_at(row["end"] - row["start"], row["start"])}
+
+    return with_values(ranges, read, "content binary")
+
+
+def with_lines(ranges: DataFrame, system: fs.FileSystem) -> DataFrame:
+    """Add as ``text`` the whole lines that follow the line feeds from ``start`` to ``end``.
+
+    So the blocks of a file share out all its lines but the first. ``skipped_lines`` and
+    ``extra_lines``, where given, move the two ends further. Bytes that are invalid in the row's
+    ``codec`` are replaced.
+    """
 
-    return ranges.mapInArrow(read, extended(ranges.schema, content=BinaryType()))
+    def read(row: dict) -> dict:
+        line_feed = "\n".encode(row["codec"])
+        with system.open_input_file(row["location"]) as file:
+            start = _line_start(file, line_feed, row["start"], row.get("skipped_lines") or 0)
+            end = _line_start(file, line_feed, row["end"], row.get("extra_lines") or 0)
+            return {"text": file.read_at(end - start, start).decode(row["codec"], "replace")}
+
+    return with_values(ranges, read, "text string")
+
+
+def _line_start(file: pa.NativeFile, line_feed: bytes, start: int, skipped: int) -> int:
+    """The offset behind the next line feed but ``skipped``, or else the file's end."""
+    unit = np.dtype(f"u{len(line_feed)}")
+    for offset in range(start, file.size(), SEARCH_BYTES):
+        content = file.read_at(min(SEARCH_BYTES, file.size() - offset), offset)
+        units = np.frombuffer(content, unit, len(content) // unit.itemsize)
+        found = np.flatnonzero(units == np.frombuffer(line_feed, unit))
+        if skipped < len(found):
+            return offset + (int(found[skipped]) + 1) * unit.itemsize
+        skipped -= len(found)
+    return file.size()

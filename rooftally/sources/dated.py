@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooftally.sources.filesystem import Folder
@@ -48,14 +49,14 @@ class DatedTable:
 
         Other days stay untouched. Returns those days as read from the table.
         """
-        before = {day: self._day_folder(day).names() for day in set(days) & set(self.days())}
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(
+        replaced, seen = set(days) & set(self.days()), Observation()
+        written = rows.observe(seen, F.collect_set("run_date").alias("days")) if replaced else rows
+        written.write.option("partitionOverwriteMode", "dynamic").parquet(
             self.folder.path, mode="overwrite", partitionBy="run_date"
         )
         # A dynamic overwrite skips the days that now have no rows, which would keep their old ones.
-        for day, files in before.items():
-            if self._day_folder(day).names() == files:
-                self.replace_day(rows.limit(0), day)
+        for day in replaced and replaced - set(seen.get["days"]):
+            self.replace_day(rows.limit(0), day)
         return self.read_days(rows.schema, days)
 
     def _day_folder(self, run_date: date) -> Folder:

@@ -58,14 +58,15 @@ def day_name(run_date: date) -> str:
     return run_date.isoformat().replace("-", "")
 
 
-def file_location() -> Column:
-    """Where the file that is being read lies in its zone: ``yyyymmdd/NAME``."""
-    escaped = F.substring_index("_metadata.file_path", "/", -2)
+def file_location(zone: Folder) -> Column:
+    """Where the file that is being read lies in its ``zone``: ``yyyymmdd/NAME``."""
+    depth = len(re.findall("[^/]+", zone.qualified_path))
+    escaped = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", "")
     plain = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     return F.when(escaped.contains("%"), plain).otherwise(escaped).alias("location")
 
 
 def run_date_of(location: Column | str) -> Column:
-    """The run date of the file at a ``file_location``."""
+    """The run date of the file at a location such as ``yyyymmdd/NAME``."""
     year, month, day = (F.substring(location, *at).cast("int") for at in ((1, 4), (5, 2), (7, 2)))
     return F.make_date(year, month, day).alias("run_date")

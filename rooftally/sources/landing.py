@@ -4,28 +4,30 @@ A file appears under its name only when it is whole, and landing it again replac
 be retried and a stream may watch the zone meanwhile.
 """
 
-import posixpath
-import shutil
-import zipfile
+import hashlib
+import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyarrow import fs
+from pyspark.sql import DataFrame
 
 from rooftally.operators.days import run_dates
-from rooftally.sources.blobs import open_folder, visible_files, whole_file
-from rooftally.sources.filesystem import Folder
+from rooftally.sources.blobs import is_hidden, open_folder, whole_file
 from rooftally.sources.lake import RAW_ZONE, Lake, day_name
 
-# A path that is not simply raw/yyyymmdd/NAME.csv could leave its day's folder, or be taken by Spark
-# for a hidden or compressed file. Such a file is stored as this prefix, its URL-encoded path, .csv.
-ESCAPED = "escaped~"
-_PLAIN_NAME = r"^[\p{L}0-9][\p{L}0-9 _.()-]*\.csv\z"
+# A file whose path is not safe is stored as this prefix and a digest of the path. A hidden note
+# beside it keeps the path itself.
+RENAMED = "renamed~"
 
-# The size of a zip archive without members.
-EMPTY_ZIP_BYTES = 22
+# Control characters, and what some file system or Hadoop's path patterns give a meaning to.
+UNSAFE_CHARACTERS = r'[\x00-\x1f\x7f\\:*?"<>|\[\]{}]'
+
+# File systems take 255 bytes for a name, and object stores 1024 for a whole path.
+MAX_NAME_BYTES = 240
+MAX_PATH_BYTES = 700
 
 
 def land_files(lake: Lake, files: DataFrame) -> list[date]:
@@ -34,59 +36,47 @@ def land_files(lake: Lake, files: DataFrame) -> list[date]:
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for location, content in zip(batch["location"], batch["content"]):
-                with whole_file(zone, location.as_py()) as file:
+            for run_date, file_path, content in zip(*batch.columns):
+                with landing(zone, run_date.as_py(), file_path.as_py()) as file:
                     file.write(content.as_buffer())
             yield batch.select(["run_date"])
 
-    placed = files.select("run_date", _landing_location(), "content")
+    placed = files.select("run_date", "file_path", "content")
     return run_dates(placed.mapInArrow(store, "run_date date"))
 
 
-def land_archives(lake: Lake, inbox: str, run_date: date) -> int:
-    """Unpack the first file of every zip archive in the folder ``inbox`` as a delivery of one day.
-
-    ``NAME.zip`` lands as ``NAME.csv`` and itself stays where it is. A deflated file can only be
-    read from its start, so each archive streams through one task. Returns their number.
-    """
-    source, zone = open_folder(Folder(lake.spark, inbox)), open_folder(lake.folder(RAW_ZONE))
-    archives = [name for name in visible_files(source, "") if name.lower().endswith(".zip")]
-    if not archives:
-        raise FileNotFoundError(f"there is no zip archive in {inbox}")
-
-    def unpack(row) -> None:
-        location = f"{day_name(run_date)}/{posixpath.splitext(row.archive)[0]}.csv"
-        with source.open_input_file(row.archive) as packed:
-            with _first_member(packed, row.archive) as member, whole_file(zone, location) as file:
-                shutil.copyfileobj(member, file)
-
-    listed = lake.spark.createDataFrame(pa.table({"archive": archives}))
-    listed.foreach(unpack)
-    return len(archives)
-
-
-def delivered_path(location: str = "location") -> Column:
-    """The ``file_path`` under which the file at a ``file_location`` was delivered."""
-    escaped = F.try_url_decode(F.regexp_extract(location, rf"/{ESCAPED}(.*)\.csv\z", 1))
-    return F.coalesce(
-        F.when(F.col(location).contains(f"/{ESCAPED}"), escaped),
-        F.concat(F.lit(f"{RAW_ZONE}/"), location),
-    ).alias("file_path")
-
-
-def _landing_location() -> Column:
-    day = F.concat(F.replace(F.col("run_date").cast("string"), F.lit("-")), F.lit("/"))
-    name = F.substring_index("file_path", "/", -1)
-    in_place = F.col("file_path") == F.concat(F.lit(f"{RAW_ZONE}/"), day, name)
-    escaped = F.concat(F.lit(ESCAPED), F.url_encode("file_path"), F.lit(".csv"))
-    stored = F.when(in_place & name.rlike(_PLAIN_NAME), name).otherwise(escaped)
-    return F.concat(day, stored).alias("location")
-
-
-def _first_member(packed: pa.NativeFile, name: str):
-    if packed.size() > EMPTY_ZIP_BYTES:
-        archive = zipfile.ZipFile(packed)
-        for member in archive.infolist():
-            if not member.is_dir():
-                return archive.open(member)
-    raise ValueError(f"{name} holds no file")
+@contextmanager
+def landing(zone: fs.FileSystem, run_date: date, file_path: str) -> Iterator[pa.NativeFile]:
+    """A stream to the file that is delivered as ``file_path``, which may be any text."""
+    location = file_path.removeprefix(f"{RAW_ZONE}/")
+    if not (file_path.startswith(f"{RAW_ZONE}/{day_name(run_date)}/") and _is_safe(location)):
+        location = f"{day_name(run_date)}/{RENAMED}{hashlib.sha256(file_path.encode()).hexdigest()}"
+        with whole_file(zone, _note_of(location)) as note:
+            note.write(file_path.encode())
+    with whole_file(zone, location) as file:
+        yield file
+
+
+def delivered_path(zone: fs.FileSystem, location: str) -> str:
+    """The path under which the file at a ``location`` of the raw zone was delivered."""
+    if not re.fullmatch(f"[0-9]{{8}}/{RENAMED}[0-9a-f]{{64}}", location):
+        return f"{RAW_ZONE}/{location}"
+    with zone.open_input_file(_note_of(location)) as note:
+        return note.read().decode()
+
+
+def _is_safe(location: str) -> bool:
+    """Only files have a dot in their names, so that none can stand in the way of a folder."""
+    *folders, name = parts = location.split("/")
+    return (
+        "." in name
+        and not any("." in folder for folder in folders)
+        and all(0 < len(part.encode()) <= MAX_NAME_BYTES for part in parts)
+        and len(location.encode()) <= MAX_PATH_BYTES
+        and not is_hidden(location)
+        and not re.search(f"{UNSAFE_CHARACTERS}|{RENAMED}", location)
+    )
+
+
+def _note_of(location: str) -> str:
+    return location.replace("/", "/.") + ".path"

@@ -1,8 +1,7 @@
 """Reading the raw zone: CSV files with a header, whose quoted cells may span lines.
 
-A file is judged by its first bytes alone. Spark's CSV reader then gives each accepted file to one
-task, except for files so large that they would hold up the job: those are cut between records (see
-``rooftally.sources.splitting``) and parsed by many.
+A file is judged by its first bytes alone. Every accepted file, whatever its size, is then read in
+blocks (see ``rooftally.sources.records``). Names and sizes of files stay in DataFrames throughout.
 """
 
 from __future__ import annotations
@@ -10,21 +9,20 @@ from __future__ import annotations
 import codecs
 import logging
 import math
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from rooftally.runtime import materialize_measured, union_all
 from rooftally.schema import LISTING_COLUMNS, RAW_SCHEMA
-from rooftally.sources.blobs import in_blocks, open_folder, visible_files, with_content
-from rooftally.sources.lake import RAW_ZONE, Lake, day_name, file_location, run_date_of
+from rooftally.sources.blobs import in_blocks, list_files, open_folder, with_content, with_values
+from rooftally.sources.lake import RAW_ZONE, Lake, day_name, run_date_of
 from rooftally.sources.landing import delivered_path
-from rooftally.sources.splitting import record_texts
+from rooftally.sources.records import between_records, parse_records
 
 log = logging.getLogger(__name__)
 
@@ -35,141 +33,92 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Enough for a byte order mark, the header and a line end in any encoding.
 HEAD_BYTES = 1024
 
-# No row holds more of a file than a block.
+# A row holds about this much of a file.
 BLOCK_BYTES = 4 * 2**20
 
 # What one task works through: about this many bytes, or this many small files.
 TASK_BYTES = 128 * 2**20
 TASK_FILES = 200
 
-# A file is cut if it exceeds this size, or one core's share of all the files.
-MAX_UNCUT_BYTES = 2**30
-
-# The parser fails on a record with more cells than this, instead of dropping the surplus.
-MAX_CELLS = 100_000
-
-# The most file names that are written into a filter.
-FILTERED_FILES = 10_000
-
-_CELLS = StructType([StructField(name, StringType()) for name in (*LISTING_COLUMNS, "malformed")])
-_PARSER_OPTIONS = {"columnNameOfCorruptRecord": "malformed", "maxColumns": str(MAX_CELLS)}
-
 
 @dataclass(frozen=True)
 class RawFiles:
-    """Some landed files, by ``location``. Only their names and ``sizes`` are held here.
+    """Some landed files, as a stored table with one row for each.
 
-    ``scan`` is Spark's reading of their folders, which may also hold files that are ``left_out``.
+    A row has the ``location`` in the zone, the ``file_path`` that the file was delivered under, its
+    ``run_date``, ``size_bytes``, ``codec`` and ``rejection``. The last is ``empty``,
+    ``bad_encoding`` (no byte order mark where the encoding needs one), ``bad_header`` (the first
+    line is not exactly the twelve column names) or null.
     """
 
     zone: fs.FileSystem
-    scan: DataFrame
-    sizes: Mapping[str, int]
-    encoding: str
-    left_out: Collection[str] = ()
+    table: DataFrame
+    tasks: int
+    any_cut: bool
 
     @classmethod
     def of_days(cls, lake: Lake, days: Sequence[date], encoding: str = RAW_ENCODING) -> RawFiles:
         """The files that the folders of ``days`` hold now. A missing folder is an error."""
-        # Left to itself the parser settles on the first line end it meets and misreads a file that
-        # has both kinds. So lines end at LF, and the CR that this leaves is removed afterwards.
-        scan = lake.spark.read.csv(
-            [lake.day_folder(RAW_ZONE, day).path for day in days],
-            schema=_CELLS,
-            encoding=encoding,
-            header=True,
-            multiLine=True,
-            lineSep="\n",
-            **_PARSER_OPTIONS,
-        )
-        # Spark has listed its files by now, so none that lands meanwhile can be read unscreened.
-        zone = open_folder(lake.folder(RAW_ZONE))
-        return cls(zone, scan.select(file_location(), "*"), list_days(zone, days), encoding)
+        return cls.screen(lake, list_days(lake, days), encoding)
 
-    def only(self, locations: Collection[str]) -> RawFiles:
-        """The files at ``locations``."""
-        sizes = {location: self.sizes[location] for location in locations}
-        return replace(self, sizes=sizes, left_out={*self.left_out, *self.sizes} - sizes.keys())
-
-    def screened(self) -> DataFrame:
-        """One row per file, as in ``describe_files``, with its ``codec`` and ``rejection``.
-
-        The latter is ``empty``, ``bad_encoding`` (no byte order mark where the encoding needs one),
-        ``bad_header`` (the first line is not exactly the twelve column names) or null.
-        """
-        heads = (
-            describe_files(self.scan.sparkSession, self.sizes)
-            .coalesce(len(self.sizes) // TASK_FILES + 1)
-            .selectExpr("*", "0 AS start", f"least(size_bytes, {HEAD_BYTES}) AS end")
+    @classmethod
+    def screen(cls, lake: Lake, files: DataFrame, encoding: str = RAW_ENCODING) -> RawFiles:
+        """The files at each ``location`` of ``files``."""
+        zone = open_folder(lake.folder(RAW_ZONE))
+        cores = lake.spark.sparkContext.defaultParallelism
+
+        def look(row: dict) -> dict:
+            with zone.open_input_file(row["location"]) as file:
+                path = delivered_path(zone, row["location"])
+                return {"file_path": path, "size_bytes": file.size(), "head": file.read(HEAD_BYTES)}
+
+        spread = files.select("location", run_date_of("location")).repartition(cores, "location")
+        heads = with_values(spread, look, "file_path string, size_bytes long, head binary")
+        table, (count, rejected, size, cut) = materialize_measured(
+            heads.withColumns(_verdict(encoding)).drop("head"),
+            F.array(
+                F.count("*"),
+                F.count("rejection"),
+                F.coalesce(F.sum("size_bytes"), F.lit(0)),
+                F.count_if(F.col("size_bytes") > BLOCK_BYTES),
+            ),
         )
-        judged = with_content(heads, self.zone).withColumns(_verdict(self.encoding))
-        return judged.drop("start", "end", "content")
+        if rejected:
+            log.warning("Rejected %d of %d landed file(s)", rejected, count)
+        busy_cores = min(math.ceil(size / BLOCK_BYTES), cores)
+        tasks = max(busy_cores, size // TASK_BYTES + count // TASK_FILES + 1)
+        return cls(zone, table, tasks, cut > 0)
 
     def blocks(self, files: DataFrame) -> DataFrame:
-        """The bytes of some ``screened`` files, as blocks of ``content`` with their ``start``."""
-        return with_content(in_blocks(files, BLOCK_BYTES, self._tasks), self.zone).drop("end")
+        """Some files of the ``table``, as blocks of ``content`` with their ``start``."""
+        return with_content(in_blocks(files, BLOCK_BYTES, self.tasks), self.zone).drop("end")
 
-    def records(self, rejected: DataFrame) -> DataFrame:
-        """The records of all files but the ``rejected``, as text cells.
+    def rejected_blocks(self) -> DataFrame:
+        """The rows of a quarantine: the bytes of each rejected file in blocks, with the reason."""
+        return self.blocks(self.table.where(F.isnotnull("rejection")).drop("codec"))
 
-        Each comes with its file's ``location``, and is ``ragged`` with other than twelve cells.
+    def records(self) -> DataFrame:
+        """The records of the accepted files as text cells, beside their file's columns.
+
+        A record is ``ragged`` if it has other than twelve cells.
         """
-        # At most one name per listed file.
-        refused = {row.location for row in rejected.select("location").collect()}
-        if refused:
-            log.warning("Rejected %d of %d landed file(s)", len(refused), len(self.sizes))
-        accepted = {name: size for name, size in self.sizes.items() if name not in refused}
-        share = sum(accepted.values()) / self._cores
-        limit = min(max(share, BLOCK_BYTES), MAX_UNCUT_BYTES)
-        large = {name for name, size in accepted.items() if size > limit}
-        cells = self.only(accepted.keys() - large)._cells_file_by_file()
-        if large:
-            cells = cells.unionByName(self.only(large)._cells_block_by_block())
-        return cells.select("location", F.isnotnull("malformed").alias("ragged"), *LISTING_COLUMNS)
-
-    def _cells_file_by_file(self) -> DataFrame:
-        # With a filter on the location Spark does not even open the other files.
-        if min(len(self.sizes), len(self.left_out)) > FILTERED_FILES:
-            listed = describe_files(self.scan.sparkSession, self.sizes)
-            cells = self.scan.join(listed, "location", "left_semi")
-        elif len(self.left_out) <= len(self.sizes):
-            cells = self.scan.where(~F.col("location").isin(list(self.left_out)))
-        else:
-            cells = self.scan.where(F.col("location").isin(list(self.sizes)))
-        # Spark packs only some 30 files into a task however tiny they are, and each task writes.
-        return _without_carriage_returns(cells).coalesce(self._tasks)
-
-    def _cells_block_by_block(self) -> DataFrame:
-        blocks = in_blocks(self.screened(), BLOCK_BYTES, self._tasks)
-        texts = record_texts(blocks, self.zone, self._tasks)
-        cells = F.from_csv("text", _CELLS.toDDL(), _PARSER_OPTIONS)
-        return texts.select("location", cells.alias("cells")).select("location", "cells.*")
-
-    @property
-    def _cores(self) -> int:
-        return self.scan.sparkSession.sparkContext.defaultParallelism
-
-    @property
-    def _tasks(self) -> int:
-        size = sum(self.sizes.values())
-        busy_cores = min(math.ceil(size / BLOCK_BYTES), self._cores)
-        return max(busy_cores, size // TASK_BYTES + len(self.sizes) // TASK_FILES + 1)
-
-
-def list_days(zone: fs.FileSystem, days: Sequence[date]) -> dict[str, int]:
-    """The size by location of every file in the folders of ``days``."""
-    folders = (visible_files(zone, day_name(day)) for day in days)
-    return {location: size for files in folders for location, size in files.items()}
-
-
-def describe_files(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
-    """``location``, ``size_bytes``, ``file_path`` and ``run_date`` of listed files."""
-    listing = {
-        "location": pa.array(sizes.keys(), pa.string()),
-        "size_bytes": pa.array(sizes.values(), pa.int64()),
-    }
-    files = spark.createDataFrame(pa.table(listing))
-    return files.select("*", delivered_path(), run_date_of("location"))
+        accepted = self.table.where(F.isnull("rejection"))
+        is_cut = F.col("size_bytes") > BLOCK_BYTES
+        ranges = in_blocks(accepted.where(~is_cut), BLOCK_BYTES)
+        if self.any_cut:
+            blocks = in_blocks(accepted.where(is_cut), BLOCK_BYTES, self.tasks)
+            ranges = union_all([ranges, between_records(blocks, self.zone)])
+        spread = ranges.repartition(self.tasks, "location", "start")
+        return parse_records(spread, self.zone, LISTING_COLUMNS)
+
+
+def list_days(lake: Lake, days: Sequence[date]) -> DataFrame:
+    """``location`` and ``size_bytes`` of every file in the raw folders of ``days``."""
+    for folder in (lake.day_folder(RAW_ZONE, day) for day in days):
+        if not folder.exists():
+            raise FileNotFoundError(f"nothing has landed in {folder.path}")
+    zone = open_folder(lake.folder(RAW_ZONE))
+    return list_files(lake.spark, zone, sorted({day_name(day) for day in days}))
 
 
 def listings(records: DataFrame) -> DataFrame:
@@ -179,9 +128,7 @@ def listings(records: DataFrame) -> DataFrame:
     """
     whole_number = F.when(F.col("house_id").rlike(r"^[+-]?[0-9]++\z"), F.col("house_id"))
     typed = (F.col(field.name).try_cast(field.dataType) for field in RAW_SCHEMA)
-    return records.withColumn("house_id", whole_number).select(
-        delivered_path(), run_date_of("location"), *typed
-    )
+    return records.withColumn("house_id", whole_number).select("file_path", "run_date", *typed)
 
 
 def _byte_orders(encoding: str) -> list[tuple[bytes, str]]:
@@ -194,8 +141,8 @@ def _byte_orders(encoding: str) -> list[tuple[bytes, str]]:
 
 
 def _verdict(encoding: str) -> dict[str, Column]:
-    """``codec`` and ``rejection`` of a file, from the ``content`` at its start."""
-    content = F.col("content")
+    """``codec`` and ``rejection`` of a file, from the bytes in its ``head``."""
+    content = F.col("head")
     codecs_by_mark, headed = [], F.lit(False)
     for mark, codec in _byte_orders(encoding):
         codecs_by_mark.append(F.when(F.startswith(content, F.lit(mark)), codec))
@@ -210,26 +157,3 @@ def _verdict(encoding: str) -> dict[str, Column]:
         .when(~headed, "bad_header")
     )
     return {"codec": found, "rejection": rejection}
-
-
-def _without_carriage_returns(cells: DataFrame) -> DataFrame:
-    """Take the CR of a CRLF off each record's last cell, and drop lines that were nothing else.
-
-    The parser does not say if that cell was quoted, so a CR before its closing quote goes too.
-    """
-    first, *others = LISTING_COLUMNS
-    is_empty_line = f"{first} <=> chr(13) AND coalesce({', '.join(others)}) IS NULL"
-    cases = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in reversed(LISTING_COLUMNS))
-    last = f"coalesce({', '.join(reversed(LISTING_COLUMNS))})"
-    shortened = "if(endswith(last, chr(13)), left(last, length(last) - 1), last)"
-    return (
-        cells.where(f"NOT ({is_empty_line})")
-        .selectExpr("*", f"CASE {cases} END AS last_name", f"{last} AS last")
-        .withColumn("last", F.expr(shortened))
-        .withColumn("last", F.expr("nullif(last, '')"))
-        .selectExpr(
-            "location",
-            *(f"if(last_name = '{name}', last, {name}) AS {name}" for name in LISTING_COLUMNS),
-            "malformed",
-        )
-    )

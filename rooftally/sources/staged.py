@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rooftally.runtime import concurrently
 from rooftally.schema import CLEAN_SCHEMA, LISTING_COLUMNS, require_schema
-from rooftally.sources.lake import STAGED_ZONE, Lake, file_location, run_date_of
+from rooftally.sources.lake import STAGED_ZONE, Lake, run_date_of
 
 CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "lineSep": "\n"}
 
@@ -59,4 +59,5 @@ def read_staged(lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
     rows = lake.spark.read.csv(
         folders, schema=CLEAN_SCHEMA, enforceSchema=False, multiLine=True, **CSV_OPTIONS
     )
-    return rows.select(run_date_of(file_location()), *LISTING_COLUMNS)
+    location = F.substring_index("_metadata.file_path", "/", -2)
+    return rows.select(run_date_of(location), *LISTING_COLUMNS)

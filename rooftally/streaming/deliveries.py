@@ -9,13 +9,11 @@ from rooftally.functions.rows import fingerprint
 from rooftally.operators.cleaning import clean_listings
 from rooftally.operators.days import run_dates
 from rooftally.operators.dedup import first_unseen
-from rooftally.plans.ingest import rejected_blocks
 from rooftally.plans.load import unfit_rows
-from rooftally.runtime import persisted
+from rooftally.runtime import materialize_measured, persisted
 from rooftally.schema import CLEAN_SCHEMA, RAW_SCHEMA
 from rooftally.sources import raw
-from rooftally.sources.blobs import open_folder
-from rooftally.sources.lake import RAW_ZONE, Lake, file_location, run_date_of
+from rooftally.sources.lake import RAW_ZONE, Lake, file_location
 from rooftally.sources.raw import RAW_ENCODING, RawFiles
 from rooftally.streaming.job import StreamJob
 from rooftally.streaming.sinks import AppendedTable
@@ -41,27 +39,23 @@ class FilesToMart(StreamJob):
 
     def landed_files(self) -> DataFrame:
         """The stream that this job takes: the name of every file under ``raw/yyyymmdd``, once."""
+        zone = self.lake.folder(RAW_ZONE)
         return (
             self.lake.spark.readStream.format("binaryFile")
             .schema(_BINARY_FILES)
             # By default Spark passes over files whose timestamp is a week behind the newest.
             .options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
-            .load((self.lake.folder(RAW_ZONE) / ("[0-9]" * 8)).path)
-            .select(file_location())
+            .load((zone / ("[0-9]" * 8)).path, recursiveFileLookup=True)
+            .select(file_location(zone))
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select("location", run_date_of("location"))
+        return arrivals.select("location")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Names only: at most files_per_batch, and those of empty files from the zone's listing.
-        arrived = batch.unionByName(self._new_empty_files(batch_id)).collect()
-        days = sorted({file.run_date for file in arrived})
-        landed = RawFiles.of_days(self.lake, days, self.encoding)
-        landed = landed.only([file.location for file in arrived])
-        quarantined = self.rejected_files.add(rejected_blocks(landed, landed.screened()), batch_id)
-        records = landed.records(quarantined.where("start = 0"))
-        with persisted(clean_listings(raw.listings(records))) as rows:
+        landed = RawFiles.screen(self.lake, batch, self.encoding)
+        self.rejected_files.add(landed.rejected_blocks(), batch_id)
+        with persisted(clean_listings(raw.listings(landed.records()))) as rows:
             self.rejected_rows.add(unfit_rows(rows), batch_id)
             self.mart.add(rows.where(fits_mart()), batch_id)
 
@@ -69,16 +63,24 @@ class FilesToMart(StreamJob):
         origin = StructType.fromDDL("file_path string, run_date date")
         return self.mart.read(StructType([*origin, *CLEAN_SCHEMA]))
 
-    def _new_empty_files(self, batch_id: int) -> DataFrame:
-        """A file without bytes starts a batch but makes no row in it, so it is searched for."""
-        listing = raw.list_days(open_folder(self.lake.folder(RAW_ZONE)), self.lake.days(RAW_ZONE))
-        empty = {location: size for location, size in listing.items() if size == 0}
-        known = self.rejected_files.read(StructType.fromDDL("location string"), batch_id)
-        return (
-            raw.describe_files(self.lake.spark, empty)
-            .join(known, "location", "left_anti")
-            .select("location", "run_date")
-        )
+    def catch_up(self, arrivals: DataFrame) -> DataFrame:
+        mart = super().catch_up(arrivals)
+        self.sweep_empty_files()
+        return mart
+
+    def sweep_empty_files(self) -> None:
+        """Quarantine, once each, the files without bytes, of which the stream makes no row.
+
+        Tasks list the zone for them. Sweeps are stored as batches with negative ids.
+        """
+        empty = raw.list_days(self.lake, self.lake.days(RAW_ZONE)).where("size_bytes = 0")
+        known = self.rejected_files.read(StructType.fromDDL("location string"))
+        new, count = materialize_measured(empty.join(known, "location", "left_anti"), F.count("*"))
+        if count:
+            batches = self.rejected_files.folder.names()
+            sweeps = sum(name.startswith("batch_id=-") for name in batches)
+            landed = RawFiles.screen(self.lake, new, self.encoding)
+            self.rejected_files.add(landed.rejected_blocks(), -1 - sweeps)
 
 
 class FirstDeliveries(StreamJob):

@@ -65,8 +65,7 @@ def tiny_groups(spark):
 
 @pytest.fixture
 def tiny_blocks(monkeypatch):
-    """Makes every landed file count as large, and cuts it every few records."""
-    monkeypatch.setattr(raw, "MAX_UNCUT_BYTES", 0)
+    """Cuts every landed file every few records, as large ones are cut."""
     monkeypatch.setattr(raw, "BLOCK_BYTES", 500)
 
 

@@ -1,7 +1,6 @@
 """Readers, writers and tables. The files, damaged ones included, are made up for the tests."""
 
 import random
-import zipfile
 from pathlib import Path
 
 import pytest
@@ -14,10 +13,20 @@ from rooftally.plans.ingest import (
     read_accepted,
     validate_days,
 )
+from rooftally.queries import files, streams
 from rooftally.sources import raw
-from rooftally.sources.landing import land_archives, land_files
+from rooftally.sources.landing import land_files
 from rooftally.sources.staged import read_staged, write_staged_day
-from tests.helpers import DAY_1, DAY_2, DAY_3, assert_same_rows, csv_bytes, delivery, frame
+from tests.helpers import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    assert_same_rows,
+    csv_bytes,
+    delivery,
+    frame,
+    write_tables,
+)
 from tests.plain_csv import delivered_rows
 
 
@@ -33,7 +42,8 @@ def test_files_land_byte_for_byte_and_inside_their_day(lake, tmp_path):
     content = csv_bytes("1")
     land(lake, delivery("a.csv", content), {**delivery("", content), "file_path": "../../../b.csv"})
     landed = [path for path in tmp_path.rglob("*") if path.is_file()]
-    assert [path.parent for path in landed] == [Path(lake.root, "raw/20240228")] * 2
+    assert {path.parent for path in landed} == {Path(lake.root, "raw/20240228")}
+    assert [path.read_bytes() for path in landed if path.suffix != ".path"] == [content] * 2
     assert Path(lake.root, "raw/20240228/a.csv").read_bytes() == content
 
 
@@ -44,6 +54,46 @@ def test_a_long_cyrillic_name_is_kept(lake):
     assert ingest_days(lake).first().file_path == file["file_path"]
 
 
+@pytest.mark.parametrize(
+    "query", [files.raw_csv_scan, files.raw_file_validation, streams.stream_files_to_mart]
+)
+def test_any_name_comes_back_exactly(spark, tmp_path, query):
+    names = [
+        "Реестр жилых домов Московской области, часть № 1+2.csv",
+        "Реестр жилых домов, часть № 1+2 " * 20 + ".csv",
+        "выгрузка/a=1/100% #1.csv",
+        "выгрузка",
+        "a.csv",
+        "a.csv/b.csv",
+        ".hidden",
+        "a:b\n\x00*.csv",
+        "renamed~" + "0" * 64,
+    ]
+    delivered = [delivery(name, csv_bytes("1")) for name in names]
+    found = query(spark, write_tables(tmp_path, raw_files=delivered)).select("file_path")
+    assert_same_rows(found, [(file["file_path"],) for file in delivered])
+
+
+@pytest.mark.parametrize("block_bytes", [2**22, 2**16, 400])
+def test_quoted_carriage_returns_and_any_number_of_cells(lake, monkeypatch, block_bytes):
+    monkeypatch.setattr(raw, "BLOCK_BYTES", block_bytes)
+    land(
+        lake,
+        delivery("a.csv", csv_bytes('1,1,2,1990,"5\r",,,,,,,', '2,,,,,,,,,,,"x\r"', "3,,,,6\r7")),
+        delivery("b.csv", csv_bytes('"\r",,,,,,,,,,,', end="\r\n")),
+        delivery("c.csv", csv_bytes("4,,,,8" + "," * 200_000 + '"9\n,"', "5,,,,,,,,,,,y")),
+    )
+    assert_same_rows(
+        ingest_days(lake).select("house_id", "square", "description"),
+        [(1, "5\r", None), (2, None, "x\r"), (3, "6\r7", None), (4, "8", None), (5, None, "y")]
+        + [(None, None, None)],
+    )
+    assert_same_rows(
+        validate_days(lake).select("status", "records", "ragged_records"),
+        [("ok", 3, 1), ("ok", 1, 0), ("ok", 2, 1)],
+    )
+
+
 def test_ingest_takes_one_day_several_or_all(lake):
     land(lake, *(delivery("a.csv", csv_bytes(str(d.day)), d) for d in (DAY_1, DAY_2, DAY_3)))
     assert ids(ingest_days(lake, [DAY_2])) == [29]
@@ -89,9 +139,7 @@ def test_damaged_files_do_not_stop_the_others(lake, either_way):
     assert ids(ingest_days(lake).where(F.col("file_path").endswith("good.csv"))) == [1]
 
 
-@pytest.mark.parametrize("short_list", [100, 0])
-def test_rejected_files_are_copied_to_the_quarantine(lake, monkeypatch, short_list):
-    monkeypatch.setattr(raw, "FILTERED_FILES", short_list)
+def test_rejected_files_are_copied_to_the_quarantine(lake):
     wrong = csv_bytes("2", header="id")
     land(lake, delivery("a.csv", csv_bytes("1")), delivery("b.csv", wrong), delivery("c.csv", b""))
     assert ids(ingest_days(lake)) == [1]
@@ -143,26 +191,6 @@ def test_a_large_delivery_is_cut_between_records(lake, tiny_blocks, codec, end):
     assert len(per_task) >= min(4, lake.spark.sparkContext.defaultParallelism)
 
 
-def test_each_archive_gives_its_first_file(lake, tmp_path):
-    for name, house_id in (("north", "1"), ("south", "2")):
-        with zipfile.ZipFile(tmp_path / f"{name}.zip", "w", zipfile.ZIP_DEFLATED) as archive:
-            archive.mkdir("export")
-            archive.writestr("export/houses.csv", csv_bytes(house_id))
-            archive.writestr("export/notes.txt", "ignored")
-    for _ in range(2):
-        assert land_archives(lake, str(tmp_path), DAY_1) == 2
-    assert ids(ingest_days(lake)) == [1, 2]
-
-
-def test_a_delivery_without_files_is_refused(lake, tmp_path):
-    with pytest.raises(FileNotFoundError, match="no zip archive"):
-        land_archives(lake, str(tmp_path), DAY_1)
-    zipfile.ZipFile(tmp_path / "empty.zip", "w").close()
-    with pytest.raises(Exception, match="empty.zip holds no file"):
-        land_archives(lake, str(tmp_path), DAY_1)
-    assert lake.days("raw") == []
-
-
 def test_staging_changes_nothing_but_the_ends_of_texts(lake):
     pick = random.Random(7)
     characters = "aя🏠,\"'\\\n\r\t #\x00\x85" + raw.BYTE_ORDER_MARK

@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rooftally.queries import streams_sql
+from rooftally.sources import raw
+from rooftally.sources.filesystem import Folder
 from rooftally.sources.landing import land_files
 from rooftally.sources.tables import read_table, stream_table
 from rooftally.streaming.deliveries import FilesToMart, FirstDeliveries
@@ -107,6 +109,24 @@ def test_each_landed_file_reaches_the_mart_once(spark, lake):
     )
 
 
+def test_a_batch_lists_no_folder_and_sweeps_find_each_empty_file_once(spark, lake, monkeypatch):
+    files = [delivery("a.csv", csv_bytes("1")), delivery("empty.csv", b"", DAY_2)]
+    land_files(lake, frame(spark, "raw_files", files))
+    job = FilesToMart(lake)
+    with monkeypatch.context() as patch:
+        patch.delattr(raw, "list_files")
+        patch.delattr(Folder, "names")
+        job.write_batch(spark.sql("SELECT '20240228/a.csv' AS location"), 0)
+    assert job.read().count() == 1
+
+    job.sweep_empty_files()
+    job.sweep_empty_files()
+    land_files(lake, frame(spark, "raw_files", [delivery("void.csv", b"")]))
+    job.sweep_empty_files()
+    rejected = spark.read.parquet(job.rejected_files.folder.path).select("location")
+    assert_same_rows(rejected, [("20240229/empty.csv",), ("20240228/void.csv",)])
+
+
 def test_a_corrected_house_leaves_the_ranking(spark, lake, tmp_path):
     inbox = Inbox(spark, tmp_path, "staged_listings")
 
