@@ -4,14 +4,16 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions.mart_rules import broken_rules, fits_mart, violations
+from rooftally.functions.measures import total
 from rooftally.functions.rows import fingerprint
-from rooftally.operators.days import run_dates
+from rooftally.operators.days import calendar, run_dates
 from rooftally.operators.dedup import first_unseen
-from rooftally.runtime import concurrently, materialize
+from rooftally.operators.recovery import recover_ids
+from rooftally.runtime import concurrently, materialize, persisted
 from rooftally.schema import LISTING_COLUMNS
 from rooftally.sources.lake import Lake
 from rooftally.sources.mart import Mart, clustered_by_house
@@ -19,6 +21,8 @@ from rooftally.sources.staged import read_staged
 
 ROW_QUARANTINE = "quarantine/rows"
 VIOLATION_COUNTS = "reports/violation_counts"
+REPAIRED_ROWS = "repaired_rows"
+UNIDENTIFIED_QUARANTINE = "quarantine/unidentified"
 
 
 def run_load(spark: SparkSession, root: str, run_date: date, mart: Mart) -> None:
@@ -29,12 +33,17 @@ def run_load(spark: SparkSession, root: str, run_date: date, mart: Mart) -> None
     load_days(Lake(spark, root), [run_date], mart)
 
 
-def load_days(lake: Lake, days: Sequence[date], mart: Mart) -> None:
-    """Like ``run_load`` for several days, in one append."""
-    staged = read_staged(lake, days)
-    # The append is the one step that cannot be repeated, so it comes last.
-    quarantine_rows(lake, staged, days)
-    mart.append(staged.where(fits_mart()))
+def load_days(lake: Lake, days: Sequence[date], mart: Mart) -> tuple[int, int]:
+    """Like ``run_load`` for several days, in one append. The CSV files are parsed once.
+
+    Returns how many rows they held, and how many of those were appended.
+    """
+    with persisted(read_staged(lake, days)) as staged:
+        rows, fitting = staged.select(F.count("*"), F.count_if(fits_mart())).first()
+        # The append is the one step that cannot be repeated, so it comes last.
+        quarantine_rows(lake, staged, days)
+        mart.append(staged.where(fits_mart()))
+    return rows, fitting
 
 
 def unfit_rows(staged: DataFrame) -> DataFrame:
@@ -53,17 +62,25 @@ def conform(lake: Lake, staged: DataFrame, mart: Mart) -> DataFrame:
 
     Those are quarantined and counted per day and rule. Returns every row with its ``violations``.
     """
-    days = run_dates(staged)
+    seen = Observation()
+    unfit = materialize(
+        staged.observe(seen, F.collect_set("run_date").alias("days")).where(~fits_mart())
+    )
+    days = sorted(seen.get["days"])
     rules = broken_rules()
+    tallies = (F.count_if(broken).alias(rule) for rule, broken in rules.items())
     counts = (
-        staged.groupBy("run_date")
-        .agg(*(F.count_if(broken).alias(rule) for rule, broken in rules.items()))
+        calendar(lake.spark, days)
+        .select("run_date")
+        .unionByName(unfit.groupBy("run_date").agg(*tallies), allowMissingColumns=True)
         .unpivot("run_date", list(rules), "rule", "row_count")
+        .groupBy("run_date", "rule")
+        .agg(total("row_count").alias("row_count"))
     )
     concurrently(
         lake.spark,
         [
-            partial(quarantine_rows, lake, staged, days),
+            partial(quarantine_rows, lake, unfit, days),
             partial(lake.dated_table(VIOLATION_COUNTS).replace_days, counts, days),
         ],
     )
@@ -91,3 +108,25 @@ def append_unseen_rows(
     )
     mart.append(appended)
     return appended
+
+
+def repair_missing_ids(
+    lake: Lake, staged: DataFrame, mart: DataFrame, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Write the staged rows without an id whose id can be recovered, and quarantine the others.
+
+    ``days``, by default those of ``staged``, are replaced in both tables. Returns ``recover_ids``.
+    """
+    days = run_dates(staged) if days is None else days
+    judged = materialize(recover_ids(staged, mart))
+    is_recovered = F.isnotnull("recovered_id")
+    repaired = judged.where(is_recovered).withColumn("house_id", F.col("recovered_id"))
+    outputs = {
+        REPAIRED_ROWS: repaired.select("run_date", *LISTING_COLUMNS),
+        UNIDENTIFIED_QUARANTINE: judged.where(~is_recovered).drop("recovered_id"),
+    }
+    concurrently(
+        lake.spark,
+        (partial(lake.dated_table(t).replace_days, rows, days) for t, rows in outputs.items()),
+    )
+    return judged

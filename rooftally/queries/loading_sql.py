@@ -7,6 +7,7 @@ from rooftally.queries.shared_sql import (
     GREATEST_FIRST,
     THROUGH_CSV,
     houses,
+    normal_form,
     same_row,
 )
 
@@ -42,6 +43,29 @@ SELECT {COLUMNS} FROM fitting
 UNION ALL SELECT {COLUMNS} FROM fitting WHERE run_date = (SELECT max(run_date) FROM staged_listings)
 """
 
+MART_DATABASE_RANKING = f"""
+WITH loaded AS (
+    SELECT NULL::DATE AS loaded_on, address, square FROM mart_listings
+    UNION ALL SELECT run_date, address, square FROM staged_listings WHERE {FITS}
+)
+SELECT run_date,
+       CAST(row_number() OVER (PARTITION BY run_date ORDER BY square DESC, address NULLS FIRST)
+            AS INTEGER) AS rank,
+       address, square
+FROM (SELECT DISTINCT run_date FROM staged_listings)
+JOIN loaded ON coalesce(loaded_on <= run_date, true)
+WHERE square > 60 AND isfinite(square) QUALIFY rank <= 25
+"""
+
+RECOVER_MISSING_HOUSE_IDS = f"""
+SELECT run_date, full_address, candidates, CASE WHEN candidates = 1 THEN id END AS recovered_id
+FROM (FROM staged_listings WHERE house_id IS NULL) s, LATERAL (
+    SELECT count(DISTINCT m.house_id) AS candidates, min(m.house_id) AS id FROM mart_listings m
+    WHERE {normal_form("m.full_address")} = nullif({normal_form("s.full_address")}, '')
+      AND NOT EXISTS (FROM staged_listings WHERE house_id = m.house_id AND run_date = s.run_date)
+)
+"""
+
 MART_APPEND_UNSEEN_ROWS = f"""
 SELECT {COLUMNS}, min(run_date) AS first_run_date FROM staged_listings s
 WHERE {FITS} AND NOT EXISTS (FROM mart_listings m WHERE {same_row("m", "s")}) GROUP BY ALL

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -24,6 +25,9 @@ ID_RUN = 1024
 
 UPLOAD_ATTEMPTS = 3
 
+# Neither is unique. The first serves lookups and parallel reads, and the second the ranking.
+INDEXES = {"house_id": "ASC", "square": "DESC"}
+
 # Options that are meant for Spark. Some databases refuse a connection that passes them on.
 SPARK_OPTIONS = {
     "batchsize",
@@ -80,12 +84,25 @@ class DatabaseMart:
         return cls(spark, f"jdbc:derby:{folder};create=true", table, connections=4)
 
     def create_if_absent(self) -> None:
-        """Spark derives the column types for the database, and NOT NULL for the id."""
+        """Spark derives the column types for the database, and NOT NULL for the id.
+
+        A new table is indexed, unless ``createTableOptions`` lay it out.
+        """
         columns = (
             F.expr("NULL" if column.nullable else "id").cast(column.dataType).alias(column.name)
             for column in MART_SCHEMA
         )
-        self._write(self.spark.range(0).select(*columns), self.table, "ignore")
+        try:
+            self._write(self.spark.range(0).select(*columns), self.table, "errorifexists")
+        except AnalysisException as error:
+            if "already exists" not in str(error):
+                raise
+            return
+        if "createtableoptions" not in map(str.lower, self.options):
+            quoted = self._quoted_columns(self.table)
+            for name, order in INDEXES.items():
+                key = f"{quoted[name]} {order}"
+                self._execute(f"CREATE INDEX {unique_name(name)} ON {self.table} ({key})")
 
     def append(self, listings: DataFrame) -> None:
         """Add all rows or none. NaN and infinities become null, as not every database has them.
@@ -113,6 +130,20 @@ class DatabaseMart:
         rows = self._scan(self.table, self._id_ranges())
         return rows.select(*(F.col(c.name).cast(c.dataType).alias(c.name) for c in MART_SCHEMA))
 
+    def count(self) -> int:
+        return int(self._scan(f"(SELECT COUNT(*) AS n FROM {self.table}) counted").first()[0])
+
+    def contenders(self, limit: int, min_square: float) -> DataFrame:
+        """The database finds the area of the last place, and no smaller row leaves it."""
+        square = self._quoted_columns(self.table)["square"]
+        areas = self._first_values(
+            f"SELECT {square} FROM {self.table} WHERE {square} > {float(min_square):.17e}"
+            f" ORDER BY {square} DESC",
+            max(limit, 1),
+        )
+        rows = self._scan(self.table).where(F.col("square") >= areas[-1] if areas else F.lit(False))
+        return rows.select(F.col("address").alias("address"), F.col("square").alias("square"))
+
     @contextmanager
     def _upload_table(self, rows: DataFrame) -> Iterator[str]:
         name = unique_name(f"{self.table}_load")
@@ -169,6 +200,17 @@ class DatabaseMart:
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         rows.write.jdbc(self.url, table, mode, {"batchsize": "10000", **self.options})
 
+    def _first_values(self, query: str, count: int) -> list[float]:
+        """The first doubles of a query. Where SQL has no LIMIT, JDBC's own bound does the work."""
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        if dialect.getLimitClause(count).startswith("LIMIT"):
+            query = f"{query} LIMIT {count}"
+        with closing(self._connect()) as connection:
+            with closing(connection.createStatement()) as command:
+                command.setMaxRows(count)
+                rows = command.executeQuery(query)
+                return [rows.getDouble(1) for _ in iter(rows.next, False)]
+
     def _execute(self, statement: str) -> None:
         with closing(self._connect()) as connection:
             with closing(connection.createStatement()) as command:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from rooftally.functions.mart_rules import fits_mart
 from rooftally.operators import history, skew
 from rooftally.operators.cleaning import clean_listings, where_cleaned
+from rooftally.operators.ranking import MIN_SQUARE, RANKING_SIZE, rank_by_square
 from rooftally.plans.ingest import read_accepted
 from rooftally.queries import cleaning, places, quality, reports
 from rooftally.runtime import CHECKPOINT_SETTING, materialize
 from rooftally.sources.landing import land_files
+from rooftally.sources.mart import CatalogMart
 from rooftally.sources.tables import read_table
 from tests.helpers import DAY_1, DAY_2, assert_same_rows, csv_bytes, delivery, frame, setting
 
@@ -39,7 +41,7 @@ def count_nodes(rows, name: str) -> int:
         (reports.buildings_per_decade, "maintenance_year run_date"),
         (reports.top_regions, "region run_date"),
         (reports.region_square_extremes, "square region address run_date"),
-        (reports.ranked_addresses, "square address"),
+        (reports.largest_addresses, "square address"),
     ],
 )
 def test_one_scan_of_the_needed_columns_in_the_jvm(spark, sample_dir, query, columns):
@@ -49,8 +51,10 @@ def test_one_scan_of_the_needed_columns_in_the_jvm(spark, sample_dir, query, col
     assert not re.search("Python|Arrow|Join|Cartesian", shown)
 
 
-def test_the_ranking_filters_in_the_scan_and_shuffles_nothing(spark, sample_dir):
-    ranking = reports.ranked_addresses(spark, sample_dir)
+def test_the_ranking_filters_in_the_scan_and_shuffles_nothing(lake):
+    mart = CatalogMart.new_in(lake)
+    mart.create_if_absent()
+    ranking = rank_by_square(mart.contenders(RANKING_SIZE, MIN_SQUARE))
     assert "GreaterThan(square,60.0)" in plan(ranking)
     assert count_nodes(ranking, "TakeOrderedAndProject") == 1
     assert count_nodes(ranking, "Exchange") == 0
@@ -64,6 +68,21 @@ def test_groups_are_cut_to_their_leaders_before_the_shuffle(spark, sample_dir, q
     assert re.search(r"row_number\(\), \d+, Partial", plan(query(spark, sample_dir)))
 
 
+def test_the_reconciliation_reads_and_hashes_each_side_once(spark, sample_dir):
+    audit = quality.staged_mart_reconciliation(spark, sample_dir)
+    assert (count_nodes(audit, "Scan parquet"), plan(audit).count("sha2(")) == (2, 2)
+
+
+def test_blank_rows_are_sought_in_the_scan(spark, sample_dir):
+    (pushed,) = re.findall("PushedFilters: (.*)", plan(reports.blank_row_count(spark, sample_dir)))
+    assert "IsNull(house_id)" in pushed and "IsNull(description)" in pushed
+
+
+def test_the_year_pattern_is_short(spark, sample_dir):
+    shown = plan(cleaning.clean_maintenance_year(spark, sample_dir))
+    assert ", (?:1[89][0-9][0-9]|20(?:[01][0-9]|2[012345]))," in shown
+
+
 def test_comparing_two_days_shuffles_once(spark, sample_dir):
     staged = read_table(spark, sample_dir, "staged_listings")
     assert count_nodes(history.snapshot_changes(staged, [DAY_1, DAY_2]), "Exchange") == 1

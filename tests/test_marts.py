@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rooftally.plans.daily import rank_mart
 from rooftally.runtime import unique_name
 from rooftally.schema import LISTING_COLUMNS, SchemaMismatch
 from rooftally.sources.database import DatabaseMart
 from rooftally.sources.mart import CatalogMart, clustered_by_house
-from tests.helpers import assert_same_rows, frame, setting
+from tests.helpers import assert_same_rows, frame, setting, tuples
+from tests.test_execution import plan
 
 ROWS = [
     {"house_id": 0, "region": "", "address": " a\n", "square": 1e-300},
@@ -43,7 +45,7 @@ def test_appends_match_columns_by_name_and_keep_earlier_rows(spark, mart):
     mart.append(rows)
     mart.create_if_absent()
     mart.append(rows.select(*reversed(LISTING_COLUMNS)))
-    assert mart.read().dtypes == rows.dtypes
+    assert (mart.read().dtypes, mart.count()) == (rows.dtypes, 2 * len(ROWS))
     assert_same_rows(mart.read(), rows.collect() * 2, tolerance=0)
 
 
@@ -99,6 +101,33 @@ def test_a_database_is_read_in_even_parts_despite_uneven_ids(spark, database):
     assert max(part["count"] for part in parts) < len(ROWS) / 3
 
 
+def test_the_database_ranks_and_hands_over_only_the_contenders(spark, database, monkeypatch):
+    statements = []
+
+    def recording(method):
+        return lambda self, sql, *rest: statements.append((sql, *rest)) or method(self, sql, *rest)
+
+    for name in ("_execute", "_first_values"):
+        monkeypatch.setattr(DatabaseMart, name, recording(getattr(DatabaseMart, name)))
+    monkeypatch.delattr(DatabaseMart, "read")
+    tied = 60.1 + 0.2
+    listed = [(900.0, "big"), *((tied, name) for name in ("я", "a", "Z", None)), (60.2, "small")]
+    rows = [{"house_id": 7, "square": square, "address": name} for square, name in listed]
+    database.append(frame(spark, "mart_listings", [*rows, {"house_id": 8, "square": 60.0}]))
+
+    ranking = rank_mart(spark, database, limit=3)
+
+    assert tuples(ranking) == [(1, "big", 900.0), (2, None, tied), (3, "Z", tied)]
+    assert statements[0][0].endswith(f'ON {database.table} ("house_id" ASC)')
+    above = f'FROM {database.table} WHERE "square" > 6.00000000000000000e+01'
+    assert statements[-1] == (f'SELECT "square" {above} ORDER BY "square" DESC', 3)
+    contenders = database.contenders(3, 60)
+    assert f"*GreaterThanOrEqual(square,{tied})" in plan(contenders)
+    assert contenders.count() == 5
+    assert rank_mart(spark, database).count() == 6
+    assert rank_mart(spark, database, min_square=900).isEmpty()
+
+
 def test_the_connection_comes_from_the_session_and_is_not_shown(spark, database_url):
     assert DatabaseMart.from_settings(spark, "mart") is None
     # The password is made up for the test.

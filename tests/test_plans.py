@@ -5,17 +5,26 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from rooftally.operators.history import snapshots_as_of
 from rooftally.plans import backfill, maintenance
 from rooftally.plans.daily import rank_mart, run_daily
-from rooftally.plans.history import CHANGE_FEED, merge_into_history, publish_changes
+from rooftally.plans.history import (
+    CHANGE_FEED,
+    merge_into_history,
+    publish_changes,
+    read_history,
+    record_day,
+)
 from rooftally.plans.load import (
+    REPAIRED_ROWS,
     ROW_QUARANTINE,
+    UNIDENTIFIED_QUARANTINE,
     VIOLATION_COUNTS,
     append_unseen_rows,
     conform,
+    repair_missing_ids,
     run_load,
 )
 from rooftally.plans.summaries import MartSummary, distinct_houses, store_house_sketches
@@ -25,7 +34,7 @@ from rooftally.schema import LISTING_COLUMNS
 from rooftally.sources.filesystem import Folder
 from rooftally.sources.landing import land_files
 from rooftally.sources.mart import CatalogMart
-from rooftally.sources.staged import read_staged
+from rooftally.sources.staged import read_staged, write_staged_day
 from rooftally.sources.tables import read_table
 from tests.awkward import DAYS
 from tests.helpers import (
@@ -89,7 +98,7 @@ def test_the_daily_job_reports_stages_loads_and_ranks(spark, lake):
 
 def test_a_day_without_a_delivery_stops_the_daily_job(spark, lake):
     mart = CatalogMart.new_in(lake)
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="nothing has landed"):
         run_daily(spark, lake.root, DAY_1, mart)
     assert not spark.catalog.tableExists(mart.table)
 
@@ -110,6 +119,41 @@ def test_transforming_a_day_again_leaves_other_days_alone(spark, lake):
     assert all(file.exists() for files in untouched for file in files)
 
 
+def test_a_load_parses_its_day_once_and_quarantines_before_it_appends(spark, lake, monkeypatch):
+    day = frame(spark, "staged_listings", [{"house_id": 1}, {"house_id": -2}])
+    write_staged_day(lake, day, DAY_1)
+    mart, append = CatalogMart.new_in(lake), CatalogMart.append
+
+    def spoil_the_files_and_append(self, rows):
+        assert tuples(lake.dated_table(ROW_QUARANTINE).read().select("house_id")) == [(-2,)]
+        for file in files_in(lake, "stg/20240228"):
+            file.write_text("no,longer,the,header\n3\n")
+        append(self, rows)
+
+    monkeypatch.setattr(CatalogMart, "append", spoil_the_files_and_append)
+    run_load(spark, lake.root, DAY_1, mart)
+    assert tuples(mart.read().select("house_id")) == [(1,)]
+
+
+def test_an_id_is_recovered_only_from_a_sole_missing_house(spark, lake):
+    known = [(1, "Город, дом 1"), (1, "город, дом 1"), (2, "Город, дом 1"), (3, ""), (4, None)]
+    mart = frame(spark, "mart_listings", [{"house_id": n, "full_address": a} for n, a in known])
+    asked = " ГОРОД,\xa0\tдом 1 "
+    rows = [{"full_address": asked, "square": 5.0, "run_date": d} for d in (DAY_1, DAY_2, DAY_2)]
+    rows += [{"house_id": 2, "population": -1, "run_date": DAY_2}, {"full_address": " "}, {}]
+
+    judged = repair_missing_ids(lake, frame(spark, "staged_listings", rows), mart)
+
+    assert_same_rows(
+        judged.select("run_date", "full_address", "candidates", "recovered_id"),
+        [(DAY_1, asked, 2, None), (DAY_1, " ", 0, None), (DAY_1, None, 0, None)]
+        + [(DAY_2, asked, 1, 1)] * 2,
+    )
+    repaired = lake.dated_table(REPAIRED_ROWS).read().select("house_id", "square", "run_date")
+    assert_same_rows(repaired, [(1, 5.0, DAY_2)] * 2)
+    assert lake.dated_table(UNIDENTIFIED_QUARANTINE).read().count() == 3
+
+
 def test_an_empty_ranking_is_warned_about(spark, lake, caplog):
     mart = CatalogMart.new_in(lake)
     mart.append(frame(spark, "mart_listings", [{"house_id": n, "square": 60.0} for n in range(3)]))
@@ -211,10 +255,29 @@ def test_many_days_at_once_give_the_same_history(lake, staged, awkward_dir, monk
     assert_same_rows(history, run_sql(awkward_dir, history_sql.HOUSE_VERSION_HISTORY))
 
 
-def test_the_version_history_refuses_a_day_from_its_past(lake, staged):
-    merge_into_history(lake, staged, [DAY_1, DAY_3])
-    with pytest.raises(ValueError, match="older than"):
-        merge_into_history(lake, staged, [DAY_2])
+def test_a_late_day_is_fitted_into_days_that_were_merged_together(lake, staged, awkward_dir):
+    merge_into_history(lake, staged, [DAY_1, DAY_3, DAY_4])
+    history = merge_into_history(lake, staged.where(F.col("run_date") == DAY_2))
+    assert_same_rows(history, run_sql(awkward_dir, history_sql.HOUSE_VERSION_HISTORY))
+
+
+def test_late_and_corrected_days_end_like_a_fresh_rebuild(lake, staged, awkward_dir):
+    def day(run_date):
+        return staged.where(F.col("run_date") == run_date)
+
+    faulty = day(DAY_3).where("house_id % 2 = 0").withColumn("square", F.lit(70.0))
+    arrivals = [(day(DAY_2), DAY_2), (day(DAY_1), DAY_1), (day(DAY_4), DAY_4), (faulty, DAY_3)]
+    for rows, run_date in (*arrivals, (day(DAY_3), DAY_3)):
+        assert record_day(lake, rows, run_date)
+    written = files_in(lake, "*/*")
+    assert not record_day(lake, day(DAY_2).repartition(3), DAY_2)
+    assert files_in(lake, "*/*") == written
+
+    history, feed = read_history(lake), run_sql(awkward_dir, history_sql.SNAPSHOT_CHANGES)
+    assert_same_rows(history, run_sql(awkward_dir, history_sql.HOUSE_VERSION_HISTORY))
+    assert_same_rows(lake.dated_table(CHANGE_FEED).read().select(*feed.column_names), feed)
+    restored = run_sql(awkward_dir, history_sql.SNAPSHOTS_FROM_HISTORY)
+    assert_same_rows(snapshots_as_of(history, DAYS), restored)
 
 
 def test_the_change_feed_grows_day_by_day(lake, staged, awkward_dir):
