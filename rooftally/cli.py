@@ -8,6 +8,7 @@ import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,16 +17,18 @@ from rooftally.operators.history import snapshots_as_of
 from rooftally.operators.ranking import MIN_SQUARE, RANKING_SIZE
 from rooftally.plans.backfill import process_day, run_backfill
 from rooftally.plans.daily import rank_mart, run_daily
-from rooftally.plans.history import merge_into_history, publish_changes, read_history
+from rooftally.plans.delivery import run_delivery
+from rooftally.plans.history import read_history, record_day
 from rooftally.plans.ingest import RAW_TABLE, ingest_days, validate_days
-from rooftally.plans.load import append_unseen_rows, run_load
-from rooftally.plans.maintenance import CurrentHouses, compact_mart
+from rooftally.plans.load import append_unseen_rows, repair_missing_ids, run_load
+from rooftally.plans.maintenance import CURRENT_HOUSES, CurrentHouses, compact_mart
 from rooftally.plans.summaries import MartSummary
 from rooftally.plans.transform import run_transform
+from rooftally.plans.unpack import Archives, unpack_days
+from rooftally.runtime import persisted
 from rooftally.sources.database import DatabaseMart
 from rooftally.sources.filesystem import Folder
-from rooftally.sources.lake import STAGED_ZONE, Lake
-from rooftally.sources.landing import land_archives
+from rooftally.sources.lake import Lake
 from rooftally.sources.mart import CatalogMart, Mart
 from rooftally.sources.raw import RAW_ENCODING
 from rooftally.sources.staged import read_staged
@@ -47,6 +50,7 @@ OPTIONS = {
     ),
     "--mart-location": dict(help="the folder of a catalog table that is not registered yet"),
     "--unseen": dict(action="store_true", help="append only rows that the mart does not hold yet"),
+    "--keep": dict(type=int, help="print the folders of all but so many versions, for deletion"),
     "--limit": dict(type=int, default=RANKING_SIZE, help="places (default: %(default)s)"),
     "--min-square": dict(type=float, default=MIN_SQUARE, help="in m² (default: %(default)s)"),
     "--every": dict(help='keep running at an interval such as "5 minutes"'),
@@ -56,11 +60,17 @@ OPTIONS = {
     "name": dict(help="one of the queries listed below"),
 }
 
+# How often a running watch looks for empty files.
+SWEEP_SECONDS = 3600
+
 COMMANDS: dict[Action, Sequence[str]] = {}
 
 
 def command(*options: str) -> Callable[[Action], Action]:
-    """Offer a function as the command of its name, with some of the ``OPTIONS``."""
+    """Offer a function as the command of its name, with some of the ``OPTIONS``.
+
+    Square brackets make an option optional that other commands require.
+    """
 
     def register(action: Action) -> Action:
         COMMANDS[action] = options
@@ -71,9 +81,21 @@ def command(*options: str) -> Callable[[Action], Action]:
 
 @command("--root", "--date", "--inbox")
 def land(spark: SparkSession, args: Namespace) -> None:
-    """Unpack a day's zip archives into the raw zone."""
-    files = land_archives(Lake(spark, args.root), args.inbox, args.date)
-    print(f"Landed {files} file(s) for {args.date}")
+    """Unpack a day's zip archives into the raw zone; fail if not one of them can be."""
+    archives = Archives.in_inbox(Folder(spark, args.inbox), args.date)
+    outcomes = unpack_days(Lake(spark, args.root), archives, [args.date])
+    counts = dict(outcomes.groupBy("status").count().orderBy("status").collect())
+    print(f"Archives of {args.date}:", ", ".join(f"{n} {status}" for status, n in counts.items()))
+    if "unpacked" not in counts:
+        raise SystemExit("no archive could be unpacked")
+
+
+@command("--root", "--date", "--inbox", "--mart", "--mart-location", "--encoding")
+def deliver(spark: SparkSession, args: Namespace) -> None:
+    """Unpack, transform and load one day, then print its account."""
+    archives = Archives.in_inbox(Folder(spark, args.inbox), args.date)
+    account = run_delivery(spark, args.root, args.date, archives, _mart(spark, args), args.encoding)
+    account.show(truncate=False, vertical=True)
 
 
 @command("--root", "--dates", "--encoding", "--show")
@@ -109,6 +131,16 @@ def load(spark: SparkSession, args: Namespace) -> None:
         run_load(spark, args.root, args.date, _mart(spark, args))
 
 
+@command("--root", "--date", "--mart", "--mart-location")
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Give a staged day's rows without an id that of the mart's house at their address."""
+    lake = Lake(spark, args.root)
+    with persisted(read_staged(lake, [args.date])) as staged:
+        judged = repair_missing_ids(lake, staged, _mart(spark, args).read(), [args.date])
+    recovered, missing = judged.selectExpr("count(recovered_id)", "count(*)").first()
+    print(f"Recovered {recovered} of {missing} id(s)")
+
+
 @command("--mart", "--mart-location", "--limit", "--min-square")
 def rank(spark: SparkSession, args: Namespace) -> None:
     """Print the largest listings of the mart."""
@@ -138,11 +170,15 @@ def reload(spark: SparkSession, args: Namespace) -> None:
     process_day(lake, ingest_days(lake, [args.date], args.encoding), args.date)
 
 
-@command("--root", "--date")
+@command("--root", "--date", "--keep")
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge one staged day into the table that has one current row per house."""
     lake = Lake(spark, args.root)
     CurrentHouses(lake).merge_day(read_staged(lake, [args.date]), args.date)
+    if args.keep is not None:
+        versions = lake.versioned_table(CURRENT_HOUSES).versions()
+        for version in islice(versions, max(args.keep, 1), None):
+            print(version.folder.qualified_path)
 
 
 @command("--root", "--mart", "--mart-location")
@@ -154,11 +190,10 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 @command("--root", "--date")
 def history(spark: SparkSession, args: Namespace) -> None:
-    """Record what one staged day changed, in the change feed and in the version history."""
+    """Record a new, late or corrected staged day in the change feed and the version history."""
     lake = Lake(spark, args.root)
-    days = [day for day in lake.days(STAGED_ZONE) if day < args.date][-1:] + [args.date]
-    publish_changes(lake, read_staged(lake, days), days)
-    merge_into_history(lake, read_staged(lake, [args.date]), [args.date])
+    with persisted(read_staged(lake, [args.date])) as staged:
+        print("Recorded" if record_day(lake, staged, args.date) else "Nothing new in", args.date)
 
 
 @command("--root", "--date", "--output", "--show")
@@ -167,11 +202,16 @@ def restore(spark: SparkSession, args: Namespace) -> None:
     _deliver(snapshots_as_of(read_history(Lake(spark, args.root)), [args.date]), args)
 
 
-@command("--root", "--date", "--output", "--show")
+@command("--root", "--date", "[--mart]", "--mart-location", "--output", "--show")
 def summarize(spark: SparkSession, args: Namespace) -> None:
-    """Fold one staged day into the running regional statistics, and give them as of that day."""
+    """Fold one staged day into the running regional statistics, and give them as of that day.
+
+    The first run with --mart also counts what the mart holds, so make it before loading that day.
+    """
     lake = Lake(spark, args.root)
     summary = MartSummary(lake)
+    if args.mart:
+        summary.start_from(_mart(spark, args).read())
     summary.add_day(read_staged(lake, [args.date]), args.date)
     report = summary.report()
     _deliver(report.where(report.run_date == args.date).orderBy("region"), args)
@@ -181,7 +221,10 @@ def summarize(spark: SparkSession, args: Namespace) -> None:
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Append each newly landed file to the streamed mart, exactly once."""
     job = FilesToMart(Lake(spark, args.root), args.encoding)
-    job.start(job.landed_files(), args.every).awaitTermination()
+    stream, finished = job.start(job.landed_files(), args.every), False
+    while not finished:
+        finished = stream.awaitTermination(SWEEP_SECONDS)
+        job.sweep_empty_files()
 
 
 @command("name", "--tables", "--output", "--show")
@@ -226,14 +269,16 @@ def _parser() -> argparse.ArgumentParser:
     for action, options in COMMANDS.items():
         subparser = commands.add_parser(
             action.__name__,
-            help=action.__doc__,
+            help=action.__doc__.splitlines()[0],
             description=action.__doc__,
             epilog=catalogue if action is query else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         subparser.set_defaults(action=action)
         for option in options:
-            subparser.add_argument(option, **OPTIONS[option])
+            name = option.strip("[]")
+            optional = {} if name == option else {"required": False}
+            subparser.add_argument(name, **OPTIONS[name] | optional)
     return parser
 
 

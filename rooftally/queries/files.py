@@ -1,11 +1,14 @@
-"""The jobs that start from delivered files. Each lands ``raw_files`` in a storage root first."""
+"""The jobs that start from delivered files or archives. Each lands them in a storage root first."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally.operators.days import run_dates
 from rooftally.plans.daily import run_days
+from rooftally.plans.delivery import read_accounts, run_delivery
 from rooftally.plans.ingest import ingest_days, validate_days
 from rooftally.plans.transform import transform_days
+from rooftally.plans.unpack import Archives, unpack_days
 from rooftally.runtime import concurrently
 from rooftally.sources.lake import Lake
 from rooftally.sources.landing import land_files
@@ -47,3 +50,20 @@ def daily_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     ranking = run_days(lake, days, mart)
     return ranking.withColumn("mart_rows", mart.read().select(F.count("*")).scalar())
+
+
+def unpack_delivered_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpack every delivered zip archive into the raw zone, and say what became of each."""
+    archives = Archives(read_table(spark, tables_dir, "delivered_archives"))
+    return unpack_days(Lake.scratch(spark, "unpack"), archives)
+
+
+def delivery_to_mart_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take each day from its zip archives into a copy of the mart, and account for every day."""
+    lake = Lake.scratch(spark, "delivery")
+    mart = CatalogMart.new_in(lake)
+    mart.append(read_table(spark, tables_dir, "mart_listings"))
+    archives = Archives(read_table(spark, tables_dir, "delivered_archives"))
+    for day in run_dates(archives.table):
+        run_delivery(spark, lake.root, day, archives, mart)
+    return read_accounts(lake)

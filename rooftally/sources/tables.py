@@ -1,11 +1,26 @@
-"""The four listing tables of a folder, each kept as ``NAME.parquet`` (a file or a folder)."""
+"""The listing tables of a folder, each kept as ``NAME.parquet`` (a file or a folder)."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, DateType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BinaryType,
+    DateType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+)
 
 from rooftally.schema import CLEAN_SCHEMA, RAW_SCHEMA, extended
 
 TABLE_SCHEMAS = {
+    "delivered_archives": extended(
+        StructType(),
+        archive_id=LongType(),
+        archive_path=StringType(),
+        run_date=DateType(),
+        landed_at=TimestampNTZType(),
+        content=BinaryType(),
+    ),
     "raw_files": extended(
         StructType(),
         file_path=StringType(),

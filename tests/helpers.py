@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
+import zipfile
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -18,11 +20,16 @@ NAN, INF = math.nan, math.inf
 DAY_1, DAY_2 = date(2024, 2, 28), date(2024, 2, 29)
 DAY_3, DAY_4 = date(2024, 3, 2), date(2024, 3, 3)
 
-_DEFAULTS = {"run_date": DAY_1, "source_file": "a.csv", "landed_at": datetime(2024, 2, 28, 5)}
+_DEFAULTS = {
+    "run_date": DAY_1,
+    "source_file": "a.csv",
+    "archive_path": "inbox/a.zip",
+    "landed_at": datetime(2024, 2, 28, 5),
+}
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    """Rows of one of the four tables. Columns that a row leaves out are null, or a default."""
+    """Rows of one of the tables. Columns that a row leaves out are null, or a default."""
     schema = to_arrow_schema(TABLE_SCHEMAS[name])
     return pa.Table.from_pylist([{**_DEFAULTS, **row} for row in rows], schema)
 
@@ -32,7 +39,7 @@ def frame(spark, name: str, rows: list[dict]) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write all four tables into ``folder``; those not given are empty."""
+    """Write all tables into ``folder``; those not given are empty."""
     folder.mkdir(exist_ok=True)
     for name in TABLE_SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
@@ -51,6 +58,14 @@ def delivery(name: str, content: bytes, day: date = DAY_1) -> dict:
     return {"file_path": f"raw/{day:%Y%m%d}/{name}", "run_date": day, "content": content}
 
 
+def zip_bytes(entries: dict[str, bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", compression) as archive:
+        for name, content in entries.items():
+            archive.writestr(name, content)
+    return packed.getvalue()
+
+
 def run_sql(tables_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:

@@ -68,6 +68,17 @@ def test_day_by_day(spark, run, lake, root, tmp_path):
     )
 
 
+def test_a_whole_delivery_and_a_summary_that_starts_from_the_mart(spark, run, root, tmp_path):
+    mart = "--mart", "houses_by_delivery", "--mart-location", tmp_path / "mart"
+    assert "[first, second]" in run("deliver", *root, "--date", DAY_2, "--inbox", tmp_path, *mart)
+    run("transform", *root, "--date", DAY_3)
+    assert "Recovered 0 of 0" in run("recover", *root, "--date", DAY_3, *mart)
+    run("summarize", *root, "--date", DAY_3, *mart, "--output", tmp_path / "summary")
+    assert spark.read.parquet(str(tmp_path / "summary")).first().objects_count == 4
+    assert run("upsert", *root, "--date", DAY_2, "--keep", 1) == ""
+    assert run("upsert", *root, "--date", DAY_3, "--keep", 1).endswith("version-0000000001\n")
+
+
 def test_backfill_and_reload(run, lake, root, tmp_path):
     assert "5 row(s)" in run("ingest", *root)
     assert "1 day(s)" in run("backfill", *root, "--last", DAY_2)
