@@ -76,7 +76,7 @@ def lists(values, bounds: np.ndarray) -> pa.ListArray:
 
 
 def structs(**fields) -> pa.StructArray:
-    return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
+    return pa.StructArray.from_arrays(list(map(pa.array, fields.values())), list(fields))
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:

@@ -104,7 +104,7 @@ def _scan(
     )
     excerpts = scanned.where(F.size("seeds") > 0).dropDuplicates(["key"])
 
-    covered = F.aggregate("tiles", F.lit(0).cast("long"), lambda total, tile: total + tile["length"])
+    covered = F.aggregate("tiles.length", F.lit(0).cast("long"), lambda total, more: total + more)
 
     @F.arrow_udf(_TILES)
     def tile(words: pa.Array, excerpt: pa.Array, places: pa.Array) -> pa.Array:
@@ -123,13 +123,17 @@ def _scan(
     return scanned.select("key"), overlaps
 
 
-def _candidates(excerpts: DataFrame, items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+def _candidates(
+    excerpts: DataFrame, items: DataFrame, min_match: int, min_coverage: float
+) -> DataFrame:
     """The pairs of ``key`` and ``item`` whose shared seeds could cover enough of the item.
 
     Template seeds would pair many documents with many items. Where they alone cover too little of
     an item, they stay out of the join, and every document is credited with them instead.
     """
-    seeds = items.select("item", F.size("words").alias("size"), F.posexplode("seeds").alias("at", "seed"))
+    seeds = items.select(
+        "item", F.size("words").alias("size"), F.posexplode("seeds").alias("at", "seed")
+    )
     holders = seeds.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
     seeds = materialize(seeds.join(holders, "seed"))
     is_template = F.col("holders") > TEMPLATE_ITEMS

@@ -46,7 +46,8 @@ def exact_duplicates(
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
-    best, best_first = (F.min, F.asc_nulls_last) if keep == "smallest" else (F.max, F.desc_nulls_last)
+    best = F.min if keep == "smallest" else F.max
+    best_first = F.asc_nulls_last if keep == "smallest" else F.desc_nulls_last
     text = F.coalesce("text", F.lit(""))
     content = F.coalesce(normalise(text), F.lit("")) if normalise else text
     runs = materialize(
@@ -64,7 +65,9 @@ def exact_duplicates(
     groups = open_runs.groupBy("content").agg(
         best("run_keep").alias("group_keep"), F.sum("run_size").alias("group_size")
     )
-    joined_up = materialize(open_runs.select("run", "content").join(groups, "content").drop("content"))
+    joined_up = materialize(
+        open_runs.join(groups, "content").select("run", "group_keep", "group_size")
+    )
     keep_id = F.coalesce("group_keep", "run_keep")
     return (
         runs.where("may_continue")

@@ -63,7 +63,8 @@ class LanguageModel:
         path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         vocabulary = read_vocabulary(path)
         labelled = docs.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
-        sample, totals = sample_per_class(labelled, F.xxhash64("doc_id", "text"), max_rows_per_language)
+        lot = F.xxhash64("doc_id", "text")
+        sample, totals = sample_per_class(labelled, lot, max_rows_per_language)
         counts = np.zeros((vocabulary.size, len(totals)))
         if totals:
             number = F.array_position(F.lit(list(totals)), F.col("label")) - 1
@@ -147,14 +148,17 @@ def _weigh_pieces(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
 
 
-def _predict(shared, languages: tuple[str, ...], log_priors: np.ndarray, texts: pa.Array) -> pa.Array:
+def _predict(
+    shared, languages: tuple[str, ...], log_priors: np.ndarray, texts: pa.Array
+) -> pa.Array:
     vocabulary, log_probabilities = Vocabulary(*shared.value[0]), shared.value[1]
     words = plain_words(texts, LETTER)
     (codes, distinct), rows = words.encode(), words.rows()
     totals = np.tile(log_priors, (len(texts), 1))
     for first in range(0, len(languages), LANGUAGES_AT_ONCE):
         table = np.ascontiguousarray(log_probabilities[:, first : first + LANGUAGES_AT_ONCE])
-        lattices = (Lattice(vocabulary, distinct[some]) for some in text_slices(distinct, LATTICE_BYTES))
+        parts = text_slices(distinct, LATTICE_BYTES)
+        lattices = (Lattice(vocabulary, distinct[part]) for part in parts)
         likelihoods = np.concatenate([lattice.log_likelihoods(table) for lattice in lattices])
         for language, column in enumerate(likelihoods.T, first):
             totals[:, language] += np.bincount(rows, column[codes], len(texts))

@@ -43,7 +43,8 @@ def build_vocabulary(pieces: Sequence[bytes]) -> Vocabulary:
 
 def read_vocabulary(path: str) -> Vocabulary:
     """Read a tiktoken rank file, which has one piece in base 64 and its rank on each line."""
-    return build_vocabulary([base64.b64decode(cell) for cell in Path(path).read_bytes().split()[::2]])
+    cells = Path(path).read_bytes().split()
+    return build_vocabulary([base64.b64decode(cell) for cell in cells[::2]])
 
 
 class Lattice:

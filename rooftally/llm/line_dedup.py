@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import small_batches, structs, text_function
-from rooftally.llm.documents import KEY, document_key, free_name, keyed_bytes, text_bytes, with_fields
+from rooftally.llm.documents import (
+    KEY,
+    document_key,
+    free_name,
+    keyed_bytes,
+    text_bytes,
+    with_fields,
+)
 from rooftally.llm.perfect_hash import PerfectHash
 from rooftally.runtime import materialize, materialize_measured
 
@@ -95,9 +102,8 @@ def drop_repeated_lines(
     index = index or LineIndex.build(docs, min_chars)
     if index.size_bytes <= max_broadcast_bytes:
         shards = {row["shard"]: row for row in index.table.toArrow().to_pylist()}
-        prober = _Prober(
-            docs.sparkSession.sparkContext.broadcast(shards), index.shards, index.min_chars, min_docs
-        )
+        shared = docs.sparkSession.sparkContext.broadcast(shards)
+        prober = _Prober(shared, index.shards, index.min_chars, min_docs)
         rewritten = with_fields(docs, text_function(prober, _REWRITTEN)(text_bytes(), _id()))
     else:
         key, lines = free_name(docs, "key"), free_name(docs, "lines")
@@ -113,7 +119,7 @@ def _id() -> Column:
 
 
 class _Lines:
-    """The lines of some texts, and for the long enough ones their ``rows``, ``numbers``, ``keys``."""
+    """Some texts, and the ``rows``, ``numbers`` and ``keys`` of their long enough lines."""
 
     def __init__(self, texts: pa.Array, min_chars: int):
         self.texts = texts.to_pylist()

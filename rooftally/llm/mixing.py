@@ -71,12 +71,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     A null language or source is a node like any other. Repeated rows are separate documents, next
     to each other in every epoch. Documents without tokens (null or empty texts) are never drawn.
     """
-    counted = docs.withColumns(
-        {
-            "domain": _look_up(F.col("source"), recipe.domains, recipe.default_domain),
-            "n_tokens": F.greatest(word_count() if tokens is None else tokens, F.lit(0)).cast("long"),
-        }
-    )
+    domain = _look_up(F.col("source"), recipe.domains, recipe.default_domain)
+    tokens = F.greatest(word_count() if tokens is None else tokens, F.lit(0)).cast("long")
+    counted = docs.withColumns({"domain": domain, "n_tokens": tokens})
     outline = materialize(counted.select("doc_id", *LEVELS, "n_tokens"))
     leaves = outline.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens"))
 

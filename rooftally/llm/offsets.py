@@ -22,7 +22,9 @@ class ShuffledOrder:
     lot: Column
     weight: Column
 
-    def with_offset(self, rows: DataFrame, name: str, outline: DataFrame | None = None) -> DataFrame:
+    def with_offset(
+        self, rows: DataFrame, name: str, outline: DataFrame | None = None
+    ) -> DataFrame:
         """Add the column ``name``: the total weight of the group's earlier rows.
 
         Rows with equal lots follow one another in the order of their ``text``, if they have one.

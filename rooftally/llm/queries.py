@@ -82,7 +82,8 @@ def jump_sharding(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.crc32(text_bytes()).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return assign_shards(described, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
+    sharded = assign_shards(described, SHARDS)
+    return sharded.withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,7 +126,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, max_bucket: int = 64
         .where(crowded | (probe <= F.col("bucket")))
         .select(fingerprint, probe.alias("bucket"))
     )
-    close = F.filter("all", lambda other: F.bit_count(other.bitwiseXOR(fingerprint)).between(1, max_distance))
+    close = F.filter(
+        "all", lambda other: F.bit_count(other.bitwiseXOR(fingerprint)).between(1, max_distance)
+    )
     links = probes.join(tables, "bucket").select(
         fingerprint.alias("node"), F.explode(close).alias("other")
     )

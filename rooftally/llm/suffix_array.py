@@ -33,7 +33,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return _merge_rest(padded, pairs, sampled[sampled < size], size)
 
 
-def _merge_rest(padded: np.ndarray, pairs: np.ndarray, sampled: np.ndarray, size: int) -> np.ndarray:
+def _merge_rest(
+    padded: np.ndarray, pairs: np.ndarray, sampled: np.ndarray, size: int
+) -> np.ndarray:
     """Merge the suffixes at 0 modulo 3 into the sorted others.
 
     After one or two symbols, any two suffixes both continue in the sample, whose order is known.

@@ -47,7 +47,8 @@ def greedy_tiles(item: list[int], doc: list[int], min_match: int) -> list[Tile]:
             length = -negated
             free = [item_free[here + step] and doc_free[there + step] for step in range(length)]
             if all(free):
-                item_free[here : here + length] = doc_free[there : there + length] = [False] * length
+                item_free[here : here + length] = [False] * length
+                doc_free[there : there + length] = [False] * length
                 tiles.append(Tile(here, there, length))
                 continue
             # A longer tile has taken part of the match; what is left of it competes again.

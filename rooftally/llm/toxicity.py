@@ -49,7 +49,8 @@ class ChanceLaw:
 
     def evidence(self, found: Column) -> Column:
         """The logarithm of one plus the passages' total surprise."""
-        return F.log1p(F.aggregate(self.passages(found), F.lit(0.0), lambda t, s: t + s["surprise"]))
+        surprises = self.passages(found)["surprise"]
+        return F.log1p(F.aggregate(surprises, F.lit(0.0), lambda total, more: total + more))
 
 
 @dataclass(frozen=True)

@@ -105,7 +105,7 @@ def test_the_query_flags_every_quoted_item_and_little_else(spark, sample_dir):
     items = [plain(row.text) for row in corpus_table(spark, sample_dir, "benchmark").collect()]
     texts = {row.doc_id: plain(row.text) for row in corpus_table(spark, sample_dir).collect()}
     quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
-    flags = {row.doc_id: row.contaminated for row in benchmark_contamination(spark, sample_dir).collect()}
+    flags = dict(row[:2] for row in benchmark_contamination(spark, sample_dir).collect())
     assert flags.keys() == texts.keys()
     assert quoting and all(flags[doc_id] for doc_id in quoting)
     assert sum(flags.values()) < len(quoting) + 0.02 * len(texts)

@@ -39,7 +39,8 @@ def test_groups_that_span_ranges_and_batches_are_joined_up(spark):
 
 
 def test_exactly_one_row_of_each_normalised_text_stays(spark):
-    rows = [(3, "A  b"), (2, "a B\n"), (2, "a b"), (5, "c"), (5, "c"), (None, "d"), (7, None), (6, " ")]
+    rows = [(3, "A  b"), (2, "a B\n"), (2, "a b"), (5, "c"), (5, "c")]
+    rows += [(None, "d"), (7, None), (6, " ")]
     docs = documents(spark, rows)
     kept = drop_exact_duplicates(docs, normalise=fold_case_and_spaces)
     assert kept.columns == docs.columns

@@ -30,7 +30,9 @@ LEAVES = [
         (Recipe(tokens=1030), [390, 10, 400, 30, 200, 0]),
         (Recipe(tokens=10**6, max_epochs=1.5), [1500, 15, 1500, 45, 300, 0]),
         (
-            Recipe(tokens=101, domain_weights=Weights({"web": 1}, 0), lang_weights=Weights({"en": 2})),
+            Recipe(
+                tokens=101, domain_weights=Weights({"web": 1}, 0), lang_weights=Weights({"en": 2})
+            ),
             [57, 10, 34, 0, 0, 0],
         ),
     ],

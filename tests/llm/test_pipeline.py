@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
     docs, civil, distinct, unseen, mixed, sharded = tables
 
     labels = corpus_table(spark, sample_dir, "labels")
-    toxic, clean, dropped = ids(labels.where("toxic = 1")), ids(labels.where("toxic = 0")), ids(docs) - ids(civil)
+    toxic, clean = ids(labels.where("toxic = 1")), ids(labels.where("toxic = 0"))
+    dropped = ids(docs) - ids(civil)
     assert len(dropped & toxic) >= 0.8 * len(toxic)
     assert len(dropped & clean) <= 0.01 * len(clean)
 
@@ -52,7 +53,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
 def test_empty_and_odd_tables_pass_every_stage(spark, sample_dir, rows):
     *_, sharded = stage_by_stage(spark, documents(spark, rows), sample_dir)
     kept = sharded.collect()
-    firsts = {first for _, fingerprint, first in plain_groups([row[:2] for row in rows]) if fingerprint}
+    groups = plain_groups([row[:2] for row in rows])
+    firsts = {first for _, fingerprint, first in groups if fingerprint}
     assert bool(kept) == bool(rows)
     assert {row.doc_id for row in kept} <= firsts
     assert all(row[:4] in rows and row.epoch == "other" for row in kept)

@@ -32,7 +32,8 @@ def test_same_rows_as_sql(request, spark, name, tables):
         connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
         expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table()
     found = getattr(queries, name)(spark, folder).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
 
 
@@ -47,7 +48,8 @@ def test_suffix_array_digests_describe_the_kept_bytes(spark, odd_dir):
 
 @pytest.mark.parametrize("query", [queries.source_mixture, queries.jump_sharding])
 def test_mixing_and_sharding_stay_in_the_jvm(spark, sample_dir, query):
-    assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|SinglePartition", plan(query(spark, sample_dir)))
+    shown = plan(query(spark, sample_dir))
+    assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|SinglePartition", shown)
 
 
 def test_probing_a_small_line_index_shuffles_nothing(spark, sample_dir):

@@ -38,9 +38,11 @@ def plain_result(rows, split, window: int) -> list[tuple]:
     texts = [split((text or "").encode()) for _, text in rows]
     result = []
     for (doc_id, _), text, marks in zip(rows, texts, covered(texts, window)):
-        runs = [list(run) for is_marked, run in groupby(range(len(text)), marks.__getitem__) if is_marked]
+        runs = groupby(range(len(text)), marks.__getitem__)
+        marked = (list(run) for is_marked, run in runs if is_marked)
+        spans = [(run[0], run[-1] + 1) for run in marked]
         kept = list(compress(text, [not mark for mark in marks]))
-        result.append((doc_id, len(text), sum(marks), [(run[0], run[-1] + 1) for run in runs], kept))
+        result.append((doc_id, len(text), sum(marks), spans, kept))
     return result
 
 
@@ -49,9 +51,14 @@ def words(text: bytes) -> tuple:
 
 
 def compare(spark, rows, unit: str, window: int, **options) -> None:
-    remove, split = {"bytes": (drop_repeated_bytes, bytes), "words": (drop_repeated_words, words)}[unit]
+    remove = drop_repeated_bytes if unit == "bytes" else drop_repeated_words
+    split = bytes if unit == "bytes" else words
+
+    def kept(row) -> list:
+        return list(row.kept if unit == "bytes" else words(row.text.encode()))
+
     found = [
-        (*row[:3], list(map(tuple, row.spans)), list(row.kept if unit == "bytes" else words(row.text.encode())))
+        (*row[:3], list(map(tuple, row.spans)), kept(row))
         for row in remove(documents(spark, rows), window, **options).collect()
     ]
     assert_same_rows(found, plain_result(rows, split, window))
@@ -64,7 +71,7 @@ def block_of(pieces: list[list[int]]) -> Block:
 
 
 @thorough
-@given(st.lists(st.sampled_from([1, 2, 2**31 - 1]), max_size=70) | st.lists(st.just(1), max_size=70))
+@given(st.lists(st.sampled_from([1, 2, 2**31 - 1])) | st.integers(0, 70).map(lambda n: [1] * n))
 def test_suffixes_are_sorted(text):
     expected = sorted(range(len(text)), key=lambda start: text[start:])
     assert suffix_array(np.array(text, np.int64)).tolist() == expected
@@ -90,7 +97,7 @@ def test_a_repeat_across_two_short_factors_is_found():
 
 
 @thorough
-@given(texts=st.lists(st.lists(st.integers(0, 1), max_size=60), max_size=5), window=st.integers(1, 13))
+@given(st.lists(st.lists(st.integers(0, 1), max_size=60), max_size=5), st.integers(1, 13))
 def test_every_window_is_in_one_piece_and_equal_ones_share_a_seed(texts, window):
     symbols, bounds = np.array(sum(texts, []), np.uint8), bounds_of(list(map(len, texts)))
     with pytest.MonkeyPatch.context() as patch:
@@ -104,7 +111,8 @@ def test_every_window_is_in_one_piece_and_equal_ones_share_a_seed(texts, window)
         assert recurs or len(set(own)) == len(own)
         assert window <= end - start < 2 * window
     rows = range(len(texts))
-    assert dealt == [(row, at) for row in rows for at in range(bounds[row], bounds[row + 1] - window + 1)]
+    limits = bounds[1:] - window + 1
+    assert dealt == [(row, at) for row in rows for at in range(bounds[row], limits[row])]
 
 
 @pytest.mark.parametrize(("unit", "window"), [("bytes", 400), ("words", 35)])

@@ -34,7 +34,7 @@ def groups_of(nodes, links) -> dict:
 def plain_groups(rows) -> list[tuple]:
     prints = [plain_fingerprint(text) for _, text in rows]
     places = range(len(rows))
-    close = (pair for pair in combinations(places, 2) if distance(*map(prints.__getitem__, pair)) <= 2)
+    close = ((a, b) for a, b in combinations(places, 2) if distance(prints[a], prints[b]) <= 2)
     groups = groups_of(places, close)
     return [
         (doc_id, prints[at], min({rows[other][0] for other in groups[at]} - {None}, default=None))
@@ -42,13 +42,16 @@ def plain_groups(rows) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize(("max_distance", "max_bucket"), [(0, 64), (1, 2), (2, 999), (2, 3), (2, 0), (3, 3)])
+@pytest.mark.parametrize(
+    ("max_distance", "max_bucket"), [(0, 64), (1, 2), (2, 999), (2, 3), (2, 0), (3, 3)]
+)
 def test_links_connect_what_all_close_pairs_would(spark, max_distance, max_bucket):
     pick = random.Random(max_distance)
     prints = [0, 2**64 - 1, *(pick.getrandbits(64) for _ in range(10))]
     for _ in range(300):
         bits = pick.choice([range(64), range(32), range(32, 64)])
-        prints.append(pick.choice(prints) ^ sum(1 << b for b in pick.sample(bits, pick.randint(1, 4))))
+        flipped = pick.sample(bits, pick.randint(1, 4))
+        prints.append(pick.choice(prints) ^ sum(1 << bit for bit in flipped))
     prints = {value - 2**63 for value in prints}
     rows = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
 

@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import pytest
 from hypothesis import given, settings
@@ -19,11 +19,12 @@ LABELS = "doc_id long, toxic int"
 
 def plain_segments(scores: list[int], start: int, end: int) -> list[tuple]:
     """The best segment, the shortest of equals, and then those to its left and right."""
-    spans = [(a, b) for a in range(start, end) for b in range(a + 1, end + 1) if sum(scores[a:b]) > 0]
+    spans = [(a, b) for a, b in combinations(range(start, end + 1), 2) if sum(scores[a:b]) > 0]
     if not spans:
         return []
     a, b = max(spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]))
-    return [*plain_segments(scores, start, a), (a, b, sum(scores[a:b])), *plain_segments(scores, b, end)]
+    best = a, b, sum(scores[a:b])
+    return [*plain_segments(scores, start, a), best, *plain_segments(scores, b, end)]
 
 
 @settings(max_examples=500, deadline=None, database=None)
