@@ -71,19 +71,37 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     A null language or source is a node like any other. Repeated rows are separate documents, next
     to each other in every epoch. Documents without tokens (null or empty texts) are never drawn.
     """
-    domain = _look_up(F.col("source"), recipe.domains, recipe.default_domain)
-    tokens = F.greatest(word_count() if tokens is None else tokens, F.lit(0)).cast("long")
-    counted = docs.withColumns({"domain": domain, "n_tokens": tokens})
-    outline = materialize(counted.select("doc_id", *LEVELS, "n_tokens"))
-    leaves = outline.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens"))
+    counted, outline = _count_tokens(docs, tokens)
+    return _draw(counted, outline, recipe)
 
+
+def mixture_manifest(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
+    """The rows of ``mix_sources`` without texts and extra columns, from one pass over ``docs``."""
+    _, outline = _count_tokens(docs, tokens)
+    return _draw(outline, outline, recipe)
+
+
+def _count_tokens(docs: DataFrame, tokens: Column | None) -> tuple[DataFrame, DataFrame]:
+    """The documents with their ``n_tokens``, and a stored table of all that the draw needs."""
+    tokens = word_count() if tokens is None else tokens
+    counted = docs.withColumn("n_tokens", F.greatest(tokens, F.lit(0)).cast("long"))
+    return counted, materialize(counted.select("doc_id", "lang", "source", "n_tokens"))
+
+
+def _draw(counted: DataFrame, outline: DataFrame, recipe: Recipe) -> DataFrame:
+    leaves = (
+        outline.groupBy("lang", "source")
+        .agg(F.sum("n_tokens").alias("tokens"))
+        .withColumn("domain", _look_up(F.col("source"), recipe.domains, recipe.default_domain))
+    )
     leaf, plan, offset = (free_name(counted, hint) for hint in ("leaf", "plan", "offset"))
     plans = materialize(
         leaf_budgets(leaves, recipe)
         .where("budget > 0")
         .select(
-            F.struct(*LEVELS).alias(leaf),
+            F.struct("lang", "source").alias(leaf),
             F.struct(
+                "domain",
                 "budget",
                 F.expr("budget div tokens").cast("int").alias("whole_epochs"),
                 F.expr("budget % tokens").alias("rest"),
@@ -92,7 +110,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     )
 
     def planned(rows: DataFrame) -> DataFrame:
-        return rows.join(plans, F.struct(*LEVELS) == F.col(leaf))
+        return rows.join(plans, F.struct("lang", "source") == F.col(leaf))
 
     # Whole epochs take every document, so only the order of the one after them has to be known.
     whole_epochs = F.col(plan)["whole_epochs"]
@@ -103,7 +121,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     return (
         last_epoch.with_offset(planned(counted), offset, planned(outline))
         .withColumn("epoch", F.explode(epochs))
-        .withColumn("leaf_budget", F.col(plan)["budget"])
+        .withColumns({"domain": F.col(plan)["domain"], "leaf_budget": F.col(plan)["budget"]})
         .drop(leaf, plan, offset)
     )
 

@@ -27,7 +27,7 @@ class ShuffledOrder:
     ) -> DataFrame:
         """Add the column ``name``: the total weight of the group's earlier rows.
 
-        Rows with equal lots follow one another in the order of their ``text``, if they have one.
+        Rows with equal lots follow one another by weight, then by their ``text`` if they have one.
         ``outline`` may hold the same rows in a form that is cheaper to read.
         """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -49,7 +49,8 @@ class ShuffledOrder:
         )
 
         tie = F.xxhash64("text") if "text" in rows.columns else F.lit(0)
-        working = {cell_name: cell, lot_name: F.array(self.lot, tie), weight_name: self.weight}
+        lot = F.array(self.lot, self.weight, tie)
+        working = {cell_name: cell, lot_name: lot, weight_name: self.weight}
         so_far = (
             Window.partitionBy(cell_name)
             .orderBy(lot_name)

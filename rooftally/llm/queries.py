@@ -12,7 +12,7 @@ from rooftally.llm.documents import SPACE_CLASS, text_bytes
 from rooftally.llm.exact_dedup import exact_duplicates
 from rooftally.llm.language_id import LanguageModel
 from rooftally.llm.line_dedup import drop_repeated_lines
-from rooftally.llm.mixing import Recipe, Weights, mix_sources
+from rooftally.llm.mixing import Recipe, Weights, mixture_manifest
 from rooftally.llm.sharding import assign_shards, shard_of
 from rooftally.llm.simhash import near_duplicate_groups
 from rooftally.llm.substring_dedup import drop_repeated_words
@@ -69,7 +69,7 @@ def suffix_array_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents of the training mixture, once for each epoch in which they are read."""
-    return mix_sources(corpus_table(spark, tables_dir), TRAINING_MIX).select(
+    return mixture_manifest(corpus_table(spark, tables_dir), TRAINING_MIX).select(
         "doc_id", "domain", "lang", "source", "epoch", "n_tokens", "leaf_budget"
     )
 

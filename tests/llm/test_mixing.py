@@ -6,9 +6,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from rooftally.llm.mixing import Recipe, Weights, leaf_budgets, mix_sources
+from rooftally.llm.mixing import Recipe, Weights, leaf_budgets, mix_sources, mixture_manifest
 from rooftally.llm.queries import TRAINING_MIX, corpus_table, source_mixture
-from tests.helpers import tuples
+from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpus import awkward_rows, documents
 
 LEAVES = [
@@ -101,6 +101,13 @@ def test_odd_rows_are_drawn_once_per_epoch_unless_they_are_empty(spark):
     assert mix_sources(docs.limit(0), Recipe()).isEmpty()
 
 
+def test_the_manifest_lists_the_rows_of_the_mixture_even_if_ids_repeat(spark):
+    docs = documents(spark, [(n % 3 or None, "word " * n) for n in range(40)])
+    manifest = mixture_manifest(docs, Recipe(share=0.5))
+    assert 390 <= sum(row.n_tokens for row in manifest.collect()) < 390 + 39
+    assert_same_rows(mix_sources(docs, Recipe(share=0.5)).select(*manifest.columns), manifest)
+
+
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="not negative"):
         Weights({"web": -1})
