@@ -5,13 +5,16 @@ tables. All but the last return the columns that they were given, with texts unc
 null texts, repeated rows and empty tables are treated as the stage's operator says.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.llm.decontamination import drop_contaminated
 from rooftally.llm.mixing import mix_sources
 from rooftally.llm.queries import CONTAMINATION, NEAR_DUPLICATES, SHARDS, TRAINING_MIX, corpus_table
-from rooftally.llm.sharding import assign_shards
+from rooftally.llm.sharding import assign_shards, write_shards
 from rooftally.llm.simhash import drop_near_duplicates
 from rooftally.llm.toxicity import ToxicityModel
 from rooftally.runtime import materialize
@@ -59,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """The master and ``spark.checkpoint.dir`` come from Spark's own configuration."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    args = parser.parse_args(argv)
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
+    write_shards(run(builder.getOrCreate(), args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
