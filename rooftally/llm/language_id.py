@@ -9,6 +9,7 @@ spans two of those, so each distinct word of a batch is scored only once.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from functools import partial
 from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from rooftally.llm.lattice import Lattice, Vocabulary, read_vocabulary
 from rooftally.llm.training import sample_per_class
 from rooftally.llm.words import LETTER, plain_words
 from rooftally.runtime import materialize
+from rooftally.sources.filesystem import Folder
 
 UNDETERMINED = "und"
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -37,6 +40,8 @@ SMOOTHING = 0.01
 LATTICE_BYTES = 2**18
 LANGUAGES_AT_ONCE = 8
 
+_TABLE, _NOTE = "languages", "vocabulary.json"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -102,6 +107,23 @@ class LanguageModel:
         has_letter = F.col("text").rlike(r"\p{L}")
         return with_fields(docs, F.when(has_letter, predict(valid_text())).otherwise(unknown))
 
+    def save(self, folder: Folder) -> None:
+        """Keep the model in a new folder, with all of the vocabulary that it needs."""
+        rows = zip(self.languages, self.log_priors.tolist(), self.log_probabilities.T.tolist())
+        schema = "lang string, log_prior double, log_probabilities array<float>"
+        folder.spark.createDataFrame(list(rows), schema).write.parquet((folder / _TABLE).path)
+        steps, piece_at_node, size = self.vocabulary
+        folder.write_note(_NOTE, json.dumps([steps.tolist(), piece_at_node.tolist(), size]))
+
+    @classmethod
+    def load(cls, folder: Folder) -> LanguageModel:
+        steps, piece_at_node, size = json.loads(folder.read_note(_NOTE))
+        vocabulary = Vocabulary(pd.Index(steps), np.array(piece_at_node, np.int32), size)
+        table = folder.spark.read.parquet((folder / _TABLE).path).toArrow().sort_by("lang")
+        cells = table["log_probabilities"].combine_chunks().flatten().to_numpy()
+        languages, log_priors = tuple(table["lang"].to_pylist()), table["log_prior"].to_numpy()
+        return cls(vocabulary, languages, log_priors, cells.reshape(-1, size).T)
+
 
 def _normalise(counts: np.ndarray) -> np.ndarray:
     smoothed = counts + SMOOTHING

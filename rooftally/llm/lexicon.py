@@ -38,7 +38,7 @@ MIN_SHARE = 1e-6
 RESOLUTION = 2.0**-12
 
 _COUNTS = [f"{kind}_{fold}" for fold in range(FOLDS) for kind in ("clean", "toxic")]
-_ENTRIES = pa.schema({"letters": pa.int32(), "stem": pa.string(), "log_odds": pa.float64()})
+ENTRIES = pa.schema({"letters": pa.int32(), "stem": pa.string(), "log_odds": pa.float64()})
 
 
 class Lexicon(NamedTuple):
@@ -47,7 +47,7 @@ class Lexicon(NamedTuple):
     ``drift`` is added to every word's score, and is all that an ordinary word scores.
     """
 
-    entries: pa.Table = _ENTRIES.empty_table()
+    entries: pa.Table = ENTRIES.empty_table()
     drift: float = -RESOLUTION
 
 
@@ -94,7 +94,7 @@ def learn_lexicons(examples: DataFrame) -> list[Lexicon]:
         own = found.filter(pc.equal(found["lexicon"], number))
         # What toxic text spends on marked words, it lacks in ordinary ones.
         excess = min(max(own["excess"].to_numpy().sum(), 4 * RESOLUTION), 0.5)
-        lexicons.append(Lexicon(own.select(_ENTRIES.names).combine_chunks(), math.log1p(-excess)))
+        lexicons.append(Lexicon(own.select(ENTRIES.names).combine_chunks(), math.log1p(-excess)))
     return lexicons
 
 

@@ -9,9 +9,10 @@ surprises of a document's significant passages are added up and calibrated to a
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import bounds_of, lists, structs, text_function
 from rooftally.llm.documents import valid_text, with_fields
-from rooftally.llm.lexicon import FOLDS, Lexicon, learn_lexicons, word_scores
+from rooftally.llm.lexicon import ENTRIES, FOLDS, Lexicon, learn_lexicons, word_scores
 from rooftally.llm.training import sample_per_class
 from rooftally.llm.words import plain_words
 from rooftally.runtime import materialize, materialize_measured
+from rooftally.sources.filesystem import Folder
 
+_NOTE = "toxicity_model.json"
 _SEGMENTS = "n_words long, segments array<struct<start: long, end: long, log_odds: double>>"
 
 
@@ -100,16 +103,6 @@ class ToxicityModel:
         histogram = scanned.groupBy("label", evidence).count().collect()
         return cls(lexicon, law, *_fit_curve(np.array(sorted(histogram)), totals))
 
-    def verdict(self, spark: SparkSession) -> Column:
-        """A struct of ``score``, ``predicted`` and ``passages`` for the column ``text``."""
-        found = _segments(spark, [self.lexicon], valid_text(), F.lit(0))
-        score = 1 / (1 + F.exp(-self.intercept - self.slope * self.law.evidence(found)))
-        return F.struct(
-            score.alias("score"),
-            (score >= 0.5).cast("int").alias("predicted"),
-            self.law.passages(found).alias("passages"),
-        )
-
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with its ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and ``passages``.
 
@@ -118,11 +111,37 @@ class ToxicityModel:
         many as strong are expected by chance. Null and empty texts have no passage and the lowest
         score. Nothing is shuffled.
         """
-        return with_fields(docs, self.verdict(docs.sparkSession))
+        return with_fields(docs, self._rating(docs.sparkSession))
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
         """The rows that are not predicted to be toxic, with their columns unchanged."""
-        return docs.where(self.verdict(docs.sparkSession)["predicted"] == 0)
+        return docs.where(self._rating(docs.sparkSession)["predicted"] == 0)
+
+    def save(self, folder: Folder) -> None:
+        """Keep the model in a new folder, as JSON in which its words can be reviewed."""
+        fields = {
+            "law": asdict(self.law),
+            "curve": [self.intercept, self.slope],
+            "drift": self.lexicon.drift,
+            "entries": self.lexicon.entries.to_pylist(),
+        }
+        folder.write_note(_NOTE, json.dumps(fields, ensure_ascii=False))
+
+    @classmethod
+    def load(cls, folder: Folder) -> ToxicityModel:
+        fields = json.loads(folder.read_note(_NOTE))
+        lexicon = Lexicon(pa.Table.from_pylist(fields["entries"], ENTRIES), fields["drift"])
+        return cls(lexicon, ChanceLaw(**fields["law"]), *fields["curve"])
+
+    def _rating(self, spark: SparkSession) -> Column:
+        """A struct of ``score``, ``predicted`` and ``passages`` for the column ``text``."""
+        found = _segments(spark, [self.lexicon], valid_text(), F.lit(0))
+        score = 1 / (1 + F.exp(-self.intercept - self.slope * self.law.evidence(found)))
+        return F.struct(
+            score.alias("score"),
+            (score >= 0.5).cast("int").alias("predicted"),
+            self.law.passages(found).alias("passages"),
+        )
 
 
 def maximal_segments(peaks: Iterable[tuple[int, float, float]]) -> list[tuple[int, int, float]]:

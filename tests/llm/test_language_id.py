@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from rooftally.llm.language_id import LanguageModel
 from rooftally.llm.lattice import Lattice, build_vocabulary
 from rooftally.llm.queries import corpus_table, in_fold, language_predictions
+from rooftally.sources.filesystem import Folder
+from tests.helpers import assert_same_rows
 from tests.llm.corpus import awkward_rows, documents, prose
 
 PIECES = [b" ", b"a", b"b", b" a", b"ab", b"ba", b"abab", b" bbb"]
@@ -78,6 +80,12 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     assert model.identify(documents(spark, [])).isEmpty()
 
 
+def test_a_saved_model_gives_the_same_answers(spark, model, tmp_path):
+    folder, docs = Folder(spark, str(tmp_path)), documents(spark, [(1, "a"), (2, "lol"), (3, "до")])
+    model.save(folder)
+    assert_same_rows(LanguageModel.load(folder).identify(docs), model.identify(docs))
+
+
 def test_a_model_of_an_empty_table_determines_nothing(spark):
     model = LanguageModel.fit(documents(spark, []))
     assert model.identify(documents(spark, [(1, "text")])).first().lang_pred == "und"

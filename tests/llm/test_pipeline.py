@@ -24,7 +24,7 @@ def ids(table) -> Counter:
     return Counter(row.doc_id for row in table.select("doc_id").collect())
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
+def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
     tables = stage_by_stage(spark, corpus_table(spark, sample_dir), sample_dir)
     docs, civil, distinct, unseen, mixed, sharded = tables
 
@@ -46,7 +46,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
 
     assert_same_rows(sharded.drop("shard", "slot"), mixed)
     assert_gapless(sharded.collect())
-    assert_same_rows(corpus_pipeline.run(spark, sample_dir), sharded)
+
+    corpus_pipeline.main(["--tables", sample_dir, "--output", f"{tmp_path}/shards"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/shards").select(*sharded.columns), sharded)
 
 
 @pytest.mark.parametrize("rows", [[], [(*row, None, None) for row in awkward_rows()]])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rooftally.llm.queries import corpus_table, in_fold, toxicity_scores
 from rooftally.llm.toxicity import ToxicityModel, maximal_segments
+from rooftally.sources.filesystem import Folder
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import awkward_rows, documents, prose
 
@@ -36,7 +37,8 @@ def test_one_scan_finds_all_maximal_segments(scores):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def model(spark, tmp_path_factory):
+    """A model that has been saved and loaded again."""
     pick, rows, labels = random.Random(8), [], []
     for doc_id in range(1000, 1400):
         words = prose(doc_id, pick.randint(30, 200)).split()
@@ -46,7 +48,11 @@ def model(spark):
         labels.append((doc_id, int(doc_id % 5 == 0)))
     labels += [(1, 0), (2, 1), (7, 0), (7, 0), (8, None), (None, 1), (99_999, 1)]
     docs = documents(spark, rows + awkward_rows())
-    return ToxicityModel.fit(docs, spark.createDataFrame(labels, LABELS), max_rows_per_class=250)
+    fitted = ToxicityModel.fit(docs, spark.createDataFrame(labels, LABELS), max_rows_per_class=250)
+    folder = Folder(spark, str(tmp_path_factory.mktemp("toxicity")))
+    fitted.save(folder)
+    assert ToxicityModel.load(folder) == fitted
+    return ToxicityModel.load(folder)
 
 
 def test_every_passage_is_found_however_long_the_text(spark, model):
