@@ -109,7 +109,8 @@ class RawFiles:
             blocks = in_blocks(accepted.where(is_cut), BLOCK_BYTES, self.tasks)
             ranges = union_all([ranges, between_records(blocks, self.zone)])
         spread = ranges.repartition(self.tasks, "location", "start")
-        return parse_records(spread, self.zone, LISTING_COLUMNS)
+        # In order of location the days stay apart, so a filter on one skips the others in a cache.
+        return parse_records(spread.sortWithinPartitions("location"), self.zone, LISTING_COLUMNS)
 
 
 def list_days(lake: Lake, days: Sequence[date]) -> DataFrame:
