@@ -24,7 +24,8 @@ class Pieces(NamedTuple):
 def cut_pieces(symbols: np.ndarray, bounds: np.ndarray, window: int) -> Pieces:
     """Deal each window of the texts between ``bounds`` to exactly one piece.
 
-    A window's seed is the smallest hash of any third of it. No piece is two windows long.
+    A window's seed is the smallest hash of any third of it. No piece is two windows long. A text is
+    cut alike whatever stands beside it.
     """
     gram = max(window // 3, 1)
     choices = window - gram + 1
@@ -36,6 +37,10 @@ def cut_pieces(symbols: np.ndarray, bounds: np.ndarray, window: int) -> Pieces:
         firsts = np.flatnonzero(starts_run(smallest))
         runs.append((origin + firsts, smallest[firsts], _recurs(smallest[firsts], grams)))
     run_starts, seeds, recurs = map(np.concatenate, zip(*runs))
+    # A run that was hashed in several parts is one run, of which nothing is known as a whole.
+    is_first_part = starts_run(seeds)
+    recurs[:-1] |= ~is_first_part[1:]
+    run_starts, seeds, recurs = (values[is_first_part] for values in (run_starts, seeds, recurs))
 
     # Windows that would reach beyond their text begin at its limit.
     limits = np.maximum(bounds[1:] - window + 1, bounds[:-1])

@@ -112,6 +112,10 @@ def test_every_window_is_in_one_piece_and_equal_ones_share_a_seed(texts, window)
         assert window <= end - start < 2 * window
     rows = range(len(texts))
     limits = bounds[1:] - window + 1
+    for row in rows:
+        text = symbols[bounds[row] : bounds[row + 1]]
+        alone = minimizers.cut_pieces(text, bounds_of([len(text)]), window)
+        assert (alone.starts + bounds[row]).tolist() == pieces.starts[pieces.rows == row].tolist()
     assert dealt == [(row, at) for row in rows for at in range(bounds[row], limits[row])]
 
 
