@@ -38,12 +38,13 @@ def load_days(lake: Lake, days: Sequence[date], mart: Mart) -> tuple[int, int]:
 
     Returns how many rows they held, and how many of those were appended.
     """
+    seen = Observation()
+    counts = F.count("*").alias("rows"), F.count_if(fits_mart()).alias("fitting")
     with persisted(read_staged(lake, days)) as staged:
-        rows, fitting = staged.select(F.count("*"), F.count_if(fits_mart())).first()
         # The append is the one step that cannot be repeated, so it comes last.
-        quarantine_rows(lake, staged, days)
+        quarantine_rows(lake, staged.observe(seen, *counts), days)
         mart.append(staged.where(fits_mart()))
-    return rows, fitting
+    return seen.get["rows"], seen.get["fitting"]
 
 
 def unfit_rows(staged: DataFrame) -> DataFrame:

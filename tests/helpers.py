@@ -3,7 +3,7 @@
 import io
 import math
 import zipfile
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -87,6 +87,12 @@ def setting(spark, key: str, value: str):
             spark.conf.set(key, before)
 
 
+def plan(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as shown:
+        rows.explain(mode)
+    return shown.getvalue()
+
+
 def tuples(rows) -> list[tuple]:
     """The rows of a DataFrame, an Arrow table or a list."""
     if isinstance(rows, DataFrame):

@@ -70,7 +70,7 @@ def test_every_archive_gets_the_first_status_that_applies(spark, lake):
             {"content": spoiled({"дома/№ 1, a+b.csv": b"1", "z": b"sound"})},
             unpacked("дома/№ 1, a+b.csv", b"1", ignored=1),
         ),
-        ({"content": stored({"Q.csv": b""}).replace(b"Q.c", b"\x81.c")}, unpacked("ü.csv", b"")),
+        ({"content": stored({"Q.csv": b"2"}).replace(b"Q.c", b"\x81.c")}, unpacked("ü.csv", b"2")),
         ({"content": b""}, damaged),
         ({"content": b"no zip at all" * 200}, damaged),
         ({"content": stored({"b.csv": b"1"})[:-9]}, damaged),

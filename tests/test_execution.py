@@ -1,8 +1,6 @@
 """What Spark makes of the queries: the properties that small tables would never miss."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,18 +15,12 @@ from rooftally.runtime import CHECKPOINT_SETTING, materialize
 from rooftally.sources.landing import land_files
 from rooftally.sources.mart import CatalogMart
 from rooftally.sources.tables import read_table
-from tests.helpers import DAY_1, DAY_2, assert_same_rows, csv_bytes, delivery, frame, setting
+from tests.helpers import DAY_1, DAY_2, assert_same_rows, csv_bytes, delivery, frame, plan, setting
 
 # The JVM interprets a method of more bytes than this instead of compiling it.
 LARGEST_COMPILED_METHOD = 8000
 
 
-def plan(rows, mode: str = "formatted") -> str:
-    with redirect_stdout(io.StringIO()) as shown:
-        rows.explain(mode)
-    return shown.getvalue()
-
-
 def count_nodes(rows, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan(rows), re.MULTILINE))
 

@@ -11,8 +11,7 @@ from rooftally.runtime import unique_name
 from rooftally.schema import LISTING_COLUMNS, SchemaMismatch
 from rooftally.sources.database import DatabaseMart
 from rooftally.sources.mart import CatalogMart, clustered_by_house
-from tests.helpers import assert_same_rows, frame, setting, tuples
-from tests.test_execution import plan
+from tests.helpers import assert_same_rows, frame, plan, setting, tuples
 
 ROWS = [
     {"house_id": 0, "region": "", "address": " a\n", "square": 1e-300},
