@@ -67,17 +67,24 @@ def near_duplicate_groups(
         docs.select(document_key().alias("key"), simhash(shingle_words).alias("fingerprint"))
     )
     rank = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
+    distinct = materialize(
+        prints.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
+    )
 
     links = close_pairs(distinct.select("fingerprint"), max_distance, max_bucket)
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     firsts = components.join(distinct, "fingerprint").groupBy("component")
     linked = lookup(components, firsts.agg(F.min("first").alias("best")), ["component"])
-    leaders = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("best", "first")["key"].alias("leader")
+    # Most documents are alone, and lead themselves without being looked up.
+    leaders = materialize(
+        distinct.join(linked, "fingerprint", "left")
+        .where("rows > 1 OR best IS NOT NULL")
+        .select("fingerprint", F.coalesce("best", "first")["key"].alias("leader"))
     )
-    return lookup(prints, leaders, ["fingerprint"]).select(
-        "key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"), "leader"
+    return (
+        lookup(prints, leaders, ["fingerprint"], "left")
+        .withColumn("leader", F.coalesce("leader", "key"))
+        .select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"), "leader")
     )
 
 
