@@ -13,7 +13,6 @@ A seed with too many pieces for one block is not sent to one. Its distinct piece
 into single windows, which Spark counts. Nothing is sampled or capped on either way.
 """
 
-import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,7 +20,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import (
@@ -43,6 +43,7 @@ from rooftally.runtime import materialize, materialize_measured
 # Blocks are closed at the first new seed after this many bytes of pieces.
 BLOCK_BYTES = 2**19
 
+_PIECES = f"seed long, key {KEY}, start long, windows long, text binary"
 _SPANS = f"key {KEY}, start long, end long"
 
 
@@ -73,7 +74,7 @@ class RepeatRemover:
             raise ValueError("a window needs at least one unit")
 
     def remove(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_units``, ``n_removed``, the removed ``spans``, the ``kept`` bytes.
+        """Per row: ``doc_id``, ``n_units``, ``n_removed``, removed ``spans`` and ``kept`` bytes.
 
         Both joins with the texts have the same key and columns, so Spark shuffles them only once.
         """
@@ -82,11 +83,12 @@ class RepeatRemover:
         pieces = texts.join(shared, "key")
 
         def pieces_of(seeds: str) -> DataFrame:
-            wanted = pieces.where(F.size(seeds) > 0).select("key", "text", F.col(seeds).alias("seeds"))
-            return wanted.mapInArrow(self._extract, f"seed long, key {KEY}, start long, text binary")
+            wanted = pieces.select("key", "text", F.col(seeds).alias("seeds"))
+            return wanted.where(F.size("seeds") > 0).mapInArrow(self._extract, _PIECES)
 
         spans = (
             pieces_of("seeds")
+            .drop("windows")
             .repartition("seed")
             .sortWithinPartitions("seed")
             .mapInArrow(self._search_blocks, _SPANS)
@@ -101,12 +103,14 @@ class RepeatRemover:
         )
 
     def _shared_seeds(self, texts: DataFrame) -> tuple[DataFrame, bool]:
-        """Per ``key``, its repeated ``seeds`` and ``crowded_seeds``; and whether any are crowded."""
+        """Per ``key``, its repeated ``seeds`` and ``crowded_seeds``; and if any are crowded."""
         listed = materialize(texts.mapInArrow(self._list_seeds, f"key {KEY}, seeds array<long>"))
         seeds = listed.select("key", F.explode("seeds").alias("seed"))
+        # Stored, since Spark splits a skewed join only if no side comes straight from a grouping.
+        counts = materialize(seeds.groupBy("seed").count().where("count > 1"))
         crowded = F.col("count") > self.max_pieces
         return materialize_measured(
-            seeds.join(seeds.groupBy("seed").count().where("count > 1"), "seed")
+            seeds.join(counts, "seed")
             .groupBy("key")
             .agg(
                 F.collect_set(F.when(~crowded, F.col("seed"))).alias("seeds"),
@@ -122,7 +126,8 @@ class RepeatRemover:
             pieces = cut_pieces(units.hashes(), units.bounds, self.window)
             listed = part_of(1 + pieces.recurs)
             bounds = np.searchsorted(pieces.rows[listed], np.arange(len(batch) + 1))
-            yield pa.record_batch({"key": batch["key"], "seeds": lists(pieces.seeds[listed], bounds)})
+            seeds = lists(pieces.seeds[listed], bounds)
+            yield pa.record_batch({"key": batch["key"], "seeds": seeds})
 
     def _extract(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The pieces whose seeds are listed, each with the unit at which it starts in its text."""
@@ -138,6 +143,7 @@ class RepeatRemover:
                     "seed": pieces.seeds[wanted],
                     "key": batch["key"].take(rows),
                     "start": starts - units.bounds[rows],
+                    "windows": ends - starts - self.window + 1,
                     "text": pa.array([data[start:end] for start, end in cuts], pa.binary()),
                 }
             )
@@ -146,13 +152,15 @@ class RepeatRemover:
         for pieces in _blocks(batches):
             encoded = pieces["text"].dictionary_encode()
             variant = encoded.indices.to_numpy()
-            owner, starts, ends = self._search(encoded.dictionary, variant, pieces["seed"].to_numpy())
+            seeds = pieces["seed"].to_numpy()
+            owner, starts, ends = self._search(encoded.dictionary, variant, seeds)
             bounds = np.searchsorted(owner, np.arange(len(encoded.dictionary) + 1))
             counts = np.diff(bounds)[variant]
             piece, span = part_of(counts), ranges(bounds[variant], counts)
             shift = pieces["start"].to_numpy()[piece]
             keys = pieces["key"].take(piece)
-            yield pa.record_batch({"key": keys, "start": shift + starts[span], "end": shift + ends[span]})
+            starts, ends = shift + starts[span], shift + ends[span]
+            yield pa.record_batch({"key": keys, "start": starts, "end": ends})
 
     def _search(self, variants: pa.Array, variant: np.ndarray, seeds: np.ndarray):
         """The repeated spans of the distinct pieces: whose they are, their starts and their ends.
@@ -168,35 +176,45 @@ class RepeatRemover:
         block = _concatenate(self.units(variants.take(searched)))
         starts, ends = merge_spans(*self.search(block, self.window))
         piece = np.searchsorted(block.starts, starts, "right") - 1
-        found = np.stack([searched[piece], starts - block.starts[piece], ends - block.starts[piece]])
+        origins = block.starts[piece]
+        found = np.stack([searched[piece], starts - origins, ends - origins])
         sizes = np.diff(self.units(variants.take(copied)).bounds)
         spans = np.hstack([found[:, ~has_copies[found[0]]], [copied, 0 * copied, sizes]])
         return spans[:, np.argsort(spans[0])]
 
     def _count_windows(self, pieces: DataFrame) -> DataFrame:
-        """The repeated spans of pieces with crowded seeds, from counts of their windows' digests."""
-        pieces = pieces.withColumn("variant", F.unhex(F.sha2("text", 256)))
-        windows = (
-            pieces.groupBy("variant", "text")
-            .count()
-            .mapInArrow(self._list_windows, "variant binary, count long, digests array<binary>")
-            .select("variant", "count", F.posexplode("digests").alias("offset", "digest"))
-        )
-        repeated = windows.groupBy("digest").agg(F.sum("count").alias("all")).where("all > 1")
-        offsets = F.col("offsets")
-        # Only the first and the last window of a run are needed to tell what the run covers.
-        firsts = F.filter(offsets, lambda at, i: ~F.get(offsets, i - 1).eqNullSafe(at - 1))
-        lasts = F.filter(offsets, lambda at, i: ~F.get(offsets, i + 1).eqNullSafe(at + 1))
-        runs = (
-            windows.join(repeated, "digest", "left_semi")
-            .groupBy("variant")
-            .agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
-            .select("variant", F.inline(F.arrays_zip(firsts, lasts)).alias("first", "last"))
+        """The repeated spans of pieces with crowded seeds: all but their windows that occur once.
+
+        What occurs once has only one place, which aggregates can carry along. So nothing is joined,
+        and what is frequent collapses before it is shuffled.
+        """
+        place = ["doc_id", "text_hash", "start"]
+        unique = (
+            pieces.select("key.*", "start", "text")
+            .groupBy("text")
+            .agg(F.count("*").alias("count"), *(F.first(name).alias(name) for name in place))
+            .mapInArrow(
+                self._list_windows,
+                "count long, doc_id long, text_hash long, start long, digests array<binary>",
+            )
+            .select("count", *place, F.posexplode("digests").alias("offset", "digest"))
+            .groupBy("digest")
+            .agg(F.sum("count").alias("count"), *(F.first(n).alias(n) for n in (*place, "offset")))
+            .where("count = 1")
+            .select(*place, "offset")
         )
-        return pieces.join(runs, "variant").select(
-            "key",
-            (F.col("start") + F.col("first")).alias("start"),
-            (F.col("start") + F.col("last") + self.window).alias("end"),
+        # Runs of repeated windows lie between the unique ones and the two ends of the piece.
+        ends = F.explode(F.array(F.lit(-1), "windows")).alias("offset")
+        after = F.lead("offset").over(Window.partitionBy(*place).orderBy("offset"))
+        return (
+            unique.unionByName(pieces.select("key.*", "start", ends))
+            .withColumn("after", after)
+            .where("after > offset + 1")
+            .select(
+                F.struct("doc_id", "text_hash").alias("key"),
+                (F.col("start") + F.col("offset") + 1).alias("start"),
+                (F.col("start") + F.col("after") - 1 + self.window).alias("end"),
+            )
         )
 
     def _list_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,11 +223,11 @@ class RepeatRemover:
             symbols = memoryview(units.hashes())
             counts = np.diff(units.bounds) - self.window + 1
             digests = [
-                hashlib.blake2b(symbols[start : start + self.window], digest_size=16).digest()
+                xxhash.xxh3_128_digest(symbols[start : start + self.window])
                 for start in ranges(units.bounds[:-1], counts).tolist()
             ]
             digests = lists(pa.array(digests, pa.binary()), bounds_of(counts))
-            yield batch.select(["variant", "count"]).append_column("digests", digests)
+            yield batch.drop_columns("text").append_column("digests", digests)
 
     def _cut_out(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -224,7 +242,8 @@ class RepeatRemover:
             bounds = np.searchsorted(starts, origins)
             rows = part_of(np.diff(bounds))
             first, last = units.byte_at(rows, starts - rows), units.byte_at(rows, ends - rows)
-            stretches = np.diff(np.stack([first, last], 1).ravel(), prepend=0, append=len(units.data))
+            edges = np.stack([first, last], 1).ravel()
+            stretches = np.diff(edges, prepend=0, append=len(units.data))
             stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
             spans = structs(start=starts - origins[rows], end=ends - origins[rows])
             yield pa.record_batch(
