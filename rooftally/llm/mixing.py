@@ -2,7 +2,8 @@
 
 The corpus is a tree of domains, their languages and their sources. A token budget flows down it by
 weight. What a node cannot supply goes to its siblings, and only what they lack together is made up
-further up. Each leaf then supplies the first tokens of a series of shuffled epochs.
+further up. Each leaf then supplies the first tokens of a series of shuffled epochs. Where that
+prefix ends is found from ids and token counts alone, so drawing it is a filter on the documents.
 """
 
 import math
@@ -13,11 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.llm.documents import SPACE_CLASS, free_name
-from rooftally.llm.offsets import ShuffledOrder
+from rooftally.llm.offsets import ShuffledOrder, text_tie
 from rooftally.runtime import materialize
 
 LEVELS = ("domain", "lang", "source")
 
+_WORD = f"[^{SPACE_CLASS}]+"
+
 
 @dataclass(frozen=True)
 class Weights:
@@ -55,74 +58,81 @@ class Recipe:
             raise ValueError("tokens, share and max_epochs must not be negative")
 
 
-def word_count() -> Column:
-    """The default measure of a document's tokens: its words between white space."""
-    return F.regexp_count("text", F.lit(f"[^{SPACE_CLASS}]+"))
-
-
 def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
     """The documents of the mixture, each once for every epoch that draws it.
 
-    ``docs`` needs ``doc_id``, ``lang`` and ``source``. Its columns are returned with ``domain``,
-    ``n_tokens``, ``epoch`` (from 0) and ``leaf_budget``, the tokens granted to the document's
-    domain, language and source. A document is drawn if it starts within that budget, so a leaf
-    exceeds it by less than one document, and a larger budget only ever adds rows.
+    ``docs`` needs ``doc_id``, ``lang`` and ``source``; ``tokens`` are by default the words of the
+    text. Its columns are returned with ``n_tokens``, ``epoch`` (from 0), ``domain`` and
+    ``leaf_budget``, the tokens granted to the document's language and source. A document is drawn
+    if it starts within that budget, so a leaf exceeds it by less than one document, and a larger
+    budget only ever adds rows.
 
-    A null language or source is a node like any other. Repeated rows are separate documents, next
-    to each other in every epoch. Documents without tokens (null or empty texts) are never drawn.
+    A null language or source is a node like any other. Rows that agree in id and text all count,
+    and are drawn or left together. Documents without tokens (null or empty texts) are never drawn.
     """
-    counted, outline = _count_tokens(docs, tokens)
-    return _draw(counted, outline, recipe)
+    counted = _count_tokens(docs, tokens)
+    return _draw(counted, text_tie(counted), _plan_leaves(_outline(counted), recipe), recipe.seed)
 
 
 def mixture_manifest(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
     """The rows of ``mix_sources`` without texts and extra columns, from one pass over ``docs``."""
-    _, outline = _count_tokens(docs, tokens)
-    return _draw(outline, outline, recipe)
+    outline = _outline(_count_tokens(docs, tokens))
+    return _draw(outline, F.col("tie"), _plan_leaves(outline, recipe), recipe.seed).drop("tie")
+
+
+def _count_tokens(docs: DataFrame, tokens: Column | None) -> DataFrame:
+    """The documents that have tokens, with their ``n_tokens``."""
+    has_any = F.col("text").rlike(_WORD) if tokens is None else tokens >= 1
+    tokens = F.regexp_count("text", F.lit(_WORD)) if tokens is None else tokens
+    return docs.where(has_any).withColumn("n_tokens", tokens.cast("long"))
+
+
+def _outline(counted: DataFrame) -> DataFrame:
+    tie = text_tie(counted).alias("tie")
+    return materialize(counted.select("doc_id", "lang", "source", "n_tokens", tie))
+
+
+def _leaf() -> Column:
+    return F.struct("lang", "source")
 
 
-def _count_tokens(docs: DataFrame, tokens: Column | None) -> tuple[DataFrame, DataFrame]:
-    """The documents with their ``n_tokens``, and a stored table of all that the draw needs."""
-    tokens = word_count() if tokens is None else tokens
-    counted = docs.withColumn("n_tokens", F.greatest(tokens, F.lit(0)).cast("long"))
-    return counted, materialize(counted.select("doc_id", "lang", "source", "n_tokens"))
+def _epoch_order(seed: int, epoch: Column, tie: Column) -> ShuffledOrder:
+    lot = F.xxhash64(F.lit(seed), epoch, F.coalesce(F.col("doc_id").cast("long"), tie))
+    return ShuffledOrder(_leaf(), lot, tie, F.col("n_tokens"))
 
 
-def _draw(counted: DataFrame, outline: DataFrame, recipe: Recipe) -> DataFrame:
+def _plan_leaves(outline: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per ``leaf``, a ``plan``: its whole epochs, and the ``last`` position drawn in one more."""
     leaves = (
         outline.groupBy("lang", "source")
         .agg(F.sum("n_tokens").alias("tokens"))
         .withColumn("domain", _look_up(F.col("source"), recipe.domains, recipe.default_domain))
     )
-    leaf, plan, offset = (free_name(counted, hint) for hint in ("leaf", "plan", "offset"))
-    plans = materialize(
-        leaf_budgets(leaves, recipe)
-        .where("budget > 0")
-        .select(
-            F.struct("lang", "source").alias(leaf),
-            F.struct(
-                "domain",
-                "budget",
-                F.expr("budget div tokens").cast("int").alias("whole_epochs"),
-                F.expr("budget % tokens").alias("rest"),
-            ).alias(plan),
+    budgets = materialize(
+        leaf_budgets(leaves, recipe).select(
+            _leaf().alias("leaf"),
+            "domain",
+            "budget",
+            F.expr("int(budget div tokens) AS whole_epochs"),
+            F.expr("budget % tokens AS rest"),
         )
     )
+    partial_epoch = _epoch_order(recipe.seed, F.col("whole_epochs"), F.col("tie"))
+    ends = partial_epoch.prefix_ends(outline.join(budgets, _leaf() == F.col("leaf")), F.col("rest"))
+    plan = F.struct("domain", "budget", "whole_epochs", "last").alias("plan")
+    return materialize(budgets.join(ends.toDF("leaf", "last"), "leaf", "left").select("leaf", plan))
 
-    def planned(rows: DataFrame) -> DataFrame:
-        return rows.join(plans, F.struct("lang", "source") == F.col(leaf))
 
-    # Whole epochs take every document, so only the order of the one after them has to be known.
-    whole_epochs = F.col(plan)["whole_epochs"]
-    lot = F.xxhash64(F.lit(recipe.seed), whole_epochs, F.col("doc_id").cast("long"))
-    last_epoch = ShuffledOrder(F.col(leaf), lot, F.col("n_tokens"))
-    draws = whole_epochs + (F.col(offset) < F.col(plan)["rest"]).cast("int")
-    epochs = F.when((draws > 0) & (F.col("n_tokens") > 0), F.sequence(F.lit(0), draws - 1))
+def _draw(rows: DataFrame, tie: Column, plans: DataFrame, seed: int) -> DataFrame:
+    names = free_name(rows, "leaf"), free_name(rows, "plan")
+    leaf, plan = map(F.col, names)
+    in_prefix = _epoch_order(seed, plan["whole_epochs"], tie).position <= plan["last"]
+    last_epoch = plan["whole_epochs"] - F.when(in_prefix, 0).otherwise(1)
     return (
-        last_epoch.with_offset(planned(counted), offset, planned(outline))
-        .withColumn("epoch", F.explode(epochs))
-        .withColumns({"domain": F.col(plan)["domain"], "leaf_budget": F.col(plan)["budget"]})
-        .drop(leaf, plan, offset)
+        rows.join(plans.toDF(*names), _leaf() == leaf)
+        .withColumn("epoch", F.explode(F.when(last_epoch >= 0, F.sequence(F.lit(0), last_epoch))))
+        .withColumns({"domain": plan["domain"], "leaf_budget": plan["budget"]})
+        .drop(*names)
     )
 
 

@@ -10,56 +10,86 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.llm.documents import free_name
+from rooftally.runtime import materialize
 
 MIN_BUCKETS = 256
 
 
 @dataclass(frozen=True)
 class ShuffledOrder:
-    """Within each ``group`` (never null), rows by ``lot``; each counts as ``weight``."""
+    """Within each ``group``, rows by ``lot`` and then by ``tie``; each counts as ``weight``.
+
+    A row's offset is the total weight of the group's rows before it.
+    """
 
     group: Column
     lot: Column
+    tie: Column
     weight: Column
 
-    def with_offset(
-        self, rows: DataFrame, name: str, outline: DataFrame | None = None
-    ) -> DataFrame:
-        """Add the column ``name``: the total weight of the group's earlier rows.
+    @property
+    def position(self) -> Column:
+        return F.array(self.lot, self.tie)
 
-        Rows with equal lots follow one another by weight, then by their ``text`` if they have one.
-        ``outline`` may hold the same rows in a form that is cheaper to read.
-        """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        position = F.shiftright(self.lot, 32) + 2**31
-        bucket = F.shiftright(position * max(partitions, MIN_BUCKETS), 32)
-        cell = F.struct(self.group.alias("group"), bucket.alias("bucket"))
-        cell_name, before_name = free_name(rows, "cell"), free_name(rows, "before")
-        lot_name, weight_name = free_name(rows, "lot"), free_name(rows, "weight")
-
-        buckets = Window.partitionBy("cell.group").orderBy("cell.bucket")
-        preceding = (
-            (rows if outline is None else outline)
-            .groupBy(cell.alias("cell"))
-            .agg(F.sum(self.weight).alias("weight"))
-            .select(
-                F.col("cell").alias(cell_name),
-                (F.sum("weight").over(buckets) - F.col("weight")).alias(before_name),
-            )
+    def with_offset(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's offset as the column ``name``. Rows of equal position take turns."""
+        cell, position, weight, before = (
+            free_name(rows, hint) for hint in ("cell", "position", "weight", "before")
         )
-
-        tie = F.xxhash64("text") if "text" in rows.columns else F.lit(0)
-        lot = F.array(self.lot, self.weight, tie)
-        working = {cell_name: cell, lot_name: lot, weight_name: self.weight}
+        working = {cell: self._cell(rows), position: self.position, weight: self.weight}
         so_far = (
-            Window.partitionBy(cell_name)
-            .orderBy(lot_name)
+            Window.partitionBy(cell)
+            .orderBy(position)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        offset = F.col(before_name) + F.sum(weight_name).over(so_far) - F.col(weight_name)
         return (
             rows.withColumns(working)
-            .join(preceding, cell_name)
-            .withColumn(name, offset)
-            .drop(before_name, *working)
+            .join(self._buckets(rows).select("cell", "before").toDF(cell, before), cell)
+            .withColumn(name, F.col(before) + F.sum(weight).over(so_far) - F.col(weight))
+            .drop(before, *working)
+        )
+
+    def prefix_ends(self, rows: DataFrame, limit: Column) -> DataFrame:
+        """Per ``group``, the ``last`` position whose offset is below the group's ``limit``.
+
+        A limit must be above 0 and at most the group's total to give a row. Only the bucket in
+        which it falls is shuffled.
+        """
+        crossing = materialize(
+            self._buckets(rows, F.max(limit).alias("limit"))
+            .where("before < limit AND limit <= before + weight")
+            .select("cell", F.expr("limit - before AS room"))
+        )
+        earlier = (
+            Window.partitionBy("cell")
+            .orderBy("position")
+            .rowsBetween(Window.unboundedPreceding, -1)
         )
+        return (
+            rows.select(self._cell(rows), self.position, self.weight)
+            .toDF("cell", "position", "weight")
+            .join(crossing, "cell")
+            .withColumn("taken", F.coalesce(F.sum("weight").over(earlier), F.lit(0)))
+            .where("taken < room")
+            .groupBy("cell.group")
+            .agg(F.max("position").alias("last"))
+        )
+
+    def _cell(self, rows: DataFrame) -> Column:
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        scaled = (F.shiftright(self.lot, 32) + 2**31) * max(partitions, MIN_BUCKETS)
+        return F.struct(self.group.alias("group"), F.shiftright(scaled, 32).alias("bucket"))
+
+    def _buckets(self, rows: DataFrame, *more: Column) -> DataFrame:
+        """Per ``cell`` of group and bucket: its ``weight``, and that ``before`` it."""
+        so_far = Window.partitionBy("cell.group").orderBy("cell.bucket")
+        return (
+            rows.groupBy(self._cell(rows).alias("cell"))
+            .agg(F.sum(self.weight).alias("weight"), *more)
+            .withColumn("before", F.sum("weight").over(so_far) - F.col("weight"))
+        )
+
+
+def text_tie(rows: DataFrame) -> Column:
+    """What orders rows of equal lot: a hash of their ``text``, if they have one."""
+    return F.xxhash64("text" if "text" in rows.columns else F.lit(0))

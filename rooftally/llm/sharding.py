@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.llm.offsets import ShuffledOrder
+from rooftally.llm.offsets import ShuffledOrder, text_tie
 
 # The multiplier of the published algorithm's 64-bit linear congruential generator.
 MULTIPLIER = 2862933555777941757
@@ -75,7 +75,8 @@ def assign_shards(
     key, share a shard and get slots of their own. One ``key`` may hold any share of the rows as
     long as ``order_by`` tells them apart. Input columns named ``shard`` or ``slot`` are replaced.
     """
-    order = ShuffledOrder(F.col("shard"), F.xxhash64(F.lit(seed), *order_by), F.lit(1))
+    lot = F.xxhash64(F.lit(seed), *order_by)
+    order = ShuffledOrder(F.col("shard"), lot, text_tie(docs), F.lit(1))
     return order.with_offset(docs.withColumn("shard", shard_of(key, shards)), "slot")
 
 

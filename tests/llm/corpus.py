@@ -9,7 +9,7 @@ SCHEMA = "doc_id long, text string, lang string, source string"
 
 # Names that the operators give to their results or use on the way.
 CLASHING_NAMES = """
-    count key _key __key _facts _lines _cell _before _lot _weight _leaf _plan _offset _copy row
+    count key _key __key _facts _lines _cell _before _position _weight _leaf _plan tie _copy row
     shard SLOT score predicted passages lang_pred label fold fingerprint content digest seed spans
     n_lines n_dropped n_tokens epoch domain budget item_id coverage a.b
 """.split()

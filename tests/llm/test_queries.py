@@ -9,10 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from rooftally.llm import queries, queries_sql
-from tests.helpers import assert_same_rows, setting, tuples
+from rooftally.llm.mixing import mix_sources
+from tests.helpers import assert_same_rows, plan, setting, tuples
 from tests.llm.corpus import awkward_rows
 from tests.llm.test_repeats import plain_result
-from tests.test_execution import plan
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +52,11 @@ def test_mixing_and_sharding_stay_in_the_jvm(spark, sample_dir, query):
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|SinglePartition", shown)
 
 
+def test_drawing_a_mixture_shuffles_no_text(spark, sample_dir):
+    mixture = mix_sources(queries.corpus_table(spark, sample_dir), queries.TRAINING_MIX)
+    assert "partitioning" not in plan(mixture, "simple")
+
+
 def test_probing_a_small_line_index_shuffles_nothing(spark, sample_dir):
     shown = plan(queries.line_dedup(spark, sample_dir), "simple")
     assert "Exchange" not in shown
@@ -65,3 +70,12 @@ def test_removing_repeats_shuffles_the_texts_once(spark, odd_dir):
     ):
         shown = plan(queries.substring_dedup(spark, odd_dir), "simple")
     assert len(re.findall("FileScan.*text:string", shown)) == 1
+
+
+@pytest.mark.parametrize("query", [queries.suffix_array_dedup, queries.exact_dedup])
+def test_results_outlive_the_shuffle_files_of_executors(spark, odd_dir, query):
+    result = query(spark, odd_dir)
+    before = result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.collect(), before)
