@@ -9,15 +9,16 @@ from __future__ import annotations
 import codecs
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rooftally.runtime import materialize_measured, union_all
+from rooftally.functions.measures import total
+from rooftally.runtime import materialize, union_all
 from rooftally.schema import LISTING_COLUMNS, RAW_SCHEMA
 from rooftally.sources.blobs import in_blocks, list_files, open_folder, with_content, with_values
 from rooftally.sources.lake import RAW_ZONE, Lake, day_name, run_date_of
@@ -62,8 +63,14 @@ class RawFiles:
         return cls.screen(lake, list_days(lake, days), encoding)
 
     @classmethod
-    def screen(cls, lake: Lake, files: DataFrame, encoding: str = RAW_ENCODING) -> RawFiles:
-        """The files at each ``location`` of ``files``."""
+    def screen(
+        cls,
+        lake: Lake,
+        files: DataFrame,
+        encoding: str = RAW_ENCODING,
+        store: Callable[[DataFrame], DataFrame] = materialize,
+    ) -> RawFiles:
+        """The files at each ``location`` of ``files``. ``store`` writes and rereads their table."""
         zone = open_folder(lake.folder(RAW_ZONE))
         cores = lake.spark.sparkContext.defaultParallelism
 
@@ -74,15 +81,16 @@ class RawFiles:
 
         spread = files.select("location", run_date_of("location")).repartition(cores, "location")
         heads = with_values(spread, look, "file_path string, size_bytes long, head binary")
-        table, (count, rejected, size, cut) = materialize_measured(
-            heads.withColumns(_verdict(encoding)).drop("head"),
-            F.array(
-                F.count("*"),
-                F.count("rejection"),
-                F.coalesce(F.sum("size_bytes"), F.lit(0)),
-                F.count_if(F.col("size_bytes") > BLOCK_BYTES),
-            ),
+        seen = Observation()
+        totals = F.array(
+            F.count("*"),
+            F.count("rejection"),
+            total("size_bytes"),
+            F.count_if(F.col("size_bytes") > BLOCK_BYTES),
         )
+        judged = heads.withColumns(_verdict(encoding)).drop("head")
+        table = store(judged.observe(seen, totals.alias("totals")))
+        count, rejected, size, cut = seen.get["totals"]
         if rejected:
             log.warning("Rejected %d of %d landed file(s)", rejected, count)
         busy_cores = min(math.ceil(size / BLOCK_BYTES), cores)

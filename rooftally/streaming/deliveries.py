@@ -1,5 +1,7 @@
 """Streams that pass delivered rows on exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,7 +26,8 @@ _BINARY_FILES = "path string, modificationTime timestamp, length long, content b
 class FilesToMart(StreamJob):
     """Cleans and checks each file that lands in the raw zone, and appends its rows to a mart.
 
-    Rejected files and rows that do not fit go to quarantines beside that mart.
+    Beside that mart lie a table of the files that each batch took, and quarantines for rejected
+    files and for rows that do not fit.
     """
 
     name = "files_to_mart"
@@ -33,6 +36,7 @@ class FilesToMart(StreamJob):
         super().__init__(lake)
         self.encoding = encoding
         self.files_per_batch = files_per_batch
+        self.files = AppendedTable(self.folder / "files")
         self.mart = AppendedTable(self.folder / "mart")
         self.rejected_files = AppendedTable(self.folder / "quarantine/files")
         self.rejected_rows = AppendedTable(self.folder / "quarantine/rows")
@@ -53,7 +57,8 @@ class FilesToMart(StreamJob):
         return arrivals.select("location")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        landed = RawFiles.screen(self.lake, batch, self.encoding)
+        record = partial(self.files.add, batch_id=batch_id)
+        landed = RawFiles.screen(self.lake, batch, self.encoding, record)
         self.rejected_files.add(landed.rejected_blocks(), batch_id)
         with persisted(clean_listings(raw.listings(landed.records()))) as rows:
             self.rejected_rows.add(unfit_rows(rows), batch_id)
