@@ -21,6 +21,8 @@ CELL = r'(?:"(?:[^"\\]++|\\(?s:.)?)*+(?:"|\z))*+(?:[^,\r\n]++|\r(?!\n))*+'
 CELLS = rf"{CELL}(?:,{CELL})*+"
 RECORD = rf"{CELLS}\r?\n"
 
+TAIL_LINES = 12
+
 
 def between_records(blocks: DataFrame, system: fs.FileSystem) -> DataFrame:
     """Turn all ``blocks`` of some files into ranges for ``with_lines`` that cut no record.
@@ -29,13 +31,15 @@ def between_records(blocks: DataFrame, system: fs.FileSystem) -> DataFrame:
     before a block is that after the last settling block, flipped once per flipping block since.
     """
     text = F.col("text")
-    from_inside = F.concat(F.lit('"'), text)
-    opens, stays_open = (~lines.rlike(rf"^(?:{RECORD})*+\z") for lines in (text, from_inside))
-    rest_of_record = F.regexp_extract(from_inside, f"^{RECORD}", 0)
+    rest_of_record = F.regexp_extract(_from_inside(text), f"^{RECORD}", 0)
+    # Mostly a block's last lines settle the quoting, and then the others need not be matched.
+    tail = F.substring_index(text, "\n", -TAIL_LINES - 1)
+    tail_settles = _ends_open(tail) == _ends_open(_from_inside(tail))
     outcomes = (
         with_lines(blocks, system)
-        .withColumns({"opens": opens, "stays_open": stays_open})
         .withColumn("rest_lines", F.regexp_count(rest_of_record, F.lit("\n")))
+        .withColumn("text", F.when(tail_settles, tail).otherwise(text))
+        .withColumns({"opens": _ends_open(text), "stays_open": _ends_open(_from_inside(text))})
         .drop("text")
     )
 
@@ -78,6 +82,14 @@ def parse_records(ranges: DataFrame, system: fs.FileSystem, names: Sequence[str]
     )
 
 
+def _from_inside(lines: Column) -> Column:
+    return F.concat(F.lit('"'), lines)
+
+
+def _ends_open(lines: Column) -> Column:
+    return ~lines.rlike(rf"^(?:{RECORD})*+\z")
+
+
 def _quoted(record: Column) -> Column:
     def quote(cell: Column) -> Column:
         escaped = F.format_string('"%s"', F.regexp_replace(cell, r'["\\]', r"\\$0"))

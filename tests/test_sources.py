@@ -191,6 +191,17 @@ def test_a_large_delivery_is_cut_between_records(lake, tiny_blocks, codec, end):
     assert len(per_task) >= min(4, lake.spark.sparkContext.defaultParallelism)
 
 
+def test_blocks_of_many_short_lines_are_read_like_one_text(lake, tiny_blocks):
+    pick = random.Random(9)
+    # The quotes of the third and the fourth cell look alike from inside and from outside.
+    cells = ["", "я", '"\n"', '",\r\n\n,"', '"' + "\n" * 40 + '"', '"a\n\\""', 'a"', '"\r"']
+    weights = [20, 20, 20, 20, 2, 1, 1, 1]
+    lines = [f"{n},,," + ",".join(pick.choices(cells, weights, k=n % 14)) for n in range(1500)]
+    file = delivery("houses.csv", csv_bytes(*(line + pick.choice(["", "\r"]) for line in lines)))
+    land(lake, file)
+    assert_same_rows(read_accepted(lake, [DAY_1]), [row.values() for row in delivered_rows([file])])
+
+
 def test_staging_changes_nothing_but_the_ends_of_texts(lake):
     pick = random.Random(7)
     characters = "aя🏠,\"'\\\n\r\t #\x00\x85" + raw.BYTE_ORDER_MARK
