@@ -4,6 +4,9 @@ import hashlib
 import io
 import os
 import zipfile
+import zlib
+from collections import Counter
+from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -14,6 +17,7 @@ from pyarrow import fs
 from rooftally.plans.ingest import ingest_days
 from rooftally.plans.unpack import ARCHIVE_QUARANTINE, Archives, unpack_days
 from rooftally.queries import files
+from rooftally.queries.shared_sql import FITS
 from rooftally.sources.blobs import whole_file
 from rooftally.sources.filesystem import Folder
 from tests.helpers import (
@@ -22,11 +26,15 @@ from tests.helpers import (
     DAY_3,
     assert_same_rows,
     csv_bytes,
+    delivery,
     frame,
+    run_sql,
     tuples,
     write_tables,
     zip_bytes,
 )
+from tests.plain_csv import delivered_rows
+from tests.test_file_queries import STAGED
 
 LATER = datetime(2024, 3, 1)
 
@@ -166,6 +174,38 @@ def test_the_chain_accounts_for_every_day(spark, tmp_path):
     ]
 
 
+def test_the_chain_agrees_with_a_plain_reading_of_the_sample(spark, sample_dir, tmp_path):
+    archives = pq.read_table(f"{sample_dir}/delivered_archives.parquet").to_pylist()
+    latest, refused = {}, Counter(row["run_date"] for row in archives)
+    for row in sorted(archives, key=lambda row: (row["landed_at"], row["archive_id"])):
+        with suppress(zipfile.BadZipFile, zlib.error, IndexError):
+            archive = zipfile.ZipFile(io.BytesIO(row["content"]))
+            entry = archive.infolist()[0]
+            file = delivery(entry.filename, archive.read(entry), row["run_date"])
+            if not {"", ".", ".."} & set(entry.filename.split("/")):
+                latest[file["file_path"]] = file
+                refused[row["run_date"]] -= 1
+    mart = pq.read_table(f"{sample_dir}/mart_listings.parquet").to_pylist()
+    records = delivered_rows(list(latest.values()))
+    accounts = f"""
+        WITH mart AS (
+            SELECT DATE '0001-01-01' AS since, address, square FROM mart_listings
+            UNION ALL SELECT run_date, address, square FROM {STAGED} WHERE {FITS})
+        SELECT run_date, count(*), count(*) FILTER ({FITS}), median(maintenance_year),
+               (SELECT count(*) FROM mart WHERE since <= run_date),
+               (SELECT list(address ORDER BY square DESC, address NULLS FIRST)[:25] FROM mart
+                WHERE since <= run_date AND square > 60 AND NOT isnan(square))
+        FROM {STAGED} GROUP BY run_date"""
+    expected = run_sql(write_tables(tmp_path, raw_listings=records, mart_listings=mart), accounts)
+
+    found = files.delivery_to_mart_run(spark, sample_dir)
+
+    assert_same_rows(found.select("run_date", "archives_refused"), refused.items())
+    unpacked = Counter(file["run_date"] for file in latest.values())
+    assert_same_rows(found.select("run_date", "files_unpacked"), unpacked.items())
+    assert_same_rows(found.drop(*found.columns[1:4], "mean_year"), expected)
+
+
 @pytest.mark.parametrize("query", [files.unpack_delivered_archives, files.delivery_to_mart_run])
 def test_without_archives(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
