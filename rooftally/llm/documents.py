@@ -62,8 +62,9 @@ def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One document for each ``key`` of ``keys``; of rows that agree in id and text, any one."""
     name, copy = free_name(docs, "key"), free_name(docs, "copy")
+    # With the very type of stored keys, the window can use the join's shuffle instead of its own.
     return (
-        docs.withColumn(name, document_key())
+        docs.withColumn(name, document_key().cast(KEY))
         .join(keys.select(F.col("key").alias(name)), name, "left_semi")
         .withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(name)))
         .where(F.col(copy) == 1)

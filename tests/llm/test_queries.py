@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rooftally.llm import queries, queries_sql
+from rooftally.llm.documents import KEY, one_row_each
 from rooftally.llm.mixing import mix_sources
 from tests.helpers import assert_same_rows, plan, setting, tuples
 from tests.llm.corpus import awkward_rows
@@ -63,6 +64,13 @@ def test_probing_a_small_line_index_shuffles_nothing(spark, sample_dir):
     assert shown.count("ArrowEvalPython") == 1
 
 
+def test_keeping_one_row_of_each_group_shuffles_the_texts_once(spark, odd_dir):
+    keys = spark.createDataFrame([((1, 2),)], f"key {KEY}")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        shown = plan(one_row_each(queries.corpus_table(spark, odd_dir), keys), "simple")
+    assert shown.count("Exchange") == 2
+
+
 def test_removing_repeats_shuffles_the_texts_once(spark, odd_dir):
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
