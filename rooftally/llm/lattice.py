@@ -1,7 +1,7 @@
 """All ways to spell words in the pieces of a vocabulary, and sums over them."""
 
 import base64
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
@@ -11,12 +11,15 @@ import pyarrow as pa
 
 from rooftally.llm.arrays import bounds_of, flatten, part_of, ranges
 
-# An unbroken run of letters is scored in stretches of at most this many bytes, one after another.
+# Long words are worked on in stretches of this many bytes, side by side. It changes no sum.
 STRETCH_BYTES = 256
 
 # Stands for the logarithm of 0, and stays finite in differences.
 IMPOSSIBLE = np.float32(-1e30)
 
+# Stands for a byte where there is none; no step of the trie takes it.
+NO_BYTE = -(2**62)
+
 
 class Vocabulary(NamedTuple):
     """Pieces as a trie. Node n + 1 is reached by ``steps[n]``, which is 256 * parent + byte."""
@@ -47,74 +50,130 @@ def read_vocabulary(path: str) -> Vocabulary:
     return build_vocabulary([base64.b64decode(cell) for cell in cells[::2]])
 
 
+def _fitting_pieces(
+    vocabulary: Vocabulary, byte: np.ndarray, following: np.ndarray, source: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sources, targets and pieces, by length. A place's ``byte`` leads to the ``following`` one."""
+    place, node = source, np.zeros(len(source), np.int64)
+    while len(source):
+        node = vocabulary.steps.get_indexer(256 * node + byte[place]) + 1
+        alive = np.flatnonzero(node)
+        source, place, node = source[alive], following[place[alive]], node[alive]
+        piece = vocabulary.piece_at_node[node]
+        whole = np.flatnonzero(piece >= 0)
+        yield source[whole], place[whole], piece[whole]
+
+
+def _entrances(
+    vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, int]:
+    """Where a spelling can start, enter a stretch or end; and how far pieces overhang a cut."""
+    sizes = np.diff(bounds)
+    long = np.flatnonzero(sizes > STRETCH_BYTES)
+    position, offset = ranges(bounds[long], sizes[long]), ranges(0 * long, sizes[long])
+    next_cut, places = (offset // STRETCH_BYTES + 1) * STRETCH_BYTES, np.arange(len(position))
+    is_entrance = np.zeros(len(data), bool)
+    is_entrance[bounds[:-1]] = is_entrance[bounds[1:] - 1] = True
+    reach = 0
+    for source, target, _ in _fitting_pieces(vocabulary, data[position], places + 1, places):
+        overhang = offset[target] - next_cut[source]
+        is_entrance[position[target[overhang >= 0]]] = True
+        reach = overhang.max(initial=reach)
+    return np.flatnonzero(is_entrance), reach
+
+
 class Lattice:
     """For some words, each with a space put before it: every piece that fits at every place.
 
-    Stretches are sorted longest first, and the places between their bytes are numbered column by
-    column, so that one array operation advances all of them.
+    A word is cut into stretches, and a stretch has a *lane* for each entrance, where a piece from
+    before it may end. Lanes are sorted longest first and their places are numbered column by
+    column, so that one array operation advances all of them. A *hop* sums all ways from a lane's
+    start to a later entrance; chaining the hops counts the pieces that span the cuts as well.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
-        self.words, self.pieces = len(words), vocabulary.size
-        data, bounds = flatten(words)
-        data = np.insert(data, bounds[:-1], ord(" "))
-        bounds = bounds + np.arange(len(bounds))
-        counts = -(-np.diff(bounds) // STRETCH_BYTES)
-        word, starts = part_of(counts), ranges(bounds[:-1], counts, STRETCH_BYTES)
-        sizes = np.minimum(bounds[1:][word] - starts, STRETCH_BYTES)
-        order = np.argsort(-sizes.astype(np.int16), kind="stable")
-        self.word_of_stretch, starts, sizes = word[order], starts[order], sizes[order]
+        self.pieces = vocabulary.size
+        letters, bounds = flatten(words)
+        marks = np.tile([ord(" "), NO_BYTE], len(words))
+        data = np.insert(letters.astype(np.int64), np.repeat(bounds, 2)[1:-1], marks)
+        bounds = bounds + 2 * np.arange(len(bounds))
+        entrances, reach = _entrances(vocabulary, data, bounds)
+        entrance_bounds = np.searchsorted(entrances, bounds)
+        self.firsts, self.lasts = entrance_bounds[:-1], entrance_bounds[1:] - 1
+        self.word_of_entrance = word = part_of(np.diff(entrance_bounds))
+
+        # A lane's pieces start before its stop, and may reach as far beyond it as any piece does.
+        word_ends = bounds[word + 1] - 1
+        stretch, overhang = np.divmod(entrances - bounds[word], STRETCH_BYTES)
+        stops = np.minimum(entrances - overhang + STRETCH_BYTES, word_ends)
+        sizes = np.minimum(stops + reach, word_ends) - entrances
+        lanes = np.flatnonzero(sizes)
+        lanes = lanes[np.argsort(-sizes[lanes].astype(np.int16), kind="stable")]
+        starts, stops, sizes = entrances[lanes], stops[lanes], sizes[lanes]
 
         heights = np.cumsum(np.bincount(sizes)[::-1])[::-1]
         column_bounds, column = bounds_of(heights), part_of(heights)
-        self.stretch_of_place = np.arange(len(column)) - column_bounds[column]
-        self.last_places = column_bounds[sizes] + np.arange(len(sizes))
-        # From each place, the byte to cross and the place behind it; a last place leads nowhere.
-        byte = data.take(starts[self.stretch_of_place] + column, mode="clip").astype(np.int64)
-        byte[self.last_places] = -(2**62)
-        following = np.arange(len(column)) + heights[column]
-
+        places = np.arange(len(column))
+        lane = places - column_bounds[column]
+        self.lanes, self.entrance_of_place = len(lanes), lanes[lane]
+        position = starts[lane] + column
+        byte = np.where(column < sizes[lane], data[position], NO_BYTE)
         by_column = [[] for _ in heights]
-        source = place = np.arange(len(column))
-        node = np.zeros(len(column), np.int64)
-        while len(source):
-            node = vocabulary.steps.get_indexer(256 * node + byte[place]) + 1
-            alive = np.flatnonzero(node)
-            source, place, node = source[alive], following[place[alive]], node[alive]
-            piece = vocabulary.piece_at_node[node]
-            whole = np.flatnonzero(piece >= 0)
-            edges = source[whole], place[whole], piece[whole]
+        sources = np.flatnonzero(position < stops[lane])
+        for edges in _fitting_pieces(vocabulary, byte, places + heights[column], sources):
             cuts = np.searchsorted(edges[0], column_bounds)
             for at in np.flatnonzero(np.diff(cuts)):
                 by_column[at].append(tuple(part[cuts[at] : cuts[at + 1]] for part in edges))
         # Groups of edges, as sources, targets and pieces. No place occurs twice in a group.
         self.edges = [group for groups in by_column for group in groups]
 
+        nearest = np.searchsorted(entrances, stops)
+        counts = np.searchsorted(entrances, starts + sizes, "right") - nearest
+        lane, self.hop_targets = part_of(counts), ranges(nearest, counts)
+        self.hop_sources = lanes[lane]
+        self.hop_places = column_bounds[entrances[self.hop_targets] - starts[lane]] + lane
+        stretch = stretch[self.hop_sources]
+        self.hops = np.split(np.argsort(stretch, kind="stable"), np.cumsum(np.bincount(stretch)))
+
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Per word and column of ``log_probabilities``, the log of its sum over all spellings."""
-        stretches = self._forward(log_probabilities)[self.last_places]
-        return np.stack([np.bincount(self.word_of_stretch, s, self.words) for s in stretches.T], 1)
+        weights = self._forward(log_probabilities)[self.hop_places]
+        return self._chain(weights, backwards=False)[self.lasts]
 
     def expected_uses(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over the spellings, under a single model."""
         table = np.ascontiguousarray(log_probabilities)[:, None]
+        before = self._forward(table)
+        up_to, onwards = (self._chain(before[self.hop_places], way) for way in (False, True))
+        whole = up_to[self.lasts][self.word_of_entrance[self.hop_sources]]
+        around = up_to[self.hop_sources] + onwards[self.hop_targets] - whole
         backwards = [(target, source, piece) for source, target, piece in reversed(self.edges)]
-        before = self._forward(table)[:, 0]
-        after = self._sum_paths(self.last_places, backwards, table)[:, 0]
+        after = self._sum_paths(self.hop_places, around, backwards, table)
         source, target, piece = map(np.concatenate, zip(*self.edges))
-        stretch = self.stretch_of_place[source]
-        share = before[source] + table[piece, 0] + after[target] - before[self.last_places][stretch]
-        weights = np.exp(share) * word_counts[self.word_of_stretch][stretch]
-        return np.bincount(piece, weights, self.pieces)
+        share = np.exp(before[source, 0] + table[piece, 0] + after[target, 0])
+        counts = word_counts[self.word_of_entrance][self.entrance_of_place[source]]
+        return np.bincount(piece, share * counts, self.pieces)
 
     def _forward(self, table: np.ndarray) -> np.ndarray:
-        return self._sum_paths(np.arange(len(self.last_places)), self.edges, table)
+        return self._sum_paths(np.arange(self.lanes), 0, self.edges, table)
 
-    def _sum_paths(self, origins: np.ndarray, edges: list, table: np.ndarray) -> np.ndarray:
-        sums = np.full((len(self.stretch_of_place), table.shape[1]), IMPOSSIBLE)
-        sums[origins] = 0
+    def _sum_paths(
+        self, origins: np.ndarray, initial: np.ndarray | float, edges: list, table: np.ndarray
+    ) -> np.ndarray:
+        sums = np.full((len(self.entrance_of_place), table.shape[1]), IMPOSSIBLE)
+        sums[origins] = initial
         for source, target, piece in edges:
             new, old = sums.take(source, 0) + table.take(piece, 0), sums.take(target, 0)
             gap = np.minimum(np.abs(new - old), np.float32(30))
             sums[target] = np.maximum(new, old) + np.log1p(np.exp(-gap))
         return sums
+
+    def _chain(self, weights: np.ndarray, backwards: bool) -> np.ndarray:
+        """Per entrance, the sum over all series of hops from its word's start, or to its end."""
+        way = -1 if backwards else 1
+        sources, targets = (self.hop_sources, self.hop_targets)[::way]
+        sums = np.full((len(self.word_of_entrance), weights.shape[1]), -np.inf)
+        sums[self.lasts if backwards else self.firsts] = 0
+        for hops in self.hops[::way]:
+            np.logaddexp.at(sums, targets[hops], sums[sources[hops]] + weights[hops])
+        return sums

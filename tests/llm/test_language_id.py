@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,12 @@ def spellings(text: bytes) -> list[list[int]]:
     return [[number, *rest] for number, piece in fitting for rest in spellings(text[len(piece) :])]
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 2, 3, 5, 256])
 @settings(max_examples=100, deadline=None, database=None)
-@given(st.lists(st.text("ab", min_size=1, max_size=9), min_size=1, max_size=6))
-def test_the_lattice_sums_over_every_spelling(words):
-    lattice, table = Lattice(VOCABULARY, pa.array(words)), np.log(CHANCES).astype(np.float32)
+@given(words=st.lists(st.text("ab", min_size=1, max_size=9), min_size=1, max_size=6))
+def test_the_lattice_sums_over_every_spelling(stretch_bytes, words):
+    with patch("rooftally.llm.lattice.STRETCH_BYTES", stretch_bytes):
+        lattice, table = Lattice(VOCABULARY, pa.array(words)), np.log(CHANCES).astype(np.float32)
     likelihoods, uses = [], np.zeros(VOCABULARY.size)
     for count, word in enumerate(words, start=1):
         ways = spellings(f" {word}".encode())
@@ -51,6 +54,21 @@ def test_a_very_long_word_is_scored_whole_without_underflow():
     assert likelihood[0] == pytest.approx(100_000 * math.log(1e-9), rel=1e-4)
 
 
+def test_pieces_span_the_cuts_of_a_long_word():
+    word, table = b" " + b"ab" * 2000, np.log(CHANCES)
+    sums = [np.zeros(2)]
+    for end in range(1, len(word) + 1):
+        fitting = [n for n, piece in enumerate(PIECES) if word.endswith(piece, 0, end)]
+        sums.append(np.logaddexp.reduce([sums[end - len(PIECES[n])] + table[n] for n in fitting]))
+    lattice = Lattice(VOCABULARY, pa.array([word[1:]]))
+    assert lattice.log_likelihoods(table.astype(np.float32))[0] == pytest.approx(sums[-1], abs=0.01)
+
+
+def test_a_lattice_of_no_words():
+    lattice = Lattice(VOCABULARY, pa.array([], pa.string()))
+    assert lattice.log_likelihoods(np.log(CHANCES)).shape == (0, 2)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, prose(n, 30, SYLLABLES[lang]), lang, None) for lang in SYLLABLES for n in range(40)]
