@@ -1,8 +1,10 @@
 """Telling documents apart, and bringing facts about them back to their rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.runtime import materialize_measured
+
 # The type of ``document_key``.
 KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
@@ -60,13 +62,21 @@ def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One document for each ``key`` of ``keys``; of rows that agree in id and text, any one."""
-    name, copy = free_name(docs, "key"), free_name(docs, "copy")
-    # With the very type of stored keys, the window can use the join's shuffle instead of its own.
-    return (
-        docs.withColumn(name, document_key().cast(KEY))
-        .join(keys.select(F.col("key").alias(name)), name, "left_semi")
-        .withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(name)))
-        .where(F.col(copy) == 1)
-        .drop(name, copy)
-    )
+    """One document for each ``key`` of ``keys``; of rows that agree in id and text, any one.
+
+    Each key is listed once, with a number of ``rows`` that is at least that of its documents. Only
+    keys that may have several are grouped, and their copies collapse before that shuffle. No step
+    depends on how a join is partitioned, so Spark is free to split a frequent key among tasks.
+    """
+    name = free_name(docs, "key")
+    keys, any_repeated = materialize_measured(keys.select("key", "rows"), F.max("rows") > 1)
+
+    def rows_of(wanted: DataFrame) -> DataFrame:
+        listed = wanted.select(F.col("key").alias(name))
+        return docs.join(listed, document_key() == F.col(name), "left_semi")
+
+    if not any_repeated:
+        return rows_of(keys)
+    copies = rows_of(keys.where("rows > 1")).select(F.struct("*").alias("row"))
+    firsts = copies.groupBy("row.doc_id", F.xxhash64("row.text")).agg(F.first("row").alias("row"))
+    return rows_of(keys.where("rows = 1")).union(firsts.select("row.*"))

@@ -87,7 +87,8 @@ def exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Exactly one row of each group of ``exact_duplicates``, with all its columns."""
     kept = exact_duplicates(docs, **options).where("kept")
-    return one_row_each(docs, kept.groupBy("digest").agg(F.min("key").alias("key")))
+    keys = kept.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("rows"))
+    return one_row_each(docs, keys)
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

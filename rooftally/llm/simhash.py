@@ -92,7 +92,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``: one with its smallest id."""
     groups = near_duplicate_groups(docs, **options)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return one_row_each(docs, firsts.select(F.col("leader").alias("key")))
+    leaders = firsts.groupBy(F.col("leader").alias("key")).agg(F.count("*").alias("rows"))
+    return one_row_each(docs, leaders)
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, max_bucket: int = 64) -> DataFrame:
