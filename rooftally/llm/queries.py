@@ -18,6 +18,7 @@ from rooftally.llm.simhash import near_duplicate_groups
 from rooftally.llm.substring_dedup import drop_repeated_words
 from rooftally.llm.suffix_dedup import drop_repeated_bytes
 from rooftally.llm.toxicity import ToxicityModel
+from rooftally.runtime import materialize
 
 SHARDS = 24
 NEAR_DUPLICATES = {"shingle_words": 3, "max_distance": 2}
@@ -82,7 +83,7 @@ def jump_sharding(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.crc32(text_bytes()).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    sharded = assign_shards(described, SHARDS)
+    sharded = assign_shards(materialize(described), SHARDS, order_by=("doc_id", "text_crc32"))
     return sharded.withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 

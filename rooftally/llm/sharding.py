@@ -70,13 +70,14 @@ def assign_shards(
 ) -> DataFrame:
     """Every row with its ``shard`` and its ``slot`` in it, which counts from 0 without gaps.
 
-    Slots follow a seeded hash of the ``order_by`` columns, so a shard is read in shuffled order
-    and its rows keep their order when shards are appended. Repeated rows, and rows with a null
-    key, share a shard and get slots of their own. One ``key`` may hold any share of the rows as
-    long as ``order_by`` tells them apart. Input columns named ``shard`` or ``slot`` are replaced.
+    Slots follow a seeded hash of the ``order_by`` columns and of ``text``, if there is one, so a
+    shard is read in shuffled order and its rows keep their order when shards are appended. Repeated
+    rows, and rows with a null key, share a shard and get slots of their own. One ``key``, null
+    included, may hold any share of the rows: only those that agree in all that is hashed are
+    numbered by one task. Input columns named ``shard`` or ``slot`` are replaced.
     """
-    lot = F.xxhash64(F.lit(seed), *order_by)
-    order = ShuffledOrder(F.col("shard"), lot, text_tie(docs), F.lit(1))
+    tie = text_tie(docs)
+    order = ShuffledOrder(F.col("shard"), F.xxhash64(F.lit(seed), *order_by, tie), tie, F.lit(1))
     return order.with_offset(docs.withColumn("shard", shard_of(key, shards)), "slot")
 
 

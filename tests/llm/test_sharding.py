@@ -88,3 +88,13 @@ def test_the_query_describes_every_document(spark, sample_dir):
         content, key = texts[row.doc_id].encode(), xxhash.xxh64_intdigest(b"%d" % row.doc_id, 42)
         assert (row.size, row.text_crc32, row.law) == (len(content) + 8, zlib.crc32(content), "key")
         assert (row.shard, row.grown_shard) == tuple(published_jump_hash(key, n) for n in (24, 25))
+
+
+def test_texts_without_an_id_are_numbered_by_many_tasks(spark):
+    docs = spark.range(9000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "string(id) AS text")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        found = assign_shards(docs, 4).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in found if row.doc_id is None).values()) < 750
+    sizes = Counter(row.shard for row in found)
+    slots = [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert sorted((row.shard, row.slot) for row in found) == slots
