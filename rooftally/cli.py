@@ -159,7 +159,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Stage ingested days and load them into the dated mart, resuming where a run stopped."""
     lake = Lake(spark, args.root)
-    days = run_backfill(lake, lake.dated_table(RAW_TABLE).read(), args.first, args.last)
+    raw = lake.dated_table(RAW_TABLE).read()
+    days = run_backfill(lake, raw, args.first, args.last, stored_by_day=True)
     print(f"Finished {len(days)} day(s)")
 
 

@@ -38,34 +38,45 @@ def _house_days(rows: DataFrame, days: Sequence[date | None]) -> DataFrame:
     return rows.groupBy("house_id").agg(F.inline(F.array_compact(by_day)))
 
 
-def snapshot_changes(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The houses that were added, removed or changed on each of ``days`` but the first."""
-    house = Window.partitionBy("house_id").orderBy("run_date")
-    differences = {
-        name: ~F.equal_null(name, F.lag(name).over(house)) for name in ATTRIBUTE_COLUMNS
-    }
-    compared = _house_days(_of_days(snapshots, days), days).select(
-        "house_id",
-        "run_date",
-        "next_run_date",
-        (~F.equal_null("previous_run_date", F.lag("run_date").over(house))).alias("appears"),
-        (~F.equal_null("next_run_date", F.lead("run_date").over(house))).alias("vanishes"),
-        F.when(F.isnotnull("previous_run_date"), names_where(differences)).alias("differences"),
-    )
+def _day_pairs(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Per house and ``run_date`` but the first, its greatest rows ``before`` and ``after``.
+
+    The days are cut into blocks that share their end days. A block is reduced to one row per house,
+    so any number of days takes one shuffle and no window. A missing row is null.
+    """
+    last_pair = max(len(days) - 2, 0)
+    pairs = min(last_pair + 1, DAYS_PER_ROW - 1)
+    dates, number, start = date_array(days), F.col("number"), F.col("start")
+    own_pairs = F.greatest(number - 1, F.lit(0)), F.least(number, F.lit(last_pair))
+    starts = F.sequence(*(pair - pair % pairs for pair in own_pairs), F.lit(pairs))
+
+    def row_of(step: int) -> Column:
+        return F.max(F.when(number == start + step, F.struct(*ATTRIBUTE_COLUMNS)))
 
-    def change(day: str, kind: str, columns: str = "string(NULL)") -> Column:
-        return F.expr(f"struct({day} AS day, '{kind}' AS kind, {columns} AS columns)")
+    def pair_up_to(step: int) -> Column:
+        day = F.get(dates, start + step).alias("run_date")
+        return F.struct(day, row_of(step - 1).alias("before"), row_of(step).alias("after"))
 
-    on_the_day = F.when(F.col("appears"), change("run_date", "added")).when(
-        F.isnotnull("differences"), change("run_date", "changed", "differences")
+    return (
+        snapshots.where(F.col("run_date").isin(list(days)) & F.isnotnull("house_id"))
+        .select(*LISTING_COLUMNS, (F.array_position(dates, F.col("run_date")) - 1).alias("number"))
+        .withColumn("start", F.explode(starts))
+        .groupBy("house_id", "start")
+        .agg(F.inline(F.array(*map(pair_up_to, range(1, pairs + 1)))))
+        .where(F.isnotnull("run_date"))
     )
-    afterwards = F.when(F.col("vanishes"), change("next_run_date", "removed"))
+
+
+def snapshot_changes(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The houses that were added, removed or changed on each of ``days`` but the first."""
+    before, after = F.col("before"), F.col("after")
+    kind = F.when(F.isnull(before), "added").when(F.isnull(after), "removed").otherwise("changed")
+    differences = {name: ~F.equal_null(before[name], after[name]) for name in ATTRIBUTE_COLUMNS}
+    columns = F.when(F.isnotnull(before) & F.isnotnull(after), names_where(differences))
     return (
-        compared.select("house_id", F.inline(F.array(on_the_day, afterwards)))
-        .where(F.isnotnull("kind"))
-        .selectExpr(
-            "day AS run_date", "house_id", "kind AS change_type", "columns AS changed_columns"
-        )
+        _day_pairs(snapshots, days)
+        .where(~F.equal_null(before, after))
+        .select("run_date", "house_id", kind.alias("change_type"), columns.alias("changed_columns"))
     )
 
 

@@ -12,7 +12,7 @@ from rooftally.functions.mart_rules import fits_mart
 from rooftally.operators.cleaning import clean_listings, where_cleaned
 from rooftally.operators.days import run_dates
 from rooftally.plans.load import ROW_QUARANTINE, unfit_rows
-from rooftally.runtime import concurrently
+from rooftally.runtime import concurrently, materialize
 from rooftally.schema import CLEAN_SCHEMA, LISTING_COLUMNS, extended
 from rooftally.sources.lake import Lake, day_name
 from rooftally.sources.staged import read_staged, write_staged_day
@@ -35,13 +35,18 @@ def finished_days(lake: Lake) -> list[date]:
 
 
 def run_backfill(
-    lake: Lake, raw: DataFrame, first: date = date.min, last: date = date.max
+    lake: Lake,
+    raw: DataFrame,
+    first: date = date.min,
+    last: date = date.max,
+    stored_by_day: bool = False,
 ) -> list[date]:
     """Clean, stage and load the unfinished days of ``raw`` in a range, and return them.
 
     A day is recorded only after all of it is written, and every write replaces the day. So after a
     stop at any point, running again skips the finished days and redoes the others without doubling
-    them. Days do not depend on each other and run side by side.
+    them. Days do not depend on each other and run side by side. Unless ``raw`` is ``stored_by_day``
+    already, it is stored so first, or each of several days would read all of it.
     """
 
     def finish(day: date) -> None:
@@ -50,6 +55,9 @@ def run_backfill(
 
     done = set(finished_days(lake))
     days = [day for day in run_dates(raw) if first <= day <= last and day not in done]
+    if len(days) > 1 and not stored_by_day:
+        wanted = raw.where(F.col("run_date").isin(days)).select(*LISTING_COLUMNS, "run_date")
+        raw = materialize(wanted, partition_by=["run_date"])
     concurrently(lake.spark, (partial(finish, day) for day in days))
     return days
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
@@ -48,17 +48,19 @@ def workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/rooftally/{unique_name(purpose)}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder and read it back.
 
     The table outlives any executor, and its real size on disk lets Spark choose the right join
-    for it. It is removed when the application ends.
+    for it. A filter on ``partition_by`` reads only the matching files. The table is removed when
+    the application ends.
     """
     spark = rows.sparkSession
     folder = Folder(spark, workspace(spark, "scratch"))
-    rows.write.parquet(folder.path, mode="errorifexists")
+    rows.write.parquet(folder.path, mode="errorifexists", partitionBy=list(partition_by) or None)
     folder.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

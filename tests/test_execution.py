@@ -1,6 +1,9 @@
 """What Spark makes of the queries: the properties that small tables would never miss."""
 
+import random
 import re
+from datetime import timedelta
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from rooftally.functions.mart_rules import fits_mart
 from rooftally.operators import history, skew
 from rooftally.operators.cleaning import clean_listings, where_cleaned
 from rooftally.operators.ranking import MIN_SQUARE, RANKING_SIZE, rank_by_square
+from rooftally.plans import backfill
 from rooftally.plans.ingest import read_accepted
 from rooftally.queries import cleaning, places, quality, reports
 from rooftally.runtime import CHECKPOINT_SETTING, materialize
@@ -80,6 +84,50 @@ def test_comparing_two_days_shuffles_once(spark, sample_dir):
     assert count_nodes(history.snapshot_changes(staged, [DAY_1, DAY_2]), "Exchange") == 1
 
 
+@pytest.mark.parametrize("length", [0, 1, 8, 9, 17])
+def test_any_number_of_days_is_compared_in_one_shuffle_without_a_window(spark, length):
+    pick, days = random.Random(length), [DAY_1 + timedelta(2 * n) for n in range(length)]
+    rows = [
+        {"run_date": day, "house_id": pick.randrange(9), "population": pick.randrange(3)}
+        for day in days * 12
+    ]
+    greatest = {}
+    for row in sorted(rows, key=lambda row: row["population"]):
+        greatest[row["run_date"], row["house_id"]] = row["population"]
+    expected = []
+    for (earlier, day), house in product(pairwise(days), range(9)):
+        before, after = greatest.get((earlier, house)), greatest.get((day, house))
+        kind = "added" if before is None else "removed" if after is None else "changed"
+        if before != after:
+            expected.append((day, house, kind, "population" if kind == "changed" else None))
+
+    changes = history.snapshot_changes(frame(spark, "staged_listings", rows), days)
+
+    assert count_nodes(changes, "Exchange") <= 1 and count_nodes(changes, "Window") == 0
+    assert_same_rows(changes, expected)
+
+
+def test_a_table_stored_by_day_reads_only_the_files_of_a_day(spark):
+    raw = frame(spark, "raw_listings", [{"run_date": day} for day in (DAY_1, DAY_2, DAY_2)])
+    one_day = materialize(raw, partition_by=["run_date"]).where(F.col("run_date") == DAY_2)
+    assert re.search(rf"PartitionFilters: .*= {DAY_2}", plan(one_day))
+    assert one_day.columns == raw.columns and one_day.count() == 2
+
+
+def test_a_backfill_reads_its_input_no_more_often_for_more_days(spark, lake):
+    days, reads = [DAY_1 + timedelta(n) for n in range(5)], spark.sparkContext.accumulator(0)
+    raw = frame(spark, "raw_listings", [{"run_date": day, "house_id": 1} for day in days])
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    assert backfill.run_backfill(lake, raw.mapInArrow(counted, raw.schema)) == days
+    assert reads.value == 2 * len(days)
+    assert backfill.read_dated_mart(lake).count() == len(days)
+
+
 def test_filtering_cleaned_rows_parses_no_text_again(spark, sample_dir):
     cleaned = clean_listings(read_table(spark, sample_dir, "raw_listings"))
     fitting = where_cleaned(cleaned, fits_mart())
