@@ -2,6 +2,7 @@
 
 import base64
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -9,11 +10,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from rooftally.llm.arrays import bounds_of, flatten, part_of, ranges
+from rooftally.llm.arrays import bounds_of, flatten, part_of, ranges, starts_run
 
 # Long words are worked on in stretches of this many bytes, side by side. It changes no sum.
 STRETCH_BYTES = 256
 
+# The pieces of about this many places are held at a time, however long a word is.
+PLACES_AT_ONCE = 2**19
+
 # Stands for the logarithm of 0, and stays finite in differences.
 IMPOSSIBLE = np.float32(-1e30)
 
@@ -71,33 +75,81 @@ def _entrances(
     sizes = np.diff(bounds)
     long = np.flatnonzero(sizes > STRETCH_BYTES)
     position, offset = ranges(bounds[long], sizes[long]), ranges(0 * long, sizes[long])
-    next_cut, places = (offset // STRETCH_BYTES + 1) * STRETCH_BYTES, np.arange(len(position))
+    places = np.arange(len(position))
+    byte, following = data[position], places + 1
     is_entrance = np.zeros(len(data), bool)
     is_entrance[bounds[:-1]] = is_entrance[bounds[1:] - 1] = True
     reach = 0
-    for source, target, _ in _fitting_pieces(vocabulary, data[position], places + 1, places):
-        overhang = offset[target] - next_cut[source]
-        is_entrance[position[target[overhang >= 0]]] = True
-        reach = overhang.max(initial=reach)
+    for some in np.split(places, places[PLACES_AT_ONCE::PLACES_AT_ONCE]):
+        for source, target, _ in _fitting_pieces(vocabulary, byte, following, some):
+            overhang = offset[target] - (offset[source] // STRETCH_BYTES + 1) * STRETCH_BYTES
+            is_entrance[position[target[overhang >= 0]]] = True
+            reach = overhang.max(initial=reach)
     return np.flatnonzero(is_entrance), reach
 
 
+class _Lanes:
+    """Runs of bytes, longest first, with every piece that fits and starts before a run's stop.
+
+    Their places are numbered column by column, so that one array operation advances all of them.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, extents: np.ndarray):
+        starts, stops, sizes = extents
+        heights = np.cumsum(np.bincount(sizes)[::-1])[::-1]
+        self.column_bounds, column = bounds_of(heights), part_of(heights)
+        places = np.arange(len(column))
+        lane = places - self.column_bounds[column]
+        position = starts[lane] + column
+        byte = np.where(column < sizes[lane], data[position], NO_BYTE)
+        by_column = [[] for _ in heights]
+        sources = np.flatnonzero(position < stops[lane])
+        for edges in _fitting_pieces(vocabulary, byte, places + heights[column], sources):
+            cuts = np.searchsorted(edges[0], self.column_bounds)
+            for at in np.flatnonzero(np.diff(cuts)):
+                by_column[at].append(tuple(part[cuts[at] : cuts[at + 1]] for part in edges))
+        # Groups of edges, as sources, targets and pieces. No place occurs twice in a group.
+        self.edges = [group for groups in by_column for group in groups]
+
+    def forward(self, table: np.ndarray) -> np.ndarray:
+        """Per place, the log of the sum over all ways to it from its lane's start."""
+        return self._sum_paths(np.arange(self.column_bounds[1]), 0, self.edges, table)
+
+    def uses(self, table: np.ndarray, exits: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
+        """Per piece, the weighted sum over all ways to the ``exits`` of how often they use it."""
+        backwards = [(target, source, piece) for source, target, piece in reversed(self.edges)]
+        before, after = self.forward(table), self._sum_paths(exits, log_weights, backwards, table)
+        source, target, piece = map(np.concatenate, zip(*self.edges))
+        shares = np.exp(before[source, 0] + table[piece, 0] + after[target, 0])
+        return np.bincount(piece, shares, len(table))
+
+    def _sum_paths(
+        self, origins: np.ndarray, initial: np.ndarray | float, edges: list, table: np.ndarray
+    ) -> np.ndarray:
+        sums = np.full((self.column_bounds[-1], table.shape[1]), IMPOSSIBLE)
+        sums[origins] = initial
+        for source, target, piece in edges:
+            new, old = sums.take(source, 0) + table.take(piece, 0), sums.take(target, 0)
+            gap = np.minimum(np.abs(new - old), np.float32(30))
+            sums[target] = np.maximum(new, old) + np.log1p(np.exp(-gap))
+        return sums
+
+
 class Lattice:
     """For some words, each with a space put before it: every piece that fits at every place.
 
     A word is cut into stretches, and a stretch has a *lane* for each entrance, where a piece from
-    before it may end. Lanes are sorted longest first and their places are numbered column by
-    column, so that one array operation advances all of them. A *hop* sums all ways from a lane's
-    start to a later entrance; chaining the hops counts the pieces that span the cuts as well.
+    before it may end. A *hop* sums all ways from a lane's start to a later entrance. Chaining the
+    hops counts the pieces that span the cuts as well. A short word is one lane with one hop.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
-        self.pieces = vocabulary.size
+        self.vocabulary = vocabulary
         letters, bounds = flatten(words)
         marks = np.tile([ord(" "), NO_BYTE], len(words))
-        data = np.insert(letters.astype(np.int64), np.repeat(bounds, 2)[1:-1], marks)
+        self.data = np.insert(letters.astype(np.int64), np.repeat(bounds, 2)[1:-1], marks)
         bounds = bounds + 2 * np.arange(len(bounds))
-        entrances, reach = _entrances(vocabulary, data, bounds)
+        entrances, reach = _entrances(vocabulary, self.data, bounds)
         entrance_bounds = np.searchsorted(entrances, bounds)
         self.firsts, self.lasts = entrance_bounds[:-1], entrance_bounds[1:] - 1
         self.word_of_entrance = word = part_of(np.diff(entrance_bounds))
@@ -109,71 +161,51 @@ class Lattice:
         sizes = np.minimum(stops + reach, word_ends) - entrances
         lanes = np.flatnonzero(sizes)
         lanes = lanes[np.argsort(-sizes[lanes].astype(np.int16), kind="stable")]
-        starts, stops, sizes = entrances[lanes], stops[lanes], sizes[lanes]
-
-        heights = np.cumsum(np.bincount(sizes)[::-1])[::-1]
-        column_bounds, column = bounds_of(heights), part_of(heights)
-        places = np.arange(len(column))
-        lane = places - column_bounds[column]
-        self.lanes, self.entrance_of_place = len(lanes), lanes[lane]
-        position = starts[lane] + column
-        byte = np.where(column < sizes[lane], data[position], NO_BYTE)
-        by_column = [[] for _ in heights]
-        sources = np.flatnonzero(position < stops[lane])
-        for edges in _fitting_pieces(vocabulary, byte, places + heights[column], sources):
-            cuts = np.searchsorted(edges[0], column_bounds)
-            for at in np.flatnonzero(np.diff(cuts)):
-                by_column[at].append(tuple(part[cuts[at] : cuts[at + 1]] for part in edges))
-        # Groups of edges, as sources, targets and pieces. No place occurs twice in a group.
-        self.edges = [group for groups in by_column for group in groups]
+        self.extents = starts, stops, sizes = np.stack([entrances, stops, sizes])[:, lanes]
 
         nearest = np.searchsorted(entrances, stops)
         counts = np.searchsorted(entrances, starts + sizes, "right") - nearest
-        lane, self.hop_targets = part_of(counts), ranges(nearest, counts)
-        self.hop_sources = lanes[lane]
-        self.hop_places = column_bounds[entrances[self.hop_targets] - starts[lane]] + lane
+        self.hop_lanes, self.hop_targets = part_of(counts), ranges(nearest, counts)
+        self.hop_sources = lanes[self.hop_lanes]
+        self.hop_sizes = entrances[self.hop_targets] - entrances[self.hop_sources]
         stretch = stretch[self.hop_sources]
         self.hops = np.split(np.argsort(stretch, kind="stable"), np.cumsum(np.bincount(stretch)))
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Per word and column of ``log_probabilities``, the log of its sum over all spellings."""
-        weights = self._forward(log_probabilities)[self.hop_places]
-        return self._chain(weights, backwards=False)[self.lasts]
+        return self._chain(self._hop_sums(log_probabilities), backwards=False)[self.lasts]
 
     def expected_uses(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over the spellings, under a single model."""
         table = np.ascontiguousarray(log_probabilities)[:, None]
-        before = self._forward(table)
-        up_to, onwards = (self._chain(before[self.hop_places], way) for way in (False, True))
-        whole = up_to[self.lasts][self.word_of_entrance[self.hop_sources]]
-        around = up_to[self.hop_sources] + onwards[self.hop_targets] - whole
-        backwards = [(target, source, piece) for source, target, piece in reversed(self.edges)]
-        after = self._sum_paths(self.hop_places, around, backwards, table)
-        source, target, piece = map(np.concatenate, zip(*self.edges))
-        share = np.exp(before[source, 0] + table[piece, 0] + after[target, 0])
-        counts = word_counts[self.word_of_entrance][self.entrance_of_place[source]]
-        return np.bincount(piece, share * counts, self.pieces)
-
-    def _forward(self, table: np.ndarray) -> np.ndarray:
-        return self._sum_paths(np.arange(self.lanes), 0, self.edges, table)
-
-    def _sum_paths(
-        self, origins: np.ndarray, initial: np.ndarray | float, edges: list, table: np.ndarray
-    ) -> np.ndarray:
-        sums = np.full((len(self.entrance_of_place), table.shape[1]), IMPOSSIBLE)
-        sums[origins] = initial
-        for source, target, piece in edges:
-            new, old = sums.take(source, 0) + table.take(piece, 0), sums.take(target, 0)
-            gap = np.minimum(np.abs(new - old), np.float32(30))
-            sums[target] = np.maximum(new, old) + np.log1p(np.exp(-gap))
+        hop_sums, word = self._hop_sums(table), self.word_of_entrance[self.hop_sources]
+        up_to, onwards = (self._chain(hop_sums, backwards) for backwards in (False, True))
+        scale = np.log(word_counts)[:, None] - up_to[self.lasts]
+        around = up_to[self.hop_sources] + onwards[self.hop_targets] + scale[word]
+        uses = (lanes.uses(table, exits, around[hops]) for lanes, hops, exits in self._portions())
+        return sum(uses, np.zeros(len(table)))
+
+    def _portions(self) -> Iterator[tuple[_Lanes, slice, np.ndarray]]:
+        """Some lanes at a time, with their hops and the places where those end."""
+        portion = bounds_of(self.extents[2])[:-1] // PLACES_AT_ONCE
+        for first, last in pairwise([*np.flatnonzero(starts_run(portion)), len(portion)]):
+            lanes = _Lanes(self.vocabulary, self.data, self.extents[:, first:last])
+            hops = slice(*np.searchsorted(self.hop_lanes, [first, last]))
+            exits = lanes.column_bounds[self.hop_sizes[hops]] + self.hop_lanes[hops] - first
+            yield lanes, hops, exits
+
+    def _hop_sums(self, table: np.ndarray) -> np.ndarray:
+        sums = np.empty((len(self.hop_lanes), table.shape[1]))
+        for lanes, hops, exits in self._portions():
+            sums[hops] = lanes.forward(table)[exits]
         return sums
 
-    def _chain(self, weights: np.ndarray, backwards: bool) -> np.ndarray:
+    def _chain(self, hop_sums: np.ndarray, backwards: bool) -> np.ndarray:
         """Per entrance, the sum over all series of hops from its word's start, or to its end."""
         way = -1 if backwards else 1
         sources, targets = (self.hop_sources, self.hop_targets)[::way]
-        sums = np.full((len(self.word_of_entrance), weights.shape[1]), -np.inf)
+        sums = np.full((len(self.word_of_entrance), hop_sums.shape[1]), -np.inf)
         sums[self.lasts if backwards else self.firsts] = 0
         for hops in self.hops[::way]:
-            np.logaddexp.at(sums, targets[hops], sums[sources[hops]] + weights[hops])
+            np.logaddexp.at(sums, targets[hops], sums[sources[hops]] + hop_sums[hops])
         return sums

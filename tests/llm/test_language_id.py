@@ -35,16 +35,17 @@ def spellings(text: bytes) -> list[list[int]]:
 @settings(max_examples=100, deadline=None, database=None)
 @given(words=st.lists(st.text("ab", min_size=1, max_size=9), min_size=1, max_size=6))
 def test_the_lattice_sums_over_every_spelling(stretch_bytes, words):
-    with patch("rooftally.llm.lattice.STRETCH_BYTES", stretch_bytes):
+    with patch.multiple("rooftally.llm.lattice", STRETCH_BYTES=stretch_bytes, PLACES_AT_ONCE=16):
         lattice, table = Lattice(VOCABULARY, pa.array(words)), np.log(CHANCES).astype(np.float32)
+        sums = lattice.log_likelihoods(table)
+        found = lattice.expected_uses(table[:, 0], np.arange(1, len(words) + 1))
     likelihoods, uses = [], np.zeros(VOCABULARY.size)
     for count, word in enumerate(words, start=1):
         ways = spellings(f" {word}".encode())
         likelihoods.append(sum(CHANCES[way].prod(0) for way in ways))
         for way in ways:
             np.add.at(uses, way, count * CHANCES[way, 0].prod() / likelihoods[-1][0])
-    assert lattice.log_likelihoods(table) == pytest.approx(np.log(likelihoods), abs=1e-4)
-    found = lattice.expected_uses(table[:, 0], np.arange(1, len(words) + 1))
+    assert sums == pytest.approx(np.log(likelihoods), abs=1e-4)
     assert found == pytest.approx(uses, abs=1e-3)
 
 
