@@ -29,8 +29,9 @@ AXES = ("x", "y", "z")
 CLIQUE_BITS = 34
 RADIUS_SQUARED = 3.0 * 4.0**CLIQUE_BITS
 
-# The first cells are about nine radii wide.
-TOP_BITS = CLIQUE_BITS + 4
+# The first cells are under five radii wide. Wider ones waste distances where sites crowd, and
+# narrower ones multiply the pairs of cells where they do not.
+TOP_BITS = CLIQUE_BITS + 3
 
 # A cell with at most this many sites is small.
 CELL_SITES = 2048
@@ -115,6 +116,15 @@ class Grid:
         """Whether some cell may not be small."""
         return self.fullest > _capacity(self.sites)
 
+    def lookup(self, placed: DataFrame, per_cell: DataFrame) -> DataFrame:
+        """Join rows of this level's sites to a table with one row per ``cell``.
+
+        The fullest cell is known, so heavy ones are sought only if there are any.
+        """
+        if self.fullest <= max_group_rows(placed.sparkSession):
+            return placed.join(per_cell, "cell")
+        return lookup(placed, per_cell, ["cell"])
+
     def compare(self, small_pairs: DataFrame, comparison: Comparison, schema: str) -> DataFrame:
         """The rows that ``comparison`` makes of some pairs of small cells.
 
@@ -123,7 +133,7 @@ class Grid:
         """
         placed = self.sites.select(cell_of(self.bits).alias("cell"), F.struct("*").alias("site"))
         if self.crowded:
-            placed = lookup(placed, self.cells.where("small").select("cell"), ["cell"])
+            placed = self.lookup(placed, self.cells.where("small").select("cell"))
         # These rows are few in bytes but much in work, which a broadcast would leave to few tasks.
         packs = placed.groupBy("cell").agg(F.sort_array(F.collect_list("site"))).hint("merge")
         packed = (
@@ -168,9 +178,9 @@ class Grid:
         # A halving quarters a patch of ground. Sites that huddle in a corner need more of them.
         halvings = min(math.ceil(math.log(self.fullest / _capacity(self.sites), 4)), MAX_HALVINGS)
         bits = max(min(self.bits, widest.bit_length()) - halvings, 0)
-        wanted = parents.select(F.explode(F.array("here_parent", "there_parent")).alias("parent"))
-        placed = self.sites.withColumn("parent", cell_of(self.bits))
-        sites = materialize(lookup(placed, wanted.distinct(), ["parent"]).drop("parent"))
+        wanted = parents.select(F.explode(F.array("here_parent", "there_parent")).alias("cell"))
+        placed = self.sites.withColumn("cell", cell_of(self.bits))
+        sites = materialize(self.lookup(placed, wanted.distinct()).drop("cell"))
         cells, fullest = _cells(sites, self.summaries, bits)
 
         def children(side: str) -> DataFrame:

@@ -114,7 +114,7 @@ def _surroundings(sites: DataFrame) -> DataFrame:
         if anywhere_crowded:
             whole = pairs.where(takes_whole).select("here.cell", *(f"there.{t}" for t in TALLIES))
             members = grid.sites.select(*AXES, cell_of(grid.bits).alias("cell"))
-            findings.append(lookup(members, whole.groupBy("cell").agg(*sums), ["cell"]))
+            findings.append(grid.lookup(members, whole.groupBy("cell").agg(*sums)))
             pairs = pairs.where(~takes_whole)
         findings.append(grid.compare(pairs.where(both_small()), _tally_near, _SURROUNDINGS))
         grid = grid.refine(pairs.where(~both_small()))
