@@ -7,6 +7,10 @@ from rooftally.functions.descriptions import floors, walls
 from rooftally.functions.measures import decade, is_finite, total, usable_population, usable_square
 from rooftally.operators.dedup import one_row_per_house
 from rooftally.operators.years import dated_count, mean_year, median_year, year_histogram
+from rooftally.runtime import union_all
+
+PLACE = ["run_date", "region", "locality_name"]
+LEVELS = ["locality", "region", "all"]
 
 
 def region_construction_profile(listings: DataFrame) -> DataFrame:
@@ -71,26 +75,52 @@ def housing_stock_totals(listings: DataFrame) -> DataFrame:
     """Houses, floor area and residents per locality, per region and for the whole snapshot.
 
     ``level`` tells a subtotal from a group whose name is null. The area per resident counts only
-    the listings that have both a usable area and residents.
+    the listings that have both a usable area and residents. Subtotals are rolled up from the
+    localities' sums, so no listing is repeated for the levels above it.
     """
-    place = ["run_date", "region", "locality_name"]
-    measured = listings.select(
-        *place, "house_id", usable_square().alias("area"), usable_population().alias("people")
+    area, people = usable_square(), usable_population()
+    sums = listings.groupBy(*PLACE).agg(
+        F.count("*").alias("rows"),
+        F.sum(area).alias("area"),
+        F.sum(people).alias("people"),
+        F.sum(F.when(F.isnotnull(people), area)).alias("inhabited_area"),
+        F.sum(F.when(F.isnotnull(area), people)).alias("housed_people"),
     )
-    level = F.get(F.lit(["locality", "region", "all"]), F.bit_count(F.grouping_id()))
-    inhabited_area = F.sum(F.when(F.isnotnull("people"), F.col("area")))
-    housed_people = F.sum(F.when(F.isnotnull("area"), F.col("people")))
-    totals = measured.groupingSets([place, place[:2], place[:1]], *place).agg(
-        level.alias("level"),
-        F.count("*").alias("objects_count"),
-        F.count_distinct("house_id").alias("houses"),
+    localities = union_all([sums, _houses_per_locality(listings)])
+    height = F.bit_count(F.grouping_id())
+    totals = localities.groupingSets([PLACE, PLACE[:2], PLACE[:1]], *PLACE).agg(
+        F.get(F.lit(LEVELS), height).alias("level"),
+        total("rows").alias("objects_count"),
+        F.get(F.array(*(total(f"for_{level}") for level in LEVELS)), height).alias("houses"),
         total("area").alias("total_square"),
         total("people").alias("residents"),
-        (inhabited_area / housed_people).alias("square_per_resident"),
+        (F.sum("inhabited_area") / F.sum("housed_people")).alias("square_per_resident"),
     )
     return totals.select("run_date", "level", *totals.drop("run_date", "level").columns)
 
 
+def _houses_per_locality(listings: DataFrame) -> DataFrame:
+    """How many houses each locality adds to the distinct count of each level.
+
+    A house that is listed in several places counts for a region only in its first place there, and
+    for the snapshot only in its very first. However many rows it has, it holds each place once.
+    """
+    places = F.sort_array(F.collect_set(F.struct("region", "locality_name")))
+    follows_in_region = F.expr("pos > 0 AND get(places, pos - 1).region <=> col.region")
+    return (
+        listings.where(F.isnotnull("house_id"))
+        .groupBy("run_date", "house_id")
+        .agg(places.alias("places"))
+        .select("run_date", "places", F.posexplode("places"))
+        .groupBy("run_date", "col.region", "col.locality_name")
+        .agg(
+            F.count("*").alias("for_locality"),
+            F.count_if(~follows_in_region).alias("for_region"),
+            F.count_if(F.col("pos") == 0).alias("for_all"),
+        )
+    )
+
+
 def wall_materials_by_decade(mart: DataFrame) -> DataFrame:
     """What each decade built with: per wall material its houses, their share, height and area.
 

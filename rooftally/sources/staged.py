@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.runtime import concurrently
+from rooftally.runtime import concurrently, materialize
 from rooftally.schema import CLEAN_SCHEMA, LISTING_COLUMNS, require_schema
 from rooftally.sources.lake import STAGED_ZONE, Lake, run_date_of
 
@@ -20,6 +20,9 @@ CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "lineSep": "\n"}
 # A staged file is read by one task, since its cells may span lines. This keeps it near 100 MB.
 ROWS_PER_FILE = 250_000
 
+# So many days are written side by side. It is also the most passes made over the listings.
+DAYS_AT_ONCE = 8
+
 
 def write_staged_day(
     lake: Lake, listings: DataFrame, run_date: date, single_file: bool = False
@@ -40,15 +43,17 @@ def write_staged_day(
 def write_staged_days(lake: Lake, listings: DataFrame, days: Sequence[date]) -> None:
     """Replace the folder of each of ``days`` with the listings of that ``run_date``.
 
-    Each day is a job with its own filter, so ``listings`` should be stored or cached by day.
+    Each day is a job with its own filter. For a long range of days the listings are first stored
+    by day, in one pass, so that each job reads only its own rows.
     """
-    concurrently(
-        lake.spark,
-        (
-            partial(write_staged_day, lake, listings.where(F.col("run_date") == day), day)
-            for day in days
-        ),
+    if len(days) > DAYS_AT_ONCE:
+        wanted = listings.where(F.col("run_date").isin(list(days)))
+        listings = materialize(wanted, partition_by=["run_date"])
+    writes = (
+        partial(write_staged_day, lake, listings.where(F.col("run_date") == day), day)
+        for day in days
     )
+    concurrently(lake.spark, writes, DAYS_AT_ONCE)
 
 
 def read_staged(lake: Lake, days: Sequence[date] | None = None) -> DataFrame:

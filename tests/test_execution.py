@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 from datetime import timedelta
 from itertools import pairwise, product
 
@@ -9,15 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftally.functions.mart_rules import fits_mart
-from rooftally.operators import history, skew
+from rooftally.operators import history, regional, skew
 from rooftally.operators.cleaning import clean_listings, where_cleaned
 from rooftally.operators.ranking import MIN_SQUARE, RANKING_SIZE, rank_by_square
 from rooftally.plans import backfill
 from rooftally.plans.ingest import read_accepted
 from rooftally.queries import cleaning, places, quality, reports
 from rooftally.runtime import CHECKPOINT_SETTING, materialize
+from rooftally.sources.lake import STAGED_ZONE
 from rooftally.sources.landing import land_files
 from rooftally.sources.mart import CatalogMart
+from rooftally.sources.staged import DAYS_AT_ONCE, read_staged, write_staged_days
 from rooftally.sources.tables import read_table
 from tests.helpers import DAY_1, DAY_2, assert_same_rows, csv_bytes, delivery, frame, plan, setting
 
@@ -29,6 +32,18 @@ def count_nodes(rows, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan(rows), re.MULTILINE))
 
 
+def counting_reads(rows):
+    """The same rows, and a counter that goes up whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), reads
+
+
 @pytest.mark.parametrize(
     ("query", "columns"),
     [
@@ -115,19 +130,51 @@ def test_a_table_stored_by_day_reads_only_the_files_of_a_day(spark):
 
 
 def test_a_backfill_reads_its_input_no_more_often_for_more_days(spark, lake):
-    days, reads = [DAY_1 + timedelta(n) for n in range(5)], spark.sparkContext.accumulator(0)
-    raw = frame(spark, "raw_listings", [{"run_date": day, "house_id": 1} for day in days])
+    days = [DAY_1 + timedelta(n) for n in range(5)]
+    rows = [{"run_date": day, "house_id": 1} for day in days]
+    raw, reads = counting_reads(frame(spark, "raw_listings", rows))
 
-    def counted(batches):
-        for batch in batches:
-            reads.add(len(batch))
-            yield batch
-
-    assert backfill.run_backfill(lake, raw.mapInArrow(counted, raw.schema)) == days
+    assert backfill.run_backfill(lake, raw) == days
     assert reads.value == 2 * len(days)
     assert backfill.read_dated_mart(lake).count() == len(days)
 
 
+def test_a_long_range_of_days_is_staged_from_one_pass(spark, lake):
+    empty, *filled, unwanted = (DAY_1 + timedelta(n) for n in range(DAYS_AT_ONCE + 2))
+    rows = [{"run_date": day, "house_id": day.day} for day in (*filled, unwanted)]
+    listings, reads = counting_reads(frame(spark, "staged_listings", rows))
+
+    write_staged_days(lake, listings, [empty, *filled])
+
+    assert reads.value == len(rows)
+    assert lake.days(STAGED_ZONE) == [empty, *filled]
+    staged = read_staged(lake).select("run_date", "house_id")
+    assert_same_rows(staged, [(day, day.day) for day in filled])
+
+
+def test_houses_of_several_places_count_once_without_a_copy_per_level(spark):
+    pick, names = random.Random(5), (None, "a", "b")
+    choices = {
+        "run_date": (DAY_1, DAY_2),
+        "region": names,
+        "locality_name": names,
+        "house_id": (None, *range(40)),
+    }
+    rows = [{name: pick.choice(values) for name, values in choices.items()} for _ in range(200)]
+    ids = defaultdict(list)
+    for day, region, locality, house in (row.values() for row in rows):
+        ids[day, "locality", region, locality].append(house)
+        ids[day, "region", region, None].append(house)
+        ids[day, "all", None, None].append(house)
+
+    totals = regional.housing_stock_totals(frame(spark, "staged_listings", rows))
+
+    (copied,) = re.findall(r"\(\d+\) Expand.*\nInput (.*)", plan(totals))
+    assert "house_id" not in copied
+    expected = [(*group, len(own), len(set(own) - {None})) for group, own in ids.items()]
+    assert_same_rows(totals.select(totals.columns[:6]), expected)
+
+
 def test_filtering_cleaned_rows_parses_no_text_again(spark, sample_dir):
     cleaned = clean_listings(read_table(spark, sample_dir, "raw_listings"))
     fitting = where_cleaned(cleaned, fits_mart())
