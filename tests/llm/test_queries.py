@@ -65,7 +65,7 @@ def test_probing_a_small_line_index_shuffles_nothing(spark, sample_dir):
 
 
 def test_keeping_one_row_of_each_group_shuffles_the_texts_once(spark, odd_dir):
-    keys = spark.createDataFrame([((1, 2),)], f"key {KEY}")
+    keys = spark.createDataFrame([((1, 2), 1)], f"key {KEY}, rows long")
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         shown = plan(one_row_each(queries.corpus_table(spark, odd_dir), keys), "simple")
     assert shown.count("Exchange") == 2
