@@ -13,7 +13,7 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -137,6 +137,38 @@ def with_content(ranges: DataFrame, system: fs.FileSystem) -> DataFrame:
     return with_values(ranges, read, "content binary")
 
 
+def join_files(folder: Folder, head: bytes, target: Folder, block_bytes: int, tasks: int) -> None:
+    """Make a new file of all those in ``folder``. The ``head`` that each starts with is kept once.
+
+    ``target`` must be on a mounted file system. Each of its blocks is written in place by one of
+    the ``tasks``, so they can work side by side and be repeated.
+    """
+    system, path = open_folder(folder), target.mounted_path
+    with open(path, "xb") as file:
+        file.write(head)
+
+    def copy(row: dict) -> dict:
+        start = len(head) + row["start"] - row["first"]
+        with system.open_input_file(row["location"]) as part, open(path, "r+b") as file:
+            file.seek(row["start"])
+            return {"copied": file.write(part.read_at(row["end"] - row["start"], start))}
+
+    body = F.col("size_bytes") - len(head)
+    first, behind, block = F.col("first"), F.col("behind"), F.col("block")
+    blocks = F.sequence(first - first % block_bytes, behind - 1, F.lit(block_bytes))
+    ranges = (
+        list_files(folder.spark, system, [""])
+        .where(body > 0)
+        .withColumn("behind", len(head) + F.sum(body).over(Window.orderBy("location")))
+        .withColumn("first", behind - body)
+        .withColumn("block", F.explode(blocks))
+        .withColumn("start", F.greatest(block, first))
+        .withColumn("end", F.least(block + block_bytes, behind))
+        .repartition(tasks, "block")
+    )
+    with_values(ranges, copy, "copied long").write.format("noop").mode("append").save()
+
+
 def with_lines(ranges: DataFrame, system: fs.FileSystem) -> DataFrame:
     """Add as ``text`` the whole lines that follow the line feeds from ``start`` to ``end``.
 

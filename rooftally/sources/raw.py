@@ -16,6 +16,7 @@ from datetime import date
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rooftally.functions.measures import total
 from rooftally.runtime import materialize, union_all
@@ -117,8 +118,9 @@ class RawFiles:
             blocks = in_blocks(accepted.where(is_cut), BLOCK_BYTES, self.tasks)
             ranges = union_all([ranges, between_records(blocks, self.zone)])
         spread = ranges.repartition(self.tasks, "location", "start")
+        cells = StructType([StructField(name, StringType()) for name in LISTING_COLUMNS])
         # In order of location the days stay apart, so a filter on one skips the others in a cache.
-        return parse_records(spread.sortWithinPartitions("location"), self.zone, LISTING_COLUMNS)
+        return parse_records(spread.sortWithinPartitions("location"), self.zone, cells)
 
 
 def list_days(lake: Lake, days: Sequence[date]) -> DataFrame:

@@ -7,11 +7,10 @@ others, "Speculative distributed CSV data parsing for big data analytics" (2019)
 shuffled.
 """
 
-from collections.abc import Sequence
-
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rooftally.sources.blobs import with_lines
 
@@ -59,18 +58,19 @@ def between_records(blocks: DataFrame, system: fs.FileSystem) -> DataFrame:
     )
 
 
-def parse_records(ranges: DataFrame, system: fs.FileSystem, names: Sequence[str]) -> DataFrame:
-    """One row per record of ``ranges``: its range's columns, ``ragged``, and its cells as text.
+def parse_records(ranges: DataFrame, system: fs.FileSystem, columns: StructType) -> DataFrame:
+    """One row per record of ``ranges``: its range's columns, ``ragged``, and its own ``columns``.
 
     Empty lines give none. Surplus cells are dropped before the parser sees them, all but the comma
     that tells it that there were some.
     """
-    kept_cells = rf"{CELL}(?:,{CELL}){{0,{len(names) - 1}}}+,?+"
+    kept_cells = rf"{CELL}(?:,{CELL}){{0,{len(columns) - 1}}}+,?+"
     records = F.regexp_extract_all("text", F.lit(rf"\G({kept_cells}){CELLS}(?:\r?\n|\z)"))
     # Outside quotes, from_csv takes U+FFFF for a line end.
     misleading = F.contains("text", F.lit("\uffff"))
     records = F.when(misleading, F.transform(records, _quoted)).otherwise(records)
-    schema = ", ".join(f"{name} string" for name in (*names, "malformed"))
+    declared = (f"{column.name} {column.dataType.simpleString()}" for column in columns)
+    schema = ", ".join([*declared, "malformed string"])
     cells = F.from_csv("record", schema, {"columnNameOfCorruptRecord": "malformed"})
     return (
         with_lines(ranges, system)

@@ -4,20 +4,30 @@ CSV keeps every number and all inner text. It trims white space and control char
 ends of a text, and reads an empty text back as null.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rooftally.runtime import concurrently, materialize
+from rooftally.runtime import concurrently, materialize, union_all, unique_name
 from rooftally.schema import CLEAN_SCHEMA, LISTING_COLUMNS, require_schema
-from rooftally.sources.lake import STAGED_ZONE, Lake, run_date_of
+from rooftally.sources import raw
+from rooftally.sources.blobs import in_blocks, join_files, open_folder, with_content
+from rooftally.sources.filesystem import Folder
+from rooftally.sources.lake import STAGED_ZONE, Lake, file_location, run_date_of
+from rooftally.sources.records import between_records, parse_records
 
 CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "lineSep": "\n"}
+HEADER_LINE = f"{raw.HEADER}\n".encode()
 
-# A staged file is read by one task, since its cells may span lines. This keeps it near 100 MB.
+# Spark's reader gives a file to one task, since cells may span lines. Larger ones are cut instead.
+WHOLE_FILE_BYTES = 128 * 2**20
+
+# This keeps a file near 100 MB, so that it need not be cut.
 ROWS_PER_FILE = 250_000
 
 # So many days are written side by side. It is also the most passes made over the listings.
@@ -29,15 +39,18 @@ def write_staged_day(
 ) -> None:
     """Make ``listings`` the whole content of one day's folder.
 
-    ``single_file`` is for consumers that cannot take several files. One task then writes the whole
-    day, though the work before it stays parallel; do not ask for it on large days.
+    ``single_file`` is for consumers that cannot take several files. On a mounted file system many
+    tasks fill that file. HDFS and object stores allow a file only one writer, so there one task
+    writes the whole day, though the work before it stays parallel.
     """
     rows = require_schema(listings, CLEAN_SCHEMA).select(*LISTING_COLUMNS)
-    if single_file:
-        writer = rows.repartition(1).write.option("maxRecordsPerFile", 0)
+    folder = lake.day_folder(STAGED_ZONE, run_date)
+    if not single_file:
+        _write_csv(rows, folder, maxRecordsPerFile=ROWS_PER_FILE)
+    elif folder.mounted_path:
+        _write_joined(lake, rows, folder)
     else:
-        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.csv(lake.day_folder(STAGED_ZONE, run_date).path, mode="overwrite", **CSV_OPTIONS)
+        _write_csv(rows.repartition(1), folder, maxRecordsPerFile=0)
 
 
 def write_staged_days(lake: Lake, listings: DataFrame, days: Sequence[date]) -> None:
@@ -59,10 +72,79 @@ def write_staged_days(lake: Lake, listings: DataFrame, days: Sequence[date]) ->
 def read_staged(lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
     """``run_date`` and the listing columns from every file of ``days``, by default of all days."""
     days = lake.days(STAGED_ZONE) if days is None else days
-    folders = [lake.day_folder(STAGED_ZONE, day).path for day in days]
+    folders = [lake.day_folder(STAGED_ZONE, day) for day in days]
+    paths = [folder.path for folder in folders]
     # The header is checked against the schema, so that reordered columns fail instead of mixing.
     rows = lake.spark.read.csv(
-        folders, schema=CLEAN_SCHEMA, enforceSchema=False, multiLine=True, **CSV_OPTIONS
+        paths, schema=CLEAN_SCHEMA, enforceSchema=False, multiLine=True, **CSV_OPTIONS
+    )
+    file_path = F.col("_metadata.file_path")
+    columns = run_date_of(F.substring_index(file_path, "/", -2)), *LISTING_COLUMNS
+    large = _large_files(lake, folders)
+    if not large:
+        return rows.select(*columns)
+    others = rows.where(~file_path.isin([file.file_path for file in large]))
+    return union_all([others.select(*columns), _read_in_blocks(lake, large)])
+
+
+def _write_csv(rows: DataFrame, folder: Folder, **options: str | int) -> None:
+    rows.write.options(**options).csv(folder.path, mode="overwrite", **CSV_OPTIONS)
+
+
+def _write_joined(lake: Lake, rows: DataFrame, folder: Folder) -> None:
+    """Write parts side by side and join them. ``folder`` is replaced once the file is whole."""
+    drafts = lake.folder(STAGED_ZONE) / f"_{unique_name('draft')}"
+    parts, joined = drafts / "parts", drafts / "joined"
+    try:
+        _write_csv(rows, parts, compression="none")
+        first, *more = _csv_files(parts)
+        if more:
+            tasks = _tasks(lake, parts.size_bytes())
+            join_files(parts, HEADER_LINE, joined, raw.BLOCK_BYTES, tasks)
+        # A day without rows is one file with the header, whose place the whole day then takes.
+        _write_csv(rows.limit(0), folder, compression="none")
+        (placeholder,) = _csv_files(folder)
+        placeholder.remove()
+        (joined if more else first).move_to(placeholder)
+    finally:
+        drafts.remove()
+
+
+def _csv_files(folder: Folder) -> list[Folder]:
+    return [folder / name for name in folder.names() if name.endswith(".csv")]
+
+
+def _large_files(lake: Lake, folders: Sequence[Folder]) -> list[Row]:
+    """``file_path``, ``location`` and ``size_bytes`` of the files that are too much for one task.
+
+    Compressed files and those with another header are left for Spark's reader to take or refuse.
+    """
+    paths = [folder.path for folder in folders if folder.size_bytes() > WHOLE_FILE_BYTES]
+    if not paths:
+        return []
+    zone, size = lake.folder(STAGED_ZONE), F.col("_metadata.file_size")
+    large = (
+        lake.spark.read.load(paths, "binaryFile")
+        .where(size > WHOLE_FILE_BYTES)
+        .select("_metadata.file_path", file_location(zone), size.alias("size_bytes"))
     )
-    location = F.substring_index("_metadata.file_path", "/", -2)
-    return rows.select(run_date_of(location), *LISTING_COLUMNS)
+    if large.isEmpty():
+        return []
+    heads = large.withColumns({"start": F.lit(0), "end": F.lit(len(HEADER_LINE))})
+    headed = with_content(heads, open_folder(zone)).where(F.col("content") == F.lit(HEADER_LINE))
+    return headed.select(*large.columns).collect()
+
+
+def _read_in_blocks(lake: Lake, files: Sequence[Row]) -> DataFrame:
+    zone = open_folder(lake.folder(STAGED_ZONE))
+    tasks = _tasks(lake, sum(file.size_bytes for file in files))
+    table = lake.spark.createDataFrame(pa.Table.from_pylist([file.asDict() for file in files]))
+    described = table.select("location", "size_bytes", F.lit("utf-8").alias("codec"))
+    ranges = between_records(in_blocks(described, raw.BLOCK_BYTES, tasks), zone)
+    spread = ranges.select("*", run_date_of("location")).repartition(tasks, "location", "start")
+    return parse_records(spread, zone, CLEAN_SCHEMA).select("run_date", *LISTING_COLUMNS)
+
+
+def _tasks(lake: Lake, size: int) -> int:
+    busy_cores = min(math.ceil(size / raw.BLOCK_BYTES), lake.spark.sparkContext.defaultParallelism)
+    return max(busy_cores, size // raw.TASK_BYTES + 1)

@@ -14,13 +14,17 @@ from rooftally.plans.ingest import (
     validate_days,
 )
 from rooftally.queries import files, streams
-from rooftally.sources import raw
+from rooftally.sources import raw, staged
+from rooftally.sources.filesystem import Folder
+from rooftally.sources.lake import Lake
 from rooftally.sources.landing import land_files
 from rooftally.sources.staged import read_staged, write_staged_day
 from tests.helpers import (
     DAY_1,
     DAY_2,
     DAY_3,
+    INF,
+    NAN,
     assert_same_rows,
     csv_bytes,
     delivery,
@@ -240,6 +244,82 @@ def test_a_staged_file_with_other_columns_fails_the_read(lake):
         read_staged(lake).collect()
 
 
+@pytest.fixture
+def large_staged_files(monkeypatch, tiny_blocks):
+    """Makes a staged file of a few kilobytes count as too large for one task."""
+    monkeypatch.setattr(staged, "WHOLE_FILE_BYTES", 2000, raising=False)
+
+
+def test_a_large_staged_file_is_read_by_many_tasks(spark, tmp_path, request):
+    lake, pick = Lake(spark, str(tmp_path / "склад a+b 5%")), random.Random(3)
+    characters = "aя🏠,\"'\\\n\r\t #\x00\x85\uffff" + raw.BYTE_ORDER_MARK
+    rows = [
+        {
+            "house_id": pick.choice([n, None, -(2**63), 2**63 - 1]),
+            "square": pick.choice([pick.random(), None, NAN, INF, -INF, 5e-324, 1e300]),
+            "population": pick.choice([n, None, -(2**31)]),
+            "address": "".join(pick.choices(characters, k=pick.randint(0, 8))),
+            "description": "".join(pick.choices(characters, k=pick.randint(0, 8))),
+        }
+        for n in range(6000)
+    ]
+    rows += [{}, {}, {"description": f"{raw.HEADER}\n" * 50 + "я" * 3000}]
+    write_staged_day(lake, frame(spark, "staged_listings", rows[:3]), DAY_1)
+    write_staged_day(lake, frame(spark, "staged_listings", rows), DAY_2, single_file=True)
+    read_whole = read_staged(lake).toArrow()
+    request.getfixturevalue("large_staged_files")
+
+    found = read_staged(lake)
+
+    assert read_whole.num_rows == len(rows) + 3
+    assert_same_rows(found, read_whole, tolerance=0)
+    per_task = found.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < len(rows) * 0.75
+
+
+def test_a_large_staged_file_with_other_columns_fails_the_read(lake, large_staged_files):
+    folder = Path(lake.root, "stg/20240228")
+    folder.mkdir(parents=True)
+    swapped = raw.HEADER.replace("latitude,longitude", "longitude,latitude")
+    (folder / "part.csv").write_text(f"{swapped}\n" + "1,2,3\n" * 1000)
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_staged(lake).collect()
+
+
+@pytest.mark.parametrize("count", [0, 1, 3000])
+def test_a_single_file_is_its_parts_behind_one_header(spark, lake, tiny_blocks, count):
+    rows = [{"house_id": n, "address": "дом\n" * (n % 9)} for n in range(count)]
+    listings = frame(spark, "staged_listings", rows).repartition(5)
+    write_staged_day(lake, listings, DAY_1)
+    parts = [path.read_bytes() for path in sorted(Path(lake.root, "stg/20240228").glob("*.csv"))]
+
+    write_staged_day(lake, listings, DAY_1, single_file=True)
+
+    (only,) = Path(lake.root).rglob("*.csv")
+    header = f"{raw.HEADER}\n".encode()
+    assert only.read_bytes() == header + b"".join(part.removeprefix(header) for part in parts)
+    assert lake.folder("stg").names() == ["20240228"]
+    assert ids(read_staged(lake)) == list(range(count))
+
+
+def test_a_failed_single_file_leaves_the_day_as_it_was(spark, lake):
+    listings = frame(spark, "staged_listings", [{"house_id": n} for n in range(4)]).repartition(2)
+    write_staged_day(lake, listings, DAY_1)
+    failing = listings.withColumn("address", F.expr("if(house_id < 3, 'a', raise_error('stop'))"))
+    with pytest.raises(Exception, match="stop"):
+        write_staged_day(lake, failing, DAY_1, single_file=True)
+    assert lake.folder("stg").names() == ["20240228"]
+    assert ids(read_staged(lake)) == [0, 1, 2, 3]
+
+
+def test_a_store_that_is_not_mounted_gets_a_single_file_too(spark, lake, monkeypatch):
+    monkeypatch.setattr(Folder, "mounted_path", None)
+    listings = frame(spark, "staged_listings", [{"house_id": n} for n in range(4)]).repartition(2)
+    write_staged_day(lake, listings, DAY_1, single_file=True)
+    assert len(list(Path(lake.root).rglob("*.csv"))) == 1
+    assert ids(read_staged(lake)) == [0, 1, 2, 3]
+
+
 def test_a_replaced_day_without_rows_loses_its_old_ones(lake):
     table = lake.dated_table("table")
     days = [DAY_1, DAY_2, DAY_3]
