@@ -2,11 +2,12 @@
 
 Only the first entry of an archive counts. All archives are tested before any file is written, so a
 refused one leaves and replaces nothing. A deflated entry can only be read from its start, so each
-streams through one task.
+streams through one task, whose Python worker never holds the archive whole.
 """
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import io
 import logging
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.runtime import concurrently, materialize, materialize_measured
-from rooftally.sources.blobs import list_files, open_folder, with_values
+from rooftally.sources.blobs import list_files, open_folder, with_file_values, with_values
 from rooftally.sources.filesystem import Folder
 from rooftally.sources.lake import RAW_ZONE, Lake, day_name
 from rooftally.sources.landing import landing
@@ -86,15 +87,15 @@ class Archives:
     def visit(self, rows: DataFrame, action: Callable[..., dict], columns: str) -> DataFrame:
         """Some ``rows`` with, in place of their bytes, what ``action`` makes of row and bytes."""
         inbox = self.inbox
+        if not inbox:
+            return with_file_values(rows, action, columns)
 
         def visit(row: dict) -> dict:
-            path = row["archive_path"]
-            with inbox.open_input_file(path) if inbox else io.BytesIO(row["content"]) as packed:
+            with inbox.open_input_file(row["archive_path"]) as packed:
                 return action(row, packed)
 
-        if inbox:
-            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "archive_id")
-        return with_values(rows, visit, columns, consumed=["content"])
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return with_values(rows.drop("content").repartition(cores, "archive_id"), visit, columns)
 
 
 def unpack_days(lake: Lake, archives: Archives, days: Sequence[date] | None = None) -> DataFrame:
@@ -157,6 +158,11 @@ def _test(row: dict, packed: BinaryIO) -> dict:
                 size += len(chunk)
     except _DAMAGE as error:
         return {"refusal": "damaged", "reason": repr(error)}
+    except OSError as error:
+        # This is how a file on disk refuses an impossible offset from the archive's directory.
+        if error.errno != errno.EINVAL:
+            raise
+        return {"refusal": "damaged", "reason": repr(error)}
     name = entry.orig_filename
     if {"", ".", ".."} & set(name.split("/")):
         return {"refusal": "bad_name", "reason": f"the first entry is {name!r}"}

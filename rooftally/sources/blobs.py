@@ -4,16 +4,19 @@ Spark's own sources take a file whole or not at all, and cannot write one under
 helpers go through Arrow's file systems instead, which can.
 """
 
+import codecs
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
+from tempfile import SpooledTemporaryFile
+from typing import BinaryIO
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,9 +26,16 @@ from rooftally.sources.filesystem import Folder
 # Rows that tasks have read are handed back once they hold about this many bytes.
 BATCH_BYTES = 4 * 2**20
 
+# A file that a row holds reaches Python in pieces of this many bytes.
+PIECE_BYTES = 2**20
+
 # The end of a line is sought in steps of this many bytes.
 SEARCH_BYTES = 2**14
 
+# Text is decoded in steps of this many bytes. Python strings as large as a block leave gaps in the
+# heap that later ones do not fit, so a worker would grow with every block that it reads.
+DECODE_BYTES = 2**14
+
 # Hadoop's settings for an S3-compatible store, each with Arrow's name for it.
 S3_SETTINGS = {
     "fs.s3a.endpoint": "endpoint_override",
@@ -90,29 +100,55 @@ def whole_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
         raise
 
 
-def with_values(
-    rows: DataFrame, action: Callable[[dict], dict], columns: str, consumed: Sequence[str] = ()
-) -> DataFrame:
-    """Add the ``columns`` that ``action`` gives for each row, which stands for a file or a block.
-
-    The ``consumed`` columns are not handed back.
-    """
-    kept, added = rows.drop(*consumed).schema, StructType.fromDDL(columns)
-    layout, names = to_arrow_schema(added), kept.names
+def with_values(rows: DataFrame, action: Callable[[dict], dict], columns: str) -> DataFrame:
+    """Add the ``columns`` that ``action`` gives for each row, which is a file or a block."""
+    added = StructType.fromDDL(columns)
+    layout = to_arrow_schema(added)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, size = [], 0
             for end in range(1, len(batch) + 1):
                 found.append(action(batch[end - 1 : end].to_pylist()[0]))
-                size += sum(len(v) for v in found[-1].values() if isinstance(v, str | bytes))
+                size += sum(map(_size, found[-1].values()))
                 if size >= BATCH_BYTES or end == len(batch):
-                    old = batch[end - len(found) : end].select(names)
-                    new = pa.RecordBatch.from_pylist(found, layout)
-                    yield pa.record_batch(old.columns + new.columns, names + layout.names)
+                    yield _beside(batch[end - len(found) : end], found, layout)
                     found, size = [], 0
 
-    return rows.mapInArrow(visit, StructType([*kept, *added]))
+    return rows.mapInArrow(visit, StructType([*rows.schema, *added]))
+
+
+def with_file_values(
+    rows: DataFrame, action: Callable[[dict, BinaryIO], dict], columns: str
+) -> DataFrame:
+    """Replace ``content`` by the ``columns`` that ``action`` gives for the row and those bytes.
+
+    The bytes arrive in pieces, and more than one piece goes to a temporary file. So a worker holds
+    no more than Spark's limit for an Arrow batch allows, however large the content is.
+    """
+    kept, added = rows.drop("content").schema, StructType.fromDDL(columns)
+    layout, names = to_arrow_schema(added), kept.names
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file = SpooledTemporaryFile(PIECE_BYTES)
+        try:
+            for batch in batches:
+                finished = batch.select(names).filter(batch["is_last"])
+                described, found = finished.to_pylist(), []
+                for piece, is_last in zip(batch["piece"], batch["is_last"].to_pylist()):
+                    file.write(piece.as_buffer())
+                    if is_last:
+                        with file:
+                            file.seek(0)
+                            found.append(action(described[len(found)], file))
+                        file = SpooledTemporaryFile(PIECE_BYTES)
+                if found:
+                    yield _beside(finished, found, layout)
+        finally:
+            file.close()
+
+    pieces = rows.select(*names, F.inline(_pieces(F.coalesce("content", F.lit(b"")))))
+    return pieces.mapInArrow(visit, StructType([*kept, *added]))
 
 
 def in_blocks(files: DataFrame, block_bytes: int, tasks: int | None = None) -> DataFrame:
@@ -132,7 +168,7 @@ def with_content(ranges: DataFrame, system: fs.FileSystem) -> DataFrame:
 
     def read(row: dict) -> dict:
         with system.open_input_file(row["location"]) as file:
-            return {"content": file.read_at(row["end"] - row["start"], row["start"])}
+            return {"content": _value(_read(file, row["start"], row["end"]), pa.binary())}
 
     return with_values(ranges, read, "content binary")
 
@@ -148,10 +184,10 @@ def join_files(folder: Folder, head: bytes, target: Folder, block_bytes: int, ta
         file.write(head)
 
     def copy(row: dict) -> dict:
-        start = len(head) + row["start"] - row["first"]
+        shift = len(head) - row["first"]
         with system.open_input_file(row["location"]) as part, open(path, "r+b") as file:
             file.seek(row["start"])
-            return {"copied": file.write(part.read_at(row["end"] - row["start"], start))}
+            return {"copied": file.write(_read(part, row["start"] + shift, row["end"] + shift))}
 
     body = F.col("size_bytes") - len(head)
     first, behind, block = F.col("first"), F.col("behind"), F.col("block")
@@ -182,11 +218,57 @@ def with_lines(ranges: DataFrame, system: fs.FileSystem) -> DataFrame:
         with system.open_input_file(row["location"]) as file:
             start = _line_start(file, line_feed, row["start"], row.get("skipped_lines") or 0)
             end = _line_start(file, line_feed, row["end"], row.get("extra_lines") or 0)
-            return {"text": file.read_at(end - start, start).decode(row["codec"], "replace")}
+            return {"text": _decoded(_read(file, start, end), row["codec"])}
 
     return with_values(ranges, read, "text string")
 
 
+def _beside(old: pa.RecordBatch, found: list[dict], layout: pa.Schema) -> pa.RecordBatch:
+    new = pa.RecordBatch.from_pylist(found, layout)
+    return pa.record_batch(old.columns + new.columns, old.schema.names + layout.names)
+
+
+def _pieces(content: Column) -> Column:
+    """Each ``piece`` of some bytes, at least one, in order and with whether it ``is_last``."""
+
+    def cut(whole: Column) -> Column:
+        size, step = F.length(whole), F.lit(PIECE_BYTES)
+        return F.transform(
+            F.sequence(F.lit(1), F.greatest(size, F.lit(1)), step),
+            lambda start: F.struct(
+                whole.substr(start, step).alias("piece"), (size - start < step).alias("is_last")
+            ),
+        )
+
+    # A column is copied out of its row at every mention; a lambda's argument is not.
+    return F.transform(F.array(content), cut)[0]
+
+
+def _read(file: pa.NativeFile, start: int, end: int) -> pa.Buffer:
+    """Some bytes of a file, in Arrow's memory instead of Python's."""
+    file.seek(start)
+    return file.read_buffer(end - start)
+
+
+def _decoded(content: pa.Buffer, codec: str) -> pa.Scalar:
+    steps = (bytes(content[at : at + DECODE_BYTES]) for at in range(0, len(content), DECODE_BYTES))
+    recoded = pa.BufferOutputStream()
+    for text in codecs.iterdecode(steps, codec, "replace"):
+        recoded.write(text.encode())
+    return _value(recoded.getvalue(), pa.string())
+
+
+def _value(content: pa.Buffer, kind: pa.DataType) -> pa.Scalar:
+    offsets = pa.py_buffer(np.array([0, len(content)], np.int32))
+    return pa.Array.from_buffers(kind, 1, [None, offsets, content])[0]
+
+
+def _size(value: object) -> int:
+    if isinstance(value, pa.BinaryScalar):
+        return len(value.as_buffer())
+    return len(value) if isinstance(value, str | bytes) else 0
+
+
 def _line_start(file: pa.NativeFile, line_feed: bytes, start: int, skipped: int) -> int:
     """The offset behind the next line feed but ``skipped``, or else the file's end."""
     unit = np.dtype(f"u{len(line_feed)}")

@@ -3,6 +3,7 @@
 import hashlib
 import io
 import os
+import random
 import zipfile
 import zlib
 from collections import Counter
@@ -29,6 +30,7 @@ from tests.helpers import (
     delivery,
     frame,
     run_sql,
+    setting,
     tuples,
     write_tables,
     zip_bytes,
@@ -107,6 +109,34 @@ def test_every_archive_gets_the_first_status_that_applies(spark, lake):
     assert_same_rows(quarantine.select("content", "refusal"), refused)
 
 
+def test_a_large_archive_is_not_held_in_a_workers_memory(spark):
+    content = random.Random(1).randbytes(5 * 2**20)
+    archives = Archives(frame(spark, "delivered_archives", [{"archive_id": 1, "content": content}]))
+
+    def look(row: dict, packed) -> dict:
+        in_row = sum(len(value) for value in row.values() if isinstance(value, bytes))
+        return {"in_row": in_row, "on_disk": os.fstat(packed.fileno()).st_size}
+
+    seen = archives.visit(archives.table, look, "in_row long, on_disk long")
+    assert tuples(seen.select("in_row", "on_disk")) == [(0, len(content))]
+
+
+def test_archives_that_span_batches_are_judged_and_stored_whole(spark, lake):
+    pick, overhead = random.Random(2), len(stored({"0.csv": b""}))
+    sizes = [2**20 - 1, 2**20, 2**20 + 1, overhead, 3 * 2**20, 500]
+    entries = {f"{n}.csv": pick.randbytes(size - overhead) for n, size in enumerate(sizes)}
+    sound = [stored({name: content}) for name, content in entries.items()]
+    broken = [sound[4][500:], b"", sound[4][:-9], spoiled({"a.csv": b"sound" + bytes(2**21)}), None]
+    rows = [{"archive_id": n, "content": content} for n, content in enumerate(broken + sound)]
+    archives = Archives(frame(spark, "delivered_archives", rows).coalesce(1))
+
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+        outcomes = unpack_days(lake, archives).orderBy("archive_id").collect()
+
+    assert [row.status for row in outcomes] == ["damaged"] * len(broken) + ["unpacked"] * len(sound)
+    assert raw_zone(lake) == {f"raw/20240228/{name}": content for name, content in entries.items()}
+
+
 def test_archives_in_an_inbox_give_their_first_entries(spark, lake, tmp_path):
     contents = {
         "north.zip": zip_bytes({"export/houses.csv": csv_bytes("1"), "notes.txt": b"ignored"}),

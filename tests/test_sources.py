@@ -1,9 +1,12 @@
 """Readers, writers and tables. The files, damaged ones included, are made up for the tests."""
 
 import random
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from rooftally.plans.ingest import (
@@ -14,7 +17,7 @@ from rooftally.plans.ingest import (
     validate_days,
 )
 from rooftally.queries import files, streams
-from rooftally.sources import raw, staged
+from rooftally.sources import blobs, raw, staged
 from rooftally.sources.filesystem import Folder
 from rooftally.sources.lake import Lake
 from rooftally.sources.landing import land_files
@@ -206,6 +209,44 @@ def test_blocks_of_many_short_lines_are_read_like_one_text(lake, tiny_blocks):
     assert_same_rows(read_accepted(lake, [DAY_1]), [row.values() for row in delivered_rows([file])])
 
 
+@pytest.fixture
+def lines_of(monkeypatch):
+    """Reads all lines of a file but the first as one block, as a task does, but in this process."""
+    monkeypatch.setattr(blobs, "with_values", lambda rows, action, columns: action)
+    read = blobs.with_lines(None, fs.LocalFileSystem())
+
+    def lines(path: Path, codec: str) -> pa.Scalar:
+        block = {"location": str(path), "codec": codec, "start": 0, "end": path.stat().st_size}
+        return pa.scalar(read(block)["text"], pa.string())
+
+    return lines
+
+
+def test_a_block_is_never_whole_on_the_python_heap(tmp_path, lines_of):
+    path, text = tmp_path / "a.csv", "1,дом 🏠\n" * 250_000
+    path.write_text(f"header\n{text}", "utf-16-be")
+    assert lines_of(path, "utf-16-be").as_py() == text
+    tracemalloc.start()
+    try:
+        lines_of(path, "utf-16-be")
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < path.stat().st_size / 10
+
+
+@pytest.mark.parametrize("codec", ["utf-8", "utf-16-le", "utf-16-be", "utf-32-le", "cp1251"])
+def test_decoding_in_steps_changes_no_text(tmp_path, monkeypatch, lines_of, codec):
+    monkeypatch.setattr(blobs, "DECODE_BYTES", 7)
+    path, pick = tmp_path / "a.csv", random.Random(4)
+    units = [character.encode(codec, "ignore") for character in "aя∢🏠\n"]
+    units += [b"\xd8", b"\xdc\xdc", b"\xed\xa0", b"\x98", b"\xf0\x9f"]
+    for count in (*range(50), 5000):
+        content = b"".join(pick.choices(units, k=count))
+        path.write_bytes("header\n".encode(codec) + content)
+        assert lines_of(path, codec).as_py() == content.decode(codec, "replace")
+
+
 def test_staging_changes_nothing_but_the_ends_of_texts(lake):
     pick = random.Random(7)
     characters = "aя🏠,\"'\\\n\r\t #\x00\x85" + raw.BYTE_ORDER_MARK
